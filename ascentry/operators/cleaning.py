@@ -78,11 +78,16 @@ def normalize_levels(raw: DataFrame) -> DataFrame:
 
 def failed_pulls(raw: DataFrame) -> DataFrame:
     """The pulls that hold an unreadable time, with the number of such rows and the first one."""
+    # A launch's levels share one text, so reducing them first saves most of the parsing.
+    spellings = raw.groupBy(*PULL_KEY, *[n for n in RAW_TIME_NAMES if n in raw.columns]).agg(
+        F.count("*").alias("rows"), F.min("level_id").alias("level_id")
+    )
+    given, time = _raw_time(spellings)
     return (
-        normalize_levels(raw)
+        spellings.withColumn("unreadable", computed_once(given & time.isNull()))
         .where("unreadable")
         .groupBy(*PULL_KEY)
-        .agg(F.count("*").alias("unreadable_rows"), F.min("level_id").alias("first_level_id"))
+        .agg(F.sum("rows").alias("unreadable_rows"), F.min("level_id").alias("first_level_id"))
     )
 
 

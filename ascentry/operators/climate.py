@@ -95,7 +95,7 @@ def clipped_level_means(
     return by_group_size(
         edge_temperatures(levels),
         SERIES,
-        lambda rows: _clip_in_one_task(rows.distinct(), sigmas),
+        lambda rows: _clip_in_one_task(rows, sigmas),
         lambda rows: _clip_across_tasks(rows.distinct(), sigmas),
         max_group_rows,
     )
@@ -131,7 +131,7 @@ def adjusted_network_temperature(
     return plain.join(fitted, "date")
 
 
-def _clip_in_one_task(readings: DataFrame, sigmas: float) -> DataFrame:
+def _clip_in_one_task(rows: DataFrame, sigmas: float) -> DataFrame:
     def clip(kept: np.ndarray) -> tuple:
         readings, removals = len(kept), 0
         while len(kept) > 1:
@@ -147,7 +147,8 @@ def _clip_in_one_task(readings: DataFrame, sigmas: float) -> DataFrame:
         names = ["readings", "kept", "rounds", "t_mean", "t_sd"]
         return pd.DataFrame(map(clip, series), columns=names)
 
-    clipped = readings.groupBy(*SERIES).agg(clip_each(F.collect_list("t")).alias("clipped"))
+    distinct_readings = F.collect_set(F.struct("obs_time", "t")).t
+    clipped = rows.groupBy(*SERIES).agg(clip_each(distinct_readings).alias("clipped"))
     return clipped.select(*SERIES, "clipped.*")
 
 

@@ -21,13 +21,13 @@ def by_group_size(
 ) -> DataFrame:
     """Count the groups' rows, and send each group down one of two routes to the same result.
 
-    Groups of up to ``max_rows`` go to ``in_one_task``, already partitioned by their keys, and
-    cost a single shuffle. Larger ones go to ``across_tasks``, which may use only aggregates and
-    joins that Spark can spread.
+    Groups of up to ``max_rows`` go to ``in_one_task``, which may gather each into a list or a
+    window partition and so needs a single shuffle. Larger ones go to ``across_tasks``, which may
+    use only aggregates and joins that Spark can spread.
     """
     keys = list(keys)
     large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
     if large.isEmpty():
-        return in_one_task(rows.repartition(*keys))
-    ordinary = in_one_task(rows.join(large, keys, "left_anti").repartition(*keys))
+        return in_one_task(rows)
+    ordinary = in_one_task(rows.join(large, keys, "left_anti"))
     return ordinary.unionByName(across_tasks(rows.join(large, keys, "left_semi")))

@@ -1,8 +1,4 @@
-"""Describe single launches: their depth, their values at the band edges, and samples of them.
-
-A launch can have any number of levels, so none is ever gathered into a list or a window
-partition. Everything is an aggregate that combines before the shuffle.
-"""
+"""Describe single launches: their depth, their values at the band edges, and samples of them."""
 
 from collections.abc import Sequence
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ascentry.functions.bands import BAND_EDGES, band_index
 from ascentry.functions.values import finite, is_finite, nan_to_null, percent
+from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
 from ascentry.operators.lookback import LookBack, filter_time_range, span, window_mask, with_labels
 from ascentry.operators.merge import without_nan
 from ascentry.schemas import LAUNCH_KEY, LEVEL_KEY
@@ -19,26 +16,36 @@ from ascentry.sources.scratch import materialize
 INTERPOLATED = ("t", "td", "wspd")
 
 
-def launch_summary(levels: DataFrame) -> DataFrame:
-    """One row per launch: its rows and levels, its vertical extent and its strongest wind."""
-    pressures = (
-        without_nan(levels)
-        .groupBy(*LEVEL_KEY)
-        .agg(F.count("*").alias("rows"), F.max("gph").alias("gph"), F.max("wspd").alias("wspd"))
-    )
+def launch_summary(levels: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One row per launch: its rows and levels, its vertical extent and its strongest wind.
+
+    An ordinary launch is shuffled as one row with its set of pressures. Only a huge one needs a
+    distinct count, which shuffles every level.
+    """
     band_bit = F.coalesce(F.call_function("shiftleft", F.lit(1), band_index()), F.lit(0))
-    strongest = F.max(F.when(F.isnotnull("wspd"), F.struct("wspd", "pressure")))
-    summary = pressures.groupBy("obs_time", "station").agg(
-        F.sum("rows").alias("level_rows"),
-        F.count("pressure").alias("pressure_levels"),
-        F.max("pressure").alias("bottom_pressure"),
-        F.min("pressure").alias("top_pressure"),
-        F.max("gph").alias("top_gph"),
-        F.bit_count(F.bit_or(band_bit)).alias("bands"),
-        strongest.wspd.alias("max_wspd"),
-        strongest.pressure.alias("max_wspd_pressure"),
+    wind = F.when(F.isnotnull("wspd"), F.struct("wspd", "pressure"))
+
+    def summarize(rows: DataFrame, distinct_pressures: Column) -> DataFrame:
+        summary = rows.groupBy("obs_time", "station").agg(
+            F.count("*").alias("level_rows"),
+            distinct_pressures.cast("bigint").alias("pressure_levels"),
+            F.max("pressure").alias("bottom_pressure"),
+            F.min("pressure").alias("top_pressure"),
+            F.max("gph").alias("top_gph"),
+            F.bit_count(F.bit_or("band_bit")).alias("bands"),
+            F.max("wind").wspd.alias("max_wspd"),
+            F.max("wind").pressure.alias("max_wspd_pressure"),
+        )
+        return summary.select(*LAUNCH_KEY, *summary.columns[len(LAUNCH_KEY) :])
+
+    # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
+    return by_group_size(
+        without_nan(levels).withColumns({"band_bit": band_bit, "wind": wind}),
+        LAUNCH_KEY,
+        lambda rows: summarize(rows, F.size(F.collect_set(F.col("pressure") + 0.0))),
+        lambda rows: summarize(rows, F.count_distinct("pressure")),
+        max_group_rows,
     )
-    return summary.select(*LAUNCH_KEY, *summary.columns[len(LAUNCH_KEY) :])
 
 
 def lowest_ascent_stations(
@@ -69,29 +76,48 @@ def lowest_ascent_stations(
     )
 
 
-def interpolate_levels(levels: DataFrame, targets: Sequence[float] = BAND_EDGES) -> DataFrame:
+def interpolate_levels(
+    levels: DataFrame, targets: Sequence[float] = BAND_EDGES, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Each launch's temperature, dewpoint and wind speed at the target pressures.
 
     Values are linear in the logarithm of pressure between the nearest readings on either side,
     and never extrapolated. Repeated readings at one pressure are averaged.
     """
-    points = (
-        levels.where(is_finite("pressure") & (F.col("pressure") > 0))
-        .groupBy(*LEVEL_KEY)
-        .agg(*[F.avg(finite(name)).alias(name) for name in INTERPOLATED])
-    )
+    targets = [float(target) for target in targets]
+    means = F.array(*[F.avg(finite(name)) for name in INTERPOLATED])
     at_targets = [
         F.struct(
-            F.lit(float(target)).alias("pressure"),
-            *[_interpolated(name, float(target)).alias(name) for name in INTERPOLATED],
+            F.lit(target).alias("pressure"),
+            *[
+                F.expr(f"max(if(measure = {measure}, at_{place}, null))").alias(name)
+                for measure, name in enumerate(INTERPOLATED)
+            ],
         )
-        for target in targets
+        for place, target in enumerate(targets)
     ]
-    return (
-        points.groupBy(*LAUNCH_KEY)
-        .agg(F.array(*at_targets).alias("levels"))
-        .select(*LAUNCH_KEY, F.inline_outer("levels"))
-        .where(F.coalesce(*INTERPOLATED).isNotNull())
+
+    def interpolate(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*LEVEL_KEY)
+            .agg(means.alias("means"))
+            .select(*LEVEL_KEY, F.posexplode_outer("means").alias("measure", "value"))
+            .where("value is not null")
+            .groupBy(*LAUNCH_KEY, "measure")
+            .agg(*[_value_at(target).alias(f"at_{place}") for place, target in enumerate(targets)])
+            .groupBy(*LAUNCH_KEY)
+            .agg(F.array(*at_targets).alias("levels"))
+            .select(*LAUNCH_KEY, F.inline_outer("levels"))
+            .where(F.coalesce(*INTERPOLATED).isNotNull())
+        )
+
+    # Partitioned by launch, the three aggregations share one shuffle.
+    return by_group_size(
+        levels.where(is_finite("pressure") & (F.col("pressure") > 0)),
+        LAUNCH_KEY,
+        lambda rows: interpolate(rows.repartition(*LAUNCH_KEY)),
+        interpolate,
+        max_group_rows,
     )
 
 
@@ -113,11 +139,11 @@ def sample_launches(levels: DataFrame, per_station: int = 20, seed: int = 0) ->
     )
 
 
-def _interpolated(measure: str, target: float) -> Column:
-    """Aggregate a launch's points into the value of one measure at one pressure."""
-    below = f"if({measure} is not null and pressure >= {target}D, pressure, null)"
-    above = f"if({measure} is not null and pressure < {target}D, pressure, null)"
-    p0, v0 = f"min({below})", f"min_by({measure}, {below})"
-    p1, v1 = f"max({above})", f"max_by({measure}, {above})"
+def _value_at(target: float) -> Column:
+    """Aggregate points ``(pressure, value)`` into the value at one pressure."""
+    below = f"if(pressure >= {target}D, pressure, null)"
+    above = f"if(pressure < {target}D, pressure, null)"
+    p0, v0 = f"min({below})", f"min_by(value, {below})"
+    p1, v1 = f"max({above})", f"max_by(value, {above})"
     between = f"{v0} + ({v1} - {v0}) * ln({target}D / {p0}) / ln({p1} / {p0})"
     return F.expr(f"if({p0} = {target}D, {v0}, {between})")

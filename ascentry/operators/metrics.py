@@ -127,8 +127,9 @@ def band_stats_by_date(levels: DataFrame, measures: Iterable[str] = STAT_MEASURE
 
 def station_band_stats(levels: DataFrame) -> DataFrame:
     """The exact statistics by band for each station, and with a null station for all of them."""
-    alone_and_pooled = F.explode(F.array("station", F.lit(None)))
-    stats = band_stats(levels.withColumn("station", alone_and_pooled), ["station"])
+    stats = band_stats(levels, ["station"]).unionByName(
+        band_stats(levels, []), allowMissingColumns=True
+    )
     return stats.withColumnRenamed("rows", "level_rows")
 
 

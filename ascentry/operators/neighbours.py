@@ -5,7 +5,7 @@ keeping only the cells that could still hold one of its nearest. A search carrie
 cells at any depth, in a dense cluster and in mid-ocean alike.
 """
 
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def nearest_stations(
     needed = count + 1
     # Of targets in the very same place, only the lowest ids can ever be chosen.
     place_no = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("station"))
-    targets = materialize(
+    targets = (
         targets.withColumn("place_no", place_no)
         .where(F.col("place_no") <= needed)
         .withColumn("point", unit_vector())
@@ -85,11 +85,11 @@ def neighbours_among(placed: DataFrame, rows: DataFrame, count: int) -> DataFram
     return nearest_stations(stations, stations, count)
 
 
-def _cell(depth: int) -> Column:
+def _cell(depth: int | str) -> Column:
     """The cell that holds ``point``: its three slice numbers, packed into one integer."""
-    slices = 1 << depth
+    slices = f"shiftleft(1L, {depth})"
     numbers = (
-        f"shiftleft(least(floor((point.{axis} + 1) * {slices // 2}), {slices - 1}), "
+        f"shiftleft(least(floor((point.{axis} + 1) / 2 * {slices}), {slices} - 1), "
         f"{FINEST_DEPTH * place})"
         for place, axis in enumerate(AXES)
     )
@@ -98,13 +98,10 @@ def _cell(depth: int) -> Column:
 
 def _cell_tree(targets: DataFrame) -> DataFrame:
     """The occupied cells of all depths, with their parent, their stations and a tight box."""
-    homes = [
-        F.struct(F.lit(d).alias("depth"), _cell(above).alias("parent"), _cell(d).alias("child"))
-        for above, d in zip(DEPTHS, DEPTHS[1:])
-    ]
+    steps = ", ".join(f"struct({a} as above, {d} as depth)" for a, d in pairwise(DEPTHS))
     return (
-        targets.select("point", F.inline(F.array(*homes)))
-        .groupBy("depth", "parent", "child")
+        targets.selectExpr("point", f"inline(array({steps}))")
+        .groupBy("depth", _cell("above").alias("parent"), _cell("depth").alias("child"))
         .agg(F.count("*").alias("stations"), bounding_box("point").alias("box"))
     )
 

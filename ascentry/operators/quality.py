@@ -24,6 +24,7 @@ from ascentry.operators.metrics import banded
 from ascentry.operators.neighbours import neighbours_among
 from ascentry.operators.quantiles import exact_quantiles
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVEL_KEY, MEASURES
+from ascentry.sources import archive
 from ascentry.sources.scratch import materialize
 
 # What is physically possible, by the column that each rule is named after.
@@ -124,7 +125,8 @@ def temperature_outliers(
     def in_one_task(rows: DataFrame) -> DataFrame:
         peers = Window.partitionBy(*group)
         return (
-            rows.distinct()
+            rows.repartition(*group)
+            .distinct()
             .withColumns({"rows": F.count("*").over(peers), "t_med": F.median("t").over(peers)})
             .withColumn("t_mad", F.median(F.abs(deviation)).over(peers))
         )
@@ -215,16 +217,15 @@ def neighbour_temperature_check(
     )
 
 
-def reconcile_levels(from_files: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile_files(files: DataFrame, stored: DataFrame) -> DataFrame:
     """By station and month, the keys on which station files and the store agree, or do not.
 
     A key agrees if any of its file rows matches any of its stored rows. Rather than pair them
     up, stored values are moved onto the steps in which files report, if within the tolerance.
     Matching rows are then equal, and a plain grouping finds them.
     """
-    from_files = materialize(from_files.select(*LEVEL_COLUMNS))
-    stations = materialize(from_files.select("station").distinct())
-    both = from_files.withColumn("filed", F.lit(True)).unionByName(
+    stations = materialize(archive.tag_station(files).select("station").distinct())
+    both = archive.scan_levels(files).select(*LEVEL_COLUMNS, F.lit(True).alias("filed")).unionByName(
         without_nan(stored.join(stations, "station", "left_semi")).withColumn("filed", F.lit(False))
     )
     # Files give whole hours and whole pascals.
@@ -247,7 +248,14 @@ def reconcile_levels(from_files: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(~in_store).alias("file_only"),
         F.count_if(~in_files).alias("store_only"),
     )
-    return months.withColumn("obs_month", month_text("obs_month"))
+    # A station whose files hold no level has nothing to compare.
+    file_keys = F.sum(F.expr("agreeing + differing + file_only"))
+    return (
+        months.withColumn("compared", file_keys.over(Window.partitionBy("station")) > 0)
+        .where("compared")
+        .withColumn("obs_month", month_text("obs_month"))
+        .drop("compared")
+    )
 
 
 def _on_file_steps(measure: str) -> Column:

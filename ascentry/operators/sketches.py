@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from ascentry.clock import CYCLE, EPOCH
 from ascentry.functions.bands import band_name
 from ascentry.functions.times import micros_into, utc_date
-from ascentry.functions.values import nan_to_null
 from ascentry.operators.lookback import LookBack, label_windows, split_days, with_labels
-from ascentry.operators.metrics import STAT_MEASURES, STAT_QUANTILES, banded
+from ascentry.operators.merge import without_nan
+from ascentry.operators.metrics import STAT_COLUMNS, STAT_MEASURES, STAT_QUANTILES, banded
 from ascentry.schemas import LAUNCH_KEY
 
-# Ranks are off by at most 1/400 of the values.
-PERCENTILE_ACCURACY = 400
-# KLL sketches of this size miss a rank by under 0.7% nearly always.
-KLL_SIZE = 400
+# KLL sketches of this size miss a rank by under 0.4% in 99 cases of 100, and never by much more.
+KLL_SIZE = 800
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_BITS = 14
 
@@ -30,19 +28,14 @@ COUNT_SUMMARIES = (
 
 def approx_band_stats_daily(levels: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     """Estimates of the daily band statistics, from one scan whatever the readings' resolution."""
-    fractions = list(STAT_QUANTILES.values())
     estimates = [
-        F.percentile_approx(nan_to_null(column), fractions, PERCENTILE_ACCURACY).alias(name)
+        _estimate(F.kll_sketch_agg_double(column, KLL_SIZE), fraction).alias(f"{name}_{statistic}")
         for name, column in STAT_MEASURES.items()
+        for statistic, fraction in STAT_QUANTILES.items()
     ]
-    days = banded(split_days(levels, windows)).groupBy("date", "windows", "band_index")
-    columns = [
-        F.col(name)[place].alias(f"{name}_{statistic}")
-        for name in STAT_MEASURES
-        for place, statistic in enumerate(STAT_QUANTILES)
-    ]
+    days = without_nan(banded(split_days(levels, windows))).groupBy("date", "windows", "band_index")
     return with_labels(days.agg(*estimates), windows).select(
-        "window_label", "date", band_name("band_index").alias("band"), *columns
+        "window_label", "date", band_name("band_index").alias("band"), *STAT_COLUMNS
     )
 
 
@@ -51,13 +44,13 @@ def quantile_summaries(levels: DataFrame) -> DataFrame:
     sketches = [
         F.struct(
             F.lit(name).alias("measure"),
-            F.count(nan_to_null(name)).alias("readings"),
-            F.kll_sketch_agg_double(nan_to_null(name), KLL_SIZE).alias("sketch"),
+            F.count(name).alias("readings"),
+            F.kll_sketch_agg_double(name, KLL_SIZE).alias("sketch"),
         )
         for name in STAT_MEASURES.values()
     ]
     return (
-        banded(levels)
+        without_nan(banded(levels))
         .groupBy(_slot(), "band_index")
         .agg(F.array(*sketches).alias("sketches"))
         .withColumns({"date": utc_date(), "band": band_name("band_index")})
@@ -79,10 +72,7 @@ def count_summaries(levels: DataFrame) -> DataFrame:
 def window_quantiles(summaries: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     """Each whole window's median and 95th percentile by band, from ``quantile_summaries``."""
     merged = F.kll_merge_agg_double("sketch", KLL_SIZE)
-    estimates = [
-        F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
-        for name, fraction in STAT_QUANTILES.items()
-    ]
+    estimates = [_estimate(merged, q).alias(name) for name, q in STAT_QUANTILES.items()]
     return (
         _label_slots(summaries, windows)
         .groupBy("window_label", "band", "measure")
@@ -100,6 +90,11 @@ def window_counts(summaries: DataFrame, windows: Sequence[LookBack]) -> DataFram
     )
 
 
+def _estimate(sketch: Column, fraction: float) -> Column:
+    filled = F.kll_sketch_get_n_double(sketch) > 0
+    return F.when(filled, F.kll_sketch_get_quantile_double(sketch, F.lit(fraction)))
+
+
 def _slot() -> Column:
     """The ``obs_time`` that stands for a level's half day.
 

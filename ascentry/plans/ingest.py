@@ -15,6 +15,7 @@ from ascentry.operators.cleaning import IngestRange, failed_pulls, rank_by_file,
 from ascentry.operators.merge import dedup_levels
 from ascentry.operators.stations import restrict_to_roster
 from ascentry.sources import archive
+from ascentry.sources.downloads import read_station_files
 from ascentry.sources.levels import Batch, LevelTable
 from ascentry.sources.roster import read_roster
 from ascentry.sources.scratch import job_scratch
@@ -64,7 +65,7 @@ def ingest_station_files(
     """
     if wanted.end is None:
         raise ValueError("station files belong to no run, so the range needs an end")
-    downloads = archive.tag_station(archive.read_station_files(spark, files_path))
+    downloads = archive.tag_station(read_station_files(spark, files_path))
     files = restrict_to_roster(downloads, read_roster(spark, roster_path))
     rejects = Table(spark, rejects_path, CORRUPT_FILES)
     rejects.replace(archive.corrupt_files(archive.check_files(files)))

@@ -8,6 +8,7 @@ from ascentry.queries.workspace import Workspace
 from ascentry.schemas import LEVEL_COLUMNS
 from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
+from ascentry.sources.downloads import read_station_files
 from ascentry.sources.roster import roster_entries
 
 
@@ -24,7 +25,7 @@ def scan_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_archive_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of the sound station files, read from a download folder."""
     downloads = Workspace(spark, data_dir).restore_downloads()
-    return archive.scan_levels(archive.read_station_files(spark, downloads))
+    return archive.scan_levels(read_station_files(spark, downloads))
 
 
 def scan_archive_launches(spark: SparkSession, data_dir: str) -> DataFrame:

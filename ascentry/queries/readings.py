@@ -10,7 +10,6 @@ from ascentry.operators.stations import placed_stations
 from ascentry.plans import maintenance
 from ascentry.queries.dates import REPORT_END
 from ascentry.queries.workspace import Workspace
-from ascentry.sources.archive import scan_levels
 from ascentry.sources.dataset import Dataset
 
 
@@ -79,7 +78,7 @@ def neighbour_temperature_check(
 def reconcile_archive_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """By station and month, the levels on which station files and the store agree or differ."""
     data = Dataset(spark, data_dir)
-    return quality.reconcile_levels(scan_levels(data.archive_files()), data.soundings())
+    return quality.reconcile_files(data.archive_files(), data.soundings())
 
 
 def station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:

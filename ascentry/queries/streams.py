@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.queries.workspace import Workspace
-from ascentry.sources.archive import watch_station_files
+from ascentry.sources.downloads import watch_station_files
 from ascentry.streaming import loading, monitoring
 from ascentry.streaming.feeds import (
     Schedule,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.plans.daily import Home
-from ascentry.sources.archive import write_station_files
 from ascentry.sources.dataset import Dataset
+from ascentry.sources.downloads import write_station_files
 from ascentry.sources.levels import LevelTable
 from ascentry.sources.lines import write_lines
 from ascentry.sources.scratch import scratch_path

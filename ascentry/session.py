@@ -1,23 +1,29 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that suit these jobs. Results never depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; the library works in any session.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # One station can hold a large share of the rows, so a skewed join is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every launch they have counted, which outgrows the heap.
+    # Streams remember every launch they have counted, which in time outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING = {
+    # One station can hold a large share of the rows, so a skewed join is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A level takes about eight bytes, so Spark's smallest split would hold half a million.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -25,5 +31,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("ascentry").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ascentry").config(map=STARTUP_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark, OWN_SESSION_SETTINGS | TUNING)
+    return spark
+
+
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
+    """Apply those of the settings on which the session's owner has made no choice."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

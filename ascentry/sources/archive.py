@@ -5,14 +5,14 @@ one row, ``(file_id, file_name, file_text)``, which is cut into launches by arra
 Files are decoded side by side, and no step needs a shuffle.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ascentry.functions.text import Span, characters, typed_field
 from ascentry.functions.values import computed_once
-from ascentry.sources.scratch import materialize, writer
+from ascentry.sources.scratch import materialize
 
 # First and last character position of the fields in a header line and in a level line.
 HEADER_STATION = (2, 12)
@@ -30,39 +30,17 @@ LEVEL_FIELDS = {
 MISSING_CODES = (-9999, -8888)
 UNKNOWN_HOUR = 99
 
-WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-# The folder that `write_station_files` gives each file: its id, then its name in hexadecimal.
-DOWNLOAD_FOLDER = r"/download=(-?\d+)_(\p{XDigit}*)/[^/]*\z"
-
-
-def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per plain or compressed text file under ``folder``."""
-    return _identified(spark.read.options(**WHOLE_FILES).load(folder, format="text"))
-
-
-def watch_station_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream with one row for each file that appears under ``folder``."""
-    reader = spark.readStream.options(**WHOLE_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _identified(reader.load(folder, format="text"))
-
-
-def write_station_files(files: DataFrame, folder: str, *group_by: str) -> None:
-    """Restore rows of files to a new folder, optionally in subfolders by ``group_by`` columns.
-
-    Spark chooses the names of the files it writes, so each goes into a folder of its own that
-    carries its id and name.
-    """
-    downloads = files.select(
-        *group_by,
-        F.concat_ws("_", "file_id", F.hex("file_name")).alias("download"),
-        F.coalesce("file_text", F.lit("")).alias("file_text"),
-    )
-    # Spark ends the text with a line break. CRLF changes no line, however the text ends.
-    writer(downloads).partitionBy(*group_by, "download").text(folder, lineSep="\r\n")
+# The real dates of the calendar, as alternative patterns for year, month and day.
+YEAR = r"(?!0000)\d{4}"
+LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00"
+REAL_DATES = (
+    (YEAR, "0[1-9]|1[0-2]", r"0[1-9]|1\d|2[0-8]"),
+    (YEAR, "0[13-9]|1[0-2]", "29|30"),
+    (YEAR, "0[13578]|1[02]", "31"),
+    (LEAP_YEAR, "02", "29"),
+)
+REAL_HOUR = rf"[01]\d|2[0-3]|{UNKNOWN_HOUR}"
+BLANK_LINE = r" *(?:\r?\n|\z)"
 
 
 def tag_station(files: DataFrame) -> DataFrame:
@@ -75,28 +53,28 @@ def check_files(files: DataFrame) -> DataFrame:
 
     The outcome is 'corrupt' with any bad line, 'empty' with only blank ones, otherwise 'ok'.
     """
-    start = F.expr(
-        "struct(0L as lines, false as under_header, 0L as bad, cast(null as bigint) as first_bad)"
-    )
-
-    def count_line(seen: Column, line: Column) -> Column:
-        line_no = seen.lines + 1
-        under_header = (seen.under_header | _is_header(line)).alias("under_header")
-        good = F.when(_is_header(line), _is_good_header(line)).otherwise(
-            (seen.under_header & _is_good_level(line)) | _is_blank(line)
-        )
-        place = [line_no.alias("lines"), under_header]
-        same = [seen.bad.alias("bad"), seen.first_bad.alias("first_bad")]
-        more = [(seen.bad + 1).alias("bad"), F.coalesce(seen.first_bad, line_no).alias("first_bad")]
-        return F.when(good, F.struct(*place, *same)).otherwise(F.struct(*place, *more))
-
-    seen = F.col("seen")
-    outcome = F.when(seen.bad > 0, "corrupt").when(seen.under_header, "ok").otherwise("empty")
+    # With a line break in front of every line, a pattern can find lines by their beginning.
+    text = F.concat(F.lit("\n"), F.coalesce("file_text", F.lit("")))
+    first_header = F.instr(text, "\n#")
+    preamble = F.when(first_header > 0, F.left(text, first_header)).otherwise(text)
+    orphan, malformed = rf"\n(?!{BLANK_LINE})", _malformed_line_pattern()
+
+    def count(part: Column, pattern: str) -> Column:
+        return F.regexp_count(part, F.lit(pattern)).cast("bigint")
+
+    def first_line(pattern: str) -> Column:
+        return count(F.split(text, pattern, 2)[0], "\n") + 1
+
+    # Before the first header, every line that is not blank is bad, however well it is formed.
+    bad = count(text, malformed) - count(preamble, malformed) + count(preamble, orphan)
+    corrupt = F.col("bad_lines") > 0
+    first_bad = F.when(preamble.rlike(orphan), first_line(orphan)).otherwise(first_line(malformed))
+    outcome = F.when(corrupt, "corrupt").when(F.contains("file_text", F.lit("#")), "ok")
     return (
         tag_station(files)
-        .withColumn("seen", computed_once(F.aggregate(_lines(), start, count_line)))
-        .withColumns({"outcome": outcome, "bad_lines": seen.bad, "first_bad_line": seen.first_bad})
-        .drop("seen")
+        .withColumn("bad_lines", computed_once(bad))
+        .withColumn("first_bad_line", F.when(corrupt, first_bad))
+        .withColumn("outcome", outcome.otherwise("empty"))
     )
 
 
@@ -166,7 +144,7 @@ def scan_levels(files: DataFrame) -> DataFrame:
 
 def scan_launches(files: DataFrame) -> DataFrame:
     """One row per header of a sound file, with its declared and its actual number of levels."""
-    header = F.col("header")
+    header = F.regexp_replace("header", r"\r\z", "")
     counted = _launches(sound_files(files)).select(
         "file_id",
         "line_no",
@@ -180,27 +158,10 @@ def scan_launches(files: DataFrame) -> DataFrame:
     return counted.withColumn("count_matches", F.equal_null("declared_levels", "found_levels"))
 
 
-def _identified(texts: DataFrame) -> DataFrame:
-    """Give whole-file texts their id and name.
-
-    A file that was simply downloaded into the folder has its modification time as its id, so
-    that later downloads outrank earlier ones.
-    """
-    path = F.col("_metadata.file_path")
-    restored = path.rlike(DOWNLOAD_FOLDER)
-    restored_id = F.regexp_extract(path, DOWNLOAD_FOLDER, 1).try_cast("bigint")
-    restored_name = F.unhex(F.regexp_extract(path, DOWNLOAD_FOLDER, 2)).cast("string")
-    return texts.select(
-        F.coalesce(restored_id, F.unix_micros("_metadata.file_modification_time")).alias("file_id"),
-        F.when(restored, restored_name).otherwise(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
-
-
 def _launches(files: DataFrame) -> DataFrame:
     """One row per header, with its ``line_no`` and the lines ``following`` up to the next."""
     lines, starts = F.col("lines"), F.col("starts")
-    marks = F.transform(lines, lambda line, index: F.when(_is_header(line), index + 1))
+    marks = F.transform(lines, lambda line, index: F.when(line.startswith("#"), index + 1))
 
     def launch(line_no: Column, index: Column) -> Column:
         next_header = F.coalesce(F.get(starts, index + 1), F.size(lines) + 1)
@@ -210,46 +171,27 @@ def _launches(files: DataFrame) -> DataFrame:
             F.slice(lines, line_no + 1, next_header - line_no - 1).alias("following"),
         )
 
-    header = F.col("header")
+    *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
     return (
         tag_station(files)
-        .select("file_id", "station", _lines().alias("lines"))
+        .select("file_id", "station", F.split("file_text", "\n").alias("lines"))
         .withColumn("starts", F.array_compact(marks))
         .select("file_id", "station", F.inline(F.transform(starts, launch)))
-        .withColumn("launch_date", _launch_date(header))
-        .withColumn("launch_hour", F.nullif(_hour(header), F.lit(UNKNOWN_HOUR)))
+        .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))
+        .withColumn("launch_hour", F.nullif(hour.try_cast("int"), F.lit(UNKNOWN_HOUR)))
     )
 
 
-def _lines() -> Column:
-    text = F.replace(F.coalesce("file_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    return F.split(text, "\n")
-
-
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line) == ""
-
-
-def _is_header(line: Column) -> Column:
-    return line.startswith("#")
-
-
-def _launch_date(header: Column) -> Column:
-    parts = [characters(header, HEADER_TIME[name]) for name in ("year", "month", "day")]
-    return F.concat_ws("-", *parts).try_cast("date")
-
-
-def _hour(header: Column) -> Column:
-    return characters(header, HEADER_TIME["hour"]).try_cast("int")
-
-
-def _is_good_header(line: Column) -> Column:
-    digits = line.rlike(_layout_pattern(HEADER_TIME.values(), lambda width: rf"\d{{{width}}}"))
-    return digits & (F.year(_launch_date(line)) > 0) & _hour(line).isin(*range(24), UNKNOWN_HOUR)
+    return F.ltrim(line).isin("", "\r")
 
 
-def _is_good_level(line: Column) -> Column:
-    return line.rlike(_layout_pattern(LEVEL_FIELDS.values(), _right_aligned_integer))
+def _malformed_line_pattern() -> str:
+    """A pattern for the line break before a line that is no level, no header and not blank."""
+    widths = (last - first + 1 for first, last in LEVEL_FIELDS.values())
+    level = _layout_pattern(LEVEL_FIELDS.values(), map(_right_aligned_integer, widths))
+    headers = (_layout_pattern(HEADER_TIME.values(), (*date, REAL_HOUR)) for date in REAL_DATES)
+    return rf"(?d)\n(?!(?!#){level}|(?=#)(?:{'|'.join(headers)})|{BLANK_LINE})"
 
 
 def _right_aligned_integer(width: int) -> str:
@@ -259,10 +201,10 @@ def _right_aligned_integer(width: int) -> str:
     return rf"(?: {_right_aligned_integer(width - 1)}|[-\d]\d{{{width - 1}}})"
 
 
-def _layout_pattern(spans: Iterable[Span], field: Callable[[int], str]) -> str:
-    """A pattern for lines that match ``field(width)`` in each span, and anything elsewhere."""
-    pattern, position = r"(?s)\A", 1
-    for first, last in spans:
-        pattern += f".{{{first - position}}}{field(last - first + 1)}"
+def _layout_pattern(spans: Iterable[Span], fields: Iterable[str]) -> str:
+    """A pattern for a line that has the fields in the spans, and anything between them."""
+    pattern, position = "", 1
+    for (first, last), field in zip(spans, fields, strict=True):
+        pattern += f".{{{first - position}}}(?:{field})"
         position = last + 1
     return pattern

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ascentry import schemas
+from ascentry.session import tune
 from ascentry.sources.inventory import parse_inventory
 from ascentry.sources.roster import roster_stations
 
@@ -16,6 +17,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         """The location of a table."""
         return f"{self.folder}/{name}.parquet"

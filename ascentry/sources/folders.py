@@ -25,6 +25,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, and return its full URI."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a file of a few kilobytes."""
     file_system, location = locate(spark, path)

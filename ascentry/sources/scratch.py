@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from ascentry.session import tune
 from ascentry.sources import folders
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
@@ -48,12 +49,8 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that refuses to overwrite, and whose Parquet timestamps carry statistics.
-
-    Spark's default INT96 timestamps have none, so time filters could not skip row groups. The
-    choice exists only as a session setting, and stays set.
-    """
-    frame.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    """A writer that refuses to overwrite, with the library's Parquet settings in force."""
+    tune(frame.sparkSession)
     return frame.write.mode("errorifexists")
 
 

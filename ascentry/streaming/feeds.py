@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ascentry.operators.cleaning import IngestRange, normalize_levels, rank_by_run
 from ascentry.schemas import RAW_LEVELS
 from ascentry.sources import folders
-from ascentry.sources.archive import write_station_files
+from ascentry.sources.downloads import write_station_files
 from ascentry.sources.scratch import job_scratch, scratch_path, writer
 
 ALL_HOURS = IngestRange(all_hours=True)
@@ -101,6 +101,6 @@ def _dealt(rows: DataFrame, row_id: str, deliveries: int) -> DataFrame:
 def _deliver(spark: SparkSession, held: str, inbox: str) -> Iterator[str]:
     replay = held.rsplit("/", 1)[-1]
     for name in folders.list_names(spark, held):
-        if name.startswith("delivery="):
+        if not name.startswith(("_", ".")):
             folders.move(spark, f"{held}/{name}", f"{inbox}/{replay}/{name}")
             yield f"{inbox}/{replay}/{name}"
