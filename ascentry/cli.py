@@ -105,7 +105,8 @@ def _refresh(spark: SparkSession, o: Options) -> None:
 
 def _serve_requests(spark: SparkSession, o: Options) -> None:
     """Apply the refresh requests that have not been served yet."""
-    requests.serve_requests(spark.read.schema(REFRESH_REQUESTS).parquet(o.queue), o.table, o.metrics)
+    queue = spark.read.schema(REFRESH_REQUESTS).parquet(o.queue)
+    requests.serve_requests(queue, o.table, o.metrics)
     print(f"{requests.refused_requests(spark, o.metrics).count()} request(s) refused so far")
 
 
@@ -187,7 +188,8 @@ def _pulls(spark: SparkSession, o: Options) -> DataFrame:
 
 
 def _range(o: Options, default_end: datetime | None = None) -> IngestRange:
-    return IngestRange(o.end or default_end, ROLLING_DAYS if o.days is None else o.days, o.all_hours)
+    days = ROLLING_DAYS if o.days is None else o.days
+    return IngestRange(o.end or default_end, days, o.all_hours)
 
 
 def _print_report(report: ingest.IngestReport) -> None:

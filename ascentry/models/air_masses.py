@@ -36,9 +36,9 @@ def profile_clusters(levels: DataFrame, clusters: int = 8, seed: int = 0) -> Dat
     with their number. A pass or two over the profiles themselves then settles the clusters.
     """
     profiles = materialize(temperature_profiles(levels))
-    if profiles.isEmpty():
-        return profiles.selectExpr(*LAUNCH_KEY, "0 as cluster_no", "0D as distance")
     centres = _centres_of_summary(profiles, clusters, seed)
+    if not centres:
+        return profiles.selectExpr(*LAUNCH_KEY, "0 as cluster_no", "0D as distance")
     while True:
         assigned = profiles.withColumn("cluster_no", _nearest(centres))
         occupied = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, PROFILE))).collect()
@@ -54,7 +54,12 @@ def profile_clusters(levels: DataFrame, clusters: int = 8, seed: int = 0) -> Dat
 
 def _centres_of_summary(profiles: DataFrame, clusters: int, seed: int) -> Centres:
     cells = profiles.groupBy(*[F.floor(F.col(name) / SUMMARY_CELL_DEGREES) for name in PROFILE])
-    summary = cells.agg(F.count("*").alias("launches"), *[F.avg(n).alias(n) for n in PROFILE])
+    summary = materialize(
+        cells.agg(F.count("*").alias("launches"), *[F.avg(n).alias(n) for n in PROFILE])
+    )
+    # MLlib fails on a single point, and with so few there is nothing to choose.
+    if len(few := summary.select(*PROFILE).take(clusters + 1)) <= clusters:
+        return sorted(few)
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(summary)
     model = KMeans(k=clusters, seed=seed, weightCol="launches", tol=0.05, maxIter=30).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]

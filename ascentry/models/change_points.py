@@ -84,7 +84,8 @@ def _steps(differences: DataFrame, span_days: int) -> DataFrame:
 
     def side(first: int, last: int) -> tuple[Column, Column]:
         """The mean over a span of days and its squared standard error; null if half are absent."""
-        through, before = (pair.rangeBetween(Window.unboundedPreceding, d) for d in (last, first - 1))
+        through = pair.rangeBetween(Window.unboundedPreceding, last)
+        before = pair.rangeBetween(Window.unboundedPreceding, first - 1)
         sums = (F.sum(F.col("difference") ** power) for power in range(3))
         n, total, squares = (s.over(through) - F.zeroifnull(s.over(before)) for s in sums)
         n = F.when(n >= max(span_days / 2, 2), n)

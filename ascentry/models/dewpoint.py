@@ -42,11 +42,12 @@ class DewpointModel:
             .groupBy("station", _layer().alias("layer"))
             .agg(F.count("*").alias("n"), F.percentile_approx(depression, 0.5, 100).alias("own"))
         )
-        # Every station has one vote in a layer, however many rows it sends.
-        layers = cells.groupBy("layer").agg(F.percentile_approx("own", 0.5).alias("usual"))
+        # Every station has one vote in a layer, however many rows it sends. There are 17 layers.
+        usual_depression = F.percentile_approx("own", 0.5).alias("usual")
+        layers = F.broadcast(cells.groupBy("layer").agg(usual_depression))
         own, usual = (F.sum(F.col("n") * F.col(name)) + PRIOR_DEGREES for name in ("own", "usual"))
-        stations = cells.join(layers, "layer").groupBy("station").agg((own / usual).alias("dryness"))
-        return cls(layers, stations)
+        stations = cells.join(layers, "layer").groupBy("station")
+        return cls(layers, materialize(stations.agg((own / usual).alias("dryness"))))
 
     def estimate(self, levels: DataFrame) -> DataFrame:
         """Add ``td_estimate``, never above ``t``. Unknown stations and layers count as average."""

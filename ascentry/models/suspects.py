@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ascentry.functions.bands import STANDARD_PRESSURES
 from ascentry.functions.times import utc_date
 from ascentry.functions.values import finite
 from ascentry.schemas import LAUNCH_KEY, LEVEL_KEY
 from ascentry.sources.scratch import materialize
 from ascentry.sources.sorted_files import number_rows
 
-# The standard pressures (hPa) at which every launch is meant to report.
-STANDARD_PRESSURES = (1000, 925, 850, 700, 500, 400, 300, 250, 200, 150, 100, 70, 50, 30, 20, 10)
 # What is compared, and the least spread assumed for it (m, °C, °C, m/s, m/s). Wind is taken as
 # two components, because a direction has no middle value.
 MIN_SPREADS = {"gph": 5.0, "t": 0.5, "td": 1.0, "wind_east": 1.0, "wind_north": 1.0}
@@ -22,7 +21,7 @@ NORMAL_KEY = ["station", "month", "pressure"]
 
 
 def suspect_launch_scores(levels: DataFrame, min_readings: int = 8) -> DataFrame:
-    """One row per launch that can be judged, with ``rank_no`` 1 for the most unusual.
+    """One row per launch that has a normal, with ``rank_no`` 1 for the most unusual.
 
     The normal is the median and spread of each measure for a station, calendar month and
     standard pressure with at least ``min_readings``. The ``score`` is the root mean square of a

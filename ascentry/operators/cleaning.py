@@ -76,28 +76,44 @@ def normalize_levels(raw: DataFrame) -> DataFrame:
     return levels.withColumn("unreadable", F.col("unreadable") & F.col("obs_time").isNull())
 
 
-def failed_pulls(raw: DataFrame) -> DataFrame:
-    """The pulls that hold an unreadable time, with the number of such rows and the first one."""
+def skipped_pulls(raw: DataFrame, roster: DataFrame | None = None) -> DataFrame:
+    """The pulls that must not load: they have ``unreadable_rows``, or are not ``listed``.
+
+    Both are decided per pull and written once, so that the levels themselves meet just one join.
+    """
     # A launch's levels share one text, so reducing them first saves most of the parsing.
     spellings = raw.groupBy(*PULL_KEY, *[n for n in RAW_TIME_NAMES if n in raw.columns]).agg(
         F.count("*").alias("rows"), F.min("level_id").alias("level_id")
     )
     given, time = _raw_time(spellings)
-    return (
-        spellings.withColumn("unreadable", computed_once(given & time.isNull()))
-        .where("unreadable")
+    pulls = (
+        spellings.withColumn("unreadable", given & time.isNull())
         .groupBy(*PULL_KEY)
-        .agg(F.sum("rows").alias("unreadable_rows"), F.min("level_id").alias("first_level_id"))
+        .agg(
+            F.expr("sum(if(unreadable, rows, 0)) as unreadable_rows"),
+            F.expr("min(level_id) filter (where unreadable) as first_level_id"),
+        )
     )
+    if roster is None:
+        pulls = pulls.withColumn("listed", F.lit(True))
+    else:
+        listed = roster.select("station", F.lit(True).alias("listed")).distinct()
+        pulls = pulls.join(listed, "station", "left").fillna({"listed": False})
+    return materialize(pulls.where("unreadable_rows > 0 or not listed"))
 
 
-def usable_levels(raw: DataFrame, failed: DataFrame | None = None) -> DataFrame:
-    """The dated levels of all pulls that did not fail, ranked by run and source order.
+def failed_pulls(skipped: DataFrame) -> DataFrame:
+    """The listed stations' pulls among ``skipped_pulls``, with their first unreadable row."""
+    return skipped.where("listed").select(*PULL_KEY, "unreadable_rows", "first_level_id")
 
-    Pass ``failed_pulls`` as ``failed`` if they have been written already.
+
+def usable_levels(raw: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """The dated levels outside ``skipped_pulls``, ranked by run and source order.
+
+    By default only failed pulls are skipped, and no roster applies.
     """
-    failed = materialize(failed_pulls(raw)) if failed is None else failed
-    sound = raw.join(failed, list(PULL_KEY), "left_anti")
+    skipped = skipped_pulls(raw) if skipped is None else skipped
+    sound = raw.join(skipped, list(PULL_KEY), "left_anti")
     return rank_by_run(normalize_levels(sound).where("obs_time is not null"))
 
 
@@ -112,10 +128,10 @@ def rank_by_file(levels: DataFrame) -> DataFrame:
 
 
 def prepare_soundings(
-    raw: DataFrame, wanted: IngestRange = IngestRange(), failed: DataFrame | None = None
+    raw: DataFrame, wanted: IngestRange = IngestRange(), skipped: DataFrame | None = None
 ) -> DataFrame:
     """Each run's clean levels in the wanted range: one row per ``run_end`` and key."""
-    return dedup_levels(usable_levels(raw, failed).where(wanted.keeps()), "run_end")
+    return dedup_levels(usable_levels(raw, skipped).where(wanted.keeps()), "run_end")
 
 
 def pull_outcomes(
@@ -139,9 +155,8 @@ def pull_outcomes(
     )
     # There is one run for each scheduled start, so their list is short.
     runs = raw.select("run_end").distinct().agg(F.collect_list("run_end")).scalar()
-    expected = roster.select("station", runs.alias("runs")).select(
-        F.explode("runs").alias("run_end"), "station"
-    )
+    stations = roster.select("station").distinct().withColumn("runs", runs)
+    expected = stations.select(F.explode("runs").alias("run_end"), "station")
     counts = ["raw_rows", "unreadable_rows", "kept_levels"]
     outcome = (
         F.when(F.col("raw_rows") == 0, "missing")

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _elect_leaders(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
     """For each ``node``, the best-ranked ``leader`` that any chunk of edges connects it to."""
 
-    def contract(chunk: pd.DataFrame) -> pd.DataFrame:
+    def join_up(chunk: pd.DataFrame) -> pd.DataFrame:
         ends = pd.concat([chunk.a, chunk.b], ignore_index=True)
         by_rank = np.argsort(np.concatenate([chunk.rank_a, chunk.rank_b]))
         nodes = pd.Index(ends.iloc[by_rank].unique())
@@ -55,15 +55,15 @@ def _elect_leaders(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFra
                 leader = leader[leader]
         return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
 
-    def contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_up_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= edges_per_chunk:
-                yield contract(pd.concat(held))
+                yield join_up(pd.concat(held))
                 held = []
         if held:
-            yield contract(pd.concat(held))
+            yield join_up(pd.concat(held))
 
     node_type = edges.schema["a"].dataType.simpleString()
     # Rebalancing brings a node's edges together, but splits them if they are very many.
@@ -71,7 +71,7 @@ def _elect_leaders(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFra
         edges.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
         .hint("rebalance", "a")
         .withColumns({f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
-        .mapInPandas(contract_chunks, f"node {node_type}, leader {node_type}")
+        .mapInPandas(join_up_chunks, f"node {node_type}, leader {node_type}")
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader"))
     )

@@ -25,7 +25,7 @@ from ascentry.operators.metrics import CYCLES_PER_DAY
 from ascentry.operators.stations import first_listings
 from ascentry.schemas import LAUNCH_KEY
 
-# In a month's cycles, laid out as two bits per day, the bits of the 00 UTC cycles.
+# Where days' cycles are laid out as two bits per day, the bits of the 00 UTC cycles.
 MIDNIGHT_BITS = int("01" * 31, 2)
 
 
@@ -77,7 +77,9 @@ def silent_stations(
         .agg(F.max("obs_time").alias("last_seen"))
     )
     return (
-        roster.join(seen, "station", "left")
+        roster.select("station")
+        .distinct()
+        .join(seen, "station", "left")
         .where(last_seen.isNull() | (last_seen < instant(window.start)))
         .withColumn("days_since_last", days_between(last_seen, instant(now)))
     )
@@ -93,7 +95,7 @@ def reporting_drop_alerts(
     if baseline_days < 1 or baseline_days % 2 == 0:
         raise ValueError("the baseline needs an odd number of days")
     start = window.start - baseline_days * DAY - HOUR
-    counts = reported_cycles(filter_time_range(levels, start, window.end)).groupBy("cycle_no").count()
+    reported = reported_cycles(filter_time_range(levels, start, window.end))
     cycle_no = F.col("cycle_no")
     days_before = (
         Window.partitionBy(F.pmod(cycle_no, F.lit(CYCLES_PER_DAY)))
@@ -103,7 +105,7 @@ def reporting_drop_alerts(
     median = F.get(F.sort_array(F.collect_list("count").over(days_before)), baseline_days // 2)
     return (
         cycle_calendar(levels.sparkSession, start, window.end)
-        .join(counts, "cycle_no", "left")
+        .join(reported.groupBy("cycle_no").count(), "cycle_no", "left")
         .fillna(0)
         .withColumn("baseline", median.cast("int"))
         .where(cycle_no >= cycle_numbers(window.start, window.end).start)
@@ -174,6 +176,31 @@ def station_monthly_completeness(levels: DataFrame) -> DataFrame:
     )
 
 
+def launch_schedule_changes(levels: DataFrame, min_days: int = 4) -> DataFrame:
+    """The weeks in which a station went from two daily launches to one, or back, or swapped hours.
+
+    A week, from Monday, shows a schedule if each cycle is either reported on ``min_days`` days or
+    on none. Other weeks, silent ones included, are outages rather than plans and are passed over.
+    """
+    day = utc_date()
+    cycles = F.bit_or(_shifted(cycle_bit(), CYCLES_PER_DAY * F.weekday(day)))
+    at_00, at_12 = (F.bit_count(cycles.bitwiseAND(MIDNIGHT_BITS << bit)) for bit in (0, 1))
+    schedule = (
+        F.when((at_00 >= min_days) & (at_12 >= min_days), "00 and 12")
+        .when((at_00 >= min_days) & (at_12 == 0), "00 only")
+        .when((at_00 == 0) & (at_12 >= min_days), "12 only")
+    )
+    weeks = Window.partitionBy("station").orderBy("week")
+    return (
+        levels.where(is_synoptic())
+        .groupBy("station", F.date_sub(day, F.weekday(day)).alias("week"))
+        .agg(schedule.alias("schedule"))
+        .where("schedule is not null")
+        .withColumns({f"previous_{n}": F.lag(n).over(weeks) for n in ("week", "schedule")})
+        .where("schedule != previous_schedule")
+    )
+
+
 def reporting_by_region(levels: DataFrame, inventory: DataFrame, window: LookBack) -> DataFrame:
     """The window's reporting by state, with subtotals by country and a network total."""
     stations = (

@@ -50,12 +50,12 @@ def late_data_impact(stored: DataFrame, arriving: DataFrame, window: LookBack) -
         .groupBy("station", cycle_number().alias("cycle_no"))
         .agg(F.bool_or("known").alias("known"))
     )
-    cycles_and_stations = pairs.groupingSets([["cycle_no"], ["station"]], "cycle_no", "station").agg(
+    both_grains = pairs.groupingSets([["cycle_no"], ["station"]], "cycle_no", "station").agg(
         F.count_if("known").alias("before"), F.count("*").alias("after")
     )
     sides = ("before", "after")
     is_station = F.col("station").isNotNull()
-    cycles = cycles_and_stations.groupBy("cycle_no").agg(
+    cycles = both_grains.groupBy("cycle_no").agg(
         *[F.sum(side).cast("int").alias(f"stations_{side}") for side in sides],
         *[F.count_if(is_station & (F.col(side) > 0)).alias(f"network_{side}") for side in sides],
     )

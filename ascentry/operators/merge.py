@@ -47,10 +47,15 @@ def upsert_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return unranked.unionByName(dedup_levels(contest), allowMissingColumns=True)
 
 
-def count_matched_keys(stored: DataFrame, batch: DataFrame) -> int:
-    """How many keys of the batch are stored already."""
-    matched = _keys(stored).join(_keys(batch), [*LAUNCH_KEY, "_pressure"], "left_semi")
-    return matched.distinct().count()
+def inserted_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """The keys that are not stored yet, each with the first ``revision`` that brings it."""
+    both = batches.select(*LEVEL_KEY, "revision").unionByName(
+        without_nan(stored).select(*LEVEL_KEY), allowMissingColumns=True
+    )
+    keys = both.groupBy(*LEVEL_KEY).agg(
+        F.min("revision").alias("revision"), F.bool_or(F.isnull("revision")).alias("stored")
+    )
+    return keys.where("not stored").drop("stored")
 
 
 def merge_outcomes(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -142,12 +147,7 @@ def _pressure_key() -> Column:
     return F.coalesce("pressure", F.lit(float("nan"))).alias("_pressure")
 
 
-def _keys(levels: DataFrame) -> DataFrame:
-    return levels.select(*LAUNCH_KEY, _pressure_key())
-
-
 def _other_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    taken = batch.select("obs_time", "station", _pressure_key())
     keyed = stored.select("*", _pressure_key())
-    return keyed.join(_keys(batch), ["obs_time", "station", "_pressure"], "left_anti").select(
-        *stored.columns
-    )
+    return keyed.join(taken, taken.columns, "left_anti").select(*stored.columns)

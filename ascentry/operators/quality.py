@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.clock import HOUR, MICROSECOND
-from ascentry.functions.bands import BAND_EDGES, assign_band
+from ascentry.functions.bands import BAND_EDGES, STANDARD_PRESSURES, assign_band
 from ascentry.functions.times import (
     cycle_number,
     floor_time,
@@ -38,6 +38,9 @@ RANGE_RULES = {
 }
 # Scales a median absolute deviation to the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
+# The gas constant of dry air over gravity (m/K), and 0 °C in kelvins.
+METRES_PER_KELVIN = 287.05 / 9.80665
+ZERO_CELSIUS = 273.15
 # The steps per unit in which station files give each measure, and how near counts as equal.
 FILE_RESOLUTION = {"gph": 1, "t": 10, "td": 10, "wspd": 10, "wdir": 1}
 AGREEMENT_TOLERANCE = 0.001
@@ -103,6 +106,34 @@ def repeated_profiles(levels: DataFrame, min_pairs: int = 5) -> DataFrame:
     )
 
 
+def hydrostatic_check(levels: DataFrame, max_residual: float = 50.0) -> DataFrame:
+    """The layers between standard pressures whose heights and temperatures cannot both be right.
+
+    Air of a given temperature needs a certain thickness between two pressures, and ``residual``
+    is the reported thickness minus that, in metres. A wrong height gives opposite residuals in
+    the layers below and above it; a wrong temperature gives residuals of the same sign.
+    """
+    upward = Window.partitionBy("obs_time", "station").orderBy(F.desc("pressure"))
+    place = F.array_position(F.lit([float(p) for p in STANDARD_PRESSURES]), F.col("pressure"))
+    kelvins = (F.col("t") + F.lead("t").over(upward)) / 2 + ZERO_CELSIUS
+    top = F.lead("pressure").over(upward)
+    return (
+        levels.where(F.col("pressure").isin(*STANDARD_PRESSURES))
+        .where(is_finite("gph") & is_finite("t"))
+        .groupBy(*LEVEL_KEY)
+        .agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
+        .select(
+            *LAUNCH_KEY,
+            F.col("pressure").alias("bottom_pressure"),
+            F.when(F.lead(place).over(upward) == place + 1, top).alias("top_pressure"),
+            (F.lead("gph").over(upward) - F.col("gph")).alias("thickness"),
+            (METRES_PER_KELVIN * kelvins * F.log(F.col("pressure") / top)).alias("expected"),
+        )
+        .withColumn("residual", F.col("thickness") - F.col("expected"))
+        .where(F.isnotnull("top_pressure") & (F.abs("residual") > max_residual))
+    )
+
+
 def edge_temperatures(levels: DataFrame, pressures: Sequence[float] = BAND_EDGES) -> DataFrame:
     """The key and ``t`` of the rows with a finite temperature at exactly one of the pressures."""
     wanted = F.col("pressure").isin(list(pressures)) & is_finite("t")
@@ -225,7 +256,8 @@ def reconcile_files(files: DataFrame, stored: DataFrame) -> DataFrame:
     Matching rows are then equal, and a plain grouping finds them.
     """
     stations = materialize(archive.tag_station(files).select("station").distinct())
-    both = archive.scan_levels(files).select(*LEVEL_COLUMNS, F.lit(True).alias("filed")).unionByName(
+    from_files = archive.scan_levels(files).select(*LEVEL_COLUMNS, F.lit(True).alias("filed"))
+    both = from_files.unionByName(
         without_nan(stored.join(stations, "station", "left_semi")).withColumn("filed", F.lit(False))
     )
     # Files give whole hours and whole pascals.

@@ -32,13 +32,18 @@ def exact_quantiles(
     zero-based position ``q * (n - 1)`` of the values that are neither null nor NaN, and is null
     without any. The first scan runs when this function is called.
     """
-    values = rows.select(*keys, *[nan_to_null(c).alias(name) for name, c in measures.items()])
-    estimates = materialize(_on_grid(values, keys, list(measures), quantiles))
+    # Under neutral names, the keys cannot clash with the working columns.
+    group = {f"_key_{place}": key for place, key in enumerate(keys)}
+    values = rows.select(
+        *[F.col(key).alias(name) for name, key in group.items()],
+        *[nan_to_null(column).alias(name) for name, column in measures.items()],
+    )
+    estimates = materialize(_on_grid(values, list(group), list(measures), quantiles))
     exact = estimates.where("not off_grid").drop("off_grid")
     rough = estimates.where("off_grid").drop("off_grid")
-    if rough.isEmpty():
-        return exact
-    return exact.unionByName(_corrected(values, rough, keys, list(measures), quantiles))
+    if not rough.isEmpty():
+        exact = exact.unionByName(_corrected(values, rough, list(group), list(measures), quantiles))
+    return exact.withColumnsRenamed(group)
 
 
 def _cell(value: Column) -> Column:
@@ -82,16 +87,16 @@ def _corrected(
     either side of the cell can be reduced to a count and that one value.
     """
     group = [*keys, "rows"]
-    names = {f"{m}_{name}": (m, q) for m in measures for name, q in quantiles.items()}
+    names = {f"{measure}_{name}": measure for measure in measures for name in quantiles}
+    fraction = F.get(F.lit(list(quantiles.values()) * len(measures)), "target")
     same_group = all_of(F.col(f"v.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys)
     targets = [
         F.struct(
-            F.lit(name).alias("name"),
-            F.lit(q).alias("q"),
+            F.lit(place).alias("target"),
             F.col(f"v.{measure}").alias("value"),
             F.signum(_cell(F.col(f"v.{measure}")) - _cell(F.col(f"r.{name}"))).alias("side"),
         )
-        for name, (measure, q) in names.items()
+        for place, (name, measure) in enumerate(names.items())
     ]
     side, value = F.col("side"), F.col("value")
     runs = (
@@ -99,25 +104,29 @@ def _corrected(
         .join(rough.alias("r"), same_group)
         .select(*[f"r.{name}" for name in group], F.inline(F.array(*targets)))
         .where(value.isNotNull())
-        .groupBy(*group, "name", "q", "side", F.when(side == 0, value).alias("in_cell"))
+        .groupBy(*group, "target", "side", F.when(side == 0, value).alias("in_cell"))
         .agg(
             F.count("*").alias("n"),
             F.when(side < 0, F.max(value)).otherwise(F.min(value)).alias("value"),
         )
     )
 
-    target = Window.partitionBy(*group, "name")
+    target = Window.partitionBy(*group, "target")
     ranked = runs.withColumns(
         {
             "through": F.sum("n").over(target.orderBy(value)),
-            "position": F.col("q") * (F.sum("n").over(target) - 1),
+            "position": fraction * (F.sum("n").over(target) - 1),
         }
     )
     through, position = F.col("through"), F.col("position")
-    around = ranked.groupBy(*group, "name", "position").agg(
+    around = ranked.groupBy(*group, "target", "position").agg(
         F.min(F.when(through > F.floor(position), value)).alias("below"),
         F.min(F.when(through > F.ceil(position), value)).alias("above"),
     )
     below, above, share = F.col("below"), F.col("above"), position - F.floor(position)
     quantile = F.when(below == above, below).otherwise((1 - share) * below + share * above)
-    return around.groupBy(*group).pivot("name", list(names)).agg(F.max(quantile))
+    columns = [
+        F.max(F.when(F.col("target") == place, quantile)).alias(name)
+        for place, name in enumerate(names)
+    ]
+    return around.groupBy(*group).agg(*columns)

@@ -132,15 +132,13 @@ def page_figures(tables: Mapping[str, DataFrame], choices: PageChoices) -> DataF
     uptime = uptime_listing(chosen["station_uptime"], choices.prefix).withColumnsRenamed(
         {"station": "item", "row_no": "item_no"}
     )
-    prefix = MEASURE_PREFIXES[choices.measure]
+    band, prefix = F.col("band"), MEASURE_PREFIXES[choices.measure]
     shares = ["stations_reporting", "pct_reporting"]
     sections = [
         _figures(headline, [("headline", F.lit(n), n) for n in (*shares, "cycles_in_window")]),
         _figures(cycles, [("launches", F.lit(name), name) for name in shares]),
-        _figures(presence, [("presence", F.col("band"), "pct_present")]),
-        _figures(
-            stats, [(name, F.col("band"), f"{prefix}_{s}") for name, s in STATISTIC_SUFFIXES.items()]
-        ),
+        _figures(presence, [("presence", band, "pct_present")]),
+        _figures(stats, [(name, band, f"{prefix}_{s}") for name, s in STATISTIC_SUFFIXES.items()]),
         _figures(uptime, [("uptime", F.lit("days_since_last"), "days_since_last")]),
     ]
     return reduce(DataFrame.unionByName, sections)

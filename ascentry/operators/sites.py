@@ -61,13 +61,13 @@ def _linked_cubes(points: DataFrame, side: float, reach: float) -> DataFrame:
     """The pairs ``(a, b)`` of cubes that have two stations within ``reach`` of each other."""
     pairs, links = _adjacent_cubes(points, side, reach), []
     while True:
-        judged = materialize(
+        measured = materialize(
             pairs.where(shortest_chord("box_a", "box_b") <= reach)
             .withColumn("linked", longest_chord("box_a", "box_b") <= reach)
             .select("a", "b", "part_a", "part_b", "linked")
         )
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where("not linked").join(links[-1], ["a", "b"], "left_anti")
+        links.append(measured.where("linked").select("a", "b"))
+        undecided = measured.where("not linked").join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             return reduce(DataFrame.union, links)
         halves = points.groupBy(_cube(side), _cube(side / 2)).agg(bounding_box("point"))

@@ -13,7 +13,7 @@ from ascentry.operators.merge import without_nan
 from ascentry.operators.metrics import STAT_COLUMNS, STAT_MEASURES, STAT_QUANTILES, banded
 from ascentry.schemas import LAUNCH_KEY
 
-# KLL sketches of this size miss a rank by under 0.4% in 99 cases of 100, and never by much more.
+# KLL sketches of this size miss a rank by under 0.4% in 99 cases of 100.
 KLL_SIZE = 800
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_BITS = 14
@@ -82,7 +82,8 @@ def window_quantiles(summaries: DataFrame, windows: Sequence[LookBack]) -> DataF
 
 def window_counts(summaries: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     """Each window's exact rows and estimated stations and launches, from ``count_summaries``."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("stations", "launches")]
+    sketched = ("stations", "launches")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched]
     return (
         _label_slots(summaries, windows)
         .groupBy("window_label")

@@ -5,16 +5,13 @@ afterwards. They are therefore published as a note together with the merged rows
 stops between the merge and the log entry, the restart finds the note and only writes the entry.
 """
 
-from typing import Any
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.clock import from_micros
 from ascentry.functions.times import instant, utc_date
-from ascentry.operators.cleaning import IngestRange, failed_pulls, prepare_soundings
-from ascentry.operators.merge import count_matched_keys
-from ascentry.operators.stations import restrict_to_roster
+from ascentry.operators.cleaning import IngestRange, failed_pulls, prepare_soundings, skipped_pulls
+from ascentry.operators.merge import inserted_keys
 from ascentry.sources.levels import Batch, LevelTable
 from ascentry.sources.roster import read_roster
 from ascentry.sources.scratch import job_scratch, materialize
@@ -47,19 +44,13 @@ def catch_up(
 
     with job_scratch(spark):
         backlog = raw.where(F.col("run_end").isin([instant(from_micros(run)) for run in runs]))
-        pulls = restrict_to_roster(backlog, read_roster(spark, roster_path))
-        failed = materialize(failed_pulls(pulls))
-        prepared = materialize(prepare_soundings(pulls, wanted, failed), partition_by="revision")
-        failures = dict(failed.groupBy(F.unix_micros("run_end")).count().collect())
-        contents = _contents_by_run(prepared)
-
-        for run in runs:
+        skipped = skipped_pulls(backlog, read_roster(spark, roster_path))
+        prepared = materialize(prepare_soundings(backlog, wanted, skipped), partition_by="revision")
+        planned = _plan_runs(runs, prepared, failed_pulls(skipped), levels)
+        for run, (batch, figures) in planned.items():
             if levels.table.version.notes.get("run") == run:
                 figures = levels.table.version.notes["run_figures"]
             else:
-                held = contents.get(run, Row(rows=0, stations=0, dates=[]))
-                batch = Batch(prepared.where(F.col("revision") == run), held.rows, tuple(held.dates))
-                figures = _figures(levels, batch, held.stations, failures.get(run, 0))
                 levels.upsert(batch, notes={"run": run, "run_figures": figures})
             table_rows = levels.read().count()
             run_log.append([{"run_end": from_micros(run), **figures, "table_rows": table_rows}])
@@ -71,23 +62,31 @@ def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
     return LogTable(spark, log_path, RUN_LOG).read()
 
 
-def _contents_by_run(prepared: DataFrame) -> dict[int, Row]:
-    """Each run's number of ``rows`` and ``stations``, and its ``dates``."""
+def _plan_runs(
+    runs: list[int], prepared: DataFrame, failed: DataFrame, levels: LevelTable
+) -> dict[int, tuple[Batch, dict[str, int]]]:
+    """Each run's batch, and the figures that it will have if the runs are applied in order.
+
+    A key is inserted by the first run that brings it, so one look at the table serves all runs.
+    """
     days = prepared.groupBy("revision", "station", utc_date().alias("date")).count()
-    runs = days.groupBy("revision").agg(
-        F.sum("count").alias("rows"),
-        F.count_distinct("station").alias("stations"),
-        F.collect_set("date").alias("dates"),
+    totals = days.groupBy("revision").agg(
+        F.struct(F.count_distinct("station"), F.sum("count"), F.collect_set("date"))
     )
-    return {run.revision: run for run in runs.collect()}
-
+    contents = dict(totals.collect())
+    stored = levels.read_dates({day for _, _, dates in contents.values() for day in dates})
+    inserted = dict(inserted_keys(stored, prepared).groupBy("revision").count().collect())
+    failures = dict(failed.groupBy(F.unix_micros("run_end")).count().collect())
 
-def _figures(levels: LevelTable, batch: Batch, loaded: int, failed: int) -> dict[str, Any]:
-    matched = count_matched_keys(levels.read_dates(batch.dates), batch.levels)
-    return {
-        "stations_loaded": loaded,
-        "stations_failed": failed,
-        "rows_ingested": batch.rows,
-        "rows_inserted": batch.rows - matched,
-        "rows_matched": matched,
-    }
+    planned = {}
+    for run in runs:
+        stations, rows, dates = contents.get(run, (0, 0, []))
+        figures = {
+            "stations_loaded": stations,
+            "stations_failed": failures.get(run, 0),
+            "rows_ingested": rows,
+            "rows_inserted": inserted.get(run, 0),
+            "rows_matched": rows - inserted.get(run, 0),
+        }
+        planned[run] = Batch(prepared.where(F.col("revision") == run), rows, tuple(dates)), figures
+    return planned

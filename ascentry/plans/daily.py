@@ -12,6 +12,7 @@ from ascentry.plans.ingest import ingest_pulls
 from ascentry.plans.refresh import refresh_metrics
 from ascentry.plans.roster import build_roster
 from ascentry.sources import folders
+from ascentry.sources.tables import is_table
 
 STAGES = ("roster", "ingest", "metrics")
 
@@ -44,17 +45,22 @@ def daily_update(
     """
     spark, end, now = raw.sparkSession, as_utc(end), require_utc(now or datetime.now(UTC))
     roster, levels = home.path("roster"), home.path("levels")
+
+    def refresh() -> None:
+        # A new installation has no level table until some pull yields rows.
+        if is_table(spark, levels):
+            refresh_metrics(spark, levels, home.path("metrics"), end, now=now)
+
     actions = {
         "roster": lambda: build_roster(spark, inventory_path, roster, year=active_year),
         "ingest": lambda: ingest_pulls(raw, roster, levels, home.path("rejects"), wanted),
-        "metrics": lambda: refresh_metrics(spark, levels, home.path("metrics"), end, now=now),
+        "metrics": refresh,
     }
     ran = []
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         mark = home.path(f"progress/{end:%Y%m%dT%H%M%S}/{stage}")
         if not folders.exists(spark, mark):
-            if stage != "metrics" or folders.exists(spark, levels):
-                actions[stage]()
+            actions[stage]()
             folders.write_small_file(spark, mark, now.isoformat())
             ran.append(stage)
     return ran

@@ -11,7 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ascentry.operators.cleaning import IngestRange, failed_pulls, rank_by_file, usable_levels
+from ascentry.operators.cleaning import (
+    IngestRange,
+    failed_pulls,
+    rank_by_file,
+    skipped_pulls,
+    usable_levels,
+)
 from ascentry.operators.merge import dedup_levels
 from ascentry.operators.stations import restrict_to_roster
 from ascentry.sources import archive
@@ -45,10 +51,11 @@ def ingest_pulls(
 ) -> IngestReport:
     """Upsert the roster stations' pulls. The table at ``rejects_path`` gets those that failed."""
     spark = raw.sparkSession
-    pulls = restrict_to_roster(raw, read_roster(spark, roster_path))
     rejects = Table(spark, rejects_path, FAILED_PULLS)
-    rejects.replace(failed_pulls(pulls))
-    return _load(usable_levels(pulls, rejects.read()), wanted, table_path, rejects)
+    with job_scratch(spark):
+        skipped = skipped_pulls(raw, read_roster(spark, roster_path))
+        rejects.replace(failed_pulls(skipped))
+        return _load(usable_levels(raw, skipped), wanted, table_path, rejects)
 
 
 def ingest_station_files(
@@ -70,13 +77,12 @@ def ingest_station_files(
     rejects = Table(spark, rejects_path, CORRUPT_FILES)
     rejects.replace(archive.corrupt_files(archive.check_files(files)))
     levels = archive.decode_levels(files.join(rejects.read(), "station", "left_anti"))
-    return _load(rank_by_file(levels), wanted, table_path, rejects)
+    with job_scratch(spark):
+        return _load(rank_by_file(levels), wanted, table_path, rejects)
 
 
 def _load(levels: DataFrame, wanted: IngestRange, table_path: str, rejects: Table) -> IngestReport:
-    spark = levels.sparkSession
-    with job_scratch(spark):
-        batch = Batch.stage(dedup_levels(levels.where(wanted.keeps())))
-        LevelTable(spark, table_path).upsert(batch)
+    batch = Batch.stage(dedup_levels(levels.where(wanted.keeps())))
+    LevelTable(levels.sparkSession, table_path).upsert(batch)
     log.info("%d levels ingested into %s; rejects are in %s", batch.rows, table_path, rejects.path)
     return IngestReport(batch.rows, batch.dates, rejects.read())

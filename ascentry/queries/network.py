@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.operators import coverage, lateness, outages, stations
-from ascentry.operators.cleaning import IngestRange, usable_levels
+from ascentry.operators.cleaning import IngestRange, skipped_pulls, usable_levels
 from ascentry.operators.lookback import look_back
 from ascentry.operators.neighbours import nearest_reporting
 from ascentry.operators.sites import site_groups
@@ -62,8 +62,13 @@ def station_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFram
     return coverage.station_monthly_completeness(Dataset(spark, data_dir).soundings())
 
 
+def launch_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations cut back to one launch a day or resumed two, as opposed to having outages."""
+    return coverage.launch_schedule_changes(Dataset(spark, data_dir).soundings())
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late new launches arrive, to judge how far the ingest must look back."""
+    """How many days late new launches arrive, which shows how far the ingest must look back."""
     data = Dataset(spark, data_dir)
     return lateness.arrival_delay(data.raw_levels(), data.soundings())
 
@@ -71,8 +76,8 @@ def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_impact(spark: SparkSession, data_dir: str, end: datetime = REPORT_END) -> DataFrame:
     """How ingesting the pulls revises a year's published stations and shares per cycle."""
     data = Dataset(spark, data_dir)
-    pulls = stations.restrict_to_roster(data.raw_levels(), data.roster())
-    arriving = usable_levels(pulls).where(IngestRange().keeps())
+    raw = data.raw_levels()
+    arriving = usable_levels(raw, skipped_pulls(raw, data.roster())).where(IngestRange().keeps())
     return lateness.late_data_impact(data.soundings(), arriving, look_back(end, "1yr"))
 
 

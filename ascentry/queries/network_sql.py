@@ -102,6 +102,19 @@ STATION_MONTHLY_COMPLETENESS = f"""
            50 * count(cycle) / day(last_day(month)) AS pct_reported
     FROM months LEFT JOIN cycles USING (station, month) GROUP BY station, month"""
 
+LAUNCH_SCHEDULE_CHANGES = f"""
+    WITH hours AS (
+        SELECT station, date_trunc('week', date)::DATE AS week, strftime(cycle, '%H') AS hour,
+               count(DISTINCT date) AS days
+        FROM {LEVELS} WHERE cycle IS NOT NULL GROUP BY ALL),
+    weeks AS (
+        SELECT station, week, CASE count(*) WHEN 2 THEN '00 and 12' ELSE min(hour) || ' only' END
+                                  AS schedule
+        FROM hours GROUP BY station, week HAVING min(days) >= 4)
+    SELECT *, lag(week) OVER series AS previous_week, lag(schedule) OVER series AS previous_schedule
+    FROM weeks WINDOW series AS (PARTITION BY station ORDER BY week)
+    QUALIFY schedule <> previous_schedule"""
+
 ARRIVAL_DELAY = f"""
     WITH delays AS (
         SELECT greatest(ceil((epoch_us(min(run_end)) - epoch_us(obs_time)) / 86400e6), 0)::INT

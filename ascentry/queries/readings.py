@@ -56,6 +56,11 @@ def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_profiles(Dataset(spark, data_dir).soundings())
 
 
+def hydrostatic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layers whose thickness does not fit their temperature, which reveals a wrong reading."""
+    return quality.hydrostatic_check(Dataset(spark, data_dir).soundings())
+
+
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures far from what is usual for their station, month and pressure."""
     return quality.temperature_outliers(Dataset(spark, data_dir).soundings())
@@ -92,7 +97,7 @@ def clipped_level_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An annual temperature curve for each station and band edge, to judge new readings by."""
+    """An annual temperature curve for each station and band edge, as a normal for new readings."""
     return climate.seasonal_temperature_fit(Dataset(spark, data_dir).soundings())
 
 

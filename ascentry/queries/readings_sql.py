@@ -89,6 +89,20 @@ REPEATED_PROFILES = f"""
     FROM profiles WHERE len(profile) >= 5
     WINDOW copies AS (PARTITION BY profile ORDER BY obs_time, station) QUALIFY group_size > 1"""
 
+HYDROSTATIC_CHECK = """
+    WITH points AS (
+        SELECT station, obs_time, pressure, avg(gph) AS gph, avg(t) AS t,
+               list_position([1000, 925, 850, 700, 500, 400, 300, 250, 200, 150, 100, 70, 50, 30,
+                              20, 10]::DOUBLE[], pressure) AS place
+        FROM soundings WHERE isfinite(gph) AND isfinite(t) GROUP BY station, obs_time, pressure)
+    SELECT station, obs_time, a.pressure AS bottom_pressure, b.pressure AS top_pressure,
+           b.gph - a.gph AS thickness,
+           287.05 / 9.80665 * ((a.t + b.t) / 2 + 273.15) * ln(a.pressure / b.pressure) AS expected,
+           thickness - expected AS residual
+    FROM (FROM points WHERE place > 0) a JOIN (FROM points WHERE place > 0) b
+         USING (station, obs_time)
+    WHERE b.place = a.place + 1 AND abs(residual) > 50"""
+
 TEMPERATURE_OUTLIERS = f"""
     WITH centred AS (
         SELECT *, median(t) OVER (PARTITION BY station, pressure, obs_month) AS t_med

@@ -170,7 +170,7 @@ FILE_LINES = r"""(
                    AS header_no,
                try_cast(concat_ws('-', line[14:17], line[19:20], line[22:23]) AS DATE) AS day
         FROM numbered),
-    judged AS (
+    checked AS (
         SELECT *, CASE
             WHEN blank THEN false
             WHEN is_header THEN NOT (
@@ -182,7 +182,7 @@ FILE_LINES = r"""(
                           line[47:51], ''), '( *-?\d+,){6}')
             END AS bad
         FROM placed)
-    SELECT *, bool_or(bad) OVER (PARTITION BY file_id) AS corrupt FROM judged)"""
+    SELECT *, bool_or(bad) OVER (PARTITION BY file_id) AS corrupt FROM checked)"""
 
 
 def _reading(first: int, last: int) -> str:

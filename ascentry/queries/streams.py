@@ -4,7 +4,7 @@ The data arrives in several deliveries. After each, the job is started, resumes
 progress, handles what is new and stops, as it would under a scheduler.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +21,15 @@ from ascentry.streaming.feeds import (
     watch_raw_levels,
 )
 
+# The jobs that only count launches are fed just these columns; the others then read as null.
+SIGHTING = ("level_id", "run_end", "station", "date_text")
+
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored levels after the roster stations' arriving levels have been merged in."""
     work = Workspace(spark, data_dir)
     listed, table = run_together(spark, work.restore_roster, work.restore_levels)
-    _feed_pulls(work, loading.ingest_levels, listed, table, work.path("quarantine"))
+    _feed_pulls(work, ["*"], loading.ingest_levels, listed, table, work.path("quarantine"))
     return work.stored_levels()
 
 
@@ -34,31 +37,32 @@ def stream_archive_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new level table, filled from station files as they appear in a download folder."""
     work = Workspace(spark, data_dir)
     inbox, schedule = work.path("downloads"), Schedule(work.path("progress"))
+    table, quarantine = work.path("levels"), work.path("quarantine")
     for _ in replay_station_files(work.data.archive_files(), inbox):
-        loading.ingest_station_files(
-            watch_station_files(spark, inbox), work.path("levels"), work.path("quarantine"), schedule
-        ).awaitTermination()
+        files = watch_station_files(spark, inbox)
+        loading.ingest_station_files(files, table, quarantine, schedule).awaitTermination()
     return work.stored_levels()
 
 
 def stream_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily band statistics of arriving levels, in which corrections replace readings."""
     work = Workspace(spark, data_dir)
-    _feed_pulls(work, loading.maintain_band_stats, work.path("levels"), work.path("result"))
+    _feed_pulls(work, ["*"], loading.maintain_band_stats, work.path("levels"), work.path("result"))
     return BAND_STATISTICS.read(spark, work.path("result")).drop("edition")
 
 
 def stream_launches_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle's stations and their share, kept current as levels arrive."""
     work = Workspace(spark, data_dir)
-    _feed_pulls(work, monitoring.maintain_launches_by_cycle, work.path("result"))
+    _feed_pulls(work, SIGHTING, monitoring.maintain_launches_by_cycle, work.path("result"))
     return monitoring.read_launches_by_cycle(spark, work.path("result"))
 
 
 def stream_band_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily presence by pressure band, kept current as levels arrive."""
     work = Workspace(spark, data_dir)
-    _feed_pulls(work, monitoring.maintain_band_presence, work.path("result"))
+    columns = [*SIGHTING, "pressure"]
+    _feed_pulls(work, columns, monitoring.maintain_band_presence, work.path("result"))
     return monitoring.read_band_presence(spark, work.path("result"))
 
 
@@ -66,18 +70,20 @@ def stream_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster station's latest observation, flagged if it has gone quiet."""
     work = Workspace(spark, data_dir)
     listed = work.restore_roster()
-    _feed_pulls(work, monitoring.maintain_station_uptime, listed, work.path("result"))
+    _feed_pulls(work, SIGHTING, monitoring.maintain_station_uptime, listed, work.path("result"))
     return monitoring.read_station_uptime(spark, work.path("result"))
 
 
 def stream_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken spells of reporting, joined when a late launch closes a gap."""
     work = Workspace(spark, data_dir)
-    _feed_pulls(work, monitoring.maintain_reporting_spells, work.path("result"))
+    _feed_pulls(work, SIGHTING, monitoring.maintain_reporting_spells, work.path("result"))
     return monitoring.read_reporting_spells(spark, work.path("result"))
 
 
-def _feed_pulls(work: Workspace, job: Callable[..., StreamingQuery], *paths: str) -> None:
+def _feed_pulls(
+    work: Workspace, columns: Sequence[str], job: Callable[..., StreamingQuery], *paths: str
+) -> None:
     inbox, schedule = work.path("inbox"), Schedule(work.path("progress"))
-    for _ in replay_raw_levels(work.data.raw_levels(), inbox):
+    for _ in replay_raw_levels(work.data.raw_levels().select(*columns), inbox):
         job(watch_raw_levels(work.spark, inbox), *paths, schedule).awaitTermination()

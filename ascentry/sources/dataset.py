@@ -56,7 +56,7 @@ class Dataset:
         return parse_inventory(self.inventory_lines())
 
     def roster(self) -> DataFrame:
-        """The distinct stations on the roster."""
+        """The stations on the roster, as often as they are listed."""
         return roster_stations(self.roster_lines())
 
     def _read(self, name: str, schema: str) -> DataFrame:

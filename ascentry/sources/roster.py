@@ -9,8 +9,8 @@ from ascentry.sources.tables import Table, is_table
 
 
 def roster_stations(lines: DataFrame) -> DataFrame:
-    """The distinct ``station`` ids that the lines list."""
-    return _listed(lines).select("station").distinct()
+    """One ``station`` for each line that lists one. Operators take repeats into account."""
+    return _listed(lines).select("station")
 
 
 def roster_entries(lines: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def roster_entries(lines: DataFrame) -> DataFrame:
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct stations of a text file, a folder of them, or a roster written here."""
+    """The stations of a text file, a folder of them, or a roster written here."""
     return roster_stations(read_roster_lines(spark, path))
 
 

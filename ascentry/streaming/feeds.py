@@ -58,7 +58,7 @@ def watch_raw_levels(
 
 
 def kept_levels(raw: DataFrame, wanted: IngestRange = ALL_HOURS) -> DataFrame:
-    """The ranked levels in the wanted range. A stream never sees a whole pull, so rows fail alone."""
+    """The wanted levels, ranked. A stream never sees a whole pull, so bad rows fail alone."""
     return rank_by_run(normalize_levels(raw).where(wanted.keeps()))
 
 

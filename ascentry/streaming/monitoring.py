@@ -84,6 +84,7 @@ def maintain_station_uptime(
     def publish(seen: DataFrame) -> None:
         table.replace(
             read_roster(spark, roster_path)
+            .distinct()
             .join(seen, "station", "left")
             .withColumn("clock", seen.agg(F.max("last_run")).scalar())
             .withColumn("days_since_last", days_between(last_seen, clock))
