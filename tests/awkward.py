@@ -1,4 +1,4 @@
-"""A small dataset made of edge cases. All of it, damaged text included, is made up for the tests."""
+"""A dataset of edge cases. All of it, damaged text included, is made up for the tests."""
 
 import random
 from datetime import timedelta, timezone
@@ -73,6 +73,8 @@ def _soundings(chance):
             kept = [p for p in pressures if chance.random() < 0.9]
             rows += [(station, time, p, *_measures(chance, p)) for p in kept]
     rows += [(f"ZZV000000{n:02d}", time, 850.0, None, 1.0) for n, time in enumerate(edges)]
+    cut_back = [n for n in range(80) if n % 2 or n > 40]
+    rows += [("ZZV00000099", END - timedelta(hours=12 * n), None) for n in cut_back]
     rows += chance.sample(rows, 300)
     rows += [(*row[:3], *_measures(chance, row[2])) for row in chance.sample(rows, 300)]
     stuck = [(p, None, p / 20 - 40) for p in STANDARD]
@@ -202,6 +204,6 @@ def _requests():
         ("2025101412", ["1yr", None], None),
         ("2025101412", ["1yr"], 0),
         ("2025101412", ["1yr"], 36501),
-        *[(stamp, None, None) for stamp in ("", "2025101424", "2025022900", "202510141", "2025-10-14")],
+        *[(stamp,) for stamp in ("", "2025101424", "2025022900", "202510141", "2025-10-14")],
     ]
     return [(2 * place, now, *option) for place, option in enumerate(options)][::-1]

@@ -6,6 +6,7 @@ import pytest
 
 from ascentry.session import build_session
 from tests.awkward import awkward_tables
+from tests.installation import Installation
 from tests.support import write_dataset
 
 
@@ -40,3 +41,8 @@ def awkward_data(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Installation:
+    return Installation(spark, tmp_path)

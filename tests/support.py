@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -41,7 +42,7 @@ def arrow(rows: Iterable[Sequence | Mapping], schema: str) -> pa.Table:
 def frame(
     spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str = schemas.LEVELS
 ) -> DataFrame:
-    return spark.createDataFrame(arrow(rows, schema))
+    return spark.createDataFrame(arrow(rows, schema), schema)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -64,23 +65,34 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
-def run_sql(statement: str, data_dir: str, **extra: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the tables of a dataset, and any ``extra`` ones."""
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of a dataset."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        for name, table in extra.items():
-            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types, nulls and values, in any row order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     assert [c.null_count for c in actual.columns] == [c.null_count for c in expected.columns]
-    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-9)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def physical_plan(result: DataFrame) -> str:

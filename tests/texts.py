@@ -2,7 +2,8 @@
 
 
 def inventory_line(station, lat=40.0, lon=-100.0, state="KS", city="PLAINVILLE", end_year=2025):
-    return f"{station:<11}{lat:9.4f}{lon:10.4f}  250.0{state:>3} {city:<29}  1950{end_year:>5}   1234"
+    place = f"{lat:9.4f}{lon:10.4f}  250.0{state:>3} {city:<29}"
+    return f"{station:<11}{place}  1950{end_year:>5}   1234"
 
 
 def header_line(time="2025 10 01 12", count=1, station="USM00000001"):
@@ -10,7 +11,8 @@ def header_line(time="2025 10 01 12", count=1, station="USM00000001"):
 
 
 def level_line(pascals=85000, metres=1500, t=105, depression=30, degrees=270, speed=55):
-    return f"10 -9999 {pascals:>6}B{metres:>5}B{t:>5}B-9999 {depression:>5} {degrees:>5} {speed:>5} "
+    wind = f"{degrees:>5} {speed:>5}"
+    return f"10 -9999 {pascals:>6}B{metres:>5}B{t:>5}B-9999 {depression:>5} {wind} "
 
 
 def numbered(lines):
