@@ -24,6 +24,11 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def unsigned_zero(name: str) -> Column:
+    """A column with 0.0 in place of -0.0, which ``collect_set`` would tell apart."""
+    return F.col(name) + 0.0
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as a double; null if ``whole`` is zero."""
     return F.try_divide(F.lit(100.0) * part, whole)

@@ -1,9 +1,8 @@
 """Sort launches into air-mass types by k-means on their temperature profiles."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from ascentry.sources.scratch import materialize
 
 # The columns of a profile, and the pressure (hPa) at which each takes the temperature.
 PROFILE = {"t_850": 850.0, "t_700": 700.0, "t_500": 500.0, "t_300": 300.0, "t_200": 200.0}
-SUMMARY_CELL_DEGREES = 2.0
 # The result is final once at most this share of launches lies nearer to another cluster's mean.
 MAX_MISPLACED = 0.02
 # Profiles closer than this differ only by floating-point error.
@@ -29,61 +27,74 @@ def temperature_profiles(levels: DataFrame) -> DataFrame:
     return readings.groupBy(*LAUNCH_KEY).agg(*means).dropna()
 
 
-def profile_clusters(levels: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def profile_clusters(levels: DataFrame, clusters: int = 8) -> DataFrame:
     """Each profiled launch's ``cluster_no``, and its ``distance`` from the cluster's mean.
 
-    The many k-means iterations run on a weighted summary of all profiles, which hardly grows
-    with their number. A pass or two over the profiles themselves then settles the clusters.
+    Each iteration is one aggregate over the written profiles, and only the means come back.
+    Numbers rise roughly from the coldest type to the warmest.
     """
     profiles = materialize(temperature_profiles(levels))
-    centres = _centres_of_summary(profiles, clusters, seed)
+    centres = _first_centres(profiles, clusters)
     if not centres:
         return profiles.selectExpr(*LAUNCH_KEY, "0 as cluster_no", "0D as distance")
+    means, _ = _regroup(profiles, _nearest(centres))
     while True:
-        assigned = profiles.withColumn("cluster_no", _nearest(centres))
-        occupied = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, PROFILE))).collect()
-        means = [mean for _, mean in sorted(occupied)]
         if len(means) < clusters and (outsider := _farthest_profile(profiles, means)):
             centres = [*means, outsider]
-        elif len(means) < len(centres) or _share_misplaced(assigned, means) > MAX_MISPLACED:
-            centres = means
-        else:
+            means, _ = _regroup(profiles, _nearest(centres))
+            continue
+        next_means, moved = _regroup(profiles, _nearest(means), _nearest(centres))
+        if moved <= MAX_MISPLACED and len(means) == len(centres):
+            assigned = profiles.withColumn("cluster_no", _nearest(centres))
             distance = F.get(_distances(means), "cluster_no")
             return assigned.select(*LAUNCH_KEY, "cluster_no", distance.alias("distance"))
+        centres, means = means, next_means
 
 
-def _centres_of_summary(profiles: DataFrame, clusters: int, seed: int) -> Centres:
-    cells = profiles.groupBy(*[F.floor(F.col(name) / SUMMARY_CELL_DEGREES) for name in PROFILE])
-    summary = materialize(
-        cells.agg(F.count("*").alias("launches"), *[F.avg(n).alias(n) for n in PROFILE])
+def _first_centres(profiles: DataFrame, clusters: int) -> Centres:
+    """The means of equal ranges of overall warmth, in which air masses differ most.
+
+    Seeding at far-apart profiles, as k-means++ does, would spend clusters on faulty readings.
+    """
+    warmth = sum(map(F.col, PROFILE))
+    bounds = profiles.agg(F.percentile_approx(warmth, [0.01, 0.99])).first()[0]
+    if bounds is None:
+        return []
+    bucket = F.width_bucket(warmth, *map(F.lit, bounds), clusters)
+    return _regroup(profiles, F.least(F.greatest(bucket, F.lit(1)), F.lit(clusters)))[0]
+
+
+def _regroup(
+    profiles: DataFrame, cluster: Column, former: Column | None = None
+) -> tuple[Centres, float]:
+    """The means of the occupied clusters, and the share of profiles that left a ``former`` one."""
+    numbers = {"cluster_no": cluster, "former": cluster if former is None else former}
+    assigned = profiles.withColumns(numbers)
+    groups = assigned.groupBy("cluster_no").agg(
+        F.array(*map(F.avg, PROFILE)).alias("mean"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("cluster_no") != F.col("former")).alias("moved"),
     )
-    # MLlib fails on a single point, and with so few there is nothing to choose.
-    if len(few := summary.select(*PROFILE).take(clusters + 1)) <= clusters:
-        return sorted(few)
-    points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(summary)
-    model = KMeans(k=clusters, seed=seed, weightCol="launches", tol=0.05, maxIter=30).fit(points)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    rows = sorted(groups.collect())
+    return [r.mean for r in rows], sum(r.moved for r in rows) / sum(r.size for r in rows)
 
 
 def _distances(centres: Centres) -> Column:
-    """A profile's distance from each centre."""
-    squares = (
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(PROFILE, centre))
-        for centre in centres
-    )
-    return F.array(*[F.expr(f"sqrt({total})") for total in squares])
+    """A profile's distance from each centre.
+
+    The centres are one constant, so Spark reuses its generated code in every iteration.
+    """
+    squares = " + ".join(f"pow({name} - centre[{n}], 2)" for n, name in enumerate(PROFILE))
+    constant = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"transform({constant}, centre -> sqrt({squares}))")
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = F.transform(_distances(centres), lambda gap, n: F.struct(gap, n.alias("number")))
+    return F.array_min(numbered).number
 
 
 def _farthest_profile(profiles: DataFrame, centres: Centres) -> list[float] | None:
     """The profile that is worst served, to fill an empty cluster; None if all are on a centre."""
     gap = F.array_min(_distances(centres))
     return profiles.where(gap > SAME_PROFILE).agg(F.max_by(F.array(*PROFILE), gap)).first()[0]
-
-
-def _share_misplaced(assigned: DataFrame, means: Centres) -> float:
-    return assigned.agg(F.avg((_nearest(means) != F.col("cluster_no")).cast("int"))).first()[0]

@@ -1,97 +1,152 @@
 """Find the dates on which a station's temperatures shifted against its neighbours'.
 
-Weather and season mostly cancel in the difference between two nearby stations, so a new
-instrument shows there as a step. A step against one neighbour could be either station's doing.
-A step against most of them, on the same date, is the station's own.
+Each station's annual cycle is removed, and then the weather that it shares with its neighbours.
+A new instrument shows as a step in what is left. Every day is tried as the step of a regression
+that also refits the annual cycle, which would otherwise absorb part of it. The best day is kept
+if it is significant, the record is split there, and the search repeats until it finds no more.
+
+A station has one row per day, so the calendar bounds every window partition.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.clock import DAY
 from ascentry.functions.times import period_number
+from ascentry.operators.climate import DAYS_PER_YEAR
 from ascentry.operators.neighbours import neighbours_among
 from ascentry.operators.quality import RANGE_RULES, edge_temperatures
 from ascentry.sources.scratch import materialize
 
 # Standard pressures (hPa) that lie above all terrain, and that nearly every balloon reaches.
-LAYER = (500.0, 400.0, 300.0)
-MIN_NEIGHBOURS = 2
-# No daily difference is taken to be steadier than the instruments' resolution (°C).
+LAYER = (500.0, 300.0, 200.0)
+# No series is taken to be steadier than the instruments' resolution (°C).
 MIN_NOISE = 0.1
+MAX_PERSISTENCE = 0.9
+SERIES_COLUMNS = ("station", "day", "value", "segment")
 
 
 def instrument_change_points(
     levels: DataFrame,
     placed: DataFrame,
-    neighbours: int = 8,
-    span_days: int = 20,
-    min_shift: float = 1.0,
-    min_score: float = 6.0,
+    neighbours: int = 20,
+    min_days: int = 15,
+    min_score: float = 4.5,
 ) -> DataFrame:
     """One row per ``station`` and ``change_date``, the first date after a shift.
 
-    Against each neighbour, the mean difference in the ``span_days`` from a date on is compared
-    with that in the days before. ``shift`` (°C) and ``score`` (in standard errors) are medians
-    over the ``neighbours`` with enough common days. A date is reported if both are large and no
-    date within the span scores higher.
+    ``shift`` is in °C, and ``score`` in standard errors that allow for weather lasting from day
+    to day. ``days_before`` and ``days_after``, both at least ``min_days``, are the days compared.
     """
-    days = materialize(_layer_temperatures(levels))
-    differences = (
-        days.join(neighbours_among(placed, days, neighbours), "station")
-        .join(days.toDF("neighbour", "day", "their_t"), ["neighbour", "day"])
-        .selectExpr("station", "neighbour", "day", "t - their_t as difference")
-        .repartition("station")
-    )
-    steps = (
-        _steps(differences, span_days)
-        .groupBy("station", "day")
-        .agg(
-            F.median("shift").alias("shift"),
-            F.abs(F.median("score")).alias("score"),
-            F.count("*").cast("int").alias("neighbours"),
+    days = materialize(_anomalies(levels, placed, 2 * min_days))
+    series, found = _departures(days, neighbours_among(placed, days, neighbours)), []
+    while True:
+        steps = _steps(_fit_annual_cycle(series), min_days)
+        best_day = F.max_by("day", F.when(F.col("score") >= min_score, F.col("score")))
+        changed = materialize(
+            steps.withColumn("change", best_day.over(Window.partitionBy("station"))).where(
+                "change is not null"
+            )
         )
-        .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .where((F.abs("shift") >= min_shift) & (F.col("score") >= min_score))
-    )
-    nearby = Window.partitionBy("station").orderBy("day").rangeBetween(-span_days, span_days)
-    return (
-        steps.withColumn("peak", F.max(F.struct("score", "day")).over(nearby))
-        .where("day = peak.day")
-        .withColumn("change_date", F.date_from_unix_date("day"))
-        .select("station", "change_date", "shift", "score", "neighbours")
+        found.append(changed.where("day = change"))
+        if changed.isEmpty():
+            break
+        # A segment is named after its first day.
+        series = changed.withColumn(
+            "segment", F.expr("if(day >= change, greatest(segment, change), segment)")
+        )
+    change_date = F.date_from_unix_date("day").alias("change_date")
+    return reduce(DataFrame.union, found).select(
+        "station", change_date, "shift", "score", "days_before", "days_after"
     )
 
 
-def _layer_temperatures(levels: DataFrame) -> DataFrame:
-    """Each station's daily mean ``t`` of the layer, on days that have all its pressures."""
+def _anomalies(levels: DataFrame, placed: DataFrame, min_days: int) -> DataFrame:
+    """Each placed station's daily layer temperature minus its own annual cycle."""
     means = [F.avg(F.when(F.col("pressure") == pressure, F.col("t"))) for pressure in LAYER]
-    return (
+    days = (
         edge_temperatures(levels, LAYER)
         .where(RANGE_RULES["t"])
         .groupBy("station", period_number("obs_time", DAY).alias("day"))
-        .agg((sum(means) / len(LAYER)).alias("t"))
+        .agg((sum(means) / len(LAYER)).alias("value"))
         .dropna()
+        .join(placed.select("station"), "station")
     )
+    fitted = _fit_annual_cycle(days.withColumn("segment", F.lit(None).cast("int")))
+    return fitted.where(F.col("days") >= min_days).selectExpr("station", "day", "e as anomaly")
 
 
-def _steps(differences: DataFrame, span_days: int) -> DataFrame:
-    """The ``shift`` of each pair's difference at each day, and its Welch ``score``.
+def _departures(days: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Anomalies minus the neighbours' mean anomaly of the day.
 
-    A pair has one row per day, and sums over a span are differences of running sums.
+    The mean counts one more neighbour with no anomaly. A lone neighbour is then only half
+    believed, and a station whose neighbours are all silent is compared with its own normal.
     """
-    pair = Window.partitionBy("station", "neighbour").orderBy("day")
-
-    def side(first: int, last: int) -> tuple[Column, Column]:
-        """The mean over a span of days and its squared standard error; null if half are absent."""
-        through = pair.rangeBetween(Window.unboundedPreceding, last)
-        before = pair.rangeBetween(Window.unboundedPreceding, first - 1)
-        sums = (F.sum(F.col("difference") ** power) for power in range(3))
-        n, total, squares = (s.over(through) - F.zeroifnull(s.over(before)) for s in sums)
-        n = F.when(n >= max(span_days / 2, 2), n)
-        variance = F.greatest((squares - total**2 / n) / (n - 1), F.lit(MIN_NOISE**2))
-        return total / n, variance / n
-
-    (old, old_error), (new, new_error) = side(-span_days, -1), side(0, span_days - 1)
-    figures = {"shift": new - old, "score": (new - old) / F.sqrt(old_error + new_error)}
-    return differences.withColumns(figures).where("shift is not null")
+    regional = (
+        nearest.join(days.withColumnRenamed("station", "neighbour"), "neighbour")
+        .groupBy("station", "day")
+        .agg((F.sum("anomaly") / (F.count("anomaly") + 1)).alias("regional"))
+    )
+    return days.join(regional, ["station", "day"], "left").selectExpr(
+        "station", "day", "anomaly - coalesce(regional, 0) as value", "int(null) as segment"
+    )
+
+
+def _fit_annual_cycle(series: DataFrame) -> DataFrame:
+    """Fit ``value`` with one mean per segment and one annual cycle per station.
+
+    Adds the residual ``e``, the centred cosine ``c`` and sine ``s`` of the season, the station's
+    sums of their products, and the ``days`` of the segment.
+    """
+    station, segment = Window.partitionBy("station"), Window.partitionBy("station", "segment")
+    angle = F.col("day") * (2 * math.pi / DAYS_PER_YEAR)
+    terms = {"c": F.cos(angle), "s": F.sin(angle), "y": F.col("value")}
+    products = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in ("cc", "cs", "ss", "cy", "sy")}
+    cycle = "try_divide(c * (cy * ss - sy * cs) + s * (sy * cc - cy * cs), cc * ss - cs * cs)"
+    return (
+        series.repartition("station")
+        .select(
+            *SERIES_COLUMNS,
+            F.count("*").over(segment).alias("days"),
+            *[(term - F.avg(term).over(segment)).alias(name) for name, term in terms.items()],
+        )
+        .withColumns({name: total.over(station) for name, total in products.items()})
+        .withColumn("e", F.expr(f"y - {cycle}"))
+    )
+
+
+def _steps(fitted: DataFrame, min_days: int) -> DataFrame:
+    """For each day, the least-squares ``shift`` if a step began on it, and its ``score``.
+
+    The shift is the sum of the residuals from that day on, over the ``leverage``: how much of
+    such a step the means and the annual cycle cannot imitate. Running sums give both.
+    """
+    station = Window.partitionBy("station")
+    onward = Window.partitionBy("station", "segment").orderBy(F.desc("day"))
+    imitated = "try_divide(ss * uc * uc - 2 * cs * uc * us + cc * us * us, cc * ss - cs * cs)"
+    unexplained = f"greatest((squares - shift * ue) / total_days, {MIN_NOISE**2}D)"
+    persistence = f"least(greatest(1 - jumps / (2 * variance), 0), {MAX_PERSISTENCE}D)"
+    score = "abs(shift) * sqrt(leverage / variance * (1 - persistence) / (1 + persistence))"
+    long_enough = F.least("days_before", "days_after") >= min_days
+    return (
+        fitted.withColumns({f"u{name}": F.sum(name).over(onward) for name in "cse"})
+        .withColumn("days_after", F.count("*").over(onward))
+        .withColumn("days_before", F.expr("days - days_after"))
+        .withColumn("jump", F.col("e") - F.lag("e").over(onward))
+        .withColumns(
+            {
+                "total_days": F.count("*").over(station),
+                "squares": F.expr("sum(e * e)").over(station),
+                "jumps": F.expr("avg(jump * jump)").over(station),
+            }
+        )
+        .withColumn("leverage", F.expr(f"days_before * days_after / days - {imitated}"))
+        .withColumn("shift", F.when(long_enough, F.try_divide("ue", "leverage")))
+        .withColumn("variance", F.expr(unexplained))
+        .withColumn("persistence", F.expr(persistence))
+        .withColumn("score", F.expr(score))
+        .select(*SERIES_COLUMNS, "shift", "score", "days_before", "days_after")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ascentry.functions.bands import BAND_EDGES
 from ascentry.functions.times import month_text, utc_date, utc_month
-from ascentry.functions.values import finite
+from ascentry.functions.values import finite, unsigned_zero
 from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
 from ascentry.operators.quality import RANGE_RULES, edge_temperatures
 from ascentry.schemas import LEVEL_KEY, MEASURES
@@ -147,7 +147,7 @@ def _clip_in_one_task(rows: DataFrame, sigmas: float) -> DataFrame:
         names = ["readings", "kept", "rounds", "t_mean", "t_sd"]
         return pd.DataFrame(map(clip, series), columns=names)
 
-    distinct_readings = F.collect_set(F.struct("obs_time", "t")).t
+    distinct_readings = F.collect_set(F.struct("obs_time", unsigned_zero("t").alias("t"))).t
     clipped = rows.groupBy(*SERIES).agg(clip_each(distinct_readings).alias("clipped"))
     return clipped.select(*SERIES, "clipped.*")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.functions.bands import BAND_EDGES, band_index
-from ascentry.functions.values import finite, is_finite, nan_to_null, percent
+from ascentry.functions.values import finite, is_finite, nan_to_null, percent, unsigned_zero
 from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
 from ascentry.operators.lookback import LookBack, filter_time_range, span, window_mask, with_labels
 from ascentry.operators.merge import without_nan
@@ -38,11 +38,10 @@ def launch_summary(levels: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> D
         )
         return summary.select(*LAUNCH_KEY, *summary.columns[len(LAUNCH_KEY) :])
 
-    # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
     return by_group_size(
         without_nan(levels).withColumns({"band_bit": band_bit, "wind": wind}),
         LAUNCH_KEY,
-        lambda rows: summarize(rows, F.size(F.collect_set(F.col("pressure") + 0.0))),
+        lambda rows: summarize(rows, F.size(F.collect_set(unsigned_zero("pressure")))),
         lambda rows: summarize(rows, F.count_distinct("pressure")),
         max_group_rows,
     )

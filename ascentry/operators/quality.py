@@ -106,19 +106,24 @@ def repeated_profiles(levels: DataFrame, min_pairs: int = 5) -> DataFrame:
     )
 
 
-def hydrostatic_check(levels: DataFrame, max_residual: float = 50.0) -> DataFrame:
+def hydrostatic_check(
+    levels: DataFrame, max_residual: float = 50.0, up_to: float = 200.0
+) -> DataFrame:
     """The layers between standard pressures whose heights and temperatures cannot both be right.
 
     Air of a given temperature needs a certain thickness between two pressures, and ``residual``
     is the reported thickness minus that, in metres. A wrong height gives opposite residuals in
     the layers below and above it; a wrong temperature gives residuals of the same sign.
+
+    Layers are checked ``up_to`` a pressure. Higher ones are thick and span the tropopause, so the
+    temperatures at their two ends say too little about the air between.
     """
     upward = Window.partitionBy("obs_time", "station").orderBy(F.desc("pressure"))
     place = F.array_position(F.lit([float(p) for p in STANDARD_PRESSURES]), F.col("pressure"))
     kelvins = (F.col("t") + F.lead("t").over(upward)) / 2 + ZERO_CELSIUS
     top = F.lead("pressure").over(upward)
     return (
-        levels.where(F.col("pressure").isin(*STANDARD_PRESSURES))
+        levels.where(F.col("pressure").isin([p for p in STANDARD_PRESSURES if p >= up_to]))
         .where(is_finite("gph") & is_finite("t"))
         .groupBy(*LEVEL_KEY)
         .agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))

@@ -92,8 +92,8 @@ REPEATED_PROFILES = f"""
 HYDROSTATIC_CHECK = """
     WITH points AS (
         SELECT station, obs_time, pressure, avg(gph) AS gph, avg(t) AS t,
-               list_position([1000, 925, 850, 700, 500, 400, 300, 250, 200, 150, 100, 70, 50, 30,
-                              20, 10]::DOUBLE[], pressure) AS place
+               list_position([1000, 925, 850, 700, 500, 400, 300, 250, 200]::DOUBLE[], pressure)
+                   AS place
         FROM soundings WHERE isfinite(gph) AND isfinite(t) GROUP BY station, obs_time, pressure)
     SELECT station, obs_time, a.pressure AS bottom_pressure, b.pressure AS top_pressure,
            b.gph - a.gph AS thickness,
