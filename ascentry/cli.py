@@ -19,7 +19,7 @@ from ascentry.schemas import RAW_LEVELS, REFRESH_REQUESTS
 from ascentry.session import build_session
 from ascentry.sources.downloads import watch_station_files
 from ascentry.sources.inventory import HEADING_LINES
-from ascentry.sources.levels import LevelTable, read_levels
+from ascentry.sources.levels import Grain, read_levels
 from ascentry.sources.scratch import job_scratch, writer
 from ascentry.sources.tables import superseded
 from ascentry.streaming import loading
@@ -48,6 +48,7 @@ OPTIONS = {
     "prefixes": dict(nargs="+", default=ACTIVE_PREFIXES, help="beginnings of the ids to keep"),
     "year": dict(type=int, default=ACTIVE_YEAR, help="last year of an active station"),
     "skip-lines": dict(type=int, default=HEADING_LINES, help="heading lines of the inventory"),
+    "grain": dict(type=Grain, choices=list(Grain), help="partition length (default by size)"),
     "max-runs": dict(type=int, help="stop after this many runs"),
     "interval": dict(help="such as '10 minutes'; without it, handle what is there and stop"),
     "window": dict(default=PageChoices.window, help="window label"),
@@ -65,7 +66,7 @@ def _build_roster(spark: SparkSession, o: Options) -> None:
 
 def _import_levels(spark: SparkSession, o: Options) -> None:
     """Make existing Parquet levels the content of a level table."""
-    LevelTable(spark, o.table).load(read_levels(spark, o.source))
+    maintenance.import_levels(spark, o.source, o.table, o.grain)
 
 
 def _ingest(spark: SparkSession, o: Options) -> None:
@@ -141,7 +142,7 @@ def _superseded(spark: SparkSession, o: Options) -> None:
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "roster": (_build_roster, "inventory roster prefixes year skip-lines"),
-    "import": (_import_levels, "source table"),
+    "import": (_import_levels, "source table grain"),
     "ingest": (_ingest, f"pulls roster table rejects {RANGE}"),
     "ingest-files": (_ingest_files, f"files roster table rejects {RANGE}"),
     "catch-up": (_catch_up, f"pulls roster table log max-runs {RANGE}"),

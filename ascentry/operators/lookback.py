@@ -9,7 +9,7 @@ and mask, and ``with_labels`` hands the much smaller result to each window.
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,12 @@ def filter_time_range(levels: DataFrame, start: datetime, end: datetime) -> Data
     return levels.where(F.col("obs_time").between(instant(start), instant(end)))
 
 
+def filter_dates(levels: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The rows whose ``obs_time`` is on one of the UTC dates."""
+    listed = ", ".join(f"date '{day}'" for day in dates) or "null"
+    return levels.withColumn("_date", utc_date()).where(f"_date in ({listed})").drop("_date")
+
+
 def window_mask(windows: Sequence[LookBack]) -> Column:
     """The mask of all the windows that hold ``obs_time``."""
     bits = (

@@ -1,4 +1,4 @@
-"""Upkeep of the level table: merge, compact, screen, sample and export."""
+"""Upkeep of the level table: import, merge, compact, screen, sample and export."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ascentry.operators import launches, merge, quality
 from ascentry.plans.together import run_together
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVELS
-from ascentry.sources.levels import Batch, LevelTable
+from ascentry.sources import folders
+from ascentry.sources.levels import Batch, Grain, LevelTable, read_levels
 from ascentry.sources.scratch import materialize
 from ascentry.sources.sorted_files import number_rows
 from ascentry.sources.tables import Table
@@ -14,6 +15,14 @@ from ascentry.sources.tables import Table
 QUARANTINE = f"{LEVELS}, failed_rules string"
 
 
+def import_levels(
+    spark: SparkSession, source_path: str, table_path: str, grain: Grain | None = None
+) -> None:
+    """Make existing levels the whole table, partitioned as suits their size unless told how."""
+    grain = grain or Grain.for_size(folders.size_bytes(spark, source_path))
+    LevelTable(spark, table_path).load(read_levels(spark, source_path), grain)
+
+
 def upsert_levels(levels: DataFrame, table_path: str) -> DataFrame:
     """Merge the best-ranked level of each key into the table, and say what happened to each."""
     table = LevelTable(levels.sparkSession, table_path)
@@ -27,7 +36,7 @@ def upsert_levels(levels: DataFrame, table_path: str) -> DataFrame:
 def compact_levels(spark: SparkSession, table_path: str) -> DataFrame:
     """Leave one row per key, and return the table with the ``copies`` that each key had.
 
-    This is an upsert of the surviving rows, so months without repeated keys are not rewritten.
+    This is an upsert of the surviving rows, so partitions without repeats are not rewritten.
     """
     table = LevelTable(spark, table_path)
     survivors = Batch.stage(merge.repeated_keys(table.read()))

@@ -74,7 +74,9 @@ def ingest_resume_runs(spark: SparkSession, data_dir: str, runs_per_start: int =
 def upsert_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usable pulls into the stored levels, and return what happened to each key."""
     work = Workspace(spark, data_dir)
-    return maintenance.upsert_levels(usable_levels(work.data.raw_levels()), work.restore_levels())
+    raw = work.data.raw_levels()
+    levels, table = run_together(spark, lambda: usable_levels(raw), work.restore_levels)
+    return maintenance.upsert_levels(levels, table)
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.plans.daily import Home
+from ascentry.plans.maintenance import import_levels
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import write_station_files
 from ascentry.sources.levels import LevelTable
@@ -21,7 +22,7 @@ class Workspace:
 
     def restore_levels(self) -> str:
         """Load the stored levels into the level table."""
-        LevelTable(self.spark, self.path("levels")).load(self.data.soundings())
+        import_levels(self.spark, self.data.path("soundings"), self.path("levels"))
         return self.path("levels")
 
     def restore_roster(self) -> str:

@@ -4,34 +4,41 @@
 like ``12_USM00072201-data.txt``, and for a name without one the file's modification time.
 """
 
+import io
+import zipfile
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.sources import folders
 
-WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+TEXT_FILES = {"recursiveFileLookup": "true", "wholetext": "true"}
+ZIP_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip"}
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 NUMBERED_NAME = r"\A(-?\d+)_(.*)"
 
 
 def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per plain or gzipped text file under ``folder``."""
-    return _identified(spark.read.options(**WHOLE_FILES).load(folder, format="text"))
+    """One row per plain, gzipped or zipped text file under ``folder``."""
+    texts = spark.read.load(folder, format="text", **TEXT_FILES)
+    return _station_files(texts, spark.read.load(folder, "binaryFile", BINARY_FILE, **ZIP_FILES))
 
 
 def watch_station_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream with one row for each file that appears under ``folder``."""
-    reader = spark.readStream.options(**WHOLE_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _identified(reader.load(folder, format="text"))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    texts = spark.readStream.load(folder, format="text", **TEXT_FILES, **limit)
+    zipped = spark.readStream.load(folder, "binaryFile", BINARY_FILE, **ZIP_FILES, **limit)
+    return _station_files(texts, zipped)
 
 
 def write_station_files(files: DataFrame, folder: str, subfolder: str | None = None) -> None:
@@ -62,13 +69,30 @@ def write_station_files(files: DataFrame, folder: str, subfolder: str | None = N
     rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def _identified(texts: DataFrame) -> DataFrame:
+def _station_files(texts: DataFrame, zipped: DataFrame) -> DataFrame:
+    def unzip(content: bytes) -> str:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as members:
+                return b"\n".join(map(members.read, members.namelist())).decode(errors="replace")
+        except (zipfile.BadZipFile, zlib.error, EOFError) as error:
+            # This text is a bad line, so the file is reported like any other corrupt one.
+            return f"unreadable zip archive: {error}"
+
+    @F.pandas_udf("string")
+    def unzip_each(contents: pd.Series) -> pd.Series:
+        return contents.map(unzip)
+
+    plain = _identified(texts.where("_metadata.file_name not like '%.zip'"), F.col("value"))
+    return plain.unionByName(_identified(zipped, unzip_each("content")))
+
+
+def _identified(files: DataFrame, text: Column) -> DataFrame:
     # Spark reports the name as it stands in a URL.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, NUMBERED_NAME, 1).try_cast("bigint")
     original = F.try_url_decode(F.regexp_extract(name, NUMBERED_NAME, 2))
-    return texts.select(
+    return files.select(
         F.coalesce(number, F.unix_micros("_metadata.file_modification_time")).alias("file_id"),
         F.coalesce(F.when(number.isNotNull(), original), name).alias("file_name"),
-        F.col("value").alias("file_text"),
+        text.alias("file_text"),
     )

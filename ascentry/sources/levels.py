@@ -1,26 +1,49 @@
-"""The stored level table: Parquet, partitioned by UTC month."""
+"""The stored level table: Parquet, partitioned by UTC month, week or day."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ascentry.functions.times import utc_date, utc_month
+from ascentry.functions.times import utc_date
 from ascentry.operators import merge
-from ascentry.operators.lookback import filter_time_range
+from ascentry.operators.lookback import filter_dates, filter_time_range
 from ascentry.schemas import LEVEL_COLUMNS, LEVELS
 from ascentry.sources.scratch import materialize
 from ascentry.sources.tables import Table, is_table
 
-STORED_LEVELS = f"{LEVELS}, revision bigint, position bigint, obs_month date"
+STORED_LEVELS = f"{LEVELS}, revision bigint, position bigint, period date"
+GIGABYTE = 2**30
+# A batch with this share of the rows that it could overwrite is taken for a re-read of them.
+RE_READ_SHARE = 0.5
 
 
-def month_partitions(dates: Iterable[date]) -> set[str]:
-    """The names of the month partitions that hold the given dates."""
-    return {day.replace(day=1).isoformat() for day in dates}
+class Grain(StrEnum):
+    """The length of a partition. A finer one makes merges rewrite less, and makes more files."""
+
+    MONTH = "month"
+    WEEK = "week"
+    DAY = "day"
+
+    @classmethod
+    def for_size(cls, size_bytes: int) -> "Grain":
+        """The finest grain that still fills large files, for a year or so of levels."""
+        if size_bytes > 64 * GIGABYTE:
+            return cls.DAY
+        return cls.WEEK if size_bytes > 8 * GIGABYTE else cls.MONTH
+
+    def period(self) -> Column:
+        """The first date of the partition that holds ``obs_time``."""
+        return utc_date() if self is Grain.DAY else F.trunc(utc_date(), self.value)
+
+    def period_of(self, day: date) -> date:
+        """The first date of the partition that holds ``day``."""
+        days_into = {Grain.MONTH: day.day - 1, Grain.WEEK: day.weekday(), Grain.DAY: 0}
+        return day - timedelta(days_into[self])
 
 
 @dataclass(frozen=True)
@@ -40,10 +63,15 @@ class Batch:
 
 
 class LevelTable:
-    """Reads skip the months that they do not need; merges rewrite only the months they touch."""
+    """Reads skip the partitions that they do not need; merges rewrite only those they touch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, STORED_LEVELS, partition_by="obs_month")
+        self.table = Table(spark, path, STORED_LEVELS, partition_by="period")
+
+    @property
+    def grain(self) -> Grain:
+        """The grain with which the table was loaded; months if it never was."""
+        return Grain(self.table.version.notes.get("grain", Grain.MONTH))
 
     def read(self) -> DataFrame:
         """All stored levels."""
@@ -51,40 +79,55 @@ class LevelTable:
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The levels from ``start`` to ``end``, both inclusive."""
-        months = F.col("obs_month").between(start.date().replace(day=1), end.date())
-        return filter_time_range(self.table.read().where(months), start, end).select(*LEVEL_COLUMNS)
+        periods = F.col("period").between(self.grain.period_of(start.date()), end.date())
+        stored = self.table.read().where(periods)
+        return filter_time_range(stored, start, end).select(*LEVEL_COLUMNS)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The levels of the given UTC dates."""
         dates = list(dates)
-        stored = self.table.read(month_partitions(dates))
-        return stored.where(utc_date().isin(dates)).select(*LEVEL_COLUMNS)
+        return filter_dates(self.table.read(self._partitions(dates)), dates).select(*LEVEL_COLUMNS)
 
-    def load(self, levels: DataFrame) -> None:
+    def load(self, levels: DataFrame, grain: Grain = Grain.MONTH) -> None:
         """Make ``levels`` the whole table, exactly as they are."""
-        self._replace(levels.select(*LEVEL_COLUMNS), None)
+        rows = _stored_form(levels.select(*LEVEL_COLUMNS), grain)
+        if grain is not Grain.MONTH:
+            # Otherwise every task would write a sliver of a file to each of many partitions.
+            rows = rows.hint("rebalance", "period")
+        self.table.replace(rows, notes={"grain": grain})
 
     def upsert(self, batch: Batch, notes: Mapping[str, Any] | None = None) -> None:
         """Make each level of the batch the only row of its key. An empty batch writes nothing."""
-        if batch.rows:
-            months = month_partitions(batch.dates)
-            self._replace(merge.upsert(self.table.read(months), batch.levels), months, notes)
+        if dates := self._dates_to_merge(batch):
+            partitions = self._partitions(dates)
+            levels = batch.levels if dates == batch.dates else filter_dates(batch.levels, dates)
+            merged = merge.upsert(self.table.read(partitions), levels)
+            self.table.replace(_stored_form(merged, self.grain), partitions, notes)
 
     def upsert_newer(self, batch: Batch) -> None:
         """Like ``upsert``, but a stored level stays if it outranks the batch's.
 
         Batches can then be merged in any order, and any number of times.
         """
-        if batch.rows:
-            months = month_partitions(batch.dates)
-            self._replace(merge.upsert_newer(self.table.read(months), batch.levels), months)
+        if partitions := self._partitions(batch.dates):
+            merged = merge.upsert_newer(self.table.read(partitions), batch.levels)
+            self.table.replace(_stored_form(merged, self.grain), partitions)
 
-    def _replace(
-        self, levels: DataFrame, months: set[str] | None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        unranked = {name: F.lit(None) for name in merge.RANK if name not in levels.columns}
-        rows = levels.withColumns({**unranked, "obs_month": utc_month()})
-        self.table.replace(rows, months, notes)
+    def _partitions(self, dates: Iterable[date]) -> set[str]:
+        return {self.grain.period_of(day).isoformat() for day in dates}
+
+    def _dates_to_merge(self, batch: Batch) -> tuple[date, ...]:
+        """The batch's dates, less those that a re-read leaves as they are.
+
+        A rolling ingest brings a year of levels again to change a few days. Comparing first then
+        spares most of the rewriting; for a small batch it would cost more than it saves.
+        """
+        stored_rows = self.table.read(self._partitions(batch.dates)).count()
+        if not stored_rows or batch.rows < RE_READ_SHARE * stored_rows:
+            return batch.dates
+        outcomes = merge.merge_outcomes(self.read_dates(batch.dates), batch.levels)
+        changed = outcomes.where("outcome != 'unchanged'").select(utc_date()).distinct()
+        return tuple(sorted(day for (day,) in changed.collect()))
 
 
 def read_levels(
@@ -96,3 +139,8 @@ def read_levels(
         return table.read_between(*between) if between else table.read()
     levels = spark.read.schema(LEVELS).parquet(path).select(*LEVEL_COLUMNS)
     return filter_time_range(levels, *between) if between else levels
+
+
+def _stored_form(levels: DataFrame, grain: Grain) -> DataFrame:
+    unranked = {name: F.lit(None) for name in merge.RANK if name not in levels.columns}
+    return levels.withColumns({**unranked, "period": grain.period()})

@@ -4,7 +4,7 @@ Overwriting a Parquet folder deletes the old files before the new ones are in pl
 that dies in between loses data. Here Spark writes to a new folder, and a small version file
 then names the folders that count::
 
-    <table>/write=v7-3fa1c2d0/obs_month=2025-10-01/part-*.parquet
+    <table>/write=v7-3fa1c2d0/period=2025-10-01/part-*.parquet
     <table>/_versions/0000000007.json
 
 Until that file appears, readers see the previous version in full. Nothing is ever deleted:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ascentry.operators.cleaning import IngestRange, normalize_levels, rank_by_run
 from ascentry.schemas import RAW_LEVELS
+from ascentry.session import overridden
 from ascentry.sources import folders
 from ascentry.sources.downloads import write_station_files
 from ascentry.sources.scratch import job_scratch, scratch_path, writer
@@ -23,10 +24,14 @@ class Schedule:
 
     Without an ``interval`` such as ``"10 minutes"``, it handles what has arrived and stops.
     Starting it again with the same ``progress_path`` resumes where it left off.
+
+    State is kept in ``state_partitions`` parts, by default one per core. The first start fixes
+    that number for good, and every batch commits each part, so leave room to grow but no more.
     """
 
     progress_path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -38,13 +43,12 @@ class Schedule:
                 handle(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(handle_in_own_scratch)
-            .option("checkpointLocation", self.progress_path)
-            .trigger(**trigger)
-            .start()
-        )
+        sink = stream.writeStream.foreachBatch(handle_in_own_scratch).trigger(**trigger)
+        spark = stream.sparkSession
+        parts = self.state_partitions or spark.sparkContext.defaultParallelism
+        stateful = {} if mode == "append" else {"spark.sql.shuffle.partitions": str(parts)}
+        with overridden(spark, stateful):
+            return sink.start(outputMode=mode, checkpointLocation=self.progress_path)
 
 
 def watch_raw_levels(

@@ -1,7 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -82,19 +81,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-9)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

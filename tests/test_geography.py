@@ -8,7 +8,8 @@ import pytest
 from ascentry.operators.components import connected_components
 from ascentry.operators.neighbours import nearest_stations
 from ascentry.operators.sites import site_groups
-from tests.support import bag, frame, rows_of, settings
+from ascentry.session import overridden
+from tests.support import bag, frame, rows_of
 
 
 def placed(spark, positions):
@@ -89,7 +90,7 @@ def test_sites_are_the_chains_of_short_links(spark):
 def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     chain = np.random.default_rng(5).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1200)), (2000, 2001), (7, 7)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         components = connected_components(frame(spark, edges, "a bigint, b bigint"), 100)
     nodes = {node for edge in edges for node in edge}
     assert grouped(rows_of(components)) == flood(nodes, edges)

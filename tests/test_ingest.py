@@ -63,6 +63,15 @@ def test_only_touched_months_are_rewritten(site):
     assert site.version().partitions["2025-10-01"] == october and len(site.stored()) == 2
 
 
+def test_a_re_read_rewrites_only_the_months_that_it_changes(site):
+    september = "2025-09-30 12:00:00"
+    ingest(site, pulled(1, t=1.0), pulled(2, t=2.0, time=september))
+    october = site.version().partitions["2025-10-01"]
+    assert ingest(site, pulled(3, t=1.0), pulled(4, t=3.0, time=september)).rows_ingested == 2
+    assert site.version().partitions["2025-10-01"] == october
+    assert site.stored() == [(850, 1), (850, 3)]
+
+
 def test_an_interrupted_merge_loses_nothing_and_can_be_rerun(site):
     site.store((850.0, 10.0), (500.0, -10.0))
     batch = usable_levels(site.raw(pulled(1, 850.0, 11.0), pulled(2, 700.0, 3.0)))

@@ -6,9 +6,10 @@ import pytest
 
 from ascentry.operators import climate, launches, quality
 from ascentry.queries import inputs, monitoring, network, readings
+from ascentry.session import overridden
 from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
-from tests.support import assert_same_table, physical_plan, settings
+from tests.support import assert_same_table, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -59,7 +60,7 @@ def test_all_windows_come_from_one_narrow_filtered_scan(spark, sample_data, quer
     ],
 )
 def test_plans_need_no_single_task_no_product_and_no_python(spark, sample_data, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(query(spark, sample_data))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ascentry.plans.maintenance import export_sorted
-from ascentry.sources.levels import LevelTable
+from ascentry.session import overridden
+from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.scratch import job_scratch, materialize, shared_folder
 from ascentry.sources.sorted_files import number_rows
 from ascentry.sources.tables import Table, superseded
-from tests.support import bag, frame, physical_plan, rows_of, settings, utc
+from tests.support import bag, frame, physical_plan, rows_of, utc
 
 SCHEMA = "label string, n int"
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -71,20 +72,22 @@ def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path
         LevelTable(spark, str(tmp_path))
 
 
-def test_a_time_range_prunes_months_and_can_use_statistics(spark, tmp_path):
+@pytest.mark.parametrize("grain", Grain)
+def test_a_time_range_prunes_partitions_and_can_use_statistics(spark, tmp_path, grain):
     times = [utc("2025-08-31 23:59:59.999999"), utc("2025-09-01 00:00"), utc("2025-10-01 00:00")]
+    LevelTable(spark, str(tmp_path)).load(frame(spark, [("A", time) for time in times]), grain)
     table = LevelTable(spark, str(tmp_path))
-    table.load(frame(spark, [("A", time) for time in times]))
+    table.upsert(Batch.stage(frame(spark, [("A", times[2], None, 5.0)])))
     recent = table.read_between(times[1], times[2])
-    assert bag(recent, "obs_time") == [(times[1],), (times[2],)]
-    assert "PartitionFilters: [isnotnull(obs_month" in physical_plan(recent)
+    assert bag(recent, "obs_time", "gph") == [(times[1], None), (times[2], 5)]
+    assert "PartitionFilters: [isnotnull(period" in physical_plan(recent)
     stored_time = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(1)
     assert stored_time.statistics.has_min_max
 
 
 def test_rows_are_numbered_without_gaps_across_files(spark):
     rows = spark.range(0, 3000, 1, 6).selectExpr("string(id % 2) as side", "id % 701 as n")
-    with settings(spark, MANY_FILES):
+    with overridden(spark, MANY_FILES):
         numbered = number_rows(rows, [F.desc("n")], within=["side"])
     assert len(numbered.inputFiles()) > 4
     for side in (0, 1):
@@ -95,7 +98,7 @@ def test_rows_are_numbered_without_gaps_across_files(spark):
 def test_exported_files_hold_the_rows_in_name_order_and_share_out_copies(spark, tmp_path):
     time = utc("2025-01-01 00:00")
     levels = [("B", time, 500.0)] * 900 + [(s, time, float(p)) for s in "CA" for p in range(50)]
-    with settings(spark, MANY_FILES):
+    with overridden(spark, MANY_FILES):
         exported = export_sorted(frame(spark, levels).repartition(6), str(tmp_path / "out"))
     files = [pq.read_table(path) for path in sorted((tmp_path / "out").glob("part-*"))]
     in_files = [tuple(row.values()) for file in files for row in file.to_pylist()]

@@ -1,15 +1,18 @@
 import gzip
 import os
+import zipfile
 from datetime import date
 
+from ascentry.operators.stations import restrict_to_roster
 from ascentry.plans.roster import build_roster
 from ascentry.schemas import ARCHIVE_FILES
+from ascentry.session import overridden
 from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import read_station_files, write_station_files
 from ascentry.sources.lines import read_numbered_lines
 from ascentry.sources.roster import read_roster, read_roster_lines
-from tests.support import bag, frame, settings, utc
+from tests.support import bag, frame, utc
 from tests.texts import header_line, inventory_line, level_line
 
 
@@ -17,13 +20,16 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
     lines = [f"line {n}" for n in range(1, 1501)]
     (tmp_path / "a.txt").write_bytes("\r\n".join(lines[:1000]).encode())
     (tmp_path / "b.txt").write_text("\n".join(lines[1000:]) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert bag(read_numbered_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
 
 
 def test_a_hand_edited_roster(spark, tmp_path):
     (tmp_path / "roster.txt").write_text("# note\n\n USM00000001\t\r\nUSM00000001\n  # x\n")
-    assert bag(read_roster(spark, str(tmp_path / "roster.txt"))) == [("# x",), ("USM00000001",)]
+    roster = read_roster(spark, str(tmp_path / "roster.txt"))
+    assert bag(roster) == [("# x",), ("USM00000001",), ("USM00000001",)]
+    levels = frame(spark, [("USM00000001",), ("usm00000001",)])
+    assert bag(restrict_to_roster(levels, roster), "station") == [("USM00000001",)]
 
 
 def test_building_the_roster_again_replaces_it(spark, tmp_path):
@@ -49,6 +55,18 @@ def test_plain_and_gzipped_downloads_are_decoded_and_ranked_by_age(spark, tmp_pa
     ]
 
 
+def test_zipped_downloads_are_read_and_a_damaged_one_is_corrupt(spark, tmp_path):
+    whole = tmp_path / "USM1-data.txt.zip"
+    with zipfile.ZipFile(whole, "w", zipfile.ZIP_DEFLATED) as members:
+        members.writestr("USM1-data.txt", f"{header_line()}\n{level_line()}\n")
+    # The download that was cut short is made up for the test.
+    (tmp_path / "USM2-data.txt.zip").write_bytes(whole.read_bytes()[:60])
+    files = read_station_files(spark, str(tmp_path))
+    outcomes = bag(archive.check_files(files), "station", "outcome")
+    assert outcomes == [("USM1", "ok"), ("USM2", "corrupt")]
+    assert bag(archive.scan_levels(files), "station", "t") == [("USM1", 10.5)]
+
+
 def test_station_files_survive_a_trip_through_a_folder(spark, awkward_data, tmp_path):
     files, folder = Dataset(spark, awkward_data).archive_files(), str(tmp_path / "down loads")
     write_station_files(files, folder)
