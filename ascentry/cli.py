@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.clock import parse_stamp
@@ -182,6 +183,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.job(spark, options)
     except ValueError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(error.getMessage())
 
 
 def _pulls(spark: SparkSession, o: Options) -> DataFrame:

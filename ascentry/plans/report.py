@@ -10,4 +10,7 @@ def read_report(
     spark: SparkSession, metrics_path: str, choices: PageChoices = PageChoices()
 ) -> DataFrame:
     """One row per figure. Only the chosen window is read; one without rows gives no figures."""
-    return page_figures(MetricTables(spark, metrics_path).read(choices.window), choices)
+    stored = MetricTables(spark, metrics_path)
+    if not stored.exist():
+        raise ValueError(f"no metrics have been stored in {metrics_path}")
+    return page_figures(stored.read(choices.window), choices)

@@ -21,6 +21,10 @@ class MetricTables:
             for name, schema in METRIC_TABLES.items()
         }
 
+    def exist(self) -> bool:
+        """Whether a refresh has created all four."""
+        return all(table.exists() for table in self.tables.values())
+
     def read(self, label: str | None = None) -> dict[str, DataFrame]:
         """Each table's rows by its name, of all windows or of one."""
         labels = None if label is None else [label]

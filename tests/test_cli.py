@@ -36,10 +36,20 @@ def test_from_inventory_and_pulls_to_the_report(spark, tmp_path, capsys):
     assert figures["headline", "pct_reporting"] == "50.0" and figures["median", "1000_850"] == "4.0"
 
 
-@pytest.mark.parametrize("option", ["--end 2025-10-14", "--labels 2wk", "--days 0"])
-def test_bad_options_end_with_a_usage_error(spark, tmp_path, option):
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("refresh --table @levels --metrics @metrics --end 2025-10-14", "--end"),
+        ("refresh --table @levels --metrics @metrics --labels 2wk", "invalid choice"),
+        ("refresh --table @levels --metrics @metrics --days 0", "outside 1..36500"),
+        ("refresh --table @levels --metrics @metrics", "does not exist"),
+        ("report --metrics @metrics --output @report", "no metrics"),
+    ],
+)
+def test_bad_options_end_with_a_usage_error(spark, tmp_path, capsys, command, complaint):
     with pytest.raises(SystemExit, match="2"):
-        main(f"refresh --table {tmp_path}/levels --metrics {tmp_path}/metrics {option}".split())
+        main(command.replace("@", f"{tmp_path}/").split())
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
     assert not list(tmp_path.iterdir())
 
 
