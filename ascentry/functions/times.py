@@ -10,13 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ascentry.clock import CYCLE, DAY, HOUR, MICROSECOND, periods_since_epoch
+from ascentry.functions.text import characters
 
 # A date, a space or T, a time of day, then nothing, Z or an offset of at most 18 hours.
 READABLE_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:|Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
 )
-ZONELESS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+# The character positions of the parts of such a text.
+LOCAL_TIME, OFFSET_SIGN, OFFSET_HOURS, OFFSET_MINUTES = (1, 19), (20, 20), (21, 22), (24, 25)
 
 
 def instant(moment: datetime) -> Column:
@@ -26,8 +27,13 @@ def instant(moment: datetime) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The instant that ``text`` names, taken as UTC if it has no zone; null if unreadable."""
-    zoned = F.when(F.octet_length(text) == ZONELESS_LENGTH, F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(READABLE_TIME), zoned.otherwise(text).try_cast("timestamp"))
+    # Subtracting the offset by hand is much cheaper than having a cast look up its zone.
+    local = characters(text, LOCAL_TIME).try_cast("timestamp_ntz")
+    seconds = (local - F.expr("timestamp_ntz '1970-01-01'")).cast("bigint")
+    hours, minutes = (characters(text, s).cast("int") for s in (OFFSET_HOURS, OFFSET_MINUTES))
+    sign, size = characters(text, OFFSET_SIGN), hours * 3600 + minutes * 60
+    offset = F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
+    return F.when(text.rlike(READABLE_TIME), F.timestamp_seconds(seconds - offset))
 
 
 def micros_into(time: Column | str, period: timedelta) -> Column:

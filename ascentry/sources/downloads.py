@@ -17,6 +17,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ascentry.session import tune
 from ascentry.sources import folders
 
 TEXT_FILES = {"recursiveFileLookup": "true", "wholetext": "true"}
@@ -35,6 +36,9 @@ def watch_station_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream with one row for each file that appears under ``folder``."""
+    # Spark looks at every file of a batch again, and would start a task for each.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    tune(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     texts = spark.readStream.load(folder, format="text", **TEXT_FILES, **limit)
     zipped = spark.readStream.load(folder, "binaryFile", BINARY_FILE, **ZIP_FILES, **limit)

@@ -22,7 +22,8 @@ UNREADABLE_TIMES = [
     "unknown",
     "2025-02-29 00:00:00",
     "2025-10-01 24:00:00",
-    "2025-10-01 12:00:60",
+    "2025-10-01 12:60:00",
+    "2025-10-01 23:59:60",
     "2025-10-01 12:00",
     "2025-10-1 12:00:00",
     " 2025-10-01 12:00:00",

@@ -27,6 +27,11 @@ def test_all_spellings_of_an_instant_are_equal(spark):
     assert parsed == [utc("2025-10-01 12:00")] * 4
 
 
+def test_a_time_that_the_session_zone_skips_is_still_read_as_utc(spark):
+    parsed = evaluate(spark, times.parse_time(F.col("x")), ["2025-03-09 02:30:00"], "string")
+    assert parsed == [utc("2025-03-09 02:30")]
+
+
 def test_unreadable_times_are_null(spark):
     assert set(evaluate(spark, times.parse_time(F.col("x")), UNREADABLE_TIMES, "string")) == {None}
 
