@@ -1,8 +1,9 @@
 """Fixed-width station files: a header line for each launch, followed by one line per level.
 
 A level takes its time from the header above it, so line order matters. Each file is therefore
-one row, ``(file_id, file_name, file_text)``, which is cut into launches by array functions.
-Files are decoded side by side, and no step needs a shuffle.
+one row, ``(file_id, file_name, file_text)``, which is cut into launches by array functions, with
+no shuffle. A large file may instead come as several rows that each begin at a header. The input
+then has the column ``lines_before``, the number of the file's lines ahead of each row.
 """
 
 from collections.abc import Iterable
@@ -49,32 +50,19 @@ def tag_station(files: DataFrame) -> DataFrame:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Validate every line, and add ``station``, ``outcome``, ``bad_lines``, ``first_bad_line``.
+    """Validate every line: each file's ``station``, ``outcome``, ``bad_lines``, ``first_bad_line``.
 
     The outcome is 'corrupt' with any bad line, 'empty' with only blank ones, otherwise 'ok'.
     """
-    # With a line break in front of every line, a pattern can find lines by their beginning.
-    text = F.concat(F.lit("\n"), F.coalesce("file_text", F.lit("")))
-    first_header = F.instr(text, "\n#")
-    preamble = F.when(first_header > 0, F.left(text, first_header)).otherwise(text)
-    orphan, malformed = rf"\n(?!{BLANK_LINE})", _malformed_line_pattern()
-
-    def count(part: Column, pattern: str) -> Column:
-        return F.regexp_count(part, F.lit(pattern)).cast("bigint")
-
-    def first_line(pattern: str) -> Column:
-        return count(F.split(text, pattern, 2)[0], "\n") + 1
-
-    # Before the first header, every line that is not blank is bad, however well it is formed.
-    bad = count(text, malformed) - count(preamble, malformed) + count(preamble, orphan)
-    corrupt = F.col("bad_lines") > 0
-    first_bad = F.when(preamble.rlike(orphan), first_line(orphan)).otherwise(first_line(malformed))
-    outcome = F.when(corrupt, "corrupt").when(F.contains("file_text", F.lit("#")), "ok")
+    corrupt, has_header = F.sum("bad_lines") > 0, F.bool_or(F.col("file_text").contains("#"))
     return (
-        tag_station(files)
-        .withColumn("bad_lines", computed_once(bad))
-        .withColumn("first_bad_line", F.when(corrupt, first_bad))
-        .withColumn("outcome", outcome.otherwise("empty"))
+        _with_bad_lines(tag_station(files))
+        .groupBy("file_id", "file_name", "station")
+        .agg(
+            F.when(corrupt, "corrupt").when(has_header, "ok").otherwise("empty").alias("outcome"),
+            F.sum("bad_lines").alias("bad_lines"),
+            F.min("first_bad_line").alias("first_bad_line"),
+        )
     )
 
 
@@ -97,8 +85,15 @@ def corrupt_files(checked: DataFrame) -> DataFrame:
 
 
 def sound_files(files: DataFrame) -> DataFrame:
-    """The files that hold launches and no bad line."""
-    return check_files(files).where("outcome = 'ok'")
+    """The rows of the files without a bad line. Whole files are checked in passing."""
+    if "lines_before" not in files.columns:
+        return _with_bad_lines(files).where("bad_lines = 0")
+    return without_files(files, materialize(corrupt_files(check_files(files))))
+
+
+def without_files(files: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of all files but the unwanted ones."""
+    return files.join(unwanted, ["file_id", "file_name"], "left_anti")
 
 
 def decode_levels(files: DataFrame) -> DataFrame:
@@ -158,6 +153,32 @@ def scan_launches(files: DataFrame) -> DataFrame:
     return counted.withColumn("count_matches", F.equal_null("declared_levels", "found_levels"))
 
 
+def _with_bad_lines(files: DataFrame) -> DataFrame:
+    """Add the number of ``bad_lines`` in each row's text, and the ``first_bad_line``."""
+    # With a line break in front of every line, a pattern can find lines by their beginning.
+    text = F.concat(F.lit("\n"), F.coalesce("file_text", F.lit("")))
+    first_header = F.instr(text, "\n#")
+    preamble = F.when(first_header > 0, F.left(text, first_header)).otherwise(text)
+    orphan, malformed = rf"\n(?!{BLANK_LINE})", _malformed_line_pattern()
+
+    def count(part: Column, pattern: str) -> Column:
+        return F.regexp_count(part, F.lit(pattern)).cast("bigint")
+
+    def first_line(pattern: str) -> Column:
+        return count(F.split(text, pattern, 2)[0], "\n") + 1
+
+    # Before the first header, every line that is not blank is bad, however well it is formed.
+    bad = count(text, malformed) - count(preamble, malformed) + count(preamble, orphan)
+    first_bad = F.when(preamble.rlike(orphan), first_line(orphan)).otherwise(first_line(malformed))
+    return files.withColumn("bad_lines", computed_once(bad)).withColumn(
+        "first_bad_line", F.when(F.col("bad_lines") > 0, _lines_before(files) + first_bad)
+    )
+
+
+def _lines_before(files: DataFrame) -> Column:
+    return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("bigint")
+
+
 def _launches(files: DataFrame) -> DataFrame:
     """One row per header, with its ``line_no`` and the lines ``following`` up to the next."""
     lines, starts = F.col("lines"), F.col("starts")
@@ -166,7 +187,7 @@ def _launches(files: DataFrame) -> DataFrame:
     def launch(line_no: Column, index: Column) -> Column:
         next_header = F.coalesce(F.get(starts, index + 1), F.size(lines) + 1)
         return F.struct(
-            line_no.cast("bigint").alias("line_no"),
+            (F.col("lines_before") + line_no).alias("line_no"),
             F.element_at(lines, line_no).alias("header"),
             F.slice(lines, line_no + 1, next_header - line_no - 1).alias("following"),
         )
@@ -174,7 +195,7 @@ def _launches(files: DataFrame) -> DataFrame:
     *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
     return (
         tag_station(files)
-        .select("file_id", "station", F.split("file_text", "\n").alias("lines"))
+        .withColumns({"lines_before": _lines_before(files), "lines": F.split("file_text", "\n")})
         .withColumn("starts", F.array_compact(marks))
         .select("file_id", "station", F.inline(F.transform(starts, launch)))
         .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))

@@ -1,48 +1,54 @@
-"""A download folder of station files, as rows of ``(file_id, file_name, file_text)``.
+"""A download folder of station files, plain, gzipped or zipped.
+
+It reads as rows of ``(file_id, file_name, lines_before, file_text)``. An ordinary file is one
+row. A whole station record can run to hundreds of megabytes, so large and compressed files are
+streamed and cut into *pieces* that begin at a header line, which are then spread over the tasks.
 
 ``file_id`` says which of two files is the later download. It is the number in front of a name
-like ``12_USM00072201-data.txt``, and for a name without one the file's modification time.
+like ``12_USM00000001-data.txt``, and for a name without one the file's modification time.
 """
 
-import io
 import zipfile
 import zlib
 from collections.abc import Iterator
+from gzip import BadGzipFile, GzipFile
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.session import tune
 from ascentry.sources import folders
 
-TEXT_FILES = {"recursiveFileLookup": "true", "wholetext": "true"}
-ZIP_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip"}
+PIECE_BYTES = 8 * 2**20
+PIECES = "file_id bigint, file_name string, lines_before bigint, file_text string"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 NUMBERED_NAME = r"\A(-?\d+)_(.*)"
 
 
-def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per plain, gzipped or zipped text file under ``folder``."""
-    texts = spark.read.load(folder, format="text", **TEXT_FILES)
-    return _station_files(texts, spark.read.load(folder, "binaryFile", BINARY_FILE, **ZIP_FILES))
+def read_station_files(
+    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The texts of all files under ``folder``."""
+    listed = spark.read.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
+    return _texts(_identified(listed), piece_bytes)
 
 
 def watch_station_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream with one row for each file that appears under ``folder``."""
+    """A stream of the texts of the files that appear under ``folder``, each within one batch."""
     # Spark looks at every file of a batch again, and would start a task for each.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     tune(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    texts = spark.readStream.load(folder, format="text", **TEXT_FILES, **limit)
-    zipped = spark.readStream.load(folder, "binaryFile", BINARY_FILE, **ZIP_FILES, **limit)
-    return _station_files(texts, zipped)
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _texts(_identified(reader.load(folder, "binaryFile", BINARY_FILE)))
 
 
 def write_station_files(files: DataFrame, folder: str, subfolder: str | None = None) -> None:
@@ -73,30 +79,55 @@ def write_station_files(files: DataFrame, folder: str, subfolder: str | None = N
     rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def _station_files(texts: DataFrame, zipped: DataFrame) -> DataFrame:
-    def unzip(content: bytes) -> str:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as members:
-                return b"\n".join(map(members.read, members.namelist())).decode(errors="replace")
-        except (zipfile.BadZipFile, zlib.error, EOFError) as error:
-            # This text is a bad line, so the file is reported like any other corrupt one.
-            return f"unreadable zip archive: {error}"
-
-    @F.pandas_udf("string")
-    def unzip_each(contents: pd.Series) -> pd.Series:
-        return contents.map(unzip)
-
-    plain = _identified(texts.where("_metadata.file_name not like '%.zip'"), F.col("value"))
-    return plain.unionByName(_identified(zipped, unzip_each("content")))
-
-
-def _identified(files: DataFrame, text: Column) -> DataFrame:
+def _identified(listed: DataFrame) -> DataFrame:
     # Spark reports the name as it stands in a URL.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, NUMBERED_NAME, 1).try_cast("bigint")
     original = F.try_url_decode(F.regexp_extract(name, NUMBERED_NAME, 2))
-    return files.select(
-        F.coalesce(number, F.unix_micros("_metadata.file_modification_time")).alias("file_id"),
+    return listed.select(
+        F.coalesce(number, F.unix_micros("modificationTime")).alias("file_id"),
         F.coalesce(F.when(number.isNotNull(), original), name).alias("file_name"),
-        text.alias("file_text"),
+        F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri"),
+        "length",
+        "content",
+    )
+
+
+def _texts(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    def cut(stream: BinaryIO) -> Iterator[bytes]:
+        held = b""
+        while block := stream.read(piece_bytes):
+            held += block
+            if last_header := held.rfind(b"\n#") + 1:
+                yield held[:last_header]
+                held = held[last_header:]
+        yield held
+
+    def pieces(uri: str) -> Iterator[bytes]:
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        with file_system.open_input_file(path) as stored:
+            try:
+                if path.endswith(".zip"):
+                    members = zipfile.ZipFile(stored)
+                    for name in members.namelist():
+                        yield from cut(members.open(name))
+                else:
+                    yield from cut(GzipFile(fileobj=stored) if path.endswith(".gz") else stored)
+            except (zipfile.BadZipFile, BadGzipFile, zlib.error, EOFError) as error:
+                # This text is a bad line, so the file is reported like any other corrupt one.
+                yield f"cannot be unpacked: {error}".encode()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            lines_before = 0
+            for piece in pieces(file.pop("uri")):
+                text = {"lines_before": lines_before, "file_text": piece.decode(errors="replace")}
+                yield pa.RecordBatch.from_pylist([file | text])
+                lines_before += piece.count(b"\n")
+
+    ordinary = (F.col("length") <= piece_bytes) & ~F.col("uri").rlike(r"\.(gz|zip)\z")
+    whole = files.where(ordinary).selectExpr(
+        "file_id", "file_name", "0L as lines_before", "string(content) as file_text"
     )
+    others = files.where(~ordinary).select("file_id", "file_name", "uri")
+    return whole.unionByName(others.mapInArrow(read, PIECES).repartition("file_id", "lines_before"))

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark is configured to reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The highest name with a suffix in a folder, found without fetching the others."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = locate(spark, f"{literal}/*{suffix}")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def create_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that does not exist yet, and return its full URI."""
     file_system, location = locate(spark, path)

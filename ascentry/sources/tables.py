@@ -157,10 +157,8 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
 
 
 def _latest_version(spark: SparkSession, path: str) -> Version:
-    names = [n for n in folders.list_names(spark, f"{path}/{VERSIONS}") if n.endswith(".json")]
-    if names:
-        text = folders.read_small_file(spark, f"{path}/{VERSIONS}/{names[-1]}")
-        return Version(**json.loads(text))
+    if name := folders.last_name(spark, f"{path}/{VERSIONS}", ".json"):
+        return Version(**json.loads(folders.read_small_file(spark, f"{path}/{VERSIONS}/{name}")))
     if any(not n.startswith((WRITE_PREFIX, "_", ".")) for n in folders.list_names(spark, path)):
         raise ValueError(f"{path} holds other files and is not a table")
     return Version()

@@ -29,9 +29,10 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, batch_id bigint", partition_by="batch_id")
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's rows."""
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's rows, and return them as stored."""
         self.replace(rows.withColumn("batch_id", F.lit(batch_id)), [str(batch_id)])
+        return self.read([str(batch_id)])
 
 
 def ingest_levels(
@@ -68,14 +69,10 @@ def ingest_station_files(
     spark = files.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = archive.check_files(batch).persist()
-        try:
-            corrupt = archive.corrupt_files(checked)
-            Quarantine(spark, quarantine_path, CORRUPT_FILES).record(corrupt, batch_id)
-            levels = archive.decode_levels(checked.where("outcome = 'ok'"))
-            _merge(rank_by_file(levels), LevelTable(spark, table_path))
-        finally:
-            checked.unpersist()
+        quarantine = Quarantine(spark, quarantine_path, CORRUPT_FILES)
+        corrupt = quarantine.record(archive.corrupt_files(archive.check_files(batch)), batch_id)
+        levels = archive.decode_levels(archive.without_files(batch, corrupt))
+        _merge(rank_by_file(levels), LevelTable(spark, table_path))
 
     return schedule.start(files, handle)
 

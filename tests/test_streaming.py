@@ -1,3 +1,4 @@
+import gzip
 from itertools import count
 from pathlib import Path
 
@@ -74,7 +75,7 @@ def test_a_correction_withdraws_a_reading_and_recomputes_only_its_date(spark, si
 def test_finished_files_are_not_loaded_again(spark, site, tmp_path):
     downloads, sound = tmp_path / "downloads", f"{header_line()}\n{level_line()}\n"
     downloads.mkdir()
-    (downloads / "1_A-data.txt").write_text(sound)
+    (downloads / "1_A-data.txt.gz").write_bytes(gzip.compress(sound.encode()))
     # The error page is made up for the test.
     (downloads / "2_A-data.txt").write_text("<html>busy</html>")
     schedule = Schedule(site.home.path("progress"))

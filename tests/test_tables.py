@@ -66,6 +66,12 @@ def test_an_overtaken_writer_fails(spark, filled, open_table):
     assert bag(open_table().read()) == [("7d", 10)]
 
 
+def test_the_latest_of_many_versions_is_read(spark, filled, open_table):
+    for n in range(11):
+        filled.replace(frame(spark, [("7d", n)], SCHEMA))
+    assert bag(open_table().read()) == [("7d", 10)]
+
+
 def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="not a table"):

@@ -3,6 +3,8 @@ import os
 import zipfile
 from datetime import date
 
+import pytest
+
 from ascentry.operators.stations import restrict_to_roster
 from ascentry.plans.roster import build_roster
 from ascentry.schemas import ARCHIVE_FILES
@@ -12,7 +14,7 @@ from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import read_station_files, write_station_files
 from ascentry.sources.lines import read_numbered_lines
 from ascentry.sources.roster import read_roster, read_roster_lines
-from tests.support import bag, frame, utc
+from tests.support import assert_same_table, bag, frame, utc
 from tests.texts import header_line, inventory_line, level_line
 
 
@@ -71,7 +73,18 @@ def test_station_files_survive_a_trip_through_a_folder(spark, awkward_data, tmp_
     files, folder = Dataset(spark, awkward_data).archive_files(), str(tmp_path / "down loads")
     write_station_files(files, folder)
     with_text = "file_text != ''"
-    assert bag(read_station_files(spark, folder).where(with_text)) == bag(files.where(with_text))
+    read_back = read_station_files(spark, folder).drop("lines_before")
+    assert bag(read_back.where(with_text)) == bag(files.where(with_text))
+
+
+@pytest.mark.parametrize("data, piece_bytes", [("awkward_data", 40), ("sample_data", 20_000)])
+def test_files_cut_into_pieces_give_the_same_results(spark, request, tmp_path, data, piece_bytes):
+    whole = Dataset(spark, request.getfixturevalue(data)).archive_files().where("file_text != ''")
+    write_station_files(whole, str(tmp_path / "down loads"))
+    pieces = read_station_files(spark, str(tmp_path / "down loads"), piece_bytes)
+    assert pieces.count() > whole.count()
+    for operator in (archive.audit_files, archive.scan_levels, archive.scan_launches):
+        assert_same_table(operator(pieces).toArrow(), operator(whole).toArrow())
 
 
 def test_headers_are_good_on_exactly_the_real_dates(spark):
