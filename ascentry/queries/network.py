@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ascentry.operators import coverage, lateness, outages, stations
+from ascentry.operators import coverage, lateness, outages, releases, stations
 from ascentry.operators.cleaning import IngestRange, skipped_pulls, usable_levels
 from ascentry.operators.lookback import look_back
 from ascentry.operators.neighbours import nearest_reporting
 from ascentry.operators.sites import site_groups
 from ascentry.queries.dates import NOW, REPORT_END
+from ascentry.sources.archive import scan_releases
 from ascentry.sources.dataset import Dataset
 
 
@@ -67,6 +68,18 @@ def launch_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.launch_schedule_changes(Dataset(spark, data_dir).soundings())
 
 
+def release_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By station and month, how closely balloons were released to their nominal hour."""
+    return releases.release_punctuality(scan_releases(Dataset(spark, data_dir).archive_files()))
+
+
+def station_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions in the launch headers against the inventory, to find moves and wrong ids."""
+    data = Dataset(spark, data_dir)
+    placed = stations.placed_stations(data.inventory())
+    return releases.station_position_check(scan_releases(data.archive_files()), placed)
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late new launches arrive, which shows how far the ingest must look back."""
     data = Dataset(spark, data_dir)

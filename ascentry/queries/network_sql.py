@@ -2,7 +2,9 @@
 
 from ascentry.queries.shared_sql import (
     ACTIVE,
+    DISTANCE_KM,
     END,
+    FILE_LINES,
     LEVELS,
     LISTINGS,
     NORMALIZED,
@@ -115,6 +117,37 @@ LAUNCH_SCHEDULE_CHANGES = f"""
     FROM weeks WINDOW series AS (PARTITION BY station ORDER BY week)
     QUALIFY schedule <> previous_schedule"""
 
+_HEADERS = f"""(
+    FROM {FILE_LINES} WHERE is_header AND NOT corrupt
+    QUALIFY row_number() OVER (PARTITION BY station, day, line[25:26]
+                               ORDER BY file_id DESC, line_no) = 1)"""
+
+RELEASE_PUNCTUALITY = rf"""
+    WITH releases AS (
+        SELECT station, day,
+               CASE WHEN regexp_full_match(line[28:31], '([01]\d|2[0-3])[0-5]\d')
+                    THEN 60 * (line[28:29]::INT - line[25:26]::INT) + line[30:31]::INT END AS gap,
+               CASE WHEN gap >= 720 THEN gap - 1440 WHEN gap < -720 THEN gap + 1440 ELSE gap END
+                   AS minutes
+        FROM {_HEADERS} WHERE line[25:26] <> '99')
+    SELECT station, strftime(day, '%Y-%m') AS obs_month, count(*) AS launches,
+           count(minutes) AS timed, count(*) FILTER (minutes < -60) AS early,
+           count(*) FILTER (minutes > 30) AS late, avg(minutes) AS mean_offset_minutes,
+           100 * (timed - early - late) / nullif(timed, 0) AS pct_on_time
+    FROM releases GROUP BY station, obs_month"""
+
+STATION_POSITION_CHECK = rf"""
+    WITH positions AS (
+        SELECT station,
+               try_cast(regexp_extract(line[56:62], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lat,
+               try_cast(regexp_extract(line[64:71], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lon,
+               count(*) AS launches, min(day) AS first_date, max(day) AS last_date
+        FROM {_HEADERS} GROUP BY ALL)
+    SELECT a.*, CASE WHEN b.station IS NOT NULL THEN {DISTANCE_KM} END AS distance_km,
+           distance_km > 2 AS displaced
+    FROM positions a LEFT JOIN {PLACED} b ON a.station = b.station
+    WHERE abs(a.lat) <= 90 AND abs(a.lon) <= 180"""
+
 ARRIVAL_DELAY = f"""
     WITH delays AS (
         SELECT greatest(ceil((epoch_us(min(run_end)) - epoch_us(obs_time)) / 86400e6), 0)::INT

@@ -92,15 +92,14 @@ LISTINGS = f"""(
     SELECT stnid AS station, lat, lon, state FROM {INVENTORY} WHERE stnid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY stnid ORDER BY line_no) = 1)"""
 PLACED = f"(FROM {LISTINGS} WHERE abs(lat) <= 90 AND abs(lon) <= 180)"
+DISTANCE_KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))"""
 
 
 def distances(origins: str, targets: str) -> str:
     """The distance from every origin to every other target."""
     return f"""(
-    SELECT a.station, b.station AS neighbour,
-           2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
-               + cos(radians(a.lat)) * cos(radians(b.lat))
-                 * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+    SELECT a.station, b.station AS neighbour, {DISTANCE_KM} AS distance_km
     FROM {origins} a JOIN {targets} b ON a.station <> b.station)"""
 
 
@@ -194,7 +193,7 @@ FILE_LEVELS = f"""(
     SELECT l.file_id, l.line_no, l.station,
            (h.day + to_hours(try_cast(h.line[25:26] AS INT)))::TIMESTAMPTZ AS obs_time,
            {_reading(10, 15)} / 100 AS pressure, {_reading(17, 21)} AS gph,
-           {_reading(23, 27)} / 10 AS t, t - {_reading(35, 39)} / 10 AS td,
+           {_reading(23, 27)} / 10 AS t, ({_reading(23, 27)} - {_reading(35, 39)}) / 10 AS td,
            {_reading(47, 51)} / 10 AS wspd, {_reading(41, 45)} AS wdir
     FROM lines l JOIN lines h ON l.file_id = h.file_id AND l.header_no = h.line_no
     WHERE NOT l.is_header AND h.line[25:26] <> '99')"""

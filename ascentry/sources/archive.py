@@ -18,7 +18,9 @@ from ascentry.sources.scratch import materialize
 # First and last character position of the fields in a header line and in a level line.
 HEADER_STATION = (2, 12)
 HEADER_TIME = {"year": (14, 17), "month": (19, 20), "day": (22, 23), "hour": (25, 26)}
+HEADER_RELEASE = (28, 31)
 HEADER_LEVEL_COUNT = (33, 36)
+HEADER_POSITION = {"lat": (56, 62), "lon": (64, 71)}
 LEVEL_FIELDS = {
     "pascals": (10, 15),
     "metres": (17, 21),
@@ -30,6 +32,7 @@ LEVEL_FIELDS = {
 # The codes for a missing level field and for an unknown launch hour.
 MISSING_CODES = (-9999, -8888)
 UNKNOWN_HOUR = 99
+POSITION_STEPS_PER_DEGREE = 10_000
 
 # The real dates of the calendar, as alternative patterns for year, month and day.
 YEAR = r"(?!0000)\d{4}"
@@ -139,7 +142,7 @@ def scan_levels(files: DataFrame) -> DataFrame:
 
 def scan_launches(files: DataFrame) -> DataFrame:
     """One row per header of a sound file, with its declared and its actual number of levels."""
-    header = F.regexp_replace("header", r"\r\z", "")
+    header = F.col("header")
     counted = _launches(sound_files(files)).select(
         "file_id",
         "line_no",
@@ -153,6 +156,29 @@ def scan_launches(files: DataFrame) -> DataFrame:
     return counted.withColumn("count_matches", F.equal_null("declared_levels", "found_levels"))
 
 
+def scan_releases(files: DataFrame) -> DataFrame:
+    """One row per header of a sound file, with where and at what minute of the day it went up.
+
+    ``release_minute``, ``lat`` and ``lon`` are null where the header does not give them.
+    """
+    header = F.col("header")
+    release = characters(header, HEADER_RELEASE)
+    minute = release.substr(1, 2).try_cast("int") * 60 + release.substr(3, 2).try_cast("int")
+    position = [
+        (typed_field(header, span, "int") / POSITION_STEPS_PER_DEGREE).alias(name)
+        for name, span in HEADER_POSITION.items()
+    ]
+    return _launches(sound_files(files)).select(
+        "file_id",
+        "line_no",
+        "station",
+        "launch_date",
+        "launch_hour",
+        F.when(release.rlike(r"([01]\d|2[0-3])[0-5]\d"), minute).alias("release_minute"),
+        *position,
+    )
+
+
 def _with_bad_lines(files: DataFrame) -> DataFrame:
     """Add the number of ``bad_lines`` in each row's text, and the ``first_bad_line``."""
     # With a line break in front of every line, a pattern can find lines by their beginning.
@@ -188,7 +214,7 @@ def _launches(files: DataFrame) -> DataFrame:
         next_header = F.coalesce(F.get(starts, index + 1), F.size(lines) + 1)
         return F.struct(
             (F.col("lines_before") + line_no).alias("line_no"),
-            F.element_at(lines, line_no).alias("header"),
+            F.regexp_replace(F.element_at(lines, line_no), r"\r\z", "").alias("header"),
             F.slice(lines, line_no + 1, next_header - line_no - 1).alias("following"),
         )
 

@@ -41,7 +41,10 @@ def read_station_files(
 def watch_station_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the texts of the files that appear under ``folder``, each within one batch."""
+    """A stream of the texts of the files that appear under ``folder``, each within one batch.
+
+    A path is read once, so a file must be moved in whole, and a new download needs a new name.
+    """
     # Spark looks at every file of a batch again, and would start a task for each.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     tune(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
@@ -65,7 +68,7 @@ def write_station_files(files: DataFrame, folder: str, subfolder: str | None = N
             for below, file_id, name, text in zip(*batch.columns):
                 parent, safe_name = f"{root}/{below}".rstrip("/"), quote(name.as_py(), safe="")
                 if not safe_name.endswith(".txt"):
-                    # The text is plain, so a suffix such as .gz must not select a codec.
+                    # The text is plain, so a suffix such as .gz must not be taken at its word.
                     safe_name = safe_name.replace(".", "%2E")
                 draft = f"{parent}/.{uuid4().hex}"
                 file_system.create_dir(parent)
