@@ -38,7 +38,7 @@ def write_roster(stations: DataFrame, path: str) -> None:
 
 
 def _written(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "line_text string", file_format="text")
+    return Table(spark, path, "line_text string", file_format="text", lineSep="\n")
 
 
 def _listed(lines: DataFrame) -> DataFrame:

@@ -59,12 +59,13 @@ class Table:
         schema: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        **format_options: str,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self.file_format = file_format
+        self.format = {"format": file_format, **format_options}
         self.version = _latest_version(spark, self.path)
 
     def exists(self) -> bool:
@@ -81,7 +82,7 @@ class Table:
         # Without the declared schema, a partition value such as 7d would be read as a number.
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         paths = [f"{self.path}/{stored[name]}" for name in sorted(wanted)]
-        return reader.load(paths, format=self.file_format).select(*self.schema.names)
+        return reader.load(paths, **self.format).select(*self.schema.names)
 
     def replace(
         self,
@@ -113,7 +114,7 @@ class Table:
             *[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema]
         )
         target = f"{self.path}/{folder}"
-        writer(typed).save(target, format=self.file_format, partitionBy=self.partition_by)
+        writer(typed).save(target, partitionBy=self.partition_by, **self.format)
         if not self.partition_by:
             return {WHOLE_TABLE: folder}
         prefix = f"{self.partition_by}="

@@ -178,6 +178,7 @@ def _inventory():
         inventory_line("USM00000020", 40, -100, end_year="+2025"),
         inventory_line("USM00000021", 40, -100, end_year="2025."),
         inventory_line("USM00000022", 45, -90, city="A VERY LONG NAME THAT SPILLS OVER"),
+        inventory_line("USM0000\r025", 30, -80),
         inventory_line("", 10, 10),
         "USM00000023      NaN       1e2   250d",
         "USM00000024\t 12.5\t    -70",
