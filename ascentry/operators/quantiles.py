@@ -86,9 +86,30 @@ def _corrected(
     estimate, or else are the largest below that cell and the smallest above it. Everything on
     either side of the cell can be reduced to a count and that one value.
     """
-    group = [*keys, "rows"]
     names = {f"{measure}_{name}": measure for measure in measures for name in quantiles}
     fraction = F.get(F.lit(list(quantiles.values()) * len(measures)), "target")
+    around = (
+        _with_running_counts(_value_counts(values, rough, keys, names))
+        .withColumn("position", fraction * (F.col("total") - 1))
+        .groupBy("group", "target", "position")
+        .agg(
+            F.expr("min(value) filter (where through > floor(position)) as below"),
+            F.expr("min(value) filter (where through > ceil(position)) as above"),
+        )
+    )
+    below, above, share = F.col("below"), F.col("above"), F.col("position") % 1
+    quantile = F.when(below == above, below).otherwise((1 - share) * below + share * above)
+    columns = [
+        F.max(F.when(F.col("target") == place, quantile)).alias(name)
+        for place, name in enumerate(names)
+    ]
+    return around.groupBy("group").agg(*columns).select("group.*", *names)
+
+
+def _value_counts(
+    values: DataFrame, rough: DataFrame, keys: Sequence[str], names: Mapping[str, str]
+) -> DataFrame:
+    """For each ``group`` and ``target`` quantile, the ``n`` rows that each ``value`` stands for."""
     same_group = all_of(F.col(f"v.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys)
     targets = [
         F.struct(
@@ -99,34 +120,35 @@ def _corrected(
         for place, (name, measure) in enumerate(names.items())
     ]
     side, value = F.col("side"), F.col("value")
-    runs = (
+    return (
         values.alias("v")
         .join(rough.alias("r"), same_group)
-        .select(*[f"r.{name}" for name in group], F.inline(F.array(*targets)))
+        .select(*[f"r.{key}" for key in keys], "rows", F.inline(F.array(*targets)))
         .where(value.isNotNull())
-        .groupBy(*group, "target", "side", F.when(side == 0, value).alias("in_cell"))
+        .groupBy(*keys, "rows", "target", "side", F.when(side == 0, value).alias("in_cell"))
         .agg(
             F.count("*").alias("n"),
             F.when(side < 0, F.max(value)).otherwise(F.min(value)).alias("value"),
         )
+        .select(F.struct(*keys, "rows").alias("group"), "target", "value", "n")
     )
 
-    target = Window.partitionBy(*group, "target")
-    ranked = runs.withColumns(
+
+def _with_running_counts(counts: DataFrame) -> DataFrame:
+    """Add each target's rows ``through`` a value, and its ``total``.
+
+    Values are cut into ranges of even size, and each range continues from the sum of those before
+    it. So even a cell with very many distinct values is shared among tasks.
+    """
+    in_ranges = counts.repartitionByRange("group", "target", "value")
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    stretch, target = ["group", "target", "range"], Window.partitionBy("group", "target")
+    sizes = ranged.groupBy(*stretch).agg(F.sum("n").alias("size"))
+    offsets = sizes.withColumns(
         {
-            "through": F.sum("n").over(target.orderBy(value)),
-            "position": fraction * (F.sum("n").over(target) - 1),
+            "before": F.sum("size").over(target.orderBy("range")) - F.col("size"),
+            "total": F.sum("size").over(target),
         }
     )
-    through, position = F.col("through"), F.col("position")
-    around = ranked.groupBy(*group, "target", "position").agg(
-        F.min(F.when(through > F.floor(position), value)).alias("below"),
-        F.min(F.when(through > F.ceil(position), value)).alias("above"),
-    )
-    below, above, share = F.col("below"), F.col("above"), position - F.floor(position)
-    quantile = F.when(below == above, below).otherwise((1 - share) * below + share * above)
-    columns = [
-        F.max(F.when(F.col("target") == place, quantile)).alias(name)
-        for place, name in enumerate(names)
-    ]
-    return around.groupBy(*group).agg(*columns)
+    in_stretch = F.sum("n").over(Window.partitionBy(*stretch).orderBy("value"))
+    return ranged.join(offsets, stretch).withColumn("through", F.col("before") + in_stretch)

@@ -4,17 +4,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from ascentry.cli import COMMANDS, main
-from ascentry.schemas import LEVELS, RAW_LEVELS
+from ascentry.schemas import LEVELS, RAW_LEVELS, REFRESH_REQUESTS
 from tests.installation import NOON, pulled
 from tests.support import arrow, utc
-from tests.texts import inventory_line
+from tests.texts import header_line, inventory_line, level_line
 
 
-def test_from_inventory_and_pulls_to_the_report(spark, tmp_path, capsys):
-    def run(command):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command in which ``@`` stands for the test's folder, and return what it printed."""
+
+    def run_command(command):
         main(command.replace("@", f"{tmp_path}/").split())
         return capsys.readouterr().out.strip()
 
+    return run_command
+
+
+def test_from_inventory_and_pulls_to_the_report(run, tmp_path):
     (tmp_path / "inventory").write_text(inventory_line("USM1"))
     pq.write_table(arrow([("USM2", utc(NOON), 500.0)] * 2, LEVELS), tmp_path / "old")
     off_hour = pulled(1, t=4.0, station="USM1", time="2025-10-01 18:00:00")
@@ -36,6 +43,35 @@ def test_from_inventory_and_pulls_to_the_report(spark, tmp_path, capsys):
     assert figures["headline", "pct_reporting"] == "50.0" and figures["median", "1000_850"] == "4.0"
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest-files --files @files --roster @roster --rejects @rejects --end 2025100200",
+        "catch-up --pulls @pulls --roster @roster --log @log --max-runs 1",
+        "watch-pulls --pulls @pulls --roster @roster --rejects @rejects --progress @progress",
+        "watch-files --files @files --rejects @rejects --progress @progress",
+    ],
+)
+def test_every_way_of_loading_stores_the_level(run, tmp_path, command):
+    (tmp_path / "roster").write_text("A")
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "A-data.txt").write_text(f"{header_line()}\n{level_line()}")
+    pq.write_to_dataset(arrow([pulled(1, t=10.5)], RAW_LEVELS), tmp_path / "pulls")
+    run(f"{command} --table @levels")
+    run("export --table @levels --output @export")
+    assert pq.read_table(tmp_path / "export")["t"].to_pylist() == [10.5]
+
+
+def test_the_daily_chain_and_a_queue_of_requests(run, tmp_path):
+    (tmp_path / "inventory").write_text("\n" * 3 + inventory_line("USM1"))
+    pq.write_table(arrow([pulled(1, station="USM1")], RAW_LEVELS), tmp_path / "pulls")
+    pq.write_table(arrow([(1, utc(NOON), "soon")], REFRESH_REQUESTS), tmp_path / "queue")
+    daily = "daily --inventory @inventory --pulls @pulls --home @home --end 2025100200"
+    assert run(daily) == "stages run: roster ingest metrics"
+    served = run("requests --queue @queue --table @home/levels --metrics @home/metrics")
+    assert served.startswith("1 request(s) refused")
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [
@@ -46,9 +82,9 @@ def test_from_inventory_and_pulls_to_the_report(spark, tmp_path, capsys):
         ("report --metrics @metrics --output @report", "no metrics"),
     ],
 )
-def test_bad_options_end_with_a_usage_error(spark, tmp_path, capsys, command, complaint):
+def test_bad_options_end_with_a_usage_error(run, tmp_path, capsys, command, complaint):
     with pytest.raises(SystemExit, match="2"):
-        main(command.replace("@", f"{tmp_path}/").split())
+        run(command)
     assert complaint in capsys.readouterr().err.splitlines()[-1]
     assert not list(tmp_path.iterdir())
 

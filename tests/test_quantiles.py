@@ -6,8 +6,13 @@ import pytest
 from ascentry.operators.lookback import look_backs
 from ascentry.operators.quantiles import exact_quantiles
 from ascentry.operators.sketches import count_summaries, window_counts
+from ascentry.plans.ingest import ingest_pulls
+from ascentry.plans.summaries import COUNT_SKETCHES
 from ascentry.queries import monitoring
 from ascentry.queries.shared_sql import WINDOWED
+from ascentry.session import overridden
+from ascentry.sources.levels import LevelTable
+from tests.installation import pulled
 from tests.support import INF, NAN, frame, rows_of, run_sql, utc
 
 FRACTIONS = {"min": 0.0, "med": 0.5, "p95": 0.95, "max": 1.0}
@@ -32,7 +37,9 @@ def test_quantiles_are_exact_at_any_resolution(spark):
         None: [math.e],
     }
     groups |= {f"few {n}": chance.normal(0, 0.02, n) for n in range(1, 25)}
-    found = quantiles_by_group(spark, groups)
+    # Without coalescing, the values of one cell are spread over several tasks.
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = quantiles_by_group(spark, groups)
     for name, values in groups.items():
         expected = (len(values), *np.quantile(values, list(FRACTIONS.values())))
         assert found[name] == pytest.approx(expected, rel=1e-12, abs=1e-15), name
@@ -103,6 +110,17 @@ def test_network_estimates_are_within_five_percent(spark, data_dir):
     }
 
 
+def test_stored_sketches_follow_an_ingest(spark, site):
+    path = site.home.path("sketches")
+    site.store((850.0, 1.0), (500.0, 1.0))
+    COUNT_SKETCHES.rebuild(LevelTable(spark, site.table).read(), path)
+    later = [pulled(n, station=name, time="2025-10-03 00:00:00") for n, name in enumerate("AB")]
+    report = ingest_pulls(site.raw(*later), site.roster, site.table, site.rejects)
+    COUNT_SKETCHES.update(LevelTable(spark, site.table), path, report.dates)
+    counts = window_counts(COUNT_SKETCHES.read(spark, path), look_backs("2025100300", ["7d"]))
+    assert rows_of(counts) == [("7d", 4, 2, 3)]
+
+
 def test_summaries_refuse_a_window_that_cuts_through_them(spark):
     with pytest.raises(ValueError, match="00:00 or 12:00"):
         window_counts(count_summaries(frame(spark, [])), look_backs(utc("2025-10-14 13:00")))
