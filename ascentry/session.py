@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest and refresh generate more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
