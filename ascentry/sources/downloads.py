@@ -1,8 +1,9 @@
 """A download folder of station files, plain, gzipped or zipped.
 
-It reads as rows of ``(file_id, file_name, lines_before, file_text)``. An ordinary file is one
-row. A whole station record can run to hundreds of megabytes, so large and compressed files are
-streamed and cut into *pieces* that begin at a header line, which are then spread over the tasks.
+It reads as rows of ``(file_id, file_name, file_text)``, and an ordinary file is one row. A whole
+station record can run to hundreds of megabytes, so large and compressed files are streamed and
+cut into *pieces* that begin at a header line, which are then spread over the tasks. Where there
+can be pieces, the column ``lines_before`` places each in its file.
 
 ``file_id`` says which of two files is the later download. It is the number in front of a name
 like ``12_USM00000001-data.txt``, and for a name without one the file's modification time.
@@ -18,7 +19,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.session import tune
@@ -35,7 +36,10 @@ def read_station_files(
 ) -> DataFrame:
     """The texts of all files under ``folder``."""
     listed = spark.read.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
-    return _texts(_identified(listed), piece_bytes)
+    files = _identified(listed)
+    if files.where(~_is_ordinary(piece_bytes)).count():
+        return _in_pieces(files, piece_bytes)
+    return _whole(files)
 
 
 def watch_station_files(
@@ -51,7 +55,7 @@ def watch_station_files(
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _texts(_identified(reader.load(folder, "binaryFile", BINARY_FILE)))
+    return _in_pieces(_identified(reader.load(folder, "binaryFile", BINARY_FILE)), PIECE_BYTES)
 
 
 def write_station_files(files: DataFrame, folder: str, subfolder: str | None = None) -> None:
@@ -96,7 +100,15 @@ def _identified(listed: DataFrame) -> DataFrame:
     )
 
 
-def _texts(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def _is_ordinary(piece_bytes: int) -> Column:
+    return (F.col("length") <= piece_bytes) & ~F.col("uri").rlike(r"\.(gz|zip)\z")
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_id", "file_name", "string(content) as file_text")
+
+
+def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     def cut(stream: BinaryIO) -> Iterator[bytes]:
         held = b""
         while block := stream.read(piece_bytes):
@@ -128,9 +140,7 @@ def _texts(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([file | text])
                 lines_before += piece.count(b"\n")
 
-    ordinary = (F.col("length") <= piece_bytes) & ~F.col("uri").rlike(r"\.(gz|zip)\z")
-    whole = files.where(ordinary).selectExpr(
-        "file_id", "file_name", "0L as lines_before", "string(content) as file_text"
-    )
+    ordinary = _is_ordinary(piece_bytes)
+    whole = _whole(files.where(ordinary)).withColumn("lines_before", F.lit(0))
     others = files.where(~ordinary).select("file_id", "file_name", "uri")
     return whole.unionByName(others.mapInArrow(read, PIECES).repartition("file_id", "lines_before"))
