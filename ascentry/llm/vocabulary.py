@@ -1,6 +1,7 @@
 """A tokenizer file made available to tasks, and applied once per distinct word."""
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,11 @@ from tokenizers import Tokenizer
 
 from ascentry.llm.batches import Ragged, as_list
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 MEMO_WORD_BYTES = 48
+# Unseen words are encoded this many at a time, each followed by a one-token word that marks its end.
+WORDS_PER_CALL = 64
+END_MARK = " ~"
 PROBE = "It's  12 o'clock,\n\nnaïve \t ΟΔΟΣ x  y \n"
 
 
@@ -27,24 +31,30 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = Ragged.from_bytes(pa.array([PROBE]))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    text = " ".join([*added, PROBE])
+    probe = Ragged.from_bytes(pa.array([text]))
     words = as_list(Ragged(probe.values, word_edges(probe)).to_bytes())
-    if b"".join(_encode(tokenizer, word) for word in words) != _encode(tokenizer, PROBE.encode()):
+    ids = _encode_words(tokenizer, words)
+    if b"".join(ids[word] for word in words) != _encode(tokenizer, [text]).tobytes():
         raise ValueError(f"{path} does not encode words independently of each other")
     return tokenizer
 
 
 def word_edges(texts: Ragged) -> np.ndarray:
-    """Byte positions that no token spans: the ends of texts, and where white space begins.
+    """Byte positions that no token spans: the ends of texts, and of the words in them.
 
-    The split patterns of BPE tokenizers never join white space to what precedes it. A position
-    after a character that may itself be Unicode white space is passed over, which is always safe.
+    The split patterns of BPE tokenizers never join white space to what precedes it, nor a comma or
+    full stop to a letter. A position after a character that may itself be Unicode white space is
+    passed over, which is always safe.
     """
     data = texts.values
     is_edge = np.append((data == 0x20) | (data == 0x0A), False)
     is_edge[1:] &= data > 0x20
     is_edge[2:] &= data[:-1] != 0xC2
     is_edge[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_edge[1:-1] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_edge[texts.offsets] = True
     return np.flatnonzero(is_edge)
 
@@ -69,20 +79,39 @@ class WordEncoder:
 
     def _look_up(self, words: list[bytes]) -> Ragged:
         tokenizer, memo = self._shared.value
-
-        def learn(word: bytes) -> bytes:
-            ids = _encode(tokenizer, word)
-            if len(memo) >= MEMO_WORDS:
-                memo.clear()
-            if len(word) <= MEMO_WORD_BYTES:
-                memo[word] = ids
-            return ids
-
-        found = pa.array([memo.get(word) or learn(word) for word in words], pa.large_binary())
-        ids = Ragged.from_bytes(found, np.uint32)
+        known = list(map(memo.get, words))
+        unseen = _encode_words(tokenizer, [word for word, ids in zip(words, known) if ids is None])
+        found = [unseen[word] if ids is None else ids for word, ids in zip(words, known)]
+        memo.update(item for item in unseen.items() if len(item[0]) <= MEMO_WORD_BYTES)
+        if len(memo) > MEMO_WORDS:
+            # Common words turn up early, so it is the latest that make room.
+            for _ in range(len(memo) - MEMO_WORDS * 3 // 4):
+                memo.popitem()
+        ids = Ragged.from_bytes(pa.array(found, pa.large_binary()), np.uint32)
         return Ragged(ids.values.astype(self.dtype), ids.offsets)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-    return np.array(ids, np.uint32).tobytes()
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
+    """The ids of all the texts, one after the other."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.uint32)
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> dict[bytes, bytes]:
+    """The packed ids of each word. A call costs more than a word, so most share their calls."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoded, together, mark = {}, {}, _encode(tokenizer, [END_MARK])
+    for word in words:
+        text = word.decode()
+        if text[0] in " \n" and not text[-1].isspace() and "~" not in text and len(mark) == 1:
+            together[word] = text + END_MARK
+        else:
+            encoded[word] = _encode(tokenizer, [text]).tobytes()
+    if marked := list(together.values()):
+        starts = range(0, len(marked), WORDS_PER_CALL)
+        ids = _encode(tokenizer, ["".join(marked[i : i + WORDS_PER_CALL]) for i in starts])
+        sizes = np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
+        packed = Ragged.from_sizes(ids[ids != mark], sizes).to_bytes()
+        encoded.update(zip(together, as_list(packed), strict=True))
+    return encoded
