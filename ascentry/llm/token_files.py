@@ -61,11 +61,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     writer(parts.select("part", before.alias("part_start"))).parquet(f"{path}/index")
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, the ``start`` of the document in the stream, and its ``ids``."""
-    return _placed_segments(spark, path).mapInArrow(
-        _unpack_documents, "doc_id long, start long, ids array<int>"
-    )
+def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, the ``start`` of the document in the stream, and its ``ids``.
+
+    The ids are an array, or ``as_bytes`` the little-endian uint32 that a data loader maps directly.
+    """
+    schema = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return _placed_segments(spark, path).mapInArrow(partial(_unpack_documents, as_bytes), schema)
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -117,12 +119,14 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
-def _unpack_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_documents(
+    as_bytes: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for row in _each_row(batches):
         ids = Ragged.from_sizes(unpack(row["segment"]).astype(np.int32), row["lengths"])
         documents = {
             "doc_id": pa.array(row["doc_ids"], pa.int64()),
             "start": row["start"] + ids.offsets[:-1],
-            "ids": ids.to_lists(),
+            "ids": ids.to_bytes().cast("binary") if as_bytes else ids.to_lists(),
         }
         yield pa.record_batch(documents)
