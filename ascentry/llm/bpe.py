@@ -32,15 +32,20 @@ GEAR = np.frombuffer(
 )
 
 
-def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its ``text``, one row for each row of ``docs``.
 
     A null or empty text has no ids, and a long one is encoded whole. Special tokens are recognised
     in the text but never added. Null and repeated ids and repeated rows pass through, other columns
     are ignored, and no rows give no rows. ``chunk_bytes``, the mean chunk size, never affects ids.
+
+    ``round_trip`` adds what an audit needs while the ids are still at hand: ``id_bytes``, the ids
+    as little-endian uint32, and the ``text`` that ``decode`` makes of them.
     """
     tokenizer = load_tokenizer(tokenizer_path)
-    token_sizes = token_bytes(tokenizer).sizes().astype(np.int32)
+    vocabulary = token_bytes(tokenizer)
     encoder = WordEncoder(docs.sparkSession, tokenizer)
     # The key only routes chunks to documents, which pick theirs by digest: collisions do no harm.
     keyed = docs.select(
@@ -63,9 +68,10 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES)
     )
     reused = places.join(shared, "digest").groupBy("key")
     reused = reused.agg(F.collect_set(F.struct("digest", "ids")).alias("reused"))
+    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, ids array<int>"
     return packed.join(reused, "key", "left").mapInArrow(
-        partial(_assemble, encoder, token_sizes, chunk_bytes),
-        f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, ids array<int>",
+        partial(_assemble, encoder, vocabulary, chunk_bytes, round_trip),
+        f"{schema}, id_bytes binary, text string" if round_trip else schema,
     )
 
 
@@ -75,19 +81,11 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not valid
     UTF-8 become U+FFFD.
     """
-    vocabulary = token_bytes(load_tokenizer(tokenizer_path)).to_bytes()
-
-    def to_texts(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        known = (ids.values >= 0) & (ids.values < len(vocabulary))
-        indices = pa.array(np.where(known, ids.values, 0).astype(np.int32), mask=~known)
-        pieces = Ragged.from_bytes(vocabulary.take(indices))
-        texts = as_list(Ragged(pieces.values, pieces.offsets[ids.offsets]).to_bytes())
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    vocabulary = token_bytes(load_tokenizer(tokenizer_path))
 
     def by_slices(lists: pa.Array) -> pa.Array:
-        sizes = 4 * Ragged.from_lists(lists).sizes()
-        return pa.concat_arrays([to_texts(lists[rows]) for rows in slices(sizes)])
+        runs = slices(4 * Ragged.from_lists(lists).sizes())
+        return pa.concat_arrays([_decode(vocabulary, Ragged.from_lists(lists[r])) for r in runs])
 
     return tokens.withColumn("text", F.arrow_udf(by_slices, "string")("ids"))
 
@@ -188,10 +186,12 @@ def _encode_owned(
 
 def _assemble(
     encoder: WordEncoder,
-    token_sizes: np.ndarray,
+    vocabulary: Ragged,
     chunk_bytes: int,
+    round_trip: bool,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    token_sizes = vocabulary.sizes().astype(np.int32)
     for batch, texts in _unpack(batches):
         chunks, reused = cut_chunks(texts, chunk_bytes), batch["reused"].flatten()
         found = pc.index_in(_digests(chunks), reused.field("digest"))
@@ -199,5 +199,16 @@ def _assemble(
         joined = Ragged.from_bytes(reused.field("ids").take(found), encoder.dtype)
         joined = joined.replace(private, encoder.encode(chunks.take(private)))
         joins = np.setdiff1d(chunks.offsets, texts.offsets)
-        ids = repair_joins(texts, joins, joined.values, encoder, token_sizes).to_lists()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.list_(pa.int32()))})
+        ids = repair_joins(texts, joins, joined.values, encoder, token_sizes)
+        ids = Ragged(ids.values.astype("<i4"), ids.offsets)
+        columns = {"doc_id": batch["doc_id"], "ids": ids.to_lists()}
+        if round_trip:
+            columns |= {"id_bytes": ids.to_bytes().cast("binary"), "text": _decode(vocabulary, ids)}
+        yield pa.record_batch(columns)
+
+
+def _decode(vocabulary: Ragged, ids: Ragged) -> pa.Array:
+    known = (ids.values >= 0) & (ids.values < len(vocabulary))
+    pieces = vocabulary.take(pa.array(np.where(known, ids.values, 0).astype(np.int32), mask=~known))
+    texts = as_list(Ragged(pieces.values, pieces.offsets[ids.offsets]).to_bytes())
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())

@@ -4,11 +4,6 @@ The folder holds ``documents``, ``embeddings`` and ``conversations`` as ``<name>
 outputs are given as digests, so that two runs are cheap to compare.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +18,6 @@ from ascentry.llm import (
     token_files,
     top_k,
 )
-from ascentry.llm.batches import Ragged, as_list
 from ascentry.llm.columns import text_or_empty, word_count
 from ascentry.llm.simhash import as_hex
 from ascentry.llm.vocabulary import tokenizer_file
@@ -47,18 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
-    path = tokenizer_file(BYTE_BPE)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir), path), path).select(
-        "doc_id", *round_trip_digests()
-    )
+    tokens = bpe.encode(read_table(spark, data_dir), tokenizer_file(BYTE_BPE), round_trip=True)
+    return tokens.select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, from ``ids`` and the decoded ``text``."""
-    sha256 = _digest_ids(lambda data: hashlib.sha256(data).hexdigest(), "string")
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of an encoding with its round trip."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
-        sha256.alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     ]
 
@@ -67,11 +58,11 @@ def packed_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as Simple-8b token files, and list each document as it is read back."""
     path = scratch_path(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir), path, tokenizer_file(WORD_BPE), end_id=1)
-    return token_files.read_tokens(spark, path).select(
+    return token_files.read_tokens(spark, path, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -147,14 +138,3 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     groups = near_dedup.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
-
-
-def _digest_ids(digest: Callable[[bytes], str | int], ddl: str) -> Column:
-    """A digest of ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def digest_lists(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        packed = Ragged(ids.values.astype("<u4"), ids.offsets).to_bytes()
-        return pa.array([digest(data) for data in as_list(packed)])
-
-    return F.arrow_udf(digest_lists, ddl)("ids")
