@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every row, none for a null text, with digests of a round trip."""
     path = tokenizer_file(queries.BYTE_BPE)
-    decoded = bpe.decode(bpe.encode(_documents(spark, docs), path), path)
-    return decoded.select("doc_id", *queries.round_trip_digests(), "ids")
+    tokens = bpe.encode(_documents(spark, docs), path, round_trip=True)
+    return tokens.select("doc_id", *queries.round_trip_digests(), "ids")
 
 
 STAGES = [
