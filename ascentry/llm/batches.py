@@ -8,6 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,6 +106,12 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], ddl:
     return F.arrow_udf(by_slices, ddl)(text)
 
 
+def compress_texts(texts: pa.Array) -> pa.Array:
+    """Each text as a Zstandard frame, which halves a shuffle of prose. Texts must not be null."""
+    compressor = zstandard.ZstdCompressor()
+    return pa.array(map(compressor.compress, as_list(texts.cast(pa.binary()))), pa.binary())
+
+
 def bit_totals(
     masks: np.ndarray, owners: np.ndarray, rows: int, weights: np.ndarray | None = None
 ) -> np.ndarray:

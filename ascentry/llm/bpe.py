@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from ascentry.llm.batches import Ragged, as_list, map_texts, offsets_of, slices
+from ascentry.llm.batches import Ragged, as_list, compress_texts, map_texts, offsets_of, slices
 from ascentry.llm.columns import text_or_empty
 from ascentry.llm.vocabulary import WordEncoder, load_tokenizer, word_edges
 from ascentry.sources.scratch import materialize
@@ -59,7 +59,7 @@ def encode(
         "key",
         "doc_id",
         F.octet_length("text").alias("size"),
-        map_texts("text", _compress, "binary").alias("packed"),
+        map_texts("text", compress_texts, "binary").alias("packed"),
     )
     shared = (
         packed.join(_owned_chunks(places), "key")
@@ -161,11 +161,6 @@ def _list_digests(chunk_bytes: int, column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(firsts, _digests(chunks))
 
 
-def _compress(texts: pa.Array) -> pa.Array:
-    compressor = zstandard.ZstdCompressor()
-    return pa.array(map(compressor.compress, as_list(texts.cast(pa.binary()))), pa.binary())
-
-
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:

@@ -81,11 +81,11 @@ def _with_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``. Long conversations are numbered by a range sort, so no task holds one whole."""
     sizes = messages.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    order = ["conversation", "message.unnumbered", "message.turn", "message.speaker", "message.text"]
+    order = ["conversation", *[f"message.{f.name}" for f in messages.schema["message"].dataType]]
     numbered = number_rows(messages.join(long, "conversation", "left_semi"), order)
     firsts = materialize(numbered.groupBy("conversation").agg(F.min("row_no").alias("first")))
     part = F.floor((F.col("row_no") - F.col("first")) / turns_per_part).cast("int")
-    cut = numbered.join(firsts, "conversation").select("conversation", "message", part.alias("part"))
+    cut = numbered.join(firsts, "conversation").select(*messages.columns, part.alias("part"))
     return messages.join(long, "conversation", "left_anti").withColumn("part", F.lit(0)).union(cut)
 
 

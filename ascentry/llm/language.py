@@ -163,4 +163,5 @@ def _set_bits(
     for batch in batches:
         language = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type))
         for cell in _cells_of(batch["gram"].to_numpy().view(np.uint64), cell_bits):
-            yield pa.record_batch({"language": language, "word": cell // 64, "bits": 1 << cell % 64})
+            word, bit = np.divmod(cell, 64)
+            yield pa.record_batch({"language": language, "word": word, "bits": 1 << bit})

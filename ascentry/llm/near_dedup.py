@@ -61,17 +61,20 @@ def near_duplicate_groups(
     results, a null id names a group only if it has no other, and other columns are ignored.
     """
     grouped = _group(docs, shingle_words, max_distance, tile_rows)
-    return grouped.select("member.doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"))
+    return grouped.selectExpr("member.doc_id", "fingerprint", "head.doc_id as component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row of each group, unchanged: the one with the smallest ``doc_id``.
 
-    A hash of the text decides between rows with equal ids.
+    Between rows with equal ids, a hash of the text decides, and then the other columns.
     """
     grouped = _group(docs, shingle_words, max_distance, TILE_ROWS)
     heads = grouped.where("member = head").select("member").distinct()
-    place = F.row_number().over(Window.partitionBy("member").orderBy(F.hash(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("member").orderBy(other_columns))
     kept = docs.select(_member(), carried(docs)).join(heads, "member", "left_semi")
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
@@ -143,7 +146,9 @@ def _pseudo_random(label: str, rows: int, columns: int) -> np.ndarray:
     return np.array(values, np.uint64).reshape(rows, columns)
 
 
-def _key_by_shapes(pivots: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_by_shapes(
+    pivots: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     multipliers = _pseudo_random("shape", *pivots.shape).view(np.int64)
     for batch in batches:
         values = batch["fingerprint"].to_numpy()

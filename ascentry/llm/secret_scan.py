@@ -81,8 +81,10 @@ def _secrets(text: Column, false_discovery_rate: float) -> Column:
         return let(running(spans.end, F.greatest), keep)
 
     found = [ruled(order, rule) for order, rule in enumerate(RULES)]
-    spans = let(F.sort_array(F.concat(*found, _random_spans(text, false_discovery_rate))), uncovered)
-    return F.transform(spans, lambda s: F.struct(*[s[f].alias(f) for f in ("kind", "start", "end")]))
+    found.append(_random_spans(text, false_discovery_rate))
+    spans = let(F.sort_array(F.concat(*found)), uncovered)
+    fields = ("kind", "start", "end")
+    return F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in fields]))
 
 
 def _span(match: Column, order: int, kind: Column) -> Column:

@@ -85,7 +85,7 @@ def rebalance(
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add, or replace, ``virtual_slot`` and ``shard`` for every measured record, with no shuffle."""
+    """Add, or replace, each measured record's ``virtual_slot`` and ``shard``, with no shuffle."""
     owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
     slot = _slot(len(slot_map.owners), slot_map.spread_groups)
     return records.withColumns({"virtual_slot": slot, "shard": F.get(owners, slot)})

@@ -45,7 +45,8 @@ def vote(
     hashes: np.ndarray, owners: np.ndarray, rows: int, weights: np.ndarray | None = None
 ) -> pa.Array:
     """Each owner's fingerprint: the bits for which its hashes' signed votes add up to over 0."""
-    in_favour = bit_totals(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), owners, rows, weights)
+    octets = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
+    in_favour = bit_totals(octets, owners, rows, weights)
     against = np.bincount(owners, weights, rows)[:, None] - in_favour
     return pa.array(np.packbits(in_favour > against, axis=1, bitorder="little").view("<i8").ravel())
 

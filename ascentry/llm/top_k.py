@@ -66,7 +66,8 @@ def top_k_search(
     )
     winners = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = winners.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 class SortedLists:
@@ -80,7 +81,7 @@ class SortedLists:
         self.read = np.zeros_like(vectors)
 
     def read_on(self) -> tuple[np.ndarray, np.ndarray]:
-        """Read three quarters of what is left. Gives the least each value can be, and its leeway."""
+        """Read three quarters of the rest. Returns the least each value can be, and its leeway."""
         size, start = len(self.values), self.depth
         self.depth += -(-3 * (size - 2 * start) // 8)
         for stretch in (slice(start, self.depth), slice(size - self.depth, size - start)):

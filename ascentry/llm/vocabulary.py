@@ -12,7 +12,7 @@ from ascentry.llm.batches import Ragged, as_list
 
 MEMO_WORDS = 300_000
 MEMO_WORD_BYTES = 48
-# Unseen words are encoded this many at a time, each followed by a one-token word that marks its end.
+# Unseen words are encoded this many at a time, each with a one-token word to mark its end.
 WORDS_PER_CALL = 64
 END_MARK = " ~"
 PROBE = "It's  12 o'clock,\n\nnaïve \t ΟΔΟΣ x  y \n"

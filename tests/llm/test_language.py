@@ -28,7 +28,8 @@ def filters(spark):
 
 def test_unseen_texts_get_their_language(spark, filters):
     assert filters.languages == ["de", "el", "en"]
-    rows = [(i, prose(-i - 99, 5, lang).title(), lang) for i, lang in enumerate(list(SYLLABLES) * 9)]
+    langs = list(SYLLABLES) * 9
+    rows = [(i, prose(-i - 99, 5, lang).title(), lang) for i, lang in enumerate(langs)]
     for row in language.identify(documents(spark, rows), filters).collect():
         assert row.lang_pred == row.lang
         assert 0.6 < row.score <= 1

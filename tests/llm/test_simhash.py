@@ -89,7 +89,7 @@ def test_likeness_falls_as_more_is_edited(spark):
     assert whole > 0.95
 
 
-@pytest.mark.parametrize(("radius", "key_blocks", "tile_rows"), [(3, 2, 8192), (5, 1, 40), (0, 2, 99)])
+@pytest.mark.parametrize("radius, key_blocks, tile_rows", [(3, 2, 8192), (5, 1, 40), (0, 2, 99)])
 def test_block_tables_find_every_close_pair_once(spark, radius, key_blocks, tile_rows):
     values = clustered_fingerprints()
     rows = with_clashes(frame(spark, [(v,) for v in [*values, None]], "fingerprint long"))

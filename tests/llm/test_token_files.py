@@ -36,7 +36,7 @@ def test_the_layout_of_a_segment():
     assert segment == header + offsets + word.to_bytes(8, "little") + bytes([5])
 
 
-@pytest.mark.parametrize(("value", "words"), [(0, 8), (2, 16), (1000, 80), (32766, 120), (40000, 2)])
+@pytest.mark.parametrize("value, words", [(0, 8), (2, 16), (1000, 80), (32766, 120), (40000, 2)])
 def test_words_hold_as_many_ids_as_fit(value, words):
     assert struct.unpack_from(simple8b.HEADER, simple8b.pack(np.full(480, value)))[2] == words
 
@@ -52,7 +52,8 @@ def test_files_hold_one_stream_in_id_order(spark, tmp_path):
     source, path = tokenizer_file(queries.WORD_BPE), str(tmp_path / "tokens")
     tokenizer = Tokenizer.from_file(source)
     texts = [*ODD_TEXTS, prose(0, 400_000), *(prose(i, 30 * i) for i in range(30))]
-    rows = [*((3 * i - 9, text) for i, text in enumerate(texts)), *[(500, "twice")] * 2, (None, "z")]
+    rows = [(3 * i - 9, text) for i, text in enumerate(texts)]
+    rows += [(500, "twice"), (500, "twice"), (None, "z")]
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         token_files.write_tokens(with_clashes(documents(spark, rows[::-1])), path, source, 70_000)
     stream, expected = [], []
@@ -71,7 +72,8 @@ def test_files_hold_one_stream_in_id_order(spark, tmp_path):
 
 
 def test_an_empty_corpus_reads_as_empty(spark, tmp_path):
-    token_files.write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(queries.WORD_BPE), 1)
+    source = tokenizer_file(queries.WORD_BPE)
+    token_files.write_tokens(documents(spark, []), str(tmp_path), source, 1)
     assert token_files.read_tokens(spark, str(tmp_path)).collect() == []
 
 
