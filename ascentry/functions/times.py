@@ -52,9 +52,14 @@ def period_number(time: Column | str, period: timedelta) -> Column:
     return F.call_function("div", start, F.lit(period // MICROSECOND)).cast("int")
 
 
+def day_number(time: Column | str = "obs_time") -> Column:
+    """The UTC date as days since 1970, which Python can hold even beyond the year 9999."""
+    return period_number(time, DAY)
+
+
 def utc_date(time: Column | str = "obs_time") -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(period_number(time, DAY))
+    return F.date_from_unix_date(day_number(time))
 
 
 def utc_hour(time: Column | str = "obs_time") -> Column:

@@ -119,12 +119,14 @@ def usable_levels(raw: DataFrame, skipped: DataFrame | None = None) -> DataFrame
 
 def rank_by_run(levels: DataFrame) -> DataFrame:
     """Rank the copies of a level: the latest run wins, then the first row of it."""
-    return levels.withColumns({"revision": F.unix_micros("run_end"), "position": F.col("level_id")})
+    return levels.selectExpr(
+        "*", "'pulls' as feed", "unix_micros(run_end) as revision", "level_id as position"
+    )
 
 
 def rank_by_file(levels: DataFrame) -> DataFrame:
     """Rank the copies of a level: the latest download wins, then the first line of it."""
-    return levels.withColumns({"revision": F.col("file_id"), "position": F.col("line_no")})
+    return levels.selectExpr("*", "'files' as feed", "file_id as revision", "line_no as position")
 
 
 def prepare_soundings(

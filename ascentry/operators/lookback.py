@@ -9,13 +9,13 @@ and mask, and ``with_labels`` hands the much smaller result to each window.
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ascentry.clock import DAY, MICROSECOND, as_utc, days_before, periods_since_epoch
-from ascentry.functions.times import instant, utc_date
+from ascentry.functions.times import day_number, instant, utc_date
 
 # The standard windows and the days that each reaches back. `ytd` takes the end's day of the year,
 # so it starts on 31 December, at the end's time of day.
@@ -75,10 +75,10 @@ def filter_time_range(levels: DataFrame, start: datetime, end: datetime) -> Data
     return levels.where(F.col("obs_time").between(instant(start), instant(end)))
 
 
-def filter_dates(levels: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The rows whose ``obs_time`` is on one of the UTC dates."""
-    listed = ", ".join(f"date '{day}'" for day in dates) or "null"
-    return levels.withColumn("_date", utc_date()).where(f"_date in ({listed})").drop("_date")
+def filter_days(levels: DataFrame, days: Iterable[int]) -> DataFrame:
+    """The rows whose ``obs_time`` is on one of the numbered days."""
+    listed = ", ".join(map(str, days)) or "null"
+    return levels.withColumn("_day", day_number()).where(f"_day in ({listed})").drop("_day")
 
 
 def window_mask(windows: Sequence[LookBack]) -> Column:

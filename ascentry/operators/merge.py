@@ -4,15 +4,19 @@ Missing pressures are equal to each other, so a launch keeps one wind-only level
 be repeated without adding rows. Two columns rank the copies of a key: the highest ``revision``
 (the run or download that brought it) wins, then the lowest ``position`` within that delivery.
 The winner is taken whole, nulls included.
+
+Runs and downloads are numbered on unrelated scales, so ranks are compared only within one
+``feed``. Between feeds, the copy that is merged later wins.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ascentry.functions.values import all_of, nan_to_null
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVEL_KEY, MEASURES
 
-RANK = ("revision", "position")
+RANK = ("feed", "revision", "position")
+OUTCOME = ("rows_replaced", "outcome")
 # Sorts compare the first key column's leading bytes first, and station ids share theirs.
 SORT_KEY = ("obs_time", "station", "pressure")
 
@@ -24,27 +28,44 @@ def without_nan(levels: DataFrame) -> DataFrame:
 
 def dedup_levels(levels: DataFrame, *within: str) -> DataFrame:
     """The best-ranked row of each key, separately for each value of ``within``."""
-    ranked = F.struct(F.bitwise_not("revision").alias("age"), "position", *MEASURES)
-    best = levels.groupBy(*SORT_KEY, *within).agg(F.min(ranked).alias("best"))
-    return best.select(
-        *within,
-        *LEVEL_KEY,
-        *[f"best.{name}" for name in MEASURES],
-        F.bitwise_not("best.age").alias("revision"),
-        "best.position",
-    )
+    copies = Window.partitionBy(*SORT_KEY, *within).orderBy(F.desc("revision"), "position")
+    best = levels.withColumn("_place", F.row_number().over(copies)).where("_place = 1")
+    return best.select(*within, *LEVEL_COLUMNS, *RANK)
 
 
-def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch, which has one row per key, and the stored rows of all other keys."""
-    return _other_keys(stored, batch).unionByName(batch, allowMissingColumns=True)
+def upsert(stored: DataFrame, batch: DataFrame, only_newer: bool = False) -> DataFrame:
+    """The best-ranked batch row of each key, and the stored rows of all other keys.
 
+    With ``only_newer``, a stored row stays instead if it outranks the batch's. Rows taken from the
+    batch tell their ``rows_replaced`` and their ``outcome``: 'inserted' if the key is new,
+    'unchanged' if they equal its only stored row, and otherwise 'updated'.
 
-def upsert_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Like ``upsert``, but ranked stored rows compete with the batch. Unranked ones yield."""
-    contest = stored.where("revision is not null").unionByName(batch, allowMissingColumns=True)
-    unranked = _other_keys(stored.where("revision is null"), batch)
-    return unranked.unionByName(dedup_levels(contest), allowMissingColumns=True)
+    This is one shuffle, by ranges of the key. Tasks get equal shares however busy a station is,
+    and each covers one stretch of time, so it writes to few partitions of a table.
+    """
+    key, new = ["obs_time", "station", "_pressure"], F.col("_new")
+    rows = _merge_side(batch, new=True).union(_merge_side(stored, new=False))
+    batch_first = Window.partitionBy(*key).orderBy(new.desc(), F.desc("revision"), "position")
+    whole_key = batch_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measures = [nan_to_null(name) for name in MEASURES]
+    contested = rows.repartitionByRange(*key).withColumns(
+        {
+            "_place": F.row_number().over(batch_first),
+            "_replaced": F.first(new).over(whole_key),
+            "rows_replaced": F.count_if(~new).over(whole_key),
+            "_equal": all_of(m.eqNullSafe(F.last(m).over(whole_key)) for m in measures),
+            "_outranked": _last_outranks_first(whole_key) if only_newer else F.lit(False),
+        }
+    )
+    replaced = F.col("rows_replaced")
+    same = (replaced == 1) & F.col("_equal")
+    outcome = F.when(replaced == 0, "inserted").when(same, "unchanged").otherwise("updated")
+    return contested.where("if(_replaced and not _outranked, _place = 1, not _new)").select(
+        *LEVEL_COLUMNS,
+        *RANK,
+        F.when(new, replaced).alias("rows_replaced"),
+        F.when(new, outcome).alias("outcome"),
+    )
 
 
 def inserted_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -58,30 +79,6 @@ def inserted_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return keys.where("not stored").drop("stored")
 
 
-def merge_outcomes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each batch row with the ``rows_replaced`` by an upsert, and its ``outcome``.
-
-    It is 'inserted' if its key is new, 'unchanged' if it equals the only stored row of its key,
-    and otherwise 'updated'.
-    """
-    new = F.col("new")
-    sides = batch.select(*LEVEL_COLUMNS, F.lit(True).alias("new")).unionByName(
-        without_nan(stored).select(*LEVEL_COLUMNS, F.lit(False).alias("new"))
-    )
-    keys = sides.groupBy(*LEVEL_KEY).agg(
-        F.bool_or(new).alias("in_batch"),
-        F.count_if(~new).alias("rows_replaced"),
-        *[F.max(F.when(new, F.col(name))).alias(name) for name in MEASURES],
-        *[F.max(F.when(~new, F.col(name))).alias(f"old_{name}") for name in MEASURES],
-    )
-    replaced = F.col("rows_replaced")
-    equal = all_of(F.equal_null(name, f"old_{name}") for name in MEASURES)
-    outcome = F.when(replaced == 0, "inserted").when((replaced == 1) & equal, "unchanged")
-    return keys.where("in_batch").select(
-        *LEVEL_COLUMNS, replaced, outcome.otherwise("updated").alias("outcome")
-    )
-
-
 def repeated_keys(levels: DataFrame) -> DataFrame:
     """For each key with several rows, its number of ``copies`` and the row worth keeping.
 
@@ -143,11 +140,19 @@ def revision_history(levels: DataFrame) -> DataFrame:
 
 
 def _pressure_key() -> Column:
-    """Pressure as a join key. Joins match NaN with NaN, but never null with null."""
-    return F.coalesce("pressure", F.lit(float("nan"))).alias("_pressure")
+    """Pressure as an integer key, the same for null and NaN. XXH64 is one-to-one on eight bytes.
+
+    Spark rewrites floating-point keys, and would then not see that rows are already partitioned.
+    """
+    return F.xxhash64(F.coalesce("pressure", F.lit(float("nan")))).alias("_pressure")
+
+
+def _merge_side(levels: DataFrame, new: bool) -> DataFrame:
+    rank = [name if name in levels.columns else F.lit(None).alias(name) for name in RANK]
+    return levels.select(*LEVEL_COLUMNS, *rank, _pressure_key(), F.lit(new).alias("_new"))
 
 
-def _other_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    taken = batch.select("obs_time", "station", _pressure_key())
-    keyed = stored.select("*", _pressure_key())
-    return keyed.join(taken, taken.columns, "left_anti").select(*stored.columns)
+def _last_outranks_first(rows: WindowSpec) -> Column:
+    rank = F.struct(F.bitwise_not("revision"), "position")
+    same_feed = F.last("feed").over(rows) == F.first("feed").over(rows)
+    return (same_feed & (F.last(rank).over(rows) < F.first(rank).over(rows))).eqNullSafe(True)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.clock import from_micros
-from ascentry.functions.times import instant, utc_date
+from ascentry.functions.times import day_number, instant
 from ascentry.operators.cleaning import IngestRange, failed_pulls, prepare_soundings, skipped_pulls
 from ascentry.operators.merge import inserted_keys
-from ascentry.sources.levels import Batch, LevelTable
+from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.roster import read_roster
 from ascentry.sources.scratch import job_scratch, materialize
 from ascentry.sources.tables import LogTable
@@ -30,12 +30,13 @@ def catch_up(
     log_path: str,
     wanted: IngestRange = IngestRange(),
     max_runs: int | None = None,
+    grain: Grain | None = None,
 ) -> int:
     """Apply the oldest ``max_runs`` runs that the log lacks, or all. Returns the number left."""
     if max_runs is not None and max_runs < 1:
         raise ValueError("max_runs must be at least 1")
     spark = raw.sparkSession
-    levels, run_log = LevelTable(spark, table_path), LogTable(spark, log_path, RUN_LOG)
+    levels, run_log = LevelTable(spark, table_path, grain), LogTable(spark, log_path, RUN_LOG)
     unlogged = raw.select("run_end").distinct().join(run_log.read(), "run_end", "left_anti")
     pending = sorted(run for (run,) in unlogged.select(F.unix_micros("run_end")).collect())
     runs = pending[:max_runs]
@@ -69,18 +70,18 @@ def _plan_runs(
 
     A key is inserted by the first run that brings it, so one look at the table serves all runs.
     """
-    days = prepared.groupBy("revision", "station", utc_date().alias("date")).count()
-    totals = days.groupBy("revision").agg(
-        F.struct(F.count_distinct("station"), F.sum("count"), F.collect_set("date"))
+    station_days = prepared.groupBy("revision", "station", day_number().alias("day")).count()
+    totals = station_days.groupBy("revision").agg(
+        F.struct(F.count_distinct("station"), F.sum("count"), F.collect_set("day"))
     )
     contents = dict(totals.collect())
-    stored = levels.read_dates({day for _, _, dates in contents.values() for day in dates})
+    stored = levels.read_days({day for _, _, days in contents.values() for day in days})
     inserted = dict(inserted_keys(stored, prepared).groupBy("revision").count().collect())
     failures = dict(failed.groupBy(F.unix_micros("run_end")).count().collect())
 
     planned = {}
     for run in runs:
-        stations, rows, dates = contents.get(run, (0, 0, []))
+        stations, rows, days = contents.get(run, (0, 0, []))
         figures = {
             "stations_loaded": stations,
             "stations_failed": failures.get(run, 0),
@@ -88,5 +89,5 @@ def _plan_runs(
             "rows_inserted": inserted.get(run, 0),
             "rows_matched": rows - inserted.get(run, 0),
         }
-        planned[run] = Batch(prepared.where(F.col("revision") == run), rows, tuple(dates)), figures
+        planned[run] = Batch(prepared.where(F.col("revision") == run), rows, tuple(days)), figures
     return planned

@@ -12,6 +12,7 @@ from ascentry.plans.ingest import ingest_pulls
 from ascentry.plans.refresh import refresh_metrics
 from ascentry.plans.roster import build_roster
 from ascentry.sources import folders
+from ascentry.sources.levels import Grain
 from ascentry.sources.tables import is_table
 
 STAGES = ("roster", "ingest", "metrics")
@@ -37,6 +38,7 @@ def daily_update(
     wanted: IngestRange = IngestRange(),
     active_year: int = ACTIVE_YEAR,
     last_stage: str = STAGES[-1],
+    grain: Grain | None = None,
 ) -> list[str]:
     """Run the stages up to ``last_stage`` for the update that ends at ``end``.
 
@@ -53,7 +55,7 @@ def daily_update(
 
     actions = {
         "roster": lambda: build_roster(spark, inventory_path, roster, year=active_year),
-        "ingest": lambda: ingest_pulls(raw, roster, levels, home.path("rejects"), wanted),
+        "ingest": lambda: ingest_pulls(raw, roster, levels, home.path("rejects"), wanted, grain),
         "metrics": refresh,
     }
     ran = []

@@ -1,13 +1,12 @@
 """Load pulls or station files into the level table.
 
 Both jobs set damaged input aside, reduce the rest to one level per key and merge it with a
-single upsert. They create the table if it is missing, write nothing for an empty batch, and
-change nothing when run again.
+single upsert. They create a missing table with the given ``grain``, write nothing for an empty
+batch, and change nothing when run again.
 """
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from ascentry.operators.merge import dedup_levels
 from ascentry.operators.stations import restrict_to_roster
 from ascentry.sources import archive
 from ascentry.sources.downloads import read_station_files
-from ascentry.sources.levels import Batch, LevelTable
+from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.roster import read_roster
 from ascentry.sources.scratch import job_scratch
 from ascentry.sources.tables import Table
@@ -35,10 +34,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The levels that were inserted or replaced, their dates, and the input that was rejected."""
+    """The levels that were inserted or replaced, their day numbers, and the rejected input."""
 
     rows_ingested: int
-    dates: tuple[date, ...]
+    days: tuple[int, ...]
     rejects: DataFrame
 
 
@@ -48,14 +47,15 @@ def ingest_pulls(
     table_path: str,
     rejects_path: str,
     wanted: IngestRange = IngestRange(),
+    grain: Grain | None = None,
 ) -> IngestReport:
     """Upsert the roster stations' pulls. The table at ``rejects_path`` gets those that failed."""
     spark = raw.sparkSession
-    rejects = Table(spark, rejects_path, FAILED_PULLS)
+    table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, FAILED_PULLS)
     with job_scratch(spark):
         skipped = skipped_pulls(raw, read_roster(spark, roster_path))
         rejects.replace(failed_pulls(skipped))
-        return _load(usable_levels(raw, skipped), wanted, table_path, rejects)
+        return _load(usable_levels(raw, skipped), wanted, table, rejects)
 
 
 def ingest_station_files(
@@ -65,6 +65,7 @@ def ingest_station_files(
     table_path: str,
     rejects_path: str,
     wanted: IngestRange,
+    grain: Grain | None = None,
 ) -> IngestReport:
     """Upsert the roster stations' files. One corrupt file rejects all files of its station.
 
@@ -74,15 +75,15 @@ def ingest_station_files(
         raise ValueError("station files belong to no run, so the range needs an end")
     downloads = archive.tag_station(read_station_files(spark, files_path))
     files = restrict_to_roster(downloads, read_roster(spark, roster_path))
-    rejects = Table(spark, rejects_path, CORRUPT_FILES)
+    table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, CORRUPT_FILES)
     rejects.replace(archive.corrupt_files(archive.check_files(files)))
     levels = archive.decode_levels(files.join(rejects.read(), "station", "left_anti"))
     with job_scratch(spark):
-        return _load(rank_by_file(levels), wanted, table_path, rejects)
+        return _load(rank_by_file(levels), wanted, table, rejects)
 
 
-def _load(levels: DataFrame, wanted: IngestRange, table_path: str, rejects: Table) -> IngestReport:
+def _load(levels: DataFrame, wanted: IngestRange, into: LevelTable, rejects: Table) -> IngestReport:
     batch = Batch.stage(dedup_levels(levels.where(wanted.keeps())))
-    LevelTable(levels.sparkSession, table_path).upsert(batch)
-    log.info("%d levels ingested into %s; rejects are in %s", batch.rows, table_path, rejects.path)
-    return IngestReport(batch.rows, batch.dates, rejects.read())
+    into.upsert(batch)
+    log.info("%d levels ingested into %s; rejects in %s", batch.rows, into.table.path, rejects.path)
+    return IngestReport(batch.rows, batch.days, rejects.read())

@@ -23,14 +23,11 @@ def import_levels(
     LevelTable(spark, table_path).load(read_levels(spark, source_path), grain)
 
 
-def upsert_levels(levels: DataFrame, table_path: str) -> DataFrame:
+def upsert_levels(levels: DataFrame, table_path: str, grain: Grain | None = None) -> DataFrame:
     """Merge the best-ranked level of each key into the table, and say what happened to each."""
-    table = LevelTable(levels.sparkSession, table_path)
-    batch = Batch.stage(merge.dedup_levels(levels))
-    # The version read here stays readable after the upsert has published the next.
-    outcomes = merge.merge_outcomes(table.read_dates(batch.dates), batch.levels)
+    table, batch = LevelTable(levels.sparkSession, table_path, grain), Batch.stage(levels)
     table.upsert(batch)
-    return outcomes
+    return table.read_outcomes(batch)
 
 
 def compact_levels(spark: SparkSession, table_path: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +32,12 @@ class DailySummary:
         table = self._table(levels.sparkSession, path)
         return self._publish(table, levels, table.read().limit(0))
 
-    def update(self, levels: LevelTable, path: str, dates: Sequence[date]) -> None:
-        """Summarize the given dates of the level table afresh, and keep all other rows."""
-        if dates:
+    def update(self, levels: LevelTable, path: str, days: Sequence[int]) -> None:
+        """Summarize the numbered days of the level table afresh, and keep all other rows."""
+        if days:
             table = self._table(levels.table.spark, path)
-            kept = table.read().where(~F.col("date").isin(list(dates)))
-            self._publish(table, levels.read_dates(dates), kept)
+            kept = table.read().where(~F.unix_date("date").isin(list(days)))
+            self._publish(table, levels.read_days(days), kept)
 
     def _table(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, f"{self.schema}, edition int")

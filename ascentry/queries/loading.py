@@ -43,8 +43,8 @@ def backfill_all_hours(
 ) -> DataFrame:
     """Fill a new level table with a past period at all launch hours, and return it."""
     wanted, work = IngestRange(end, days, all_hours=True), Workspace(spark, data_dir)
-    raw, listed = work.data.raw_levels(), work.restore_roster()
-    ingest.ingest_pulls(raw, listed, work.path("levels"), work.path("rejects"), wanted)
+    raw, listed, grain = work.data.raw_levels(), work.restore_roster(), work.grain_for("raw_levels")
+    ingest.ingest_pulls(raw, listed, work.path("levels"), work.path("rejects"), wanted, grain)
     return work.stored_levels()
 
 
@@ -101,7 +101,7 @@ def incremental_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: BAND_STATISTICS.rebuild(work.data.soundings(), stats),
     )
     report = ingest.ingest_pulls(work.data.raw_levels(), listed, table, work.path("rejects"))
-    BAND_STATISTICS.update(LevelTable(spark, table), stats, report.dates)
+    BAND_STATISTICS.update(LevelTable(spark, table), stats, report.days)
     stored = BAND_STATISTICS.read(spark, stats)
     return stored.withColumn("recomputed", F.col("edition") > first_edition).drop("edition")
 

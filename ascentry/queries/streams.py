@@ -5,6 +5,7 @@ progress, handles what is new and stops, as it would under a scheduler.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,16 +39,18 @@ def stream_archive_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     inbox, schedule = work.path("downloads"), Schedule(work.path("progress"))
     table, quarantine = work.path("levels"), work.path("quarantine")
+    grain = work.grain_for("archive_files")
     for _ in replay_station_files(work.data.archive_files(), inbox):
         files = watch_station_files(spark, inbox)
-        loading.ingest_station_files(files, table, quarantine, schedule).awaitTermination()
+        loading.ingest_station_files(files, table, quarantine, schedule, grain).awaitTermination()
     return work.stored_levels()
 
 
 def stream_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily band statistics of arriving levels, in which corrections replace readings."""
     work = Workspace(spark, data_dir)
-    _feed_pulls(work, ["*"], loading.maintain_band_stats, work.path("levels"), work.path("result"))
+    job = partial(loading.maintain_band_stats, grain=work.grain_for("raw_levels"))
+    _feed_pulls(work, ["*"], job, work.path("levels"), work.path("result"))
     return BAND_STATISTICS.read(spark, work.path("result")).drop("edition")
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.plans.daily import Home
 from ascentry.plans.maintenance import import_levels
+from ascentry.sources import folders
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import write_station_files
-from ascentry.sources.levels import LevelTable
+from ascentry.sources.levels import Grain, LevelTable
 from ascentry.sources.lines import write_lines
 from ascentry.sources.scratch import scratch_path
 
@@ -20,6 +21,10 @@ class Workspace:
         self.home = Home(scratch_path(spark, "home"))
         self.path = self.home.path
 
+    def grain_for(self, name: str) -> Grain:
+        """The grain that suits a new level table filled from a landed table."""
+        return Grain.for_size(folders.size_bytes(self.spark, self.data.path(name)))
+
     def restore_levels(self) -> str:
         """Load the stored levels into the level table."""
         import_levels(self.spark, self.data.path("soundings"), self.path("levels"))

@@ -1,25 +1,26 @@
 """The stored level table: Parquet, partitioned by UTC month, week or day."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from enum import StrEnum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ascentry.functions.times import utc_date
+from ascentry.functions.times import day_number, instant, utc_date
 from ascentry.operators import merge
-from ascentry.operators.lookback import filter_dates, filter_time_range
+from ascentry.operators.lookback import filter_days, filter_time_range
 from ascentry.schemas import LEVEL_COLUMNS, LEVELS
 from ascentry.sources.scratch import materialize
 from ascentry.sources.tables import Table, is_table
 
-STORED_LEVELS = f"{LEVELS}, revision bigint, position bigint, period date"
+STORED_LEVELS = (
+    f"{LEVELS}, feed string, revision bigint, position bigint, "
+    "rows_replaced bigint, outcome string, period date"
+)
 GIGABYTE = 2**30
-# A batch with this share of the rows that it could overwrite is taken for a re-read of them.
-RE_READ_SHARE = 0.5
 
 
 class Grain(StrEnum):
@@ -36,41 +37,45 @@ class Grain(StrEnum):
             return cls.DAY
         return cls.WEEK if size_bytes > 8 * GIGABYTE else cls.MONTH
 
-    def period(self) -> Column:
-        """The first date of the partition that holds ``obs_time``."""
-        return utc_date() if self is Grain.DAY else F.trunc(utc_date(), self.value)
-
-    def period_of(self, day: date) -> date:
-        """The first date of the partition that holds ``day``."""
-        days_into = {Grain.MONTH: day.day - 1, Grain.WEEK: day.weekday(), Grain.DAY: 0}
-        return day - timedelta(days_into[self])
+    def period(self, day: Column) -> Column:
+        """The first date of the partition that holds a date."""
+        return day if self is Grain.DAY else F.trunc(day, self.value)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Levels that are ready to merge, one per key, with their number and their UTC dates."""
+    """Levels that are ready to merge, with their count and the numbers of their UTC days."""
 
     levels: DataFrame
     rows: int
-    dates: tuple[date, ...]
+    days: tuple[int, ...]
 
     @classmethod
     def stage(cls, levels: DataFrame) -> "Batch":
         """Compute the levels once, since a merge reads them several times."""
         staged = materialize(levels)
-        rows_by_date = dict(staged.groupBy(utc_date()).count().collect())
-        return cls(staged, sum(rows_by_date.values()), tuple(sorted(rows_by_date)))
+        rows_by_day = dict(staged.groupBy(day_number()).count().collect())
+        return cls(staged, sum(rows_by_day.values()), tuple(sorted(rows_by_day)))
 
 
 class LevelTable:
-    """Reads skip the partitions that they do not need; merges rewrite only those they touch."""
+    """Reads skip the partitions that they do not need; merges rewrite only those they touch.
+
+    ``grain`` is that of a table which a merge has to create. By default it is the day, so that a
+    correction rewrites little however large the table grows. Only ``load`` can change it later.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grain: Grain | None = None):
         self.table = Table(spark, path, STORED_LEVELS, partition_by="period")
+        self._first_grain = grain or Grain.DAY
+        if grain not in (None, self.grain):
+            raise ValueError(f"{path} is partitioned by {self.grain}; import it to change that")
 
     @property
     def grain(self) -> Grain:
-        """The grain with which the table was loaded; months if it never was."""
+        """The length of the table's partitions. A table that does not say has months."""
+        if not self.table.exists():
+            return self._first_grain
         return Grain(self.table.version.notes.get("grain", Grain.MONTH))
 
     def read(self) -> DataFrame:
@@ -79,55 +84,48 @@ class LevelTable:
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The levels from ``start`` to ``end``, both inclusive."""
-        periods = F.col("period").between(self.grain.period_of(start.date()), end.date())
-        stored = self.table.read().where(periods)
+        first, last = (self.grain.period(utc_date(instant(moment))) for moment in (start, end))
+        stored = self.table.read().where(F.col("period").between(first, last))
         return filter_time_range(stored, start, end).select(*LEVEL_COLUMNS)
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The levels of the given UTC dates."""
-        dates = list(dates)
-        return filter_dates(self.table.read(self._partitions(dates)), dates).select(*LEVEL_COLUMNS)
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The levels of the numbered UTC days."""
+        return filter_days(self.table.read(self._partitions(days)), days).select(*LEVEL_COLUMNS)
 
     def load(self, levels: DataFrame, grain: Grain = Grain.MONTH) -> None:
         """Make ``levels`` the whole table, exactly as they are."""
-        rows = _stored_form(levels.select(*LEVEL_COLUMNS), grain)
+        unranked = dict.fromkeys([*merge.RANK, *merge.OUTCOME], F.lit(None))
+        rows = levels.select(*LEVEL_COLUMNS, grain.period(utc_date()).alias("period"))
         if grain is not Grain.MONTH:
             # Otherwise every task would write a sliver of a file to each of many partitions.
             rows = rows.hint("rebalance", "period")
-        self.table.replace(rows, notes={"grain": grain})
+        self.table.replace(rows.withColumns(unranked), notes={"grain": grain})
 
-    def upsert(self, batch: Batch, notes: Mapping[str, Any] | None = None) -> None:
-        """Make each level of the batch the only row of its key. An empty batch writes nothing."""
-        if dates := self._dates_to_merge(batch):
-            partitions = self._partitions(dates)
-            levels = batch.levels if dates == batch.dates else filter_dates(batch.levels, dates)
-            merged = merge.upsert(self.table.read(partitions), levels)
-            self.table.replace(_stored_form(merged, self.grain), partitions, notes)
+    def upsert(
+        self, batch: Batch, notes: Mapping[str, Any] | None = None, only_newer: bool = False
+    ) -> None:
+        """Make the batch's best level of each key its only row. An empty batch writes nothing.
 
-    def upsert_newer(self, batch: Batch) -> None:
-        """Like ``upsert``, but a stored level stays if it outranks the batch's.
-
-        Batches can then be merged in any order, and any number of times.
+        With ``only_newer``, a stored level stays if it outranks the batch's. The batches of a feed
+        can then be merged in any order, and any number of times.
         """
-        if partitions := self._partitions(batch.dates):
-            merged = merge.upsert_newer(self.table.read(partitions), batch.levels)
-            self.table.replace(_stored_form(merged, self.grain), partitions)
+        if partitions := self._partitions(batch.days):
+            merged = merge.upsert(self.table.read(partitions), batch.levels, only_newer)
+            rows = merged.withColumn("period", self.grain.period(utc_date()))
+            self.table.replace(rows, partitions, {"grain": self.grain, **(notes or {})})
 
-    def _partitions(self, dates: Iterable[date]) -> set[str]:
-        return {self.grain.period_of(day).isoformat() for day in dates}
+    def read_outcomes(self, batch: Batch) -> DataFrame:
+        """The levels that the latest upsert took from its batch, and what became of their keys."""
+        taken = self.table.read(self._partitions(batch.days)).where("outcome is not null")
+        return taken.select(*LEVEL_COLUMNS, *merge.OUTCOME)
 
-    def _dates_to_merge(self, batch: Batch) -> tuple[date, ...]:
-        """The batch's dates, less those that a re-read leaves as they are.
-
-        A rolling ingest brings a year of levels again to change a few days. Comparing first then
-        spares most of the rewriting; for a small batch it would cost more than it saves.
-        """
-        stored_rows = self.table.read(self._partitions(batch.dates)).count()
-        if not stored_rows or batch.rows < RE_READ_SHARE * stored_rows:
-            return batch.dates
-        outcomes = merge.merge_outcomes(self.read_dates(batch.dates), batch.levels)
-        changed = outcomes.where("outcome != 'unchanged'").select(utc_date()).distinct()
-        return tuple(sorted(day for (day,) in changed.collect()))
+    def _partitions(self, days: Collection[int]) -> set[str]:
+        """The names that Spark gives to the partitions of the days."""
+        if not days:
+            return set()
+        listed = self.table.spark.sql(f"values {', '.join(map(str, days))} as listed(day)")
+        names = listed.select(self.grain.period(F.date_from_unix_date("day")).cast("string"))
+        return {name for (name,) in names.collect()}
 
 
 def read_levels(
@@ -139,8 +137,3 @@ def read_levels(
         return table.read_between(*between) if between else table.read()
     levels = spark.read.schema(LEVELS).parquet(path).select(*LEVEL_COLUMNS)
     return filter_time_range(levels, *between) if between else levels
-
-
-def _stored_form(levels: DataFrame, grain: Grain) -> DataFrame:
-    unranked = {name: F.lit(None) for name in merge.RANK if name not in levels.columns}
-    return levels.withColumns({**unranked, "period": grain.period()})

@@ -2,6 +2,7 @@
 
 Stored levels remember the run or download they came from, and yield only to a better-ranked
 copy. So corrections may arrive out of order, and a batch that is replayed changes nothing.
+A missing table is created with the given ``grain``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.schemas import RAW_LEVELS
 from ascentry.sources import archive
-from ascentry.sources.levels import Batch, LevelTable
+from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.roster import read_roster
 from ascentry.sources.tables import Table
 from ascentry.streaming.feeds import Schedule, kept_levels
@@ -42,6 +43,7 @@ def ingest_levels(
     quarantine_path: str,
     schedule: Schedule,
     wanted: IngestRange = IngestRange(),
+    grain: Grain | None = None,
 ) -> StreamingQuery:
     """Upsert the roster stations' arriving levels, and quarantine rows with an unreadable time.
 
@@ -56,14 +58,18 @@ def ingest_levels(
         run_together(
             spark,
             lambda: Quarantine(spark, quarantine_path, RAW_LEVELS).record(unreadable, batch_id),
-            lambda: _merge(kept_levels(listed, wanted), LevelTable(spark, table_path)),
+            lambda: _merge(kept_levels(listed, wanted), LevelTable(spark, table_path, grain)),
         )
 
     return schedule.start(raw, handle)
 
 
 def ingest_station_files(
-    files: DataFrame, table_path: str, quarantine_path: str, schedule: Schedule
+    files: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    schedule: Schedule,
+    grain: Grain | None = None,
 ) -> StreamingQuery:
     """Upsert all levels of each arriving station file. A corrupt file is set aside alone."""
     spark = files.sparkSession
@@ -72,13 +78,13 @@ def ingest_station_files(
         quarantine = Quarantine(spark, quarantine_path, CORRUPT_FILES)
         corrupt = quarantine.record(archive.corrupt_files(archive.check_files(batch)), batch_id)
         levels = archive.decode_levels(archive.without_files(batch, corrupt))
-        _merge(rank_by_file(levels), LevelTable(spark, table_path))
+        _merge(rank_by_file(levels), LevelTable(spark, table_path, grain))
 
     return schedule.start(files, handle)
 
 
 def maintain_band_stats(
-    raw: DataFrame, table_path: str, stats_path: str, schedule: Schedule
+    raw: DataFrame, table_path: str, stats_path: str, schedule: Schedule, grain: Grain | None = None
 ) -> StreamingQuery:
     """Keep exact daily band statistics of the arriving levels.
 
@@ -87,13 +93,13 @@ def maintain_band_stats(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = LevelTable(raw.sparkSession, table_path)
-        BAND_STATISTICS.update(table, stats_path, _merge(kept_levels(batch), table).dates)
+        table = LevelTable(raw.sparkSession, table_path, grain)
+        BAND_STATISTICS.update(table, stats_path, _merge(kept_levels(batch), table).days)
 
     return schedule.start(raw, handle)
 
 
 def _merge(levels: DataFrame, table: LevelTable) -> Batch:
     batch = Batch.stage(dedup_levels(levels))
-    table.upsert_newer(batch)
+    table.upsert(batch, only_newer=True)
     return batch

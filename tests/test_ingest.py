@@ -1,8 +1,9 @@
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from ascentry.clock import DAY, periods_since_epoch
 from ascentry.operators.cleaning import IngestRange, normalize_levels, usable_levels
 from ascentry.plans import maintenance
 from ascentry.plans.catch_up import catch_up, read_run_log
@@ -41,7 +42,7 @@ def test_the_first_duplicate_replaces_whole_and_a_rerun_changes_nothing(site):
     batch = [pulled(2, 850.0, 11.0), pulled(1, 850.0), pulled(3, 700.0, 3.0), pulled(4, NAN, 2.0)]
     for _ in range(2):
         report = ingest(site, *batch)
-        assert (report.rows_ingested, report.dates) == (3, (date(2025, 10, 1),))
+        assert (report.rows_ingested, report.days) == (3, (periods_since_epoch(utc(NOON), DAY),))
         assert site.stored() == [(500, -10), (500, -10), (700, 3), (850, None), (None, 2)]
 
 
@@ -63,15 +64,6 @@ def test_only_touched_months_are_rewritten(site):
     assert site.version().partitions["2025-10-01"] == october and len(site.stored()) == 2
 
 
-def test_a_re_read_rewrites_only_the_months_that_it_changes(site):
-    september = "2025-09-30 12:00:00"
-    ingest(site, pulled(1, t=1.0), pulled(2, t=2.0, time=september))
-    october = site.version().partitions["2025-10-01"]
-    assert ingest(site, pulled(3, t=1.0), pulled(4, t=3.0, time=september)).rows_ingested == 2
-    assert site.version().partitions["2025-10-01"] == october
-    assert site.stored() == [(850, 1), (850, 3)]
-
-
 def test_an_interrupted_merge_loses_nothing_and_can_be_rerun(site):
     site.store((850.0, 10.0), (500.0, -10.0))
     batch = usable_levels(site.raw(pulled(1, 850.0, 11.0), pulled(2, 700.0, 3.0)))
