@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,18 +68,18 @@ def kept_levels(raw: DataFrame, wanted: IngestRange = ALL_HOURS) -> DataFrame:
 
 
 def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
-    """Each key once, in the batch that first brings it. Needs the ``update`` output mode.
+    """Each key once, in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every level to the task that owns its key. An aggregate
-    combines them first. There is no watermark, because no launch is too late to count.
+    A stream's ``dropDuplicates`` shuffles every row to the task that owns its key, so tasks first
+    thin out their own rows. There is no watermark, because no launch is too late to count.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
-        .where("new")
-        .select(*keys)
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(keys, use_threads=False).aggregate([]).to_batches()
+
+    sightings = stream.select(*keys)
+    return sightings.mapInArrow(thin_out, sightings.schema.toNullable()).dropDuplicates()
 
 
 def replay_raw_levels(raw: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Iterator[str]:
