@@ -26,6 +26,8 @@ from ascentry.session import tune
 from ascentry.sources import folders
 
 PIECE_BYTES = 8 * 2**20
+# A header can declare 9,999 levels, or half a megabyte. A launch of this size is taken for damage.
+MAX_LAUNCH_BYTES = 64 * 2**20
 PIECES = "file_id bigint, file_name string, lines_before bigint, file_text string"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 NUMBERED_NAME = r"\A(-?\d+)_(.*)"
@@ -110,12 +112,20 @@ def _whole(files: DataFrame) -> DataFrame:
 
 def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     def cut(stream: BinaryIO) -> Iterator[bytes]:
-        held = b""
+        held = bytearray()
         while block := stream.read(piece_bytes):
+            unsearched = max(len(held) - 1, 0)
             held += block
-            if last_header := held.rfind(b"\n#") + 1:
-                yield held[:last_header]
-                held = held[last_header:]
+            end = held.rfind(b"\n#", unsearched) + 1
+            # Lines without a header above them are bad in whichever piece they land.
+            if not end and not held.startswith(b"#"):
+                end = held.rfind(b"\n", unsearched) + 1
+            if not end and len(held) > MAX_LAUNCH_BYTES:
+                yield b"a launch or line of this length is damaged"
+                return
+            if end:
+                yield held[:end]
+                del held[:end]
         yield held
 
     def pieces(uri: str) -> Iterator[bytes]:

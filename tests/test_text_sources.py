@@ -99,3 +99,15 @@ def test_headers_are_good_on_exactly_the_real_dates(spark):
     files = [(n, "A", header_line("%04d %02d %02d 12" % day)) for n, day in enumerate(days)]
     checked = archive.check_files(frame(spark, files, ARCHIVE_FILES))
     assert bag(checked, "file_id", "outcome") == [(n, outcome(*day)) for n, day in enumerate(days)]
+
+
+def test_files_without_headers_are_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ascentry.sources.downloads.MAX_LAUNCH_BYTES", 5000)
+    # All three kinds of damage are made up for the test.
+    (tmp_path / "A-data.txt").write_text(f"{level_line()}\n" * 2000)
+    (tmp_path / "B-data.txt").write_text("x" * 100_000)
+    (tmp_path / "C-data.txt").write_text(f"{header_line()}\n" + f"{level_line()}\n" * 2000)
+    pieces = read_station_files(spark, str(tmp_path), piece_bytes=1000)
+    assert pieces.selectExpr("max(length(file_text))").first()[0] < 1100
+    checked = bag(archive.check_files(pieces), "station", "outcome", "bad_lines")
+    assert checked == [("A", "corrupt", 2000), ("B", "corrupt", 1), ("C", "corrupt", 1)]
