@@ -13,10 +13,15 @@ HEADER_KEY = ("station", "launch_date", "launch_hour")
 
 
 def latest_headers(headers: DataFrame) -> DataFrame:
-    """One header per launch: that of the latest download, then the first in its file."""
+    """One header per launch: that of the latest download, then the first in its file.
+
+    Launches of an unknown hour are told apart by their release time and position.
+    """
     fields = ("release_minute", "lat", "lon")
     best = F.min(F.struct(F.bitwise_not("file_id"), "line_no", *fields))
-    return headers.groupBy(*HEADER_KEY).agg(*[best[name].alias(name) for name in fields])
+    untimed = F.when(F.isnull("launch_hour"), F.struct(*fields)).alias("untimed")
+    launches = headers.groupBy(*HEADER_KEY, untimed)
+    return launches.agg(*[best[name].alias(name) for name in fields]).drop("untimed")
 
 
 def release_punctuality(headers: DataFrame, earliest: int = -60, latest: int = 30) -> DataFrame:

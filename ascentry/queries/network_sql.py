@@ -117,9 +117,14 @@ LAUNCH_SCHEDULE_CHANGES = f"""
     FROM weeks WINDOW series AS (PARTITION BY station ORDER BY week)
     QUALIFY schedule <> previous_schedule"""
 
-_HEADERS = f"""(
+_HEADERS = rf"""(
+    SELECT *, try_cast(regexp_extract(line[56:62], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lat,
+           try_cast(regexp_extract(line[64:71], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lon,
+           CASE WHEN line[25:26] = '99'
+                THEN (regexp_extract(line[28:31], '([01]\d|2[0-3])[0-5]\d'), lat, lon)
+                END AS untimed
     FROM {FILE_LINES} WHERE is_header AND NOT corrupt
-    QUALIFY row_number() OVER (PARTITION BY station, day, line[25:26]
+    QUALIFY row_number() OVER (PARTITION BY station, day, line[25:26], untimed
                                ORDER BY file_id DESC, line_no) = 1)"""
 
 RELEASE_PUNCTUALITY = rf"""
@@ -138,9 +143,7 @@ RELEASE_PUNCTUALITY = rf"""
 
 STATION_POSITION_CHECK = rf"""
     WITH positions AS (
-        SELECT station,
-               try_cast(regexp_extract(line[56:62], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lat,
-               try_cast(regexp_extract(line[64:71], '^\s*[+-]?\d+\s*$') AS INT) / 10000 AS lon,
+        SELECT station, lat, lon,
                count(*) AS launches, min(day) AS first_date, max(day) AS last_date
         FROM {_HEADERS} GROUP BY ALL)
     SELECT a.*, CASE WHEN b.station IS NOT NULL THEN {DISTANCE_KM} END AS distance_km,

@@ -6,8 +6,9 @@ def inventory_line(station, lat=40.0, lon=-100.0, state="KS", city="PLAINVILLE",
     return f"{station:<11}{place}  1950{end_year:>5}   1234"
 
 
-def header_line(time="2025 10 01 12", count=1, station="USM00000001"):
-    return f"#{station:<11} {time} 1130 {count:>4} feed-a   feed-b    400000 -1000000"
+def header_line(time="2025 10 01 12", count=1, station="USM00000001", release="1130", lat=40.0):
+    place = f"{round(lat * 10_000):>7} -1000000"
+    return f"#{station:<11} {time} {release} {count:>4} feed-a   feed-b   {place}"
 
 
 def level_line(pascals=85000, metres=1500, t=105, depression=30, degrees=270, speed=55):
