@@ -1,11 +1,14 @@
 """Find the dates on which a station's temperatures shifted against its neighbours'.
 
-Each station's annual cycle is removed, and then the weather that it shares with its neighbours.
+A station's annual cycle is removed at each standard pressure, and a day's anomaly is the mean over
+the pressures that its balloons reached. The median anomaly of its neighbours is then subtracted, on
+days when at least two of them report, so whatever a region shares cancels.
+
 A new instrument shows as a step in what is left. Every day is tried as the step of a regression
 that also refits the annual cycle, which would otherwise absorb part of it. The best day is kept
 if it is significant, the record is split there, and the search repeats until it finds no more.
 
-A station has one row per day, so the calendar bounds every window partition.
+A series has one row per day, so the calendar bounds every window partition.
 """
 
 import math
@@ -14,18 +17,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ascentry.clock import DAY
-from ascentry.functions.times import period_number
+from ascentry.functions.bands import STANDARD_PRESSURES
+from ascentry.functions.times import day_number
 from ascentry.operators.climate import DAYS_PER_YEAR
 from ascentry.operators.neighbours import neighbours_among
-from ascentry.operators.quality import RANGE_RULES, edge_temperatures
+from ascentry.operators.quality import RANGE_RULES, departures_from, edge_temperatures
 from ascentry.sources.scratch import materialize
 
-# Standard pressures (hPa) that lie above all terrain, and that nearly every balloon reaches.
-LAYER = (500.0, 300.0, 200.0)
 # No series is taken to be steadier than the instruments' resolution (°C).
 MIN_NOISE = 0.1
 MAX_PERSISTENCE = 0.9
+# Of 900 simulated stations without a shift, 14 scored over 4.5 and none over 5.1.
+MIN_SCORE = 5.5
 SERIES_COLUMNS = ("station", "day", "value", "segment")
 
 
@@ -34,15 +37,20 @@ def instrument_change_points(
     placed: DataFrame,
     neighbours: int = 20,
     min_days: int = 15,
-    min_score: float = 4.5,
+    min_score: float = MIN_SCORE,
 ) -> DataFrame:
     """One row per ``station`` and ``change_date``, the first date after a shift.
 
     ``shift`` is in °C, and ``score`` in standard errors that allow for weather lasting from day
     to day. ``days_before`` and ``days_after``, both at least ``min_days``, are the days compared.
+    A station without a position or without neighbours cannot be examined, and has no rows.
     """
     days = materialize(_anomalies(levels, placed, 2 * min_days))
-    series, found = _departures(days, neighbours_among(placed, days, neighbours)), []
+    nearest = materialize(neighbours_among(placed, days, neighbours))
+    series = departures_from(days, nearest).selectExpr(
+        "station", "day", "departure as value", "int(null) as segment"
+    )
+    found = []
     while True:
         steps = _steps(_fit_annual_cycle(series), min_days)
         best_day = F.max_by("day", F.when(F.col("score") >= min_score, F.col("score")))
@@ -59,40 +67,39 @@ def instrument_change_points(
             "segment", F.expr("if(day >= change, greatest(segment, change), segment)")
         )
     change_date = F.date_from_unix_date("day").alias("change_date")
-    return reduce(DataFrame.union, found).select(
+    return _without_echoes(reduce(DataFrame.union, found), nearest, min_days).select(
         "station", change_date, "shift", "score", "days_before", "days_after"
     )
 
 
 def _anomalies(levels: DataFrame, placed: DataFrame, min_days: int) -> DataFrame:
-    """Each placed station's daily layer temperature minus its own annual cycle."""
-    means = [F.avg(F.when(F.col("pressure") == pressure, F.col("t"))) for pressure in LAYER]
+    """Each placed station's daily ``value``: its temperatures' mean departure from their cycles."""
     days = (
-        edge_temperatures(levels, LAYER)
+        edge_temperatures(levels, STANDARD_PRESSURES)
         .where(RANGE_RULES["t"])
-        .groupBy("station", period_number("obs_time", DAY).alias("day"))
-        .agg((sum(means) / len(LAYER)).alias("value"))
-        .dropna()
-        .join(placed.select("station"), "station")
+        .distinct()
+        .groupBy("station", "pressure", day_number().alias("day"))
+        .agg(F.avg("t").alias("value"))
+        .join(placed, "station", "left_semi")
     )
-    fitted = _fit_annual_cycle(days.withColumn("segment", F.lit(None).cast("int")))
-    return fitted.where(F.col("days") >= min_days).selectExpr("station", "day", "e as anomaly")
-
+    series = days.withColumns(
+        {"station": F.struct("station", "pressure"), "segment": F.lit(None).cast("int")}
+    )
+    fitted = _fit_annual_cycle(series).where(F.col("days") >= min_days)
+    return fitted.groupBy("station.station", "day").agg(F.avg("e").alias("value")).dropna()
 
-def _departures(days: DataFrame, nearest: DataFrame) -> DataFrame:
-    """Anomalies minus the neighbours' mean anomaly of the day.
 
-    The mean counts one more neighbour with no anomaly. A lone neighbour is then only half
-    believed, and a station whose neighbours are all silent is compared with its own normal.
-    """
-    regional = (
-        nearest.join(days.withColumnRenamed("station", "neighbour"), "neighbour")
-        .groupBy("station", "day")
-        .agg((F.sum("anomaly") / (F.count("anomaly") + 1)).alias("regional"))
+def _without_echoes(changes: DataFrame, nearest: DataFrame, within_days: int) -> DataFrame:
+    """Drop the mirror image of a neighbour's clearer shift, which a median of few lets through."""
+    theirs = changes.select(
+        F.col("station").alias("neighbour"), F.struct("day", "shift", "score").alias("theirs")
     )
-    return days.join(regional, ["station", "day"], "left").selectExpr(
-        "station", "day", "anomaly - coalesce(regional, 0) as value", "int(null) as segment"
+    nearby = nearest.join(theirs, "neighbour").selectExpr("station as beside", "theirs")
+    echo = (
+        f"station = beside and abs(day - theirs.day) < {within_days} "
+        "and shift * theirs.shift < 0 and score < theirs.score"
     )
+    return changes.join(nearby, F.expr(echo), "left_anti")
 
 
 def _fit_annual_cycle(series: DataFrame) -> DataFrame:

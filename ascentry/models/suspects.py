@@ -1,53 +1,77 @@
-"""Rank launches for review by how far they lie from their station's normal profile."""
+"""Rank launches for review by how far they lie from their station's normal profile.
 
-from pyspark.sql import DataFrame
+Every level belongs to the *layer* around a standard pressure, by its pressure or else its height.
+Heights and temperatures are taken relative to the standard atmosphere, so that levels anywhere in
+a layer can be compared. Normals are exact quartiles of the distinct rows, and sums are taken in
+whole numbers, so neither the order of the rows nor their repeats affect a score.
+"""
+
+import math
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ascentry.functions.air import ZERO_CELSIUS, standard_height, standard_kelvins, wind_components
 from ascentry.functions.bands import STANDARD_PRESSURES
 from ascentry.functions.times import utc_date
 from ascentry.functions.values import finite
-from ascentry.schemas import LAUNCH_KEY, LEVEL_KEY
+from ascentry.operators.merge import without_nan
+from ascentry.operators.quality import broken_rules, possible
+from ascentry.operators.quantiles import GRID_LIMIT, exact_quantiles
+from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVEL_KEY
 from ascentry.sources.scratch import materialize
 from ascentry.sources.sorted_files import number_rows
 
-# What is compared, and the least spread assumed for it (m, °C, °C, m/s, m/s). Wind is taken as
-# two components, because a direction has no middle value.
-MIN_SPREADS = {"gph": 5.0, "t": 0.5, "td": 1.0, "wind_east": 1.0, "wind_north": 1.0}
+# What is compared, and the least spread assumed for it (tens of m, °C, °C, m/s, m/s). Wind is taken
+# as two components, because a direction has no middle value.
+MIN_SPREADS = {"gph": 1.0, "t": 0.5, "td": 1.0, "wind_east": 1.0, "wind_north": 1.0}
+QUARTILES = {"low": 0.25, "mid": 0.5, "high": 0.75}
 # The interquartile range of normal data, in standard deviations.
 IQR_IN_SIGMAS = 1.349
-# No single reading counts for more than this, so that a launch wrong throughout ranks first.
+# No reading counts for more than this, and an impossible one counts for this much.
 MAX_DEVIATION = 10.0
-NORMAL_KEY = ["station", "month", "pressure"]
+# The rows from which a normal is learned, from the most specific to the widest.
+SCOPES = (["station", "month", "layer"], ["station", "layer"], ["layer"])
+MILLION = 1_000_000
+
 
+def suspect_launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFrame:
+    """One row for every launch, with ``rank_no`` 1 for the most unusual.
 
-def suspect_launch_scores(levels: DataFrame, min_readings: int = 8) -> DataFrame:
-    """One row per launch that has a normal, with ``rank_no`` 1 for the most unusual.
+    A measure's normal is its median and spread for the station, calendar month and layer. With
+    fewer than ``min_readings`` there, it is the station's for all months, and then the network's.
 
-    The normal is the median and spread of each measure for a station, calendar month and
-    standard pressure with at least ``min_readings``. The ``score`` is the root mean square of a
-    launch's deviations in spreads, about 1 for an ordinary launch. The ``worst_`` columns point
-    at the reading to look at first.
+    Deviations are counted in spreads. The ``score`` is the mean of a launch's typical (root mean
+    square) and its largest one: about 2 for an ordinary launch, over 5 with one gross fault and 10
+    if it is wrong throughout. The ``worst_`` columns name the reading to look at first. A launch
+    without any reading has no score and comes last.
     """
-    readings = _readings(levels)
+    readings = materialize(_readings(levels))
     deviations = [
         F.struct(
-            F.abs((F.col(name) - F.col(f"{name}_median")) / F.col(f"{name}_spread")).alias("size"),
-            F.lit(place).alias("measure"),
+            F.abs((F.col(name) - normal.median) / normal.spread).alias("size"),
+            F.lit(name).alias("measure"),
         )
-        for place, name in enumerate(MIN_SPREADS)
+        for name in MIN_SPREADS
+        for normal in [F.col(f"{name}_normal")]
     ]
-    worst_measure = F.get(F.lit(list(MIN_SPREADS)), F.max_by("measure", "size"))
+    impossible = F.when(F.isnotnull("broken"), MAX_DEVIATION).alias("size")
+    deviations.append(F.struct(impossible, F.col("broken").alias("measure")))
+    size = F.col("size")
+    counted = F.when(size > MAX_DEVIATION, MAX_DEVIATION).otherwise(size)
+    typical = F.sqrt(F.try_divide(F.sum(F.floor(MILLION * counted**2)), F.count(size)) / MILLION)
+    worst = F.max(F.when(size.isNotNull(), F.struct(size, "measure", "pressure")))
     scores = (
-        readings.join(materialize(_normals(readings, min_readings)), NORMAL_KEY)
+        readings.join(_normals(readings, min_readings), SCOPES[0])
         .select(*LEVEL_KEY, F.inline(F.array(*deviations)))
-        .where("size is not null")
         .groupBy(*LAUNCH_KEY)
         .agg(
-            F.sqrt(F.avg(F.least("size", F.lit(MAX_DEVIATION)) ** 2)).alias("score"),
-            F.count("*").alias("readings"),
-            worst_measure.alias("worst_measure"),
-            F.max_by("pressure", "size").alias("worst_pressure"),
-            F.max("size").alias("worst_deviation"),
+            ((typical + F.max(counted)) / 2).alias("score"),
+            F.count(size).alias("readings"),
+            worst.measure.alias("worst_measure"),
+            worst.pressure.alias("worst_pressure"),
+            worst["size"].alias("worst_deviation"),
         )
     )
     ranked = number_rows(scores, [F.desc("score"), *LAUNCH_KEY])
@@ -55,21 +79,58 @@ def suspect_launch_scores(levels: DataFrame, min_readings: int = 8) -> DataFrame
 
 
 def _readings(levels: DataFrame) -> DataFrame:
-    speed, towards = finite("wspd"), F.radians(finite("wdir") + 180)
-    return levels.where(F.col("pressure").isin(*STANDARD_PRESSURES)).select(
+    """The distinct levels with their layer, their compared values and the first rule ``broken``."""
+    pressure = possible("pressure")
+    rows = without_nan(levels.select(*LEVEL_COLUMNS)).distinct()
+    rows = rows.withColumns(
+        {
+            "usual_gph": standard_height(pressure),
+            "usual_t": standard_kelvins(pressure) - ZERO_CELSIUS,
+        }
+    )
+    values = (
+        (finite("gph") - F.col("usual_gph")) / 10,
+        finite("t") - F.col("usual_t"),
+        finite("td") - F.col("usual_t"),
+        *wind_components(finite("wspd"), finite("wdir")),
+    )
+    height = F.coalesce("usual_gph", possible("gph"))
+    edges = [standard_height(F.lit(math.sqrt(a * b))) for a, b in pairwise(STANDARD_PRESSURES)]
+    return rows.select(
         *LEVEL_KEY,
         F.month(utc_date()).alias("month"),
-        *[finite(name).alias(name) for name in ("gph", "t", "td")],
-        (speed * F.sin(towards)).alias("wind_east"),
-        (speed * F.cos(towards)).alias("wind_north"),
+        F.coalesce(sum((height > edge).cast("int") for edge in edges), F.lit(-1)).alias("layer"),
+        *[_in_tenths(value).alias(name) for name, value in zip(MIN_SPREADS, values)],
+        F.coalesce(*[F.when(fails, n) for n, fails in broken_rules().items()]).alias("broken"),
     )
 
 
+def _in_tenths(value: Column) -> Column:
+    """The instruments' resolution, within a range far beyond any weather."""
+    limited = F.when(F.abs(value) > GRID_LIMIT, F.signum(value) * GRID_LIMIT).otherwise(value)
+    return F.rint(10 * limited) / 10
+
+
 def _normals(readings: DataFrame, min_readings: int) -> DataFrame:
-    columns = []
-    for name, least in MIN_SPREADS.items():
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 100)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / IQR_IN_SIGMAS, F.lit(least))
-        columns.append(F.when(F.count(name) >= min_readings, quartiles[1]).alias(f"{name}_median"))
-        columns.append(spread.alias(f"{name}_spread"))
-    return readings.groupBy(*NORMAL_KEY).agg(*columns)
+    """For each key of the narrowest scope, every measure's ``<measure>_normal``."""
+
+    def learn(place: int, keys: list[str]) -> DataFrame:
+        measures = {name: name for name in MIN_SPREADS}
+        quartiles = exact_quantiles(readings, keys, measures, QUARTILES)
+        counts = readings.groupBy(*keys).agg(*[F.count(name).alias(name) for name in measures])
+        normals = []
+        for name, least in MIN_SPREADS.items():
+            spread = F.greatest(F.expr(f"{name}_high - {name}_low") / IQR_IN_SIGMAS, F.lit(least))
+            normal = F.struct(F.col(f"{name}_mid").alias("median"), spread.alias("spread"))
+            enough = F.col(name) >= (1 if keys is SCOPES[-1] else min_readings)
+            normals.append(F.when(enough, normal).alias(f"{name}_{place}"))
+        return quartiles.join(counts, keys).select(*keys, *normals)
+
+    normals = learn(0, SCOPES[0])
+    for place, keys in enumerate(SCOPES[1:], start=1):
+        normals = normals.join(learn(place, keys), keys)
+    narrowest = [
+        F.coalesce(*[f"{name}_{place}" for place in range(len(SCOPES))]).alias(f"{name}_normal")
+        for name in MIN_SPREADS
+    ]
+    return materialize(normals.select(*SCOPES[0], *narrowest))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.clock import HOUR, MICROSECOND
+from ascentry.functions.air import DRY_EXPONENT, METRES_PER_KELVIN, ZERO_CELSIUS
 from ascentry.functions.bands import BAND_EDGES, STANDARD_PRESSURES, assign_band
 from ascentry.functions.times import (
     cycle_number,
@@ -38,22 +39,32 @@ RANGE_RULES = {
 }
 # Scales a median absolute deviation to the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
-# The gas constant of dry air over gravity (m/K), and 0 °C in kelvins.
-METRES_PER_KELVIN = 287.05 / 9.80665
-ZERO_CELSIUS = 273.15
+# The share of a layer's greatest possible departure that real air is allowed.
+STABLE_SHARE = 0.75
 # The steps per unit in which station files give each measure, and how near counts as equal.
 FILE_RESOLUTION = {"gph": 1, "t": 10, "td": 10, "wspd": 10, "wdir": 1}
 AGREEMENT_TOLERANCE = 0.001
 
 
-def check_ranges(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split levels into those that pass all rules, and the others with their ``failed_rules``.
+def possible(name: str) -> Column:
+    """A column with null in place of the values that its range rule forbids."""
+    return F.when(F.expr(RANGE_RULES[name]), F.col(name))
 
-    A rule passes if a value that it needs is missing.
-    """
-    broken = {name: F.expr(f"({rule}) is false") for name, rule in RANGE_RULES.items()}
-    fails, cleaned = any_of(broken.values()), without_nan(levels)
-    names = F.concat_ws(",", *[F.when(condition, name) for name, condition in broken.items()])
+
+def broken_rules() -> dict[str, Column]:
+    """Whether a level without NaN breaks each rule. A rule that lacks a value is not broken."""
+    return {name: F.expr(f"({rule}) is false") for name, rule in RANGE_RULES.items()}
+
+
+def is_impossible() -> Column:
+    """Whether a level without NaN breaks any range rule."""
+    return any_of(broken_rules().values())
+
+
+def check_ranges(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split levels into those that pass all rules, and the others with their ``failed_rules``."""
+    fails, cleaned = is_impossible(), without_nan(levels)
+    names = F.concat_ws(",", *[F.when(broken, name) for name, broken in broken_rules().items()])
     return cleaned.where(~fails), cleaned.where(fails).withColumn("failed_rules", names)
 
 
@@ -106,36 +117,42 @@ def repeated_profiles(levels: DataFrame, min_pairs: int = 5) -> DataFrame:
     )
 
 
-def hydrostatic_check(
-    levels: DataFrame, max_residual: float = 50.0, up_to: float = 200.0
-) -> DataFrame:
+def hydrostatic_check(levels: DataFrame, min_tolerance: float = 50.0) -> DataFrame:
     """The layers between standard pressures whose heights and temperatures cannot both be right.
 
     Air of a given temperature needs a certain thickness between two pressures, and ``residual``
     is the reported thickness minus that, in metres. A wrong height gives opposite residuals in
     the layers below and above it; a wrong temperature gives residuals of the same sign.
 
-    Layers are checked ``up_to`` a pressure. Higher ones are thick and span the tropopause, so the
-    temperatures at their two ends say too little about the air between.
+    Every two successive standard pressures that a launch reports make a layer, with the means of
+    their distinct readings. Only its ends are known, but stable air is no colder than air lifted
+    dry from the bottom, and no warmer than air brought down from the top. The ``tolerance`` follows
+    that leeway, which is wide for thick layers and around the tropopause.
     """
     upward = Window.partitionBy("obs_time", "station").orderBy(F.desc("pressure"))
-    place = F.array_position(F.lit([float(p) for p in STANDARD_PRESSURES]), F.col("pressure"))
-    kelvins = (F.col("t") + F.lead("t").over(upward)) / 2 + ZERO_CELSIUS
-    top = F.lead("pressure").over(upward)
+    top = F.col("top")
+    lower, upper = F.col("t") + ZERO_CELSIUS, top.t + ZERO_CELSIUS
+    metres_per_kelvin = METRES_PER_KELVIN * F.log(F.col("pressure") / top.pressure)
+    warming = (F.col("pressure") / top.pressure) ** DRY_EXPONENT
+    leeway = metres_per_kelvin * (upper * (1 + warming) - lower * (1 + 1 / warming)) / 4
     return (
-        levels.where(F.col("pressure").isin([p for p in STANDARD_PRESSURES if p >= up_to]))
+        levels.where(F.col("pressure").isin(*STANDARD_PRESSURES))
         .where(is_finite("gph") & is_finite("t"))
+        .select(*LEVEL_KEY, "gph", "t")
+        .distinct()
         .groupBy(*LEVEL_KEY)
         .agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
+        .withColumn("top", F.lead(F.struct("pressure", "gph", "t")).over(upward))
         .select(
             *LAUNCH_KEY,
             F.col("pressure").alias("bottom_pressure"),
-            F.when(F.lead(place).over(upward) == place + 1, top).alias("top_pressure"),
-            (F.lead("gph").over(upward) - F.col("gph")).alias("thickness"),
-            (METRES_PER_KELVIN * kelvins * F.log(F.col("pressure") / top)).alias("expected"),
+            top.pressure.alias("top_pressure"),
+            (top.gph - F.col("gph")).alias("thickness"),
+            (metres_per_kelvin * (lower + upper) / 2).alias("expected"),
+            F.greatest(STABLE_SHARE * leeway, F.lit(min_tolerance)).alias("tolerance"),
         )
         .withColumn("residual", F.col("thickness") - F.col("expected"))
-        .where(F.isnotnull("top_pressure") & (F.abs("residual") > max_residual))
+        .where("abs(residual) > tolerance")
     )
 
 
@@ -212,18 +229,15 @@ def launch_to_launch_change(
     )
 
 
-def neighbour_departures(
-    values: DataFrame, placed: DataFrame, neighbours: int = 5, min_neighbours: int = 2
-) -> DataFrame:
-    """Each station's ``value`` minus the median of its nearest neighbours', as ``departure``.
+def departures_from(values: DataFrame, nearest: DataFrame, min_neighbours: int = 2) -> DataFrame:
+    """Each station's ``value`` minus the median of its ``nearest`` neighbours', as ``departure``.
 
     ``values`` has one row per station and occasion; its other columns name the occasion.
     """
     occasion = [name for name in values.columns if name not in ("station", "value")]
-    values = materialize(values)
     theirs = values.withColumnsRenamed({"station": "neighbour", "value": "their_value"})
     return (
-        values.join(neighbours_among(placed, values, neighbours), "station")
+        values.join(nearest, "station")
         .join(theirs, ["neighbour", *occasion])
         .groupBy("station", *occasion, "value")
         .agg(F.count("*").alias("others"), F.median("their_value").alias("expected"))
@@ -233,17 +247,17 @@ def neighbour_departures(
 
 
 def neighbour_temperature_check(
-    levels: DataFrame, placed: DataFrame, pressure: float = 500.0
+    levels: DataFrame, placed: DataFrame, pressure: float = 500.0, neighbours: int = 5
 ) -> DataFrame:
     """How far each station's temperature lies from its neighbours' in the same cycles."""
-    values = (
+    values = materialize(
         edge_temperatures(levels, [pressure])
         .where(is_synoptic())
         .groupBy("station", cycle_number().alias("cycle_no"))
         .agg(F.avg("t").alias("value"))
     )
     return (
-        neighbour_departures(values, placed)
+        departures_from(values, neighbours_among(placed, values, neighbours))
         .groupBy("station")
         .agg(
             F.count("*").cast("int").alias("cycles"),

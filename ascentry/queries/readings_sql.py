@@ -91,17 +91,23 @@ REPEATED_PROFILES = f"""
 
 HYDROSTATIC_CHECK = """
     WITH points AS (
-        SELECT station, obs_time, pressure, avg(gph) AS gph, avg(t) AS t,
-               list_position([1000, 925, 850, 700, 500, 400, 300, 250, 200]::DOUBLE[], pressure)
-                   AS place
-        FROM soundings WHERE isfinite(gph) AND isfinite(t) GROUP BY station, obs_time, pressure)
-    SELECT station, obs_time, a.pressure AS bottom_pressure, b.pressure AS top_pressure,
-           b.gph - a.gph AS thickness,
-           287.05 / 9.80665 * ((a.t + b.t) / 2 + 273.15) * ln(a.pressure / b.pressure) AS expected,
+        SELECT station, obs_time, pressure, avg(gph) AS gph, avg(t) + 273.15 AS kelvins
+        FROM (SELECT DISTINCT station, obs_time, pressure, gph, t FROM soundings)
+        WHERE isfinite(gph) AND isfinite(t) AND pressure IN (
+            1000, 925, 850, 700, 500, 400, 300, 250, 200, 150, 100, 70, 50, 30, 20, 10)
+        GROUP BY ALL),
+    layers AS (
+        SELECT a.station, a.obs_time, a.pressure AS bottom_pressure, b.pressure AS top_pressure,
+               b.gph - a.gph AS thickness, 287.05 / 9.80665 * ln(a.pressure / b.pressure) AS scale,
+               scale * (a.kelvins + b.kelvins) / 2 AS expected,
+               scale * a.kelvins * (1 + pow(b.pressure / a.pressure, 0.2857)) / 2 AS thinnest,
+               scale * b.kelvins * (1 + pow(a.pressure / b.pressure, 0.2857)) / 2 AS thickest
+        FROM points a ASOF JOIN points b
+             ON a.station = b.station AND a.obs_time = b.obs_time AND a.pressure > b.pressure)
+    SELECT * EXCLUDE (scale, thinnest, thickest),
+           greatest(0.375 * (thickest - thinnest), 50) AS tolerance,
            thickness - expected AS residual
-    FROM (FROM points WHERE place > 0) a JOIN (FROM points WHERE place > 0) b
-         USING (station, obs_time)
-    WHERE b.place = a.place + 1 AND abs(residual) > 50"""
+    FROM layers WHERE abs(residual) > tolerance"""
 
 TEMPERATURE_OUTLIERS = f"""
     WITH centred AS (
@@ -206,3 +212,26 @@ ADJUSTED_NETWORK_TEMPERATURE = f"""
               FROM fitting WHERE step < 10))
     SELECT date, count(*) AS stations, avg(value) AS plain_mean, avg(value - bias) AS adjusted_mean
     FROM fitting WHERE step = 10 GROUP BY date"""
+
+QUALITY_CONTROLLED_RELEASE = f"""
+    WITH layers AS MATERIALIZED ({HYDROSTATIC_CHECK}),
+    checked AS (
+        SELECT *, CASE
+            WHEN pressure <= 0 OR pressure > 1100 OR gph NOT BETWEEN -500 AND 50000
+                 OR t NOT BETWEEN -100 AND 60 OR td > t OR wspd NOT BETWEEN 0 AND 150
+                 OR wdir NOT BETWEEN 0 AND 360 THEN 'impossible'
+            WHEN EXISTS (FROM ({REPEATED_PROFILES}) b
+                         WHERE a.station = b.station AND a.obs_time = b.obs_time
+                         AND (b.station, b.obs_time) <> (first_station, first_time)) THEN 'copied'
+            WHEN EXISTS (FROM ({TEMPERATURE_OUTLIERS}) b WHERE {SAME_KEY} AND a.t = b.t)
+                THEN 'outlier'
+            WHEN EXISTS (FROM layers b JOIN layers c USING (station, obs_time)
+                         WHERE a.station = b.station AND a.obs_time = b.obs_time
+                         AND a.pressure = b.top_pressure AND a.pressure = c.bottom_pressure)
+                THEN 'height' END AS fault
+        FROM (SELECT {LEVEL_COLUMNS}, count(*) AS copies FROM {LEVELS} GROUP BY ALL) a)
+    SELECT {LEVEL_COLUMNS}, copies, coalesce(fault, CASE row_number() OVER (
+               PARTITION BY station, obs_time, pressure, fault
+               ORDER BY list_count([gph, t, td, wspd, wdir]) DESC, gph, t, td, wspd, wdir)
+               WHEN 1 THEN 'released' ELSE 'duplicate' END) AS verdict
+    FROM checked"""

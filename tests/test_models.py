@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ascentry.models.air_masses import PROFILE, profile_clusters
-from ascentry.models.change_points import LAYER, instrument_change_points
+from ascentry.models.change_points import instrument_change_points
 from ascentry.models.dewpoint import impute_dewpoint
 from ascentry.models.forecast import next_cycle_forecast
 from ascentry.models.suspects import suspect_launch_scores
@@ -122,7 +122,7 @@ def test_a_shift_is_dated_and_blamed_on_the_right_station(spark):
         for n in range(6)
         for day in chance.choice(160, 140, replace=False).tolist()
         for t in [weather[day] - 25 - n + (2.5 if n == 2 and day >= 90 else 0)]
-        for pressure in LAYER
+        for pressure in (500.0, 300.0, 200.0)
     ]
     places = [(f"S{n}", 40.0, float(n)) for n in range(6)]
     stations = frame(spark, places, "station string, lat double, lon double")
@@ -131,6 +131,68 @@ def test_a_shift_is_dated_and_blamed_on_the_right_station(spark):
     assert (day - NEW_YEAR.date()).days == pytest.approx(90, abs=2)
 
 
+def shifts_found(spark, stations, offset, pressures=(850.0, 500.0, 300.0, 200.0), seed=3):
+    """The change points of a made-up network whose weather lasts for days, shared and local."""
+    chance = np.random.default_rng(seed)
+
+    def lasting(spread):
+        return np.convolve(chance.normal(0, spread, 219), 0.6 ** np.arange(20), "valid")
+
+    shared = 8 * np.sin(np.arange(200) / 58) + lasting(3)
+    levels = [
+        (f"S{n}", NEW_YEAR + timedelta(days=day), p, None, t + offset(n, day, p) + chance.normal())
+        for n in range(stations)
+        for day, t in enumerate(shared + lasting(0.4) - 25)
+        for p in pressures[: chance.integers(2, 5)]
+        if chance.random() < 0.9
+    ]
+    places = [(f"S{n}", 40.0 + n // 8, float(n % 8)) for n in range(stations)]
+    placed = frame(spark, places, "station string, lat double, lon double")
+    found = rows_of(instrument_change_points(frame(spark, levels), placed))
+    return [(station, (day - NEW_YEAR.date()).days) for station, day, *_ in found]
+
+
+@pytest.mark.parametrize("stations", [1, 2, 3])
+def test_a_step_that_no_neighbour_lacks_is_not_a_shift(spark, stations):
+    assert shifts_found(spark, stations, lambda n, day, p: 6.0 * (day >= 100)) == []
+
+
+def test_a_network_without_shifts_gives_no_rows(spark):
+    assert shifts_found(spark, 64, lambda n, day, p: 0.0, seed=11) == []
+
+
+@pytest.mark.parametrize("shifted_above_hpa", [0, 600])
+def test_a_shift_is_found_in_low_ascents_and_in_the_lower_air(spark, shifted_above_hpa):
+    def offset(n, day, p):
+        return 4.0 * (n == 1 and day >= 100 and p > shifted_above_hpa)
+
+    found = shifts_found(spark, 3, offset, pressures=(850.0, 700.0, 500.0, 300.0))
+    assert found == [("S1", pytest.approx(100, abs=2))]
+
+
+def test_a_fault_between_standard_pressures_ranks_first_and_no_launch_is_left_out(spark):
+    chance = np.random.default_rng(9)
+    levels = [
+        ("A", NEW_YEAR + timedelta(hours=12 * n), p, None, (p - 850) / 14 + chance.normal())
+        for n in range(60)
+        for p in (850.0, 700.0, 500.0, round(chance.uniform(500, 850), 1))
+    ]
+    levels.append(("A", NEW_YEAR, 612.3, None, 12.0))
+    levels += [("new", NEW_YEAR, 700.0, None, -11.0), ("blank", NEW_YEAR, 700.0)]
+    levels.append(("wind only", NEW_YEAR, None, 3000.0, None, None, 9.0, 270.0))
+    ranked = bag(suspect_launch_scores(frame(spark, levels)))
+    assert len(ranked) == 63 and all(row[3] is not None for row in ranked[:-1])
+    assert ranked[0][:3] + ranked[0][5:7] == (1, "A", NEW_YEAR, "t", 612.3)
+    assert ranked[-1] == (63, "blank", NEW_YEAR, None, 0, None, None, None)
+
+
+def test_scores_ignore_the_order_and_the_repeats_of_rows(spark, awkward_data):
+    levels = Dataset(spark, awkward_data).soundings()
+    scores = bag(suspect_launch_scores(levels))
+    assert scores == bag(suspect_launch_scores(levels.union(levels.where("t > 0")).repartition(7)))
+    assert len(scores) == levels.select("station", "obs_time").distinct().count()
+
+
 def test_planted_faults_rank_first_and_name_their_measure(spark):
     chance = np.random.default_rng(8)
     faults = {("A", 5): [0, 15, 0, 0, 0], ("B", 9): [0, 0, 0, 0, 180]}
