@@ -4,7 +4,7 @@ Only the uptime table grows with the network. The others hold a few rows per dat
 functions over one label of them stay small.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -101,6 +101,19 @@ def pivot_band_stats(stats: DataFrame, bands: Sequence[str] = BANDS) -> DataFram
     return _pivot_bands(figures, ["window_label", "measure", "statistic", "date"], "figure", bands)
 
 
+def chart_series(
+    presence: DataFrame, stats: DataFrame, measures: Iterable[str], bands: Sequence[str] = BANDS
+) -> DataFrame:
+    """One row per window, ``chart`` and date. A chart is named after the stored column it shows."""
+    choices = [PageChoices(bands=bands, measure=measure) for measure in dict.fromkeys(measures)]
+    keys = ["window_label", "date", "band"]
+    figures = presence.unpivot(keys, ["pct_present"], "chart", "figure")
+    prefixes = [MEASURE_PREFIXES[choice.measure] for choice in choices]
+    if shown := [f"{p}_{suffix}" for p in prefixes for suffix in STATISTIC_SUFFIXES.values()]:
+        figures = figures.union(stats.unpivot(keys, shown, "chart", "figure"))
+    return _pivot_bands(figures, ["window_label", "chart", "date"], "figure", bands)
+
+
 def band_series(stats: DataFrame, choices: PageChoices) -> DataFrame:
     """The chosen bands and measure of one window's statistics, numbered in display order."""
     chosen = select_measure(filter_bands(stats, choices.bands), choices.measure)

@@ -48,9 +48,11 @@ def refresh_windows(
     """Replace the windows' rows in all four tables, even by nothing, and keep other labels.
 
     The levels are scanned twice, whatever the number of windows: once for the statistics, and
-    once for the station-days that the other three metrics share.
+    once for the station-days that the other three metrics share. Missing tables are created even
+    if there is no window.
     """
     if not windows:
+        MetricTables(spark, metrics_path).create_missing()
         return
     labels = [window.label for window in windows]
     levels = read_levels(spark, levels_path, between=span(windows))

@@ -6,11 +6,16 @@ from ascentry.operators.reports import PageChoices, page_figures
 from ascentry.sources.metric_tables import MetricTables
 
 
+def stored_metrics(spark: SparkSession, metrics_path: str) -> MetricTables:
+    """The metric tables in a folder. Raises if no refresh has created them."""
+    stored = MetricTables(spark, metrics_path)
+    if not stored.exist():
+        raise ValueError(f"no metrics have been stored in {metrics_path}")
+    return stored
+
+
 def read_report(
     spark: SparkSession, metrics_path: str, choices: PageChoices = PageChoices()
 ) -> DataFrame:
     """One row per figure. Only the chosen window is read; one without rows gives no figures."""
-    stored = MetricTables(spark, metrics_path)
-    if not stored.exist():
-        raise ValueError(f"no metrics have been stored in {metrics_path}")
-    return page_figures(stored.read(choices.window), choices)
+    return page_figures(stored_metrics(spark, metrics_path).read(choices.window), choices)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ascentry.operators import history, metrics, reports, sketches
 from ascentry.operators.lookback import look_back, look_backs
 from ascentry.operators.reports import PageChoices
-from ascentry.plans import refresh, requests
-from ascentry.plans.report import read_report
+from ascentry.plans import exports, refresh, requests
+from ascentry.plans.report import read_report, stored_metrics
 from ascentry.plans.summaries import COUNT_SKETCHES, QUANTILE_SKETCHES
 from ascentry.queries.dates import NOW, REPORT_END
 from ascentry.sources.dataset import Dataset
@@ -135,6 +135,33 @@ def publish_report(
     return read_report(spark, stored, choices)
 
 
+def export_metric_tables(
+    spark: SparkSession, data_dir: str, end: datetime = REPORT_END, now: datetime = NOW
+) -> DataFrame:
+    """Set up the metric tables from nothing, fill them, and export them in display order.
+
+    Setting up is a refresh of no windows. A page can read the tables from then on, and doing it
+    again once they are filled is harmless.
+    """
+    levels, stored = Dataset(spark, data_dir).path("soundings"), scratch_path(spark, "metrics")
+    refresh.refresh_metrics(spark, levels, stored, end, labels=[], now=now)
+    new = stored_metrics(spark, stored)
+    if not all(new.read_for_display(name, PageChoices.window).isEmpty() for name in new.tables):
+        raise RuntimeError(f"the new metric tables in {stored} already hold rows")
+    refresh.refresh_metrics(spark, levels, stored, end, now=now)
+    refresh.refresh_metrics(spark, levels, stored, end, labels=[], now=now)
+    return exports.export_tables(spark, stored, scratch_path(spark, "export"))
+
+
+def export_chart_series(
+    spark: SparkSession, data_dir: str, end: datetime = REPORT_END, now: datetime = NOW
+) -> DataFrame:
+    """Store the metrics, and write every chart of every window as a series in date order."""
+    levels, stored = Dataset(spark, data_dir).path("soundings"), scratch_path(spark, "metrics")
+    refresh.refresh_metrics(spark, levels, stored, end, now=now)
+    return exports.export_charts(spark, stored, scratch_path(spark, "charts"))
+
+
 def approx_band_stats_daily(
     spark: SparkSession, data_dir: str, end: datetime = REPORT_END
 ) -> DataFrame:

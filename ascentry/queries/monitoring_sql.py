@@ -163,3 +163,21 @@ REPLAY_REFRESH_REQUESTS = f"""{with_metrics(windowed(LEVELS, _LAST_REFRESHES))}
            (SELECT count(*) FROM stats WHERE window_label = r.window_label) AS stats_rows,
            (SELECT count(*) FROM uptime WHERE window_label = r.window_label) AS uptime_rows
     FROM {_LAST_REFRESHES} r"""
+
+EXPORT_METRIC_TABLES = f"""
+    SELECT metric_table, window_label,
+           row_number() OVER (PARTITION BY metric_table, window_label
+                              ORDER BY cycle, date, band, days_since_last, station) AS row_no,
+           * EXCLUDE (metric_table, window_label)
+    FROM ({REFRESH_METRICS})"""
+
+EXPORT_CHART_SERIES = f"""{with_metrics()},
+    figures AS (
+        SELECT window_label, date, band, 'pct_present' AS chart, pct_present AS figure FROM presence
+        UNION ALL BY NAME
+        FROM stats UNPIVOT INCLUDE NULLS (
+            figure FOR chart IN (t_med, t_p95, td_med, td_p95, wind_med, wind_p95)))
+    SELECT window_label, chart,
+           row_number() OVER (PARTITION BY window_label, chart ORDER BY date)::INT AS row_no,
+           date, {_band_columns("figure")}
+    FROM figures GROUP BY window_label, chart, date"""

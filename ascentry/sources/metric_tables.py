@@ -1,5 +1,6 @@
 """The four stored metric tables, each partitioned by window label."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from ascentry.operators.reports import DISPLAY_ORDER, filter_window
 from ascentry.schemas import METRIC_TABLES
 from ascentry.sources.tables import Table
 
-KEY_COLUMNS = ("metric_table", "window_label", "cycle", "date", "band", "station")
+KEY_COLUMNS = ("metric_table", "window_label", "row_no", "cycle", "date", "band", "station")
 
 
 class MetricTables:
@@ -25,6 +26,12 @@ class MetricTables:
         """Whether a refresh has created all four."""
         return all(table.exists() for table in self.tables.values())
 
+    def create_missing(self) -> None:
+        """Publish an empty, typed version of each table that has none yet."""
+        for table in self.tables.values():
+            if not table.exists():
+                table.replace(table.read())
+
     def read(self, label: str | None = None) -> dict[str, DataFrame]:
         """Each table's rows by its name, of all windows or of one."""
         labels = None if label is None else [label]
@@ -36,6 +43,12 @@ class MetricTables:
 
     def read_stacked(self) -> DataFrame:
         """All rows of all tables. ``metric_table`` names the table; columns it lacks are null."""
-        named = [rows.withColumn("metric_table", F.lit(name)) for name, rows in self.read().items()]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-        return stacked.select(*KEY_COLUMNS, *[n for n in stacked.columns if n not in KEY_COLUMNS])
+        return stack_tables(self.read())
+
+
+def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several metric tables in one, keys first."""
+    named = [rows.withColumn("metric_table", F.lit(name)) for name, rows in tables.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    keys = [name for name in KEY_COLUMNS if name in stacked.columns]
+    return stacked.select(*keys, *[name for name in stacked.columns if name not in keys])
