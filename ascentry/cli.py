@@ -13,13 +13,23 @@ from ascentry.functions.bands import BANDS
 from ascentry.operators.cleaning import ROLLING_DAYS, IngestRange
 from ascentry.operators.lookback import WINDOW_DAYS
 from ascentry.operators.reports import MEASURE_PREFIXES, PageChoices
-from ascentry.operators.stations import ACTIVE_PREFIXES, ACTIVE_YEAR
-from ascentry.plans import catch_up, daily, ingest, maintenance, refresh, requests, roster
+from ascentry.operators.stations import ACTIVE_PREFIXES, ACTIVE_YEAR, placed_stations
+from ascentry.plans import (
+    catch_up,
+    daily,
+    exports,
+    ingest,
+    maintenance,
+    products,
+    refresh,
+    requests,
+    roster,
+)
 from ascentry.plans.report import read_report
 from ascentry.schemas import RAW_LEVELS, REFRESH_REQUESTS
 from ascentry.session import build_session
 from ascentry.sources.downloads import watch_station_files
-from ascentry.sources.inventory import HEADING_LINES
+from ascentry.sources.inventory import HEADING_LINES, read_inventory
 from ascentry.sources.levels import Grain, read_levels
 from ascentry.sources.scratch import job_scratch, writer
 from ascentry.sources.tables import superseded
@@ -49,12 +59,18 @@ OPTIONS = {
     "prefixes": dict(nargs="+", default=ACTIVE_PREFIXES, help="beginnings of the ids to keep"),
     "year": dict(type=int, default=ACTIVE_YEAR, help="last year of an active station"),
     "skip-lines": dict(type=int, default=HEADING_LINES, help="heading lines of the inventory"),
-    "grain": dict(type=Grain, choices=list(Grain), help="partition length (default by size)"),
+    "grain": dict(type=Grain, choices=list(Grain), help="partition length of a new level table"),
     "max-runs": dict(type=int, help="stop after this many runs"),
     "interval": dict(help="such as '10 minutes'; without it, handle what is there and stop"),
     "window": dict(default=PageChoices.window, help="window label"),
     "bands": dict(nargs="*", choices=BANDS, default=list(BANDS), help="bands to show"),
     "measure": dict(choices=list(MEASURE_PREFIXES), default=PageChoices.measure),
+    "windows": dict(nargs="*", help="window labels (default all that are stored)"),
+    "measures": dict(nargs="*", choices=list(MEASURE_PREFIXES), default=list(MEASURE_PREFIXES)),
+    "format": dict(choices=list(exports.FORMATS), default="csv"),
+    "pressure": dict(type=float, default=500.0, help="pressure level to map, in hPa"),
+    "release": dict(required=True, help="folder for the released levels, quarantine and metrics"),
+    "maps": dict(required=True, help="table of gridded maps"),
     "prefix": dict(default="", help="show only stations whose id starts so"),
 }
 RANGE = "end days all-hours"
@@ -66,37 +82,40 @@ def _build_roster(spark: SparkSession, o: Options) -> None:
 
 
 def _import_levels(spark: SparkSession, o: Options) -> None:
-    """Make existing Parquet levels the content of a level table."""
+    """Make existing Parquet levels the content of a level table; --grain defaults by size."""
     maintenance.import_levels(spark, o.source, o.table, o.grain)
 
 
 def _ingest(spark: SparkSession, o: Options) -> None:
     """Upsert the roster stations' pulls. Without --end, each pull ends at its own run's end."""
-    _print_report(ingest.ingest_pulls(_pulls(spark, o), o.roster, o.table, o.rejects, _range(o)))
+    raw = _pulls(spark, o)
+    _print_report(ingest.ingest_pulls(raw, o.roster, o.table, o.rejects, _range(o), o.grain))
 
 
 def _ingest_files(spark: SparkSession, o: Options) -> None:
     """Upsert the roster stations' files. Without --end, the period ends now."""
-    wanted = _range(o, datetime.now(UTC))
-    _print_report(ingest.ingest_station_files(spark, o.files, o.roster, o.table, o.rejects, wanted))
+    paths, wanted = (o.files, o.roster, o.table, o.rejects), _range(o, datetime.now(UTC))
+    _print_report(ingest.ingest_station_files(spark, *paths, wanted, o.grain))
 
 
 def _catch_up(spark: SparkSession, o: Options) -> None:
     """Apply the runs that the log lacks, one at a time and in order."""
-    left = catch_up.catch_up(_pulls(spark, o), o.roster, o.table, o.log, _range(o), o.max_runs)
+    raw = _pulls(spark, o)
+    left = catch_up.catch_up(raw, o.roster, o.table, o.log, _range(o), o.max_runs, o.grain)
     print(f"{left} run(s) left")
 
 
 def _watch_pulls(spark: SparkSession, o: Options) -> None:
     """Upsert pulls as their files appear."""
     raw, schedule = watch_raw_levels(spark, o.pulls), Schedule(o.progress, o.interval)
-    loading.ingest_levels(raw, o.roster, o.table, o.rejects, schedule, _range(o)).awaitTermination()
+    stream = loading.ingest_levels(raw, o.roster, o.table, o.rejects, schedule, _range(o), o.grain)
+    stream.awaitTermination()
 
 
 def _watch_files(spark: SparkSession, o: Options) -> None:
     """Upsert station files as they appear."""
     files, schedule = watch_station_files(spark, o.files), Schedule(o.progress, o.interval)
-    loading.ingest_station_files(files, o.table, o.rejects, schedule).awaitTermination()
+    loading.ingest_station_files(files, o.table, o.rejects, schedule, o.grain).awaitTermination()
 
 
 def _refresh(spark: SparkSession, o: Options) -> None:
@@ -118,10 +137,34 @@ def _report(spark: SparkSession, o: Options) -> None:
     writer(figures.orderBy("section", "item_no", "series")).csv(o.output, header=True)
 
 
+def _export_metrics(spark: SparkSession, o: Options) -> None:
+    """Write each window of each metric table in display order."""
+    exports.export_tables(spark, o.metrics, o.output, o.windows, o.format)
+
+
+def _charts(spark: SparkSession, o: Options) -> None:
+    """Write the charts as series in date order, with one column per band."""
+    exports.export_charts(spark, o.metrics, o.output, o.windows, o.measures, o.bands, o.format)
+
+
+def _release(spark: SparkSession, o: Options) -> None:
+    """Publish the levels that pass all quality checks with their metrics; quarantine the rest."""
+    levels, release = read_levels(spark, o.table), daily.Home(o.release)
+    judged = products.publish_release(levels, release, o.end, grain=o.grain or Grain.DAY)
+    for verdict, rows in sorted(judged.groupBy("verdict").count().collect()):
+        print(f"{rows} {verdict}")
+
+
+def _maps(spark: SparkSession, o: Options) -> None:
+    """Store every cycle's gridded maps of height and temperature."""
+    placed = placed_stations(read_inventory(spark, o.inventory, o.skip_lines))
+    products.publish_maps(read_levels(spark, o.table), placed, o.maps, o.pressure)
+
+
 def _daily(spark: SparkSession, o: Options) -> None:
     """Build the roster, ingest and refresh. Give the same --end again to resume after a stop."""
-    end, home = o.end or datetime.now(UTC), daily.Home(o.home)
-    stages = daily.daily_update(_pulls(spark, o), o.inventory, home, end, active_year=o.year)
+    raw, end, home = _pulls(spark, o), o.end or datetime.now(UTC), daily.Home(o.home)
+    stages = daily.daily_update(raw, o.inventory, home, end, active_year=o.year, grain=o.grain)
     print("stages run:", *stages)
 
 
@@ -144,15 +187,19 @@ def _superseded(spark: SparkSession, o: Options) -> None:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "roster": (_build_roster, "inventory roster prefixes year skip-lines"),
     "import": (_import_levels, "source table grain"),
-    "ingest": (_ingest, f"pulls roster table rejects {RANGE}"),
-    "ingest-files": (_ingest_files, f"files roster table rejects {RANGE}"),
-    "catch-up": (_catch_up, f"pulls roster table log max-runs {RANGE}"),
-    "watch-pulls": (_watch_pulls, f"pulls roster table rejects progress interval {RANGE}"),
-    "watch-files": (_watch_files, "files table rejects progress interval"),
+    "ingest": (_ingest, f"pulls roster table grain rejects {RANGE}"),
+    "ingest-files": (_ingest_files, f"files roster table grain rejects {RANGE}"),
+    "catch-up": (_catch_up, f"pulls roster table grain log max-runs {RANGE}"),
+    "watch-pulls": (_watch_pulls, f"pulls roster table grain rejects progress interval {RANGE}"),
+    "watch-files": (_watch_files, "files table grain rejects progress interval"),
     "refresh": (_refresh, "table metrics end labels days"),
     "requests": (_serve_requests, "queue table metrics"),
     "report": (_report, "metrics output window bands measure prefix"),
-    "daily": (_daily, "inventory pulls home end year"),
+    "charts": (_charts, "metrics output windows measures bands format"),
+    "export-metrics": (_export_metrics, "metrics output windows format"),
+    "release": (_release, "table release end grain"),
+    "maps": (_maps, "table inventory skip-lines maps pressure"),
+    "daily": (_daily, "inventory pulls home end year grain"),
     "compact": (_compact, "table"),
     "export": (_export, "table output"),
     "superseded": (_superseded, "table"),

@@ -32,6 +32,17 @@ def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def destination(lat: str, lon: str, east_km: str, north_km: str) -> tuple[Column, Column]:
+    """The position at the end of the great circle that sets out along a displacement."""
+    arc, bearing = F.hypot(east_km, north_km) / EARTH_RADIUS_KM, F.atan2(east_km, north_km)
+    start, northward = F.radians(lat), F.sin(arc) * F.cos(bearing)
+    x = F.cos(start) * F.cos(arc) - F.sin(start) * northward
+    y = F.sin(arc) * F.sin(bearing)
+    z = F.sin(start) * F.cos(arc) + F.cos(start) * northward
+    turned = F.col(lon) + F.degrees(F.atan2(y, x))
+    return F.degrees(F.atan2(z, F.hypot(x, y))), (turned + 540) % 360 - 180
+
+
 def chord_of(distance_km: float) -> float:
     """The chord between two points that lie ``distance_km`` apart."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

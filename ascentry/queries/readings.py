@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ascentry.operators import climate, launches, quality
 from ascentry.operators.lookback import look_back, look_backs
 from ascentry.operators.stations import placed_stations
-from ascentry.plans import maintenance
-from ascentry.queries.dates import REPORT_END
+from ascentry.plans import maintenance, products
+from ascentry.queries.dates import NOW, REPORT_END
 from ascentry.queries.workspace import Workspace
 from ascentry.sources.dataset import Dataset
 
@@ -66,6 +66,15 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.temperature_outliers(Dataset(spark, data_dir).soundings())
 
 
+def quality_controlled_release(
+    spark: SparkSession, data_dir: str, end: datetime = REPORT_END, now: datetime = NOW
+) -> DataFrame:
+    """Publish the levels that pass all checks and their metrics; return every row's verdict."""
+    work = Workspace(spark, data_dir)
+    levels, grain = work.data.soundings(), work.grain_for("soundings")
+    return products.publish_release(levels, work.home, end, now, grain)
+
+
 def launch_to_launch_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band-edge temperature's change since the previous launch, to expose sudden jumps."""
     return quality.launch_to_launch_change(Dataset(spark, data_dir).soundings())

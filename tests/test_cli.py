@@ -94,3 +94,20 @@ def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
     assert f"ascentry {command}" in capsys.readouterr().out
+
+
+def test_from_stored_levels_to_a_release_its_exports_and_maps(run, tmp_path):
+    levels = [("USM1", utc(NOON), 500.0, 5500.0, t) for t in (-20.0, 99.0)]
+    pq.write_table(arrow(levels, LEVELS), tmp_path / "levels")
+    (tmp_path / "inventory").write_text(inventory_line("USM1"))
+    verdicts = run("release --table @levels --release @release --end 2025100200")
+    assert verdicts.splitlines() == ["1 impossible", "1 released"]
+
+    chosen = "--windows 7d --measures temperature --bands 850_500"
+    run(f"charts --metrics @release/metrics --output @charts {chosen}")
+    [series] = (tmp_path / "charts" / "window_label=7d" / "chart=t_med").glob("*.csv")
+    assert series.read_text() == "row_no,date,band_850_500\n1,2025-10-01,-20.0\n"
+    run("export-metrics --metrics @release/metrics --output @tables")
+    assert len(list((tmp_path / "tables").glob("*/window_label=*"))) == 4 * 6
+    run("maps --table @release/levels --inventory @inventory --skip-lines 0 --maps @maps")
+    assert list((tmp_path / "maps").rglob("*.parquet"))

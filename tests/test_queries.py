@@ -12,7 +12,7 @@ DATASETS = ("sample_data", "awkward_data", "empty_data")
 
 
 def stated_queries():
-    for area in ("monitoring", "inputs", "loading", "network", "readings", "streams"):
+    for area in ("monitoring", "inputs", "loading", "network", "readings", "weather", "streams"):
         queries = import_module(f"ascentry.queries.{area}")
         statements = import_module(f"ascentry.queries.{area}_sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
