@@ -25,6 +25,14 @@ TABLES = {
     "roster_lines": schemas.TEXT_LINES,
     "refresh_requests": schemas.REFRESH_REQUESTS,
 }
+# No broadcasts, and Spark's thresholds for skew scaled down to the size of a test.
+SKEW_AT_SMALL_SCALE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
 
 
 def utc(text: str) -> datetime:

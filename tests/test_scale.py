@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ascentry.operators import climate, launches, quality
+from ascentry.operators import cleaning, climate, drift, launches, quality, thermodynamics
+from ascentry.operators.groups import by_group_size
+from ascentry.operators.stations import restrict_to_roster
 from ascentry.queries import inputs, monitoring, network, readings
 from ascentry.session import overridden
 from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
-from tests.support import assert_same_table, physical_plan
+from ascentry.sources.scratch import materialize
+from tests.support import SKEW_AT_SMALL_SCALE, assert_same_table, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -19,6 +23,8 @@ from tests.support import assert_same_table, physical_plan
         (launches.interpolate_levels, 7),
         (quality.temperature_outliers, 15),
         (climate.clipped_level_means, 50),
+        (thermodynamics.launch_parameters, 7),
+        (thermodynamics.convective_energy, 7),
     ],
 )
 def test_groups_too_large_for_one_task_get_the_same_result(
@@ -68,3 +74,32 @@ def test_plans_need_no_single_task_no_product_and_no_python(spark, sample_data,
 def test_decoding_station_files_needs_no_shuffle(spark, sample_data):
     files = spark.read.parquet(Dataset(spark, sample_data).path("archive_files"))
     assert "Exchange" not in physical_plan(archive.scan_levels(files))
+
+
+def large_groups_apart(rows, stations):
+    return by_group_size(rows, ["station"], lambda part: part, lambda part: part, max_rows=1000)
+
+
+def sound_pulls(rows, stations):
+    return cleaning.usable_levels(rows, cleaning.skipped_pulls(rows, stations))
+
+
+def paths(rows, stations):
+    return drift.balloon_drift(rows, stations.withColumns({"lat": F.lit(1.0), "lon": F.lit(2.0)}))
+
+
+@pytest.mark.parametrize("operator", [restrict_to_roster, sound_pulls, large_groups_apart, paths])
+def test_joins_split_a_station_that_holds_a_third_of_the_rows(spark, operator):
+    rows = spark.range(0, 90_000, 1, 12).selectExpr(
+        "id as level_id",
+        "if(id % 3 = 0, '0', string(id % 1000)) as station",
+        "timestamp_seconds(0) as run_end",
+        "timestamp_seconds(id % 70) as obs_time",
+        *[f"double(id % {size}) as {name}" for name, size in {"gph": 9973, "wspd": 97}.items()],
+        "double(id % 359) as wdir",
+    )
+    stations = materialize(spark.range(900).selectExpr("string(id) as station"))
+    with overridden(spark, SKEW_AT_SMALL_SCALE):
+        result = operator(rows, stations)
+        assert result.toArrow().num_rows > 80_000
+    assert re.search(r"Join\(skew=true\)", physical_plan(result))
