@@ -34,19 +34,19 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-LONG_TOKEN = Rule("token", r"[A-Za-z0-9+/_-]{20,}")
+LONG_TOKEN = Rule("random", r"[A-Za-z0-9+/_-]{20,}")
 MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
 FALSE_DISCOVERY_RATE = 0.05
 PAGE_CHARS = 256
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Add, or replace, ``secrets``: the ``(kind, start, end)`` of each one in the whole ``text``.
+    """Add, or replace, ``secrets``: the ``(kind, start, end, encoding)`` of all in the ``text``.
 
-    Positions count code points from 0, end exclusive. Kinds are those of ``RULES``, and
-    ``random_<encoding>`` for a random token that no rule's secret covers. Spans of different kinds
-    may overlap; they are ordered by start, then by kind in that order. A null or empty text has
-    none. Every row is kept, repeated or not.
+    Positions count code points from 0, end exclusive. Kinds are those of ``RULES``, and ``random``
+    for what the battery finds, which alone has an encoding. Spans of different kinds may overlap;
+    they are ordered by start, then by kind in that order. A null or empty text has none, and a long
+    one is scanned whole. Every row is kept, repeated or not.
     """
     return docs.withColumn("secrets", _secrets(text_or_empty(), false_discovery_rate))
 
@@ -68,31 +68,22 @@ def redact_secrets(
 
 
 def _secrets(text: Column, false_discovery_rate: float) -> Column:
-    def ruled(order: int, rule: Rule) -> Column:
-        return F.transform(_matches(text, rule), lambda m: _span(m, order, F.lit(rule.kind)))
-
-    def uncovered(spans: Column) -> Column:
-        def keep(reach: Column) -> Column:
-            return F.filter(
-                spans,
-                lambda s, i: (s.order < len(RULES)) | (i == 0) | (s.end > F.get(reach, i - 1)),
-            )
-
-        return let(running(spans.end, F.greatest), keep)
-
-    found = [ruled(order, rule) for order, rule in enumerate(RULES)]
-    found.append(_random_spans(text, false_discovery_rate))
-    spans = let(F.sort_array(F.concat(*found)), uncovered)
-    fields = ("kind", "start", "end")
+    def ruled(rule: Rule) -> Column:
+        no_encoding = F.lit(None).cast("string")
+        return F.transform(_matches(text, rule), lambda match: _span(match, rule, no_encoding))
+
+    spans = F.sort_array(F.concat(*map(ruled, RULES), _random_spans(text, false_discovery_rate)))
+    fields = ("kind", "start", "end", "encoding")
     return F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in fields]))
 
 
-def _span(match: Column, order: int, kind: Column) -> Column:
+def _span(match: Column, rule: Rule, encoding: Column) -> Column:
     return F.struct(
         (match.end - F.length(match.value)).alias("start"),
-        F.lit(order).alias("order"),
+        F.lit((*RULES, LONG_TOKEN).index(rule)).alias("order"),
         match.end.alias("end"),
-        kind.alias("kind"),
+        F.lit(rule.kind).alias("kind"),
+        encoding.alias("encoding"),
     )
 
 
@@ -120,10 +111,8 @@ def _random_spans(text: Column, false_discovery_rate: float) -> Column:
     tested = F.transform(
         tokens, lambda m: F.struct(m.alias("match"), randomness.battery(m.value).alias("result"))
     )
-    return F.transform(
-        let(tested, discoveries),
-        lambda t: _span(t.match, len(RULES), F.concat(F.lit("random_"), t.result.encoding)),
-    )
+    found = let(tested, discoveries)
+    return F.transform(found, lambda t: _span(t.match, LONG_TOKEN, t.result.encoding))
 
 
 def _gaps(text: Column, spans: Column) -> Column:

@@ -15,7 +15,7 @@ MEMO_WORD_BYTES = 48
 # Unseen words are encoded this many at a time, each with a one-token word to mark its end.
 WORDS_PER_CALL = 64
 END_MARK = " ~"
-PROBE = "It's  12 o'clock,\n\nnaïve \t ΟΔΟΣ x  y \n"
+PROBE = "It's  12 o'clock,\n\nnaïve \t ΟΔΟΣ x\u00a0 y \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

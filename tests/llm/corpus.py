@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "Two words",
     "12345 67890 !!!",
     "It's  they'll\n\n\nwe've   <|endoftext|>  x<|endoftext|><|startoftext|> 'S",
-    "no  break\u0085   em　 wide    \n end  ",
-    "é ́ İstanbul ΟΔΟΣ ſ K \x00 \x1c �",
+    "no\u00a0 break\u0085 \u2003 em\u3000 wide \u1680 \u2028\n end  ",
+    "e\u0301 \u0301 İstanbul ΟΔΟΣ ſ K \x00 \x1c \ufffd",
     "😀😀 𝔘𝔫𝔦 漢字かな交じり文" * 40,
     "x" * 5000,
     " " * 3000 + "late",

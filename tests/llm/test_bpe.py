@@ -13,7 +13,7 @@ from ascentry.llm.vocabulary import WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_documents, with_clashes
 from tests.support import bag, frame, physical_plan
 
-PIECES = [*" \n\t\r'.1aZé漢😀 \u0085 　́\x1c", "'s", "'ll", "<|endoftext|>", "the"]
+PIECES = [*" \n\t\r'.1aZé漢😀\u00a0\u0085\u2003\u3000\u0301\x1c", "'s", "'ll", "<|endoftext|>", "the"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join))
 
 
