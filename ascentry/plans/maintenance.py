@@ -23,9 +23,9 @@ def import_levels(
     LevelTable(spark, table_path).load(read_levels(spark, source_path), grain)
 
 
-def upsert_levels(levels: DataFrame, table_path: str, grain: Grain | None = None) -> DataFrame:
+def upsert_levels(batch: Batch, table_path: str, grain: Grain | None = None) -> DataFrame:
     """Merge the best-ranked level of each key into the table, and say what happened to each."""
-    table, batch = LevelTable(levels.sparkSession, table_path, grain), Batch.stage(levels)
+    table = LevelTable(batch.levels.sparkSession, table_path, grain)
     table.upsert(batch)
     return table.read_outcomes(batch)
 

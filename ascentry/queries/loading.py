@@ -11,7 +11,7 @@ from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.queries.dates import LATEST_RUN_END, NOW, REPORT_END
 from ascentry.queries.workspace import Workspace
-from ascentry.sources.levels import LevelTable
+from ascentry.sources.levels import Batch, LevelTable
 from ascentry.sources.metric_tables import MetricTables
 from ascentry.sources.roster import read_roster_lines
 
@@ -75,8 +75,8 @@ def upsert_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usable pulls into the stored levels, and return what happened to each key."""
     work = Workspace(spark, data_dir)
     raw = work.data.raw_levels()
-    levels, table = run_together(spark, lambda: usable_levels(raw), work.restore_levels)
-    return maintenance.upsert_levels(levels, table)
+    batch, table = run_together(spark, lambda: Batch.stage(usable_levels(raw)), work.restore_levels)
+    return maintenance.upsert_levels(batch, table)
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:

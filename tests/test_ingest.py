@@ -10,7 +10,7 @@ from ascentry.plans.catch_up import catch_up, read_run_log
 from ascentry.plans.daily import daily_update
 from ascentry.plans.ingest import ingest_pulls, ingest_station_files
 from ascentry.sources.dataset import Dataset
-from ascentry.sources.levels import LevelTable
+from ascentry.sources.levels import Batch, LevelTable
 from ascentry.sources.metric_tables import MetricTables
 from tests.installation import NEXT_RUN, NOON, RUN, pulled, stopped_when_publishing
 from tests.support import NAN, bag, frame, rows_of, utc
@@ -66,7 +66,7 @@ def test_only_touched_months_are_rewritten(site):
 
 def test_an_interrupted_merge_loses_nothing_and_can_be_rerun(site):
     site.store((850.0, 10.0), (500.0, -10.0))
-    batch = usable_levels(site.raw(pulled(1, 850.0, 11.0), pulled(2, 700.0, 3.0)))
+    batch = Batch.stage(usable_levels(site.raw(pulled(1, 850.0, 11.0), pulled(2, 700.0, 3.0))))
     with stopped_when_publishing(site.table):
         maintenance.upsert_levels(batch, site.table)
     assert site.stored() == [(500, -10), (850, 10)]

@@ -64,9 +64,10 @@ def test_ranks_count_within_a_feed_and_the_later_merge_wins_between_feeds(spark,
 @pytest.mark.parametrize("grain", Grain)
 def test_times_beyond_the_years_1_to_9999_are_merged(site, grain):
     times = ["9999-12-31T23:00:00-05:00", "0001-01-01 00:00:00+05:00", NOON]
-    levels = usable_levels(site.raw(*[pulled(n, time=time) for n, time in enumerate(times)]))
+    raw = site.raw(*[pulled(n, time=time) for n, time in enumerate(times)])
+    batch = Batch.stage(usable_levels(raw))
     for outcome in ("inserted", "unchanged"):
-        assert bag(upsert_levels(levels, site.table, grain), "outcome") == [(outcome,)] * 3
+        assert bag(upsert_levels(batch, site.table, grain), "outcome") == [(outcome,)] * 3
     assert len(site.stored()) == 3
 
 
