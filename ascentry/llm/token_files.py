@@ -79,18 +79,24 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
             ids = unpack(row["segment"], first - row["start"], stop - row["start"])
             yield pa.record_batch({"start": [first], "ids": [ids.astype(np.int32)]})
 
-    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-    wanted = _placed_segments(spark, path).where(overlaps).select("start", "segment")
-    return wanted.mapInArrow(unpack_range, "start long, ids array<int>")
+    # Knowing the parts lets the scan skip the row groups of all others.
+    holders = [f"max(part) filter (where part_start <= {max(n, 0)})" for n in (start, stop - 1)]
+    first_part, last_part = _index(spark, path).selectExpr(*holders).first()
+    nearby = _placed_segments(spark, path).where(F.col("part").between(first_part, last_part))
+    wanted = nearby.where(f"start < {stop} and start + n_tokens > {start}")
+    return wanted.select("start", "segment").mapInArrow(unpack_range, "start long, ids array<int>")
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
 
 
+def _index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(INDEX).parquet(f"{path}/index")
+
+
 def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
-    index = spark.read.schema(INDEX).parquet(f"{path}/index")
-    placed = _segments(spark, path).join(index, "part")
+    placed = _segments(spark, path).join(_index(spark, path), "part")
     return placed.withColumn("start", F.col("part_start") + F.col("offset"))
 
 

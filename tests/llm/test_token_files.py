@@ -75,6 +75,7 @@ def test_an_empty_corpus_reads_as_empty(spark, tmp_path):
     source = tokenizer_file(queries.WORD_BPE)
     token_files.write_tokens(documents(spark, []), str(tmp_path), source, 1)
     assert token_files.read_tokens(spark, str(tmp_path)).collect() == []
+    assert token_files.read_range(spark, str(tmp_path), 0, 9).collect() == []
 
 
 def test_the_index_of_a_stored_corpus(spark, sample_data):
