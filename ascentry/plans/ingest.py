@@ -73,8 +73,11 @@ def ingest_station_files(
     """
     if wanted.end is None:
         raise ValueError("station files belong to no run, so the range needs an end")
-    downloads = archive.tag_station(read_station_files(spark, files_path))
-    files = restrict_to_roster(downloads, read_roster(spark, roster_path))
+
+    def on_roster(listing: DataFrame) -> DataFrame:
+        return restrict_to_roster(archive.tag_station(listing), read_roster(spark, roster_path))
+
+    files = archive.tag_station(read_station_files(spark, files_path, choose=on_roster))
     table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, CORRUPT_FILES)
     rejects.replace(archive.corrupt_files(archive.check_files(files)))
     levels = archive.decode_levels(files.join(rejects.read(), "station", "left_anti"))

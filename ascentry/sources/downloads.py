@@ -11,7 +11,7 @@ like ``12_USM00000001-data.txt``, and for a name without one the file's modifica
 
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from gzip import BadGzipFile, GzipFile
 from typing import BinaryIO
 from urllib.parse import quote
@@ -34,11 +34,17 @@ NUMBERED_NAME = r"\A(-?\d+)_(.*)"
 
 
 def read_station_files(
-    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    folder: str,
+    piece_bytes: int = PIECE_BYTES,
+    choose: Callable[[DataFrame], DataFrame] = lambda listing: listing,
 ) -> DataFrame:
-    """The texts of all files under ``folder``."""
+    """The texts of the files under ``folder``.
+
+    ``choose`` filters them by ``file_id`` and ``file_name``, before any is unpacked or cut.
+    """
     listed = spark.read.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
-    files = _identified(listed)
+    files = choose(_identified(listed))
     if files.where(~_is_ordinary(piece_bytes)).count():
         return _in_pieces(files, piece_bytes)
     return _whole(files)

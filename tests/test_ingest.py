@@ -77,9 +77,10 @@ def test_an_interrupted_merge_loses_nothing_and_can_be_rerun(site):
 def test_a_corrupt_file_rejects_its_station_with_a_reason(spark, site, tmp_path):
     downloads, sound = tmp_path / "downloads", f"{header_line()}\n{level_line()}\n"
     downloads.mkdir()
-    # The damaged line is made up for the test.
+    # The damaged line and archive are made up for the test.
     for name, text in {"A-1.txt": sound, "A-2.txt": sound + "cut", "B-1.txt": sound}.items():
         (downloads / name).write_text(text)
+    (downloads / "unlisted-1.txt.zip").write_text("not a zip archive")
     report = ingest_station_files(
         spark, str(downloads), site.roster, site.table, site.rejects, IngestRange(RUN)
     )
