@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ascentry.models.dewpoint import DewpointModel
 from ascentry.operators import cleaning, climate, drift, launches, quality, thermodynamics
 from ascentry.operators.groups import by_group_size
 from ascentry.operators.stations import restrict_to_roster
@@ -88,7 +89,14 @@ def paths(rows, stations):
     return drift.balloon_drift(rows, stations.withColumns({"lat": F.lit(1.0), "lon": F.lit(2.0)}))
 
 
-@pytest.mark.parametrize("operator", [restrict_to_roster, sound_pulls, large_groups_apart, paths])
+def dewpoints(rows, stations):
+    levels = rows.selectExpr("*", "500D as pressure", "wspd as t", "wspd - wdir / 50 as td")
+    return DewpointModel.fit(levels).estimate(levels)
+
+
+@pytest.mark.parametrize(
+    "operator", [restrict_to_roster, sound_pulls, large_groups_apart, paths, dewpoints]
+)
 def test_joins_split_a_station_that_holds_a_third_of_the_rows(spark, operator):
     rows = spark.range(0, 90_000, 1, 12).selectExpr(
         "id as level_id",
