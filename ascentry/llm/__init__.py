@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library depends on this subpackage. Its task code travels with each job, so
-executors need the third-party libraries but no copy of the package.
+All of them read whole texts, accept empty tables, and are not disturbed by columns that they do not
+name. Nothing else in the library depends on this subpackage. Its task code travels with each job,
+so executors need the third-party libraries but no copy of the package.
 """
 
 import sys

@@ -51,7 +51,7 @@ def rotate_perspectives(
     make nobody a participant, and a part with nothing else has one row with a null speaker.
     Turns are ordered by number, null last, then by speaker and text, and repeated rows all appear.
     A null speaker is ``unknown``, a null text is empty, and null ids are one conversation. Other
-    columns are ignored.
+    columns are ignored, and no turns give no rows.
     """
     messages = turns.select(
         F.struct("conv_id").alias("conversation"),

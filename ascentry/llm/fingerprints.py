@@ -6,6 +6,7 @@ choice of that many blocks, which moves them to the front, so close fingerprints
 of at least one table.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import combinations
 
@@ -56,8 +57,9 @@ def near_pairs(
 ) -> DataFrame:
     """Every two distinct values ``a < b`` of ``fingerprint`` within the radius, and ``distance``.
 
-    Null fingerprints take no part and repeated ones count once. More ``key_blocks`` make more
-    tables with longer prefixes; like ``tile_rows``, they change the cost but not the result.
+    Null fingerprints take no part, repeated ones count once, and no rows give no pairs. More
+    ``key_blocks`` make more tables with longer prefixes; like ``tile_rows``, they change the cost
+    but not the result.
     """
 
     def list_pairs(masks: list[int], tile: pa.Table, pairs: Pairs) -> pa.Table:
@@ -116,7 +118,14 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return materialize(known.groupBy("fingerprint").agg(F.count("*").alias("n")))
 
 
-def _search(distinct, radius, key_blocks, tile_rows, compare, schema) -> DataFrame:
+def _search(
+    distinct: DataFrame,
+    radius: int,
+    key_blocks: int,
+    tile_rows: int,
+    compare: Callable[[list[int], pa.Table, Pairs], pa.Table],
+    schema: str,
+) -> DataFrame:
     if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
         raise ValueError(f"radius and key_blocks must make between 1 and {BITS} blocks")
     tables = list(combinations(block_masks(radius + key_blocks), key_blocks))

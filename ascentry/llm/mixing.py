@@ -42,7 +42,8 @@ def plan_mix(
 
     Null is a source like any other, a null size is 0, and a document of size 0 gets only its
     source's whole passes. Every row counts, repeated or without id, and the same rows and seed give
-    the same mix. Columns with the four names are replaced. ``docs`` is read twice.
+    the same mix. Columns with the four names are replaced, and no rows give no rows. ``docs`` is
+    read twice.
     """
     size = word_count() if size is None else size
     draw = F.xxhash64("doc_id", F.lit(seed))

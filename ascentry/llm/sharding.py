@@ -5,9 +5,10 @@ Rebalancing, also to another number of shards, edits the map and stores it as a
 
     <folder>/0000000003.json
 
-Only the records of slots that changed hands have to move, and earlier versions stay readable.
 Equal texts form a *group* and share a slot, so that a shard can be de-duplicated on its own. A
 group that alone would fill half a shard is spread by ``doc_id`` instead, and the map lists it.
+Only the records of slots that changed hands, or of groups that joined or left that list, have to
+move. Earlier versions stay readable.
 """
 
 import heapq
@@ -43,7 +44,8 @@ class SlotMap:
 def measure(docs: DataFrame) -> DataFrame:
     """Add ``size``, the UTF-8 bytes of ``text`` plus a separator, and ``group``, its hash.
 
-    A null text counts as empty. Columns with these names are replaced.
+    A null text counts as empty and a long one in full. Every row is kept, repeated or not, and
+    columns with these names are replaced.
     """
     size = F.octet_length(text_or_empty()).cast("long") + 1
     return docs.withColumns({"size": size, "group": F.xxhash64(text_or_empty())})
@@ -62,7 +64,8 @@ def rebalance(
 
     Slots move until the shards differ by at most ``tolerance`` of their mean, or no move helps.
     The first version fixes the number of ``slots``, and a map that needs no edit is not stored
-    again. Only a sum for each slot, and fewer than two groups per shard, are fetched.
+    again. Without records, the slots are dealt evenly. Only a sum for each slot, and fewer than two
+    groups per shard, are fetched.
     """
     spark = records.sparkSession
     old = read_map(spark, folder) or SlotMap(0, 0, [-1] * slots, [])

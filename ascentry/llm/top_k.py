@@ -42,7 +42,8 @@ def top_k_search(
     the smaller id, and with fewer than k candidates all are returned. Rows with a null id, vector
     or component take no part, and of rows that share an id only the smallest vector does. A short
     vector counts as padded with zeros, and scores stop at the range of a long. ``exclude_self``
-    keeps a query from finding its own id. Block sizes change the cost, never the result.
+    keeps a query from finding its own id. If either input is empty, so is the result. Block sizes
+    change the cost, never the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
