@@ -6,7 +6,8 @@ cut into *pieces* that begin at a header line, which are then spread over the ta
 can be pieces, the column ``lines_before`` places each in its file.
 
 ``file_id`` says which of two files is the later download. It is the number in front of a name
-like ``12_USM00000001-data.txt``, and for a name without one the file's modification time.
+like ``12_USM00000001-data.txt``, and for a name without one the file's modification time. A
+folder should use one of the two forms, since a file without a number outranks all numbered ones.
 """
 
 import zipfile
