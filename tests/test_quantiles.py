@@ -116,7 +116,7 @@ def test_stored_sketches_follow_an_ingest(spark, site):
     COUNT_SKETCHES.rebuild(LevelTable(spark, site.table).read(), path)
     later = [pulled(n, station=name, time="2025-10-03 00:00:00") for n, name in enumerate("AB")]
     report = ingest_pulls(site.raw(*later), site.roster, site.table, site.rejects)
-    COUNT_SKETCHES.update(LevelTable(spark, site.table), path, report.dates)
+    COUNT_SKETCHES.update(LevelTable(spark, site.table), path, report.days)
     counts = window_counts(COUNT_SKETCHES.read(spark, path), look_backs("2025100300", ["7d"]))
     assert rows_of(counts) == [("7d", 4, 2, 3)]
 
