@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ascentry.functions.values import computed_once
 from ascentry.llm.batches import Ragged, bit_totals, map_texts, text_slices
 from ascentry.llm.columns import carried
 from ascentry.sources.scratch import materialize
@@ -105,8 +106,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         score = shares[np.arange(len(texts)), best]
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
-    verdict = map_texts("text", predict, "lang_pred string, score double").alias("verdict")
-    return docs.select(carried(docs, ["lang_pred", "score"]), verdict).select("row.*", "verdict.*")
+    verdict = computed_once(map_texts("text", predict, "lang_pred string, score double"))
+    judged = docs.select(carried(docs, ["lang_pred", "score"]), verdict.alias("verdict"))
+    return judged.select("row.*", "verdict.*")
 
 
 def corrected_shares(texts: pa.Array, cells: np.ndarray, false_rates: np.ndarray) -> np.ndarray:
