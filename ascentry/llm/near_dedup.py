@@ -60,7 +60,9 @@ def near_duplicate_groups(
     id that links reach. Null and empty texts are therefore one group. Repeated rows get repeated
     results, a null id names a group only if it has no other, and other columns are ignored.
     """
-    grouped = _group(docs, shingle_words, max_distance, tile_rows)
+    members, labels = _group(docs, shingle_words, max_distance, tile_rows)
+    # Both sides are plain tables, so Spark splits the partition of a very common fingerprint.
+    grouped = members.join(labels, "fingerprint")
     return grouped.selectExpr("member.doc_id", "fingerprint", "head.doc_id as component_id")
 
 
@@ -71,11 +73,13 @@ def drop_near_duplicates(
 
     Between rows with equal ids, a hash of the text decides, and then the other columns.
     """
-    grouped = _group(docs, shingle_words, max_distance, TILE_ROWS)
-    heads = grouped.where("member = head").select("member").distinct()
+    _, labels = _group(docs, shingle_words, max_distance, TILE_ROWS)
+    # With a plain string as their key, the join and the window share one shuffle of the texts.
+    heads = labels.select(F.to_json("head").alias("member")).distinct()
+    rows = docs.select(F.to_json(_member()).alias("member"), carried(docs))
     other_columns = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("member").orderBy(other_columns))
-    kept = docs.select(_member(), carried(docs)).join(heads, "member", "left_semi")
+    kept = rows.join(heads, "member", "left_semi")
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
 
@@ -111,8 +115,10 @@ def _member() -> Column:
     ).alias("member")
 
 
-def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each ``member`` with its ``fingerprint`` and the ``head``, or first member, of its group."""
+def _group(
+    docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``member``'s fingerprint, and each fingerprint's ``head``: its group's first member."""
     members = materialize(
         docs.select(_member(), shingle_fingerprint("text", shingle_words).alias("fingerprint"))
     )
@@ -124,8 +130,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
     heads = components.join(materialize(heads.agg(F.min("first").alias("head"))), "component")
     labels = distinct.join(heads, "fingerprint", "left")
     labels = labels.select("fingerprint", F.coalesce("head", "first").alias("head"))
-    # Both sides are plain tables, so Spark splits the partition of a very common fingerprint.
-    return members.join(materialize(labels), "fingerprint")
+    return members, materialize(labels)
 
 
 def _fingerprint_texts(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -6,9 +6,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ascentry.llm import queries
 from ascentry.llm.vocabulary import tokenizer_file
+from ascentry.session import overridden
 from ascentry.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, write_table
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 CLEAN = [(i, prose(i, 100), "en", "ab"[i % 2]) for i in range(40)]
 
@@ -38,3 +39,13 @@ def test_stages_take_odd_rows_and_no_rows(spark, name, stage):
     if name != "bpe_encode":
         assert result.dtypes == docs.dtypes
     assert stage(spark, documents(spark, []), "").collect() == []
+
+
+def test_texts_are_judged_once_and_shuffled_once(spark, tmp_path):
+    docs = queries.read_table(spark, write_table(tmp_path, CLEAN))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        languages = physical_plan(corpus_pipeline.keep_known_languages(spark, docs, ""))
+        survivors = physical_plan(corpus_pipeline.drop_near_duplicates(spark, docs, ""))
+    assert languages.count("ArrowEvalPython") == 1
+    # One exchange for the texts, and one for the keys of those that stay.
+    assert survivors.count("Exchange") == 2
