@@ -50,6 +50,9 @@ def refresh_windows(
     The levels are scanned twice, whatever the number of windows: once for the statistics, and
     once for the station-days that the other three metrics share. Missing tables are created even
     if there is no window.
+
+    No table is published until all four are written, so a computation that fails changes none of
+    them. Old and new figures stand side by side only while four small files are being written.
     """
     if not windows:
         MetricTables(spark, metrics_path).create_missing()
@@ -57,9 +60,10 @@ def refresh_windows(
     labels = [window.label for window in windows]
     levels = read_levels(spark, levels_path, between=span(windows))
     tables = MetricTables(spark, metrics_path).tables
+    prepared = {}
 
     def store(name: str, rows: DataFrame) -> None:
-        tables[name].replace(rows, labels)
+        prepared[name] = tables[name].prepare(rows, labels)
 
     def store_statistics() -> None:
         store("band_stats_daily", metrics.band_stats_daily(levels, windows))
@@ -76,4 +80,6 @@ def refresh_windows(
 
     with job_scratch(spark):
         run_together(spark, store_statistics, store_counts)
+    for name, table in tables.items():
+        table.publish(prepared[name])
     log.info("refreshed %s in %s", ", ".join(labels), metrics_path)

@@ -94,6 +94,15 @@ class Table:
 
         A named partition that gets no rows is cleared. Other partitions stay as they are.
         """
+        self.publish(self.prepare(rows, partitions, notes))
+
+    def prepare(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """The slow half of ``replace``: write the rows, which no reader sees before ``publish``."""
         number = self.version.number + 1
         written = self._write(rows, f"{WRITE_PREFIX}{number}-{uuid4().hex[:8]}")
         kept = {}
@@ -102,10 +111,12 @@ class Table:
             if strays := written.keys() - replaced:
                 raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
             kept = {k: v for k, v in self.version.partitions.items() if k not in replaced}
-        version = Version(number, kept | written, {**self.version.notes, **(notes or {})})
-        folders.write_small_file(
-            self.spark, f"{self.path}/{VERSIONS}/{number:010d}.json", json.dumps(asdict(version))
-        )
+        return Version(number, kept | written, {**self.version.notes, **(notes or {})})
+
+    def publish(self, version: Version) -> None:
+        """Make a prepared version the one that readers see."""
+        path = f"{self.path}/{VERSIONS}/{version.number:010d}.json"
+        folders.write_small_file(self.spark, path, json.dumps(asdict(version)))
         self.version = version
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

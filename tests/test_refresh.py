@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -31,6 +32,16 @@ def test_a_refresh_replaces_its_labels_even_by_nothing_and_keeps_others(spark, s
     assert refresh("2020010100", "7d") == [row for row in both if row[1] == "30d"]
 
 
+@pytest.mark.parametrize("failing", ["band_stats_daily", "station_uptime"])
+def test_a_metric_that_fails_leaves_all_four_tables_as_they_were(spark, site, metrics, failing):
+    refresh_metrics(spark, site.table, metrics, labels=["7d"], now=NOW)
+    before = bag(MetricTables(spark, metrics).read_stacked())
+    with patch(f"ascentry.operators.metrics.{failing}", side_effect=RuntimeError("for the test")):
+        with pytest.raises(RuntimeError, match="for the test"):
+            refresh_metrics(spark, site.table, metrics, "2020010100", ["7d"], now=NOW)
+    assert len(before) == 6 and bag(MetricTables(spark, metrics).read_stacked()) == before
+
+
 def test_an_unknown_label_is_refused_before_any_write(spark, site, metrics):
     with pytest.raises(ValueError, match="2wk"):
         refresh_metrics(spark, site.table, metrics, labels=["7d", "2wk"])
