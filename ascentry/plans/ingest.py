@@ -69,7 +69,8 @@ def ingest_station_files(
 ) -> IngestReport:
     """Upsert the roster stations' files. One corrupt file rejects all files of its station.
 
-    The table at ``rejects_path`` gets the corrupt files, with their stations and the reason.
+    The table at ``rejects_path`` gets the corrupt files, with their stations and the reason. Each
+    file is read and unpacked once, so what is loaded is the very text that was checked.
     """
     if wanted.end is None:
         raise ValueError("station files belong to no run, so the range needs an end")
@@ -77,11 +78,12 @@ def ingest_station_files(
     def on_roster(listing: DataFrame) -> DataFrame:
         return restrict_to_roster(archive.tag_station(listing), read_roster(spark, roster_path))
 
-    files = archive.tag_station(read_station_files(spark, files_path, choose=on_roster))
+    files = read_station_files(spark, files_path, choose=on_roster)
     table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, CORRUPT_FILES)
-    rejects.replace(archive.corrupt_files(archive.check_files(files)))
-    levels = archive.decode_levels(files.join(rejects.read(), "station", "left_anti"))
     with job_scratch(spark):
+        levels, corrupt = archive.check_and_decode(files, wanted.keeps())
+        rejects.replace(corrupt)
+        levels = levels.join(rejects.read(), "station", "left_anti")
         return _load(rank_by_file(levels), wanted, table, rejects)
 
 

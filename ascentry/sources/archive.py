@@ -82,11 +82,36 @@ def audit_files(files: DataFrame) -> DataFrame:
 def corrupt_files(checked: DataFrame) -> DataFrame:
     """The corrupt ones among checked files, each with a ``reason`` for people to read."""
     reason = F.format_string("%d bad line(s), the first at line %d", "bad_lines", "first_bad_line")
-    return checked.where("outcome = 'corrupt'").select(
+    return checked.where("bad_lines > 0").select(
         "station", "file_id", "file_name", reason.alias("reason")
     )
 
 
+def check_and_decode(files: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``wanted`` levels and the ``corrupt_files``, from a single reading of the texts.
+
+    The reading happens when this is called. The levels include those of a corrupt file's sound
+    pieces, since it is for the caller to say how much a corrupt file takes with it.
+    """
+    corrupt = F.col("bad_lines") > 0
+    checked = _with_bad_lines(files).withColumns(
+        {
+            "fault": F.when(corrupt, F.struct("file_name", "bad_lines", "first_bad_line")),
+            "file_text": F.when(~corrupt, F.col("file_text")),
+        }
+    )
+    rows = materialize(decode_levels(checked).where(wanted | _has_fault(checked)))
+    faults = (
+        rows.where(_has_fault(rows))
+        .groupBy("station", "file_id", "fault.file_name")
+        .agg(
+            F.sum("fault.bad_lines").alias("bad_lines"),
+            F.min("fault.first_bad_line").alias("first_bad_line"),
+        )
+    )
+    return rows.where(~_has_fault(rows)).drop("fault"), corrupt_files(faults)
+
+
 def sound_files(files: DataFrame) -> DataFrame:
     """The rows of the files without a bad line. Whole files are checked in passing."""
     if "lines_before" not in files.columns:
@@ -102,18 +127,19 @@ def without_files(files: DataFrame, unwanted: DataFrame) -> DataFrame:
 def decode_levels(files: DataFrame) -> DataFrame:
     """One row per level line of files that are known to have no bad line.
 
-    Launches with an unknown hour cannot be placed in time and are skipped.
+    Launches with an unknown hour cannot be placed in time and are skipped. A row that brings a
+    ``fault`` in place of its text is passed on as one row without a level.
     """
     hours = F.unix_date("launch_date").cast("bigint") * 24 + F.col("launch_hour")
     launches = (
         _launches(files)
-        .where(F.col("launch_hour").isNotNull())
+        .where(F.col("launch_hour").isNotNull() | _has_fault(files))
         .withColumn("obs_time", F.timestamp_seconds(hours * 3600))
     )
     line = F.col("line")
     fields = (
-        launches.select("*", F.posexplode("following").alias("place", "line"))
-        .where(~_is_blank(line))
+        launches.select("*", F.posexplode_outer("following").alias("place", "line"))
+        .where(~_is_blank(line) | _has_fault(files))
         .withColumns({n: characters(line, at).try_cast("int") for n, at in LEVEL_FIELDS.items()})
     )
 
@@ -132,6 +158,7 @@ def decode_levels(files: DataFrame) -> DataFrame:
         ((reading("t_tenths") - reading("depression_tenths")) / 10).alias("td"),
         (reading("speed_tenths") / 10).alias("wspd"),
         reading("degrees").alias("wdir"),
+        *_fault_column(files),
     )
 
 
@@ -205,6 +232,14 @@ def _lines_before(files: DataFrame) -> Column:
     return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("bigint")
 
 
+def _fault_column(rows: DataFrame) -> list[str]:
+    return ["fault"] if "fault" in rows.columns else []
+
+
+def _has_fault(rows: DataFrame) -> Column:
+    return F.isnotnull("fault") if _fault_column(rows) else F.lit(False)
+
+
 def _launches(files: DataFrame) -> DataFrame:
     """One row per header, with its ``line_no`` and the lines ``following`` up to the next."""
     lines, starts = F.col("lines"), F.col("starts")
@@ -218,12 +253,14 @@ def _launches(files: DataFrame) -> DataFrame:
             F.slice(lines, line_no + 1, next_header - line_no - 1).alias("following"),
         )
 
+    launches = F.inline_outer(F.transform(starts, launch))
     *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
     return (
         tag_station(files)
         .withColumns({"lines_before": _lines_before(files), "lines": F.split("file_text", "\n")})
         .withColumn("starts", F.array_compact(marks))
-        .select("file_id", "station", F.inline(F.transform(starts, launch)))
+        .select("file_id", "station", *_fault_column(files), launches)
+        .where(F.isnotnull("header") | _has_fault(files))
         .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))
         .withColumn("launch_hour", F.nullif(hour.try_cast("int"), F.lit(UNKNOWN_HOUR)))
     )

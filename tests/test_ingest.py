@@ -1,3 +1,4 @@
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,9 @@ from ascentry.plans import maintenance
 from ascentry.plans.catch_up import catch_up, read_run_log
 from ascentry.plans.daily import daily_update
 from ascentry.plans.ingest import ingest_pulls, ingest_station_files
+from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
+from ascentry.sources.downloads import read_station_files
 from ascentry.sources.levels import Batch, LevelTable
 from ascentry.sources.metric_tables import MetricTables
 from tests.installation import NEXT_RUN, NOON, RUN, pulled, stopped_when_publishing
@@ -89,6 +92,21 @@ def test_a_corrupt_file_rejects_its_station_with_a_reason(spark, site, tmp_path)
     assert report.rows_ingested == 1 and site.stored("station") == [("B",)]
 
 
+def test_one_reading_gives_both_the_levels_and_the_corrupt_files(spark, tmp_path):
+    launch = f"{header_line()}\n{level_line()}\n"
+    # The damaged lines are made up for the test.
+    texts = {"1_A-x": launch * 3, "2_B-x": launch + f"{launch}cut\n" * 2, "3_C-x": header_line()}
+    for name, text in {**texts, "4_D-x": ""}.items():
+        (tmp_path / f"{name}.txt.gz").write_bytes(gzip.compress(text.encode()))
+    pieces = read_station_files(spark, str(tmp_path), piece_bytes=16)
+    levels, corrupt = archive.check_and_decode(pieces, IngestRange(RUN).keeps())
+
+    for file in tmp_path.glob("*.gz"):
+        file.write_bytes(b"replaced by a later download")
+    assert bag(levels, "station", "line_no") == [("A", 2), ("A", 4), ("A", 6), ("B", 2)]
+    assert rows_of(corrupt) == [("B", 2, "B-x.txt.gz", "2 bad line(s), the first at line 5")]
+
+
 def test_catching_up_gives_the_same_log_after_stops_at_every_step(spark, site):
     site.store((850.0, 10.0), (850.0, 10.0))
     raw = site.raw(
