@@ -37,7 +37,14 @@ MILLION = 1_000_000
 
 
 def suspect_launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFrame:
-    """One row for every launch, with ``rank_no`` 1 for the most unusual.
+    """The ``launch_scores``, with ``rank_no`` 1 for the most unusual and the unscored last."""
+    scores = launch_scores(levels, min_readings)
+    ranked = number_rows(scores, [F.desc("score"), *LAUNCH_KEY])
+    return ranked.select(F.col("row_no").alias("rank_no"), *scores.columns)
+
+
+def launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFrame:
+    """One row for every launch, which says how unusual it is.
 
     A measure's normal is its median and spread for the station, calendar month and layer. With
     fewer than ``min_readings`` there, it is the station's for all months, and then the network's.
@@ -45,7 +52,7 @@ def suspect_launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFram
     Deviations are counted in spreads. The ``score`` is the mean of a launch's typical (root mean
     square) and its largest one: about 2 for an ordinary launch, over 5 with one gross fault and 10
     if it is wrong throughout. The ``worst_`` columns name the reading to look at first. A launch
-    without any reading has no score and comes last.
+    without any reading has no score.
     """
     readings = materialize(_readings(levels))
     deviations = [
@@ -62,7 +69,7 @@ def suspect_launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFram
     counted = F.when(size > MAX_DEVIATION, MAX_DEVIATION).otherwise(size)
     typical = F.sqrt(F.try_divide(F.sum(F.floor(MILLION * counted**2)), F.count(size)) / MILLION)
     worst = F.max(F.when(size.isNotNull(), F.struct(size, "measure", "pressure")))
-    scores = (
+    return (
         readings.join(_normals(readings, min_readings), SCOPES[0])
         .select(*LEVEL_KEY, F.inline(F.array(*deviations)))
         .groupBy(*LAUNCH_KEY)
@@ -74,8 +81,6 @@ def suspect_launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFram
             worst["size"].alias("worst_deviation"),
         )
     )
-    ranked = number_rows(scores, [F.desc("score"), *LAUNCH_KEY])
-    return ranked.select(F.col("row_no").alias("rank_no"), *scores.columns)
 
 
 def _readings(levels: DataFrame) -> DataFrame:

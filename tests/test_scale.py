@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ascentry.models.dewpoint import DewpointModel
+from ascentry.models.suspects import launch_scores
 from ascentry.operators import cleaning, climate, drift, launches, quality, thermodynamics
 from ascentry.operators.groups import by_group_size
 from ascentry.operators.stations import restrict_to_roster
@@ -15,6 +16,7 @@ from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.scratch import materialize
 from tests.support import SKEW_AT_SMALL_SCALE, assert_same_table, physical_plan
+from tests.texts import header_line, level_line
 
 
 @pytest.mark.parametrize(
@@ -111,3 +113,32 @@ def test_joins_split_a_station_that_holds_a_third_of_the_rows(spark, operator):
         result = operator(rows, stations)
         assert result.toArrow().num_rows > 80_000
     assert re.search(r"Join\(skew=true\)", physical_plan(result))
+
+
+def reconciled(levels):
+    files = levels.sparkSession.range(1000).select(
+        F.col("id").alias("file_id"),
+        F.format_string("%d-data.txt", "id").alias("file_name"),
+        F.lit(f"{header_line()}\n{level_line()}").alias("file_text"),
+    )
+    return quality.reconcile_files(files, levels)
+
+
+@pytest.mark.parametrize(
+    "operator, counted, per_level", [(reconciled, "store_only", 1), (launch_scores, "readings", 5)]
+)
+def test_checks_split_a_station_that_holds_a_third_of_the_rows(spark, operator, counted, per_level):
+    levels = spark.range(0, 90_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, '0', string(id % 1000)) as station",
+        "timestamp_seconds(id div 200 * 3600) as obs_time",
+        "500 + id % 200 / 100D as pressure",
+        "5500D + id % 211 as gph",
+        "-id % 307 / 10D as t",
+        "-40 - id % 101 / 10D as td",
+        "double(id % 47) as wspd",
+        "double(id % 359) as wdir",
+    )
+    with overridden(spark, SKEW_AT_SMALL_SCALE):
+        result = operator(levels)
+        assert sum(result.toArrow()[counted].to_pylist()) == 90_000 * per_level
+    assert re.search(r"Join\(skew=true\)", physical_plan(result))
