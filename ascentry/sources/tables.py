@@ -29,6 +29,7 @@ from ascentry.sources.scratch import writer
 VERSIONS = "_versions"
 WRITE_PREFIX = "write=v"
 WHOLE_TABLE = ""
+APPENDS_PER_PAGE = 256
 
 
 @dataclass(frozen=True)
@@ -137,13 +138,20 @@ class Table:
 
 
 class LogTable(Table):
-    """A record of job runs, with a row or a few for each."""
+    """A record of job runs, with a row or a few for each.
+
+    It is kept in pages of one file each. An append rewrites only the last page, so its cost does
+    not grow with the log.
+    """
 
     def append(self, entries: list[Mapping[str, Any]]) -> None:
         """Add entries, each a mapping from column names to values."""
         arrow = pa.Table.from_pylist(entries, to_arrow_schema(self.schema))
         added = self.spark.createDataFrame(arrow, self.schema)
-        self.replace(self.read().unionByName(added).coalesce(1))
+        page = str(self.version.number // APPENDS_PER_PAGE)
+        written = self.prepare(self.read([page]).unionByName(added).coalesce(1))
+        pages = {**self.version.partitions, page: written.partitions[WHOLE_TABLE]}
+        self.publish(Version(written.number, pages, written.notes))
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:

@@ -10,7 +10,7 @@ from ascentry.session import overridden
 from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.scratch import job_scratch, materialize, shared_folder
 from ascentry.sources.sorted_files import number_rows
-from ascentry.sources.tables import Table, superseded
+from ascentry.sources.tables import LogTable, Table, superseded
 from tests.support import bag, frame, physical_plan, rows_of, utc
 
 SCHEMA = "label string, n int"
@@ -124,3 +124,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_append_rewrites_only_the_last_page_of_a_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ascentry.sources.tables.APPENDS_PER_PAGE", 2)
+    path, first_pages = str(tmp_path / "log"), []
+    for run in range(5):
+        log = LogTable(spark, path, "run int")
+        log.append([{"run": run}])
+        first_pages.append(log.version.partitions["0"])
+    assert sorted(row.run for row in log.read().collect()) == [0, 1, 2, 3, 4]
+    assert len(set(first_pages[1:])) == 1 and len(log.read().inputFiles()) == 3
+    assert len(superseded(spark, path)) == 2
