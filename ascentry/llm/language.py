@@ -52,6 +52,9 @@ def fit_filters(
     An n-gram enters a language's filter if it makes up ``min_rate`` of that language's n-grams,
     so a filter never holds more than ``1 / min_rate``. Its rate must also be ``min_ratio`` of its
     highest in any language, which keeps out quotations and wrong labels.
+
+    Long texts count in full and repeated rows each time, while ``und`` labels and other columns are
+    ignored. Without a labelled row, the filters know no language.
     """
     rows = labelled.select("lang", "text").dropna().where(F.col("lang") != UNDETERMINED)
     counts = rows.mapInArrow(_count_grams, "lang string, gram long, n long")
@@ -91,8 +94,8 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the share of the text's n-grams that the language holds, from 0 to 1. Ties go to
     the first language by code point. A text that is null or has no letter, or any text if no
-    language was learned, is ``und`` with score 0. Every row is kept, repeated or not, and columns
-    with the two names are replaced.
+    language was learned, is ``und`` with score 0. Every row is kept, repeated or with nulls in
+    other columns. Columns with the two names are replaced, and no rows give no rows.
     """
     names = pa.array([*filters.languages, UNDETERMINED])
     false_rates = filters.false_positive_rates()

@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest
     id that links reach. Null and empty texts are therefore one group. Repeated rows get repeated
-    results, a null id names a group only if it has no other, and other columns are ignored.
+    results, a null id names a group only if it has no other, and other columns are ignored. Every
+    shingle of a long text votes, a tied bit is 0, and no rows give no rows.
     """
     members, labels = _group(docs, shingle_words, max_distance, tile_rows)
     # Both sides are plain tables, so Spark splits the partition of a very common fingerprint.
@@ -71,7 +72,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: the one with the smallest ``doc_id``.
 
-    Between rows with equal ids, a hash of the text decides, and then the other columns.
+    Between rows with equal ids, a hash of the text decides, and then the other columns, so a
+    repeated row stays once. Null ids come last. Null and empty texts are one group, and long ones
+    are compared whole. Other columns pass through whatever their names, and no rows give no rows.
     """
     _, labels = _group(docs, shingle_words, max_distance, TILE_ROWS)
     # With a plain string as their key, the join and the window share one shuffle of the texts.

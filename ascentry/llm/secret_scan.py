@@ -46,7 +46,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     Positions count code points from 0, end exclusive. Kinds are those of ``RULES``, and ``random``
     for what the battery finds, which alone has an encoding. Spans of different kinds may overlap;
     they are ordered by start, then by kind in that order. A null or empty text has none, and a long
-    one is scanned whole. Every row is kept, repeated or not.
+    one is scanned whole. Every row is kept with its other columns, null or not, even if it is a
+    repeat. No rows give no rows.
     """
     return docs.withColumn("secrets", _secrets(text_or_empty(), false_discovery_rate))
 
@@ -56,7 +57,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``marker`` in place of each secret in ``text``, once for secrets that overlap.
 
-    Null texts, texts without secrets and all other columns stay as they are.
+    Null texts, texts without secrets and all other columns stay as they are. Long texts are
+    redacted whole, repeated rows all stay, and no rows give no rows.
     """
     text = F.col("text")
     secrets = _secrets(text_or_empty(), false_discovery_rate)

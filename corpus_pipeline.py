@@ -20,6 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter or resemble none of the labelled languages.
 
     A missing ``lang`` is filled with the prediction. Without any labelled text, nothing stays.
+    Texts are judged whole, ties go to the first language, and repeated rows stay or go together.
     """
     docs = _documents(spark, docs)
     judged = language.identify(docs, language.fit_filters(docs))
@@ -28,23 +29,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Texts are compared whole. Null and empty ones are one group, null ids come last, and a repeated
+    row stays once.
+    """
     return near_dedup.drop_near_duplicates(_documents(spark, docs), shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out every secret and count ``n_chars`` anew. All documents stay, null texts as null."""
+    """Blank out every secret and count ``n_chars`` anew. All documents stay, null texts as null.
+
+    Texts are scanned whole, secrets that overlap get one marker, and repeated rows stay repeated.
+    """
     redacted = secret_scan.redact_secrets(_documents(spark, docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Apply the standard mix: a document goes, stays, or appears twice under its ``doc_id``."""
+    """Apply the standard mix: a document goes, stays, or appears twice under its ``doc_id``.
+
+    Null is a source like any other, and a null or empty text has no words. No text is cut to fit,
+    every repeat of a row counts, and a seeded draw decides between documents of equal length.
+    """
     return mixing.take_copies(mixing.plan_mix(_documents(spark, docs), **queries.STANDARD_MIX))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, none for a null text, with digests of a round trip."""
+    """The token ``ids`` of every row, none for a null text, with digests of a round trip.
+
+    Texts are encoded whole, and each row gets its own result, even with a null or repeated id.
+    """
     path = tokenizer_file(queries.BYTE_BPE)
     tokens = bpe.encode(_documents(spark, docs), path, round_trip=True)
     return tokens.select("doc_id", *queries.round_trip_digests(), "ids")
