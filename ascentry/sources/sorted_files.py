@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ascentry.sources.scratch import scratch_path, writer
+from ascentry.sources.scratch import materialize, scratch_path, writer
 
 # Spark pads part numbers to five digits, so more files than this would not sort by name.
 MAX_FILES = 100_000
@@ -46,6 +46,19 @@ def number_rows(
     )
 
 
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``place``, counting from 0 in the given order among rows with equal, non-null ``keys``.
+
+    Unlike a window, this spreads a group of any size over many tasks.
+    """
+    numbered = number_rows(rows, [*keys, *order])
+    firsts = materialize(numbered.groupBy(*keys).agg(F.min("row_no").alias("_first")))
+    place = (F.col("row_no") - F.col("_first")).alias("place")
+    return numbered.join(firsts, list(keys)).select(*rows.columns, place)
+
+
 def _write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
     # Ordering equal rows by where they came from lets a range boundary fall among them.
     tagged = rows.withColumn("_origin", F.spark_partition_id())
