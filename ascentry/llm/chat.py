@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ascentry.llm.columns import running, text_or_empty
 from ascentry.sources.scratch import materialize
-from ascentry.sources.sorted_files import number_rows
+from ascentry.sources.sorted_files import number_in_groups
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -81,11 +81,10 @@ def _with_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``. Long conversations are numbered by a range sort, so no task holds one whole."""
     sizes = messages.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    order = ["conversation", *[f"message.{f.name}" for f in messages.schema["message"].dataType]]
-    numbered = number_rows(messages.join(long, "conversation", "left_semi"), order)
-    firsts = materialize(numbered.groupBy("conversation").agg(F.min("row_no").alias("first")))
-    part = F.floor((F.col("row_no") - F.col("first")) / turns_per_part).cast("int")
-    cut = numbered.join(firsts, "conversation").select(*messages.columns, part.alias("part"))
+    order = [f"message.{field.name}" for field in messages.schema["message"].dataType]
+    in_long = messages.join(long, "conversation", "left_semi")
+    part = F.floor(F.col("place") / turns_per_part).cast("int").alias("part")
+    cut = number_in_groups(in_long, ["conversation"], order).select(*messages.columns, part)
     return messages.join(long, "conversation", "left_anti").withColumn("part", F.lit(0)).union(cut)
 
 
