@@ -2,15 +2,22 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the
 columns of ``documents``; other columns are left behind, and no rows give no rows.
+
+As a job, which resumes if it is started again: ``spark-submit corpus_pipeline.py CORPUS WORK_DIR``.
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.llm import bpe, language, mixing, near_dedup, queries, secret_scan
+from ascentry.llm.steps import run_once
 from ascentry.llm.vocabulary import tokenizer_file
-from ascentry.session import tune
-from ascentry.sources.scratch import materialize
+from ascentry.session import build_session, tune
+from ascentry.sources.scratch import scratch_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.2
@@ -76,12 +83,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written to the shared folder and read back."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return resume(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep the stages in ``work_dir`` and skip those that are finished there."""
+    docs, source = queries.read_table(spark, sf_dir), sf_dir.rstrip("/")
+    for name, stage in STAGES:
+        step = run_once(spark, f"{work_dir}/{name}", source, partial(stage, spark, docs, sf_dir))
+        docs, source = spark.read.parquet(step.output), step.output
     return docs
 
 
+def main() -> None:
+    """Run the stages that are still to do, and log where each one's rows are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the result of every stage")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ascentry").setLevel(logging.INFO)
+    resume(build_session(), options.corpus, options.work_dir)
+
+
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     tune(spark, queries.TEXT_TUNING)
     return docs.select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

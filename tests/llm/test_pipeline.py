@@ -41,6 +41,36 @@ def test_stages_take_odd_rows_and_no_rows(spark, name, stage):
     assert stage(spark, documents(spark, []), "").collect() == []
 
 
+def test_a_run_that_was_cut_off_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keep(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return materialize(docs).where(condition)
+
+        return stage
+
+    def resume(corpus, *conditions):
+        stages = [(f"stage_{i}", keep(condition)) for i, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.resume(spark, corpus, str(tmp_path / "work"))
+
+    corpus, failing = write_table(tmp_path, CLEAN), "raise_error('cut off') is null"
+    with pytest.raises(Exception, match="cut off"):
+        resume(corpus, "doc_id < 4", failing)
+    for _ in range(2):
+        assert bag(resume(corpus, "doc_id < 4", "doc_id > 1"), "doc_id") == [(2,), (3,)]
+    assert calls == ["doc_id < 4", failing, "doc_id > 1"]
+
+    nothing = resume(corpus, "doc_id < 4", "doc_id > 1", "false", "true")
+    assert nothing.isEmpty() and tuple(nothing.columns) == corpus_pipeline.COLUMNS
+
+    (other := tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="was computed from"):
+        resume(write_table(other, CLEAN), "doc_id < 4")
+
+
 def test_texts_are_judged_once_and_shuffled_once(spark, tmp_path):
     docs = queries.read_table(spark, write_table(tmp_path, CLEAN))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
