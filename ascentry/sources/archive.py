@@ -91,19 +91,20 @@ def check_and_decode(files: DataFrame, wanted: Column) -> tuple[DataFrame, DataF
     """The ``wanted`` levels and the ``corrupt_files``, from a single reading of the texts.
 
     The reading happens when this is called. The levels include those of a corrupt file's sound
-    pieces, since it is for the caller to say how much a corrupt file takes with it.
+    pieces, since it is for the caller to say how much a corrupt file takes with it. Each level has
+    its ``file_name`` for that purpose.
     """
     corrupt = F.col("bad_lines") > 0
     checked = _with_bad_lines(files).withColumns(
         {
-            "fault": F.when(corrupt, F.struct("file_name", "bad_lines", "first_bad_line")),
+            "fault": F.when(corrupt, F.struct("bad_lines", "first_bad_line")),
             "file_text": F.when(~corrupt, F.col("file_text")),
         }
     )
     rows = materialize(decode_levels(checked).where(wanted | _has_fault(checked)))
     faults = (
         rows.where(_has_fault(rows))
-        .groupBy("station", "file_id", "fault.file_name")
+        .groupBy("station", "file_id", "file_name")
         .agg(
             F.sum("fault.bad_lines").alias("bad_lines"),
             F.min("fault.first_bad_line").alias("first_bad_line"),
@@ -158,7 +159,7 @@ def decode_levels(files: DataFrame) -> DataFrame:
         ((reading("t_tenths") - reading("depression_tenths")) / 10).alias("td"),
         (reading("speed_tenths") / 10).alias("wspd"),
         reading("degrees").alias("wdir"),
-        *_fault_column(files),
+        *_check_columns(files),
     )
 
 
@@ -232,12 +233,12 @@ def _lines_before(files: DataFrame) -> Column:
     return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("bigint")
 
 
-def _fault_column(rows: DataFrame) -> list[str]:
-    return ["fault"] if "fault" in rows.columns else []
+def _check_columns(rows: DataFrame) -> list[str]:
+    return ["file_name", "fault"] if "fault" in rows.columns else []
 
 
 def _has_fault(rows: DataFrame) -> Column:
-    return F.isnotnull("fault") if _fault_column(rows) else F.lit(False)
+    return F.isnotnull("fault") if _check_columns(rows) else F.lit(False)
 
 
 def _launches(files: DataFrame) -> DataFrame:
@@ -259,7 +260,7 @@ def _launches(files: DataFrame) -> DataFrame:
         tag_station(files)
         .withColumns({"lines_before": _lines_before(files), "lines": F.split("file_text", "\n")})
         .withColumn("starts", F.array_compact(marks))
-        .select("file_id", "station", *_fault_column(files), launches)
+        .select("file_id", "station", *_check_columns(files), launches)
         .where(F.isnotnull("header") | _has_fault(files))
         .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))
         .withColumn("launch_hour", F.nullif(hour.try_cast("int"), F.lit(UNKNOWN_HOUR)))

@@ -71,14 +71,17 @@ def ingest_station_files(
     schedule: Schedule,
     grain: Grain | None = None,
 ) -> StreamingQuery:
-    """Upsert all levels of each arriving station file. A corrupt file is set aside alone."""
+    """Upsert all levels of each arriving station file. A corrupt file is set aside alone.
+
+    Each file is read and unpacked once, so what is loaded is the very text that was checked.
+    """
     spark = files.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine = Quarantine(spark, quarantine_path, CORRUPT_FILES)
-        corrupt = quarantine.record(archive.corrupt_files(archive.check_files(batch)), batch_id)
-        levels = archive.decode_levels(archive.without_files(batch, corrupt))
-        _merge(rank_by_file(levels), LevelTable(spark, table_path, grain))
+        levels, corrupt = archive.check_and_decode(batch, wanted=F.lit(True))
+        corrupt = Quarantine(spark, quarantine_path, CORRUPT_FILES).record(corrupt, batch_id)
+        sound = archive.without_files(levels, corrupt)
+        _merge(rank_by_file(sound), LevelTable(spark, table_path, grain))
 
     return schedule.start(files, handle)
 
