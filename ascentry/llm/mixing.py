@@ -3,6 +3,10 @@
 A source is taken whole as often as fits its target. What remains is a subset-sum problem, which is
 solved on the source's counts of documents by exact length rather than on the documents: a source
 of n tokens has at most sqrt(2n) lengths. A seeded draw then picks that many of each length.
+
+The draw is settled on ids and sizes alone, as one cut-off for each source and length. Documents are
+then only compared with that small table, so their texts are not shuffled while Spark can broadcast
+it. Beyond its size limit they are shuffled once, and a very common length is split.
 """
 
 import math
@@ -15,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ascentry.llm.columns import carried, word_count
 from ascentry.sources.scratch import materialize
-from ascentry.sources.sorted_files import number_rows
+from ascentry.sources.sorted_files import number_in_groups, number_rows
 
 RESULTS = ("size", "source_size", "target", "copies")
-# Documents of one source and length are ranked in this many separate lanes.
+LENGTH = ["origin", "size"]
+# Documents of one source and length are counted in this many lanes, and only one lane is ranked.
 LANES = 4096
 KNAPSACK_TOKENS = 1 << 15
 
@@ -43,7 +48,7 @@ def plan_mix(
     Null is a source like any other, a null size is 0, and a document of size 0 gets only its
     source's whole passes. Every row counts, repeated or without id, and the same rows and seed give
     the same mix. Columns with the four names are replaced, and no rows give no rows. ``docs`` is
-    read twice.
+    read twice, and again if rows with equal ids compete for a source's last places.
     """
     size = word_count() if size is None else size
     draw = F.xxhash64("doc_id", F.lit(seed))
@@ -55,9 +60,9 @@ def plan_mix(
         F.pmod(draw, LANES).alias("lane"),
         draw.alias("draw"),
     )
-    lanes = materialize(rows.groupBy("origin", "size", "lane").agg(F.count("*").alias("n")))
-    lengths = lanes.groupBy("origin", "size").agg(F.sum("n").alias("n"))
-    sources = lanes.groupBy("origin").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    tickets = materialize(rows.drop("row"))
+    lengths = materialize(tickets.groupBy(LENGTH).agg(F.count("*").alias("n")))
+    sources = lengths.groupBy("origin").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = _with_targets(materialize(_weigh(sources, weights)), budget_ratio, max_repeats)
 
     def fit_source(source: pa.Table) -> pa.Table:
@@ -72,14 +77,9 @@ def plan_mix(
     lengths = lengths.join(sources, "origin")
     schema = lengths.drop("n").schema.toNullable().add("passes", "long").add("quota", "long")
     quotas = materialize(lengths.groupBy("origin").applyInArrow(fit_source, schema))
-
-    before = F.sum("n").over(Window.partitionBy("origin", "size").orderBy("lane")) - F.col("n")
-    open_places = lanes.join(quotas, ["origin", "size"]).withColumn("open", F.col("quota") - before)
-    ties = [f"row.{name}" for name in ("doc_id", "text") if name in docs.columns]
-    in_lane = Window.partitionBy("origin", "size", "lane").orderBy("draw", *ties)
-    drawn = (F.row_number().over(in_lane) <= F.col("open")).cast("long")
-    planned = rows.join(open_places, ["origin", "size", "lane"])
-    return planned.withColumn("copies", F.col("passes") + drawn).select("row.*", *RESULTS)
+    copies = F.col("passes") + F.col("drawn").cast("long")
+    planned = _draw(rows, _with_cut_offs(quotas, tickets))
+    return planned.withColumn("copies", copies).select("row.*", *RESULTS)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
@@ -131,6 +131,37 @@ def bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int
     return taken
 
 
+def _with_cut_offs(quotas: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add the ``last`` ticket within each quota, its ``holders`` and the ``places`` left for them.
+
+    Counting finds the lane in which the quota ends, and then the draw within that lane. All three
+    columns are null for a quota of 0.
+    """
+    ends, known = quotas.select(*LENGTH, F.col("quota").alias("places")), LENGTH
+    for part in ("lane", "draw"):
+        counts = tickets.join(ends.select(*known, "places"), known).groupBy(*known, part, "places")
+        counts = counts.agg(F.count("*").alias("holders"))
+        before = F.sum("holders").over(Window.partitionBy(known).orderBy(part)) - F.col("holders")
+        left = counts.withColumn("places", F.col("places") - before)
+        ends, known = materialize(left.where("places between 1 and holders")), [*known, part]
+    ends = ends.select(*LENGTH, F.struct("lane", "draw").alias("last"), "holders", "places")
+    return materialize(quotas.join(ends, LENGTH, "left"))
+
+
+def _draw(rows: DataFrame, cut_offs: DataFrame) -> DataFrame:
+    """Add the cut-off of each row's source and length, and whether the row is ``drawn``."""
+    ticket, last = F.struct("lane", "draw"), F.col("last")
+    judged = rows.join(cut_offs, LENGTH).withColumn("drawn", (ticket <= last).eqNullSafe(True))
+    # Rows with repeated or null ids share a ticket, and a quota may end among them.
+    overbooked = F.col("places") < F.col("holders")
+    if cut_offs.where(overbooked).isEmpty():
+        return judged
+    tied = ticket.eqNullSafe(last) & overbooked
+    queue = number_in_groups(judged.where(tied), LENGTH, [F.xxhash64(F.to_json("row"))])
+    settled = queue.withColumn("drawn", F.col("place") < F.col("places")).drop("place")
+    return judged.where(~tied).unionByName(settled)
+
+
 def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(math.isfinite(value) and value >= 0 for value in values):

@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ascentry.llm import mixing, queries
+from ascentry.session import overridden
+from ascentry.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_documents, with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 SIZED = "doc_id long, source string, tokens long"
 
@@ -66,6 +68,30 @@ def test_the_draw_depends_on_the_seed_alone(spark):
     assert bag(first) == bag(plan(rows[::-1], 7, 0)) != bag(plan(rows, 1, 1))
 
 
+def test_a_quota_may_end_inside_a_lane_or_among_equal_ids(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LANES", 3)
+    rows = [(i, "distinct", 2) for i in range(100)]
+    rows += [(i % 3, "repeated", 2) for i in range(100)] + [(None, None, 2)] * 100
+    docs = with_clashes(frame(spark, rows, SIZED).repartition(4))
+    planned = materialize(mixing.plan_mix(docs, [1], 1.37, size=F.col("tokens")))
+    assert [taken for *_, taken in by_source(planned)] == [274] * 3
+
+    draw = F.xxhash64("doc_id", F.lit(0))
+    in_order = planned.where("source = 'distinct'").orderBy(F.pmod(draw, 3), draw)
+    assert [row.copies for row in in_order.collect()] == [2] * 37 + [1] * 63
+
+
+def test_texts_are_shuffled_only_if_the_cut_offs_cannot_be_broadcast(spark, sample_data):
+    def plan():
+        return mixing.plan_mix(queries.read_table(spark, sample_data), **queries.STANDARD_MIX)
+
+    broadcast = plan()
+    assert "hashpartitioning" not in physical_plan(broadcast)
+    expected = bag(broadcast)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(plan()) == expected
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(1, 300_000)]
     rows = [(i, text, None, None) for i, text in enumerate(texts)]
