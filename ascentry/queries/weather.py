@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ascentry.operators import drift, thermodynamics, tropopause
+from ascentry.operators import drift, inversions, thermodynamics, tropopause
 from ascentry.operators.stations import placed_stations
 from ascentry.plans.products import publish_maps
 from ascentry.sources.dataset import Dataset
@@ -24,6 +24,11 @@ def tropopause_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tropopause.tropopause_heights(Dataset(spark, data_dir).soundings())
 
 
+def temperature_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layer in which the air warms with height, with its base, top and strength."""
+    return inversions.temperature_inversions(Dataset(spark, data_dir).soundings())
+
+
 def balloon_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each balloon was, and how long after release, at every height with a wind."""
     data = Dataset(spark, data_dir)

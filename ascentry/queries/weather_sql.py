@@ -97,3 +97,18 @@ GRIDDED_CYCLE_MAPS = f"""
     SELECT cycle, measure, lat, lon, count(*) AS stations,
            sum(weight * value) / sum(weight) AS estimate
     FROM readings JOIN weights USING (station) WHERE value IS NOT NULL GROUP BY ALL"""
+
+TEMPERATURE_INVERSIONS = """
+    WITH points AS (
+        SELECT station, obs_time, gph, round(avg(DISTINCT t), 6) AS t FROM soundings
+        WHERE isfinite(gph + t) AND gph BETWEEN -500 AND 50000 AND t BETWEEN -100 AND 60
+        GROUP BY ALL),
+    steps AS (
+        SELECT *, coalesce(t <= lag(t) OVER upward, true) AS begins
+        FROM points WINDOW upward AS (PARTITION BY station, obs_time ORDER BY gph)),
+    runs AS (
+        SELECT *, count_if(begins) OVER (PARTITION BY station, obs_time ORDER BY gph) AS run
+        FROM steps)
+    SELECT station, obs_time, min(gph) AS base_gph, max(gph) AS top_gph, min(t) AS base_t,
+           max(t) AS top_t, round(max(t) - min(t), 6) AS strength, run = 1 AS surface_based
+    FROM runs GROUP BY station, obs_time, run HAVING strength >= 0.5"""

@@ -10,6 +10,7 @@ import pytest
 from pytest import approx
 
 from ascentry.operators.drift import balloon_drift
+from ascentry.operators.inversions import temperature_inversions
 from ascentry.operators.maps import cycle_maps, grid_weights
 from ascentry.operators.stations import placed_stations
 from ascentry.operators.thermodynamics import convective_energy, launch_parameters
@@ -165,3 +166,22 @@ def test_stations_reach_the_same_points_as_in_a_search_of_the_whole_grid(spark):
         expected += [(name, *point) for point in zip(lats[near], lons[near])]
     weights = grid_weights(frame(spark, places, PLACES), 2.5, 500.0)
     assert bag(weights, "station", "lat", "lon") == bag(expected)
+
+
+@pytest.mark.parametrize("max_group_rows", [100, 0])
+def test_inversions_are_unbroken_runs_of_warming(spark, max_group_rows):
+    at_the_ground = [(10.0, 2.0), (15.0, 3.0), (200.0, 4.0), (200.0, 4.0), (200.0, 6.0)]
+    just_enough = [(1000.0, 0.2), (1100.0, 0.7)]
+    too_weak = [(2000.0, -5.0), (2100.0, -4.6)]
+    interrupted = [(3000.0, -9.0), (3100.0, -8.0), (3200.0, -8.0), (3300.0, -6.0)]
+    unusable = [(100.0, None), (150.0, -999.0), (None, 30.0), (3400.0, math.nan)]
+    readings = [*at_the_ground, *just_enough, *too_weak, *interrupted, *unusable]
+    levels = launch("A", *[(None, *reading) for reading in readings])
+    levels += launch("cooling", (None, 0.0, 9.0), (None, 500.0, 6.0))
+    found = temperature_inversions(frame(spark, levels), max_group_rows=max_group_rows)
+    assert bag(found.drop("obs_time")) == [
+        ("A", 10, 200, 2, 5, 3, True),
+        ("A", 1000, 1100, 0.2, 0.7, 0.5, False),
+        ("A", 3000, 3100, -9, -8, 1, False),
+        ("A", 3200, 3300, -8, -6, 2, False),
+    ]
