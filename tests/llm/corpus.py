@@ -34,6 +34,7 @@ ODD_TEXTS = [
 CLASHING = (
     "row key size ids digest packed score lang_pred verdict fingerprint member head place lane draw"
     " origin copies target n n_near group shard position secrets part speaker message vector_x"
+    " runs found top collapsed keep text_hash n_lines n_dropped list sketch open form root a b"
 ).split() + ["dotted.name"]
 
 
