@@ -6,6 +6,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -13,7 +15,12 @@ def text_or_empty(column: str = "text") -> Column:
 
 def word_count(column: str = "text") -> Column:
     """The runs of characters between ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(column), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("long")
+
+
+def single_spaced(column: str = "text") -> Column:
+    """The words joined by one space each; empty for null."""
+    return F.trim(F.regexp_replace(text_or_empty(column), r"\s{2,}|[\x09-\x0D]", " "))
 
 
 def carried(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:

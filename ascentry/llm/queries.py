@@ -11,14 +11,16 @@ from ascentry.llm import (
     bpe,
     chat,
     language,
+    line_dedup,
     mixing,
     near_dedup,
+    periodic_runs,
     secret_scan,
     sharding,
     token_files,
     top_k,
 )
-from ascentry.llm.columns import text_or_empty, word_count
+from ascentry.llm.columns import single_spaced, text_or_empty, word_count
 from ascentry.llm.simhash import as_hex
 from ascentry.llm.vocabulary import tokenizer_file
 from ascentry.session import TUNING, tune
@@ -138,3 +140,34 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     groups = near_dedup.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each document has and loses as boilerplate, and a digest of the rest."""
+    cut = line_dedup.drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    digest = F.sha2(text_or_empty(), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs, its most repetitive one, and digests of runs and text.
+
+    That run has the greatest length for its period; on a tie it is the first by start and then by
+    period. Its four columns are null for a text without runs. A null text counts as empty.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def as_line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", as_line), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("collapsed"), 256).alias("collapsed_sha256"),
+    )
