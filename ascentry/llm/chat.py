@@ -6,15 +6,19 @@ words are marked for the loss. All of it is done with built-in Spark functions.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.llm.columns import running, text_or_empty
 from ascentry.sources.scratch import materialize
 from ascentry.sources.sorted_files import number_in_groups
 
-SYSTEM = "system"
+SYSTEM, ASSISTANT = "system", "assistant"
 UNKNOWN_SPEAKER = "unknown"
+# About a million tokens, so that any dialogue that fits a model's context is a single row.
+PART_CHARS = 1 << 22
+# The turns of a longer dialogue are measured in blocks of this many, each by one task.
+BLOCK_TURNS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -38,20 +42,23 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker_column: str = "role",
     template: ChatTemplate = CHAT_ML,
-    turns_per_part: int = 512,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """Render the turns ``(conv_id, turn, speaker, text)`` once for each participant.
-
-    Returns ``conv_id``, ``part``, the ``speaker`` who plays the assistant, ``n_turns``, the
-    rendered ``text`` and ``loss_spans``: the ``(start, end)`` in code points, end exclusive, of
-    each of that speaker's messages with its end marker.
-
-    A long conversation continues in further parts of ``turns_per_part`` turns, each rendered for
-    those who speak in it; no turn is dropped or shortened. ``system`` turns stay as they are and
-    make nobody a participant, and a part with nothing else has one row with a null speaker.
-    Turns are ordered by number, null last, then by speaker and text, and repeated rows all appear.
-    A null speaker is ``unknown``, a null text is empty, and null ids are one conversation. Other
-    columns are ignored, and no turns give no rows.
+    """Render the turns ``(conv_id, turn, speaker, text)`` whole, once for each participant.
+
+    Returns ``conv_id``, the ``speaker`` who plays the assistant, ``n_turns``, the rendered ``text``
+    and ``loss_spans``: the ``(start, end)`` in code points of ``text``, end exclusive, of each of
+    that speaker's messages with its end marker.
+
+    A rendering of much over ``part_chars`` code points comes as consecutive rows of whole turns.
+    Every participant gets all ``n_parts`` of them, numbered by ``part`` from 0, and each row's
+    ``offset`` is where its text begins. Joined, they are the same whatever ``part_chars`` is.
+
+    ``system`` turns stay as they are and make nobody a participant; a dialogue with nothing else is
+    rendered once, for a null speaker. Turns are ordered by number, null last, then by speaker and
+    text, and repeated rows all appear. A null speaker is ``unknown``, a null text is empty, a long
+    one stays whole, and null ids are one conversation. Other columns are ignored, and no turns give
+    no rows.
     """
     messages = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -62,38 +69,82 @@ def rotate_perspectives(
             template.defuse(text_or_empty()).alias("text"),
         ).alias("message"),
     )
-    dialogues = _with_parts(messages, turns_per_part).groupBy("conversation", "part")
-    dialogues = dialogues.agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    views = dialogues.withColumn("speaker", F.explode_outer(participants))
-    views = views.withColumn("rendered", F.transform("messages", lambda m: _render(m, template)))
-    return views.select(
+    as_others_see_it = _render(F.col("message"), F.lit(None), template)
+    messages = messages.withColumn("chars", F.length(as_others_see_it))
+    sizes = messages.groupBy("conversation").agg(F.sum("chars").alias("chars"))
+    long = materialize(sizes.where(F.col("chars") > part_chars).select("conversation"))
+    views = _whole_views(messages.join(long, "conversation", "left_anti"))
+    if not long.isEmpty():
+        parted = _with_parts(messages.join(long, "conversation", "left_semi"), part_chars)
+        views = views.unionByName(_views_in_parts(parted, template))
+
+    rendered = F.transform("messages", lambda message: _render(message, F.col("speaker"), template))
+    return views.withColumn("rendered", rendered).select(
         "conversation.conv_id",
-        "part",
         "speaker",
+        "part",
+        "n_parts",
+        "offset",
         F.size("messages").alias("n_turns"),
         F.concat_ws("", "rendered").alias("text"),
         _loss_spans(template).alias("loss_spans"),
     )
 
 
-def _with_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Long conversations are numbered by a range sort, so no task holds one whole."""
-    sizes = messages.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > turns_per_part).select("conversation"))
+def _gather(messages: DataFrame, *keys: str) -> DataFrame:
+    return messages.groupBy(*keys).agg(F.sort_array(F.collect_list("message")).alias("messages"))
+
+
+def _whole_views(messages: DataFrame) -> DataFrame:
+    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
+    views = _gather(messages, "conversation").withColumn("speaker", F.explode_outer(participants))
+    return views.selectExpr("*", "0 as part", "1 as n_parts", "0L as offset")
+
+
+def _with_parts(messages: DataFrame, part_chars: int) -> DataFrame:
+    """Name each turn's part by ``block`` and ``stretch``, without any task holding a dialogue."""
     order = [f"message.{field.name}" for field in messages.schema["message"].dataType]
-    in_long = messages.join(long, "conversation", "left_semi")
-    part = F.floor(F.col("place") / turns_per_part).cast("int").alias("part")
-    cut = number_in_groups(in_long, ["conversation"], order).select(*messages.columns, part)
-    return messages.join(long, "conversation", "left_anti").withColumn("part", F.lit(0)).union(cut)
+    numbered = number_in_groups(messages, ["conversation"], order)
+    blocks = numbered.withColumn("block", F.floor(F.col("place") / BLOCK_TURNS))
+    through = F.sum("chars").over(Window.partitionBy("conversation", "block").orderBy("place"))
+    return materialize(blocks.withColumn("stretch", F.ceil(through / part_chars)))
+
+
+def _views_in_parts(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every part for every participant, also the parts in which they are silent."""
+    part = ["conversation", "block", "stretch"]
+    shares = messages.groupBy(*part, "message.speaker")
+    shares = materialize(shares.agg(F.count("*").alias("turns"), F.sum("chars").alias("chars")))
+    participants = shares.where(F.col("speaker") != SYSTEM).select("conversation", "speaker")
+    views = (
+        shares.groupBy(part)
+        .agg(F.sum("chars").alias("chars"))
+        .join(participants.distinct(), "conversation", "left")
+        .join(shares.drop("chars"), [*part, "speaker"], "left")
+    )
+    # A part differs between participants only in the headers of their own turns.
+    shorter_by = F.length(_user_header(F.col("speaker"), template)) - len(ASSISTANT)
+    length = F.col("chars") - F.zeroifnull(F.col("turns") * shorter_by)
+    rendering = Window.partitionBy("conversation", "speaker")
+    placed = views.select(
+        *part,
+        "speaker",
+        (F.row_number().over(rendering.orderBy(part)) - 1).alias("part"),
+        F.count("*").over(rendering).cast("int").alias("n_parts"),
+        (F.sum(length).over(rendering.orderBy(part)) - length).alias("offset"),
+    )
+    return _gather(messages, *part).join(materialize(placed), part).drop("block", "stretch")
+
+
+def _user_header(speaker: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit("user name="), F.regexp_replace(template.defuse(speaker), r"\s", "_"))
 
 
-def _render(message: Column, template: ChatTemplate) -> Column:
-    name = F.regexp_replace(template.defuse(message.speaker), r"\s", "_")
+def _render(message: Column, assistant: Column, template: ChatTemplate) -> Column:
     header = (
         F.when(message.speaker == SYSTEM, SYSTEM)
-        .when(message.speaker == F.col("speaker"), "assistant")
-        .otherwise(F.concat(F.lit("user name="), name))
+        .when(message.speaker == assistant, ASSISTANT)
+        .otherwise(_user_header(message.speaker, template))
     )
     start, end = F.lit(template.start), F.lit(f"{template.end}\n")
     return F.concat(start, header, F.lit("\n"), message.text, end)

@@ -1,6 +1,7 @@
 """All dialogues here are made up for the tests."""
 
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 
@@ -55,14 +56,56 @@ def test_odd_rows(spark):
     assert rotate(spark, []) == []
 
 
-def test_long_conversations_continue_in_parts(spark):
-    lengths = {1: 4, 2: 5, 3: 23, None: 9}
-    rows = [(conv, i // 2 * 10, "a", f"{i:02}") for conv, n in lengths.items() for i in range(n)]
-    assert bag((r.conv_id, r.part, learned(r)) for r in rotate(spark, rows, turns_per_part=4)) == [
-        (conv, start // 4, [f"{i:02}>>" for i in range(start, min(start + 4, n))])
-        for conv, n in lengths.items()
-        for start in range(0, n, 4)
-    ]
+def plain_renderings(rows):
+    """By conversation and participant: the whole text, and the spans to learn from."""
+    dialogues, renderings = defaultdict(list), {}
+    for conv_id, _, speaker, text in sorted(rows, key=lambda row: row[1:]):
+        dialogues[conv_id].append((speaker, text))
+    for conv_id, turns in dialogues.items():
+        for assistant in {speaker for speaker, _ in turns} - {"system"} or [None]:
+            headers, whole, spans = {"system": "system", assistant: "assistant"}, "", []
+            for speaker, text in turns:
+                whole += f"<<{headers.get(speaker, 'user name=' + speaker.replace(' ', '_'))}\n"
+                if speaker == assistant:
+                    spans.append((len(whole), len(whole) + len(text) + 2))
+                whole += f"{text}>>\n"
+            renderings[conv_id, assistant] = whole, spans
+    return renderings
+
+
+def joined(rows):
+    """The parts put together again, which must follow each other without a gap."""
+    parts, renderings = defaultdict(list), {}
+    for row in sorted(rows, key=lambda row: row.part):
+        parts[row.conv_id, row.speaker].append(row)
+    for view, own in parts.items():
+        offsets = accumulate((len(row.text) for row in own[:-1]), initial=0)
+        assert [(row.part, row.offset) for row in own] == list(enumerate(offsets))
+        assert {row.n_parts for row in own} == {len(own)}
+        spans = [(r.offset + start, r.offset + end) for r in own for start, end in r.loss_spans]
+        renderings[view] = "".join(row.text for row in own), spans
+    return renderings
+
+
+def long_dialogues():
+    """Each opens with a system turn and ends with the only turn of a third speaker."""
+    rows = [(0, i, "system", "rule " * 9) for i in range(40)]
+    for conv_id, length in {1: 4, 2: 513, None: 5000}.items():
+        speakers = ["system", *(["ann", "bo li"][i % 3 > 0] for i in range(length - 2)), "cy"]
+        rows += [(conv_id, i - i // 7, name, f"t{i}😀") for i, name in enumerate(speakers)]
+    return rows
+
+
+def test_long_dialogues_are_rendered_whole_for_every_participant(spark):
+    rows, expected = rotate(spark, long_dialogues()), plain_renderings(long_dialogues())
+    assert joined(rows) == expected and len(rows) == len(expected)
+
+
+def test_parts_add_up_to_the_same_renderings(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 300)
+    rows = rotate(spark, long_dialogues(), part_chars=1000)
+    assert joined(rows) == plain_renderings(long_dialogues())
+    assert max(len(row.text) for row in rows) < 1100
 
 
 def test_every_turn_of_a_corpus_is_learned_exactly_once(spark, sample_data):
