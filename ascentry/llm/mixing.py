@@ -10,7 +10,9 @@ it. Beyond its size limit they are shuffled once, and a very common length is sp
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ RESULTS = ("size", "source_size", "target", "copies")
 LENGTH = ["origin", "size"]
 # Documents of one source and length are counted in this many lanes, and only one lane is ranked.
 LANES = 4096
-KNAPSACK_TOKENS = 1 << 15
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -83,7 +84,11 @@ def plan_mix(
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of a plan as often as its ``copies`` say."""
+    """The mix itself: each row of a plan as often as its ``copies`` say, without the plan's columns.
+
+    Rows with 0 or null copies go. All others stay whole, whatever their texts and other columns
+    hold, and each repeat of a row follows its own count. No rows give no rows.
+    """
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return planned.select(carried(planned, RESULTS), repeats).select("row.*")
 
@@ -91,43 +96,68 @@ def take_copies(planned: DataFrame) -> DataFrame:
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each size, given in ascending order, come closest to ``budget``.
 
-    All but the last ``KNAPSACK_TOKENS`` are spread over the lengths in proportion, which keeps the
-    source's mix of short and long documents and the knapsack's table small.
+    The knapsack starts from an equal share of every length, which keeps the source's mix of short
+    and long documents. It may add or give back any of them, so no choice at all comes closer.
+    """
+    start, owed, total = np.zeros(len(sizes), np.int64), 0, int(sizes @ counts)
+    for i in np.flatnonzero(sizes * counts)[::-1]:
+        owed += int(sizes[i]) * int(counts[i]) * budget
+        start[i] = min(int(counts[i]), owed // (int(sizes[i]) * total))
+        owed -= int(start[i]) * int(sizes[i]) * total
+    return bounded_knapsack(sizes, counts, budget, seed, start)
+
+
+def bounded_knapsack(
+    sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int = 0, start: np.ndarray | None = None
+) -> np.ndarray:
+    """How many of each size, at most its count, add up closest to ``goal``; the lower on a tie.
+
+    This is Pisinger's balanced dynamic programme (1999). From any ``start``, the best choice can be
+    reached by adding a document while short of the goal and giving one back while over it. So the
+    table needs only sums within one document of the goal, however large that is. The start's
+    documents stand in a row and are given back from its end inwards, and for each sum the table
+    keeps the way to it that leaves most of the row ``untouched``.
     """
-    taken, owed = np.zeros(len(sizes), np.int64), 0
-    spread, total = max(budget - KNAPSACK_TOKENS, 0), int(sizes @ counts)
-    for i in np.flatnonzero(sizes)[::-1]:
-        owed += int(sizes[i]) * int(counts[i]) * spread
-        taken[i] = min(int(counts[i]), owed // (int(sizes[i]) * total))
-        owed -= int(taken[i]) * int(sizes[i]) * total
-    return taken + bounded_knapsack(sizes, counts - taken, budget - int(sizes @ taken), seed)
-
-
-def bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int = 0) -> np.ndarray:
-    """How many of each size, at most its count, add up closest to ``goal``; the lower on a tie."""
-    # Bundles of 1, 2, 4, ... documents can make up any count. A sum over twice the goal is no use.
-    bundles = []
-    for i in np.flatnonzero((sizes > 0) & (sizes <= 2 * goal)):
-        left, bundle = min(counts[i], 2 * goal // sizes[i]), 1
-        while left > 0:
-            bundles.append((i, min(bundle, left)))
-            left, bundle = left - bundle, 2 * bundle
-    reachable, last_bundle = np.zeros(2 * goal + 1, bool), np.zeros(2 * goal + 1, np.int32)
-    reachable[0] = True
-    for number in np.random.RandomState(seed % 2**32).permutation(len(bundles)):
-        if reachable[goal]:
-            break
-        i, count = bundles[number]
-        step = sizes[i] * count
-        new = np.flatnonzero(reachable[:-step] & ~reachable[step:]) + step
-        reachable[new], last_bundle[new] = True, number
-
-    sums = np.flatnonzero(reachable)
-    taken, rest = np.zeros(len(sizes), np.int64), sums[np.abs(sums - goal).argmin()]
-    while rest:
-        i, count = bundles[last_bundle[rest]]
-        taken[i] += count
-        rest -= sizes[i] * count
+    taken = np.zeros(len(sizes), np.int64) if start is None else start.copy()
+    order = np.random.RandomState(seed % 2**32).permutation(np.flatnonzero(sizes * counts))
+    lengths, spare = sizes[order].tolist(), (counts - taken)[order].tolist()
+    row = [0, *accumulate(taken[order].tolist())]
+    # By excess over the goal: the untouched documents, and the changes as a linked list.
+    table: dict[int, tuple[int, tuple | None]] = {}
+
+    def closeness(excess: int) -> tuple[int, int]:
+        return abs(excess), excess
+
+    def enter(*way) -> list[int]:
+        """Record a way and all that giving back makes of it. Returns the improved shortfalls."""
+        ways, improved = [way], []
+        while ways and ideal not in table:
+            excess, untouched, changes = ways.pop()
+            tried = table.get(excess, [-1])[0]
+            if untouched <= tried:
+                continue
+            table[excess] = untouched, changes
+            if excess <= 0:
+                improved.append(excess)
+                continue
+            for i in range(max(bisect_right(row, tried) - 1, 0), bisect_right(row, untouched - 1)):
+                if (place := min(row[i + 1], untouched) - 1) >= row[i]:
+                    ways.append((excess - lengths[i], place, (i, -1, changes)))
+        return improved
+
+    step = math.gcd(*lengths) or 1
+    ideal = min(-(goal % step), -goal % step, key=closeness)
+    enter(int(sizes @ taken) - goal, row[-1], None)
+    for i, length in enumerate(lengths):
+        short = [excess for excess in table if excess <= 0] if ideal not in table else []
+        while short and spare[i]:
+            ways, spare[i] = [(excess, *table[excess]) for excess in set(short)], spare[i] - 1
+            short = [new for at, left, way in ways for new in enter(at + length, left, (i, 1, way))]
+
+    changes = table[min(table, key=closeness)][1]
+    while changes:
+        i, change, changes = changes
+        taken[order[i]] += change
     return taken
 
 

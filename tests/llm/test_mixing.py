@@ -32,6 +32,33 @@ def test_the_knapsack_comes_as_close_as_any_choice(stock, goal):
     assert sizes @ taken == min(sums, key=lambda total: (abs(total - goal), total))
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.dictionaries(st.integers(0, 40) | st.integers(9000, 60_000), st.integers(0, 12), max_size=5),
+    st.floats(0, 1.1),
+    st.integers(0, 3),
+)
+def test_a_budget_of_any_size_is_fitted_as_closely_as_any_choice(stock, share, seed):
+    sizes, counts = np.array(sorted(stock.items()), int).reshape(-1, 2).T
+    budget, sums = round(share * (sizes @ counts)), np.zeros(1, int)
+    for size, count in stock.items():
+        sums = np.unique(sums[:, None] + size * np.arange(count + 1))
+    taken = mixing.fit_budget(sizes, counts, budget, seed)
+    assert ((0 <= taken) & (taken <= counts)).all()
+    assert sizes @ taken == sums[np.abs(sums - budget).argmin()]
+
+
+def test_short_documents_are_given_back_to_make_room_for_a_long_one(spark):
+    rows = [(i, "s", 1000 if i < 12 else 13_000) for i in range(18)]
+    planned = mixing.plan_mix(frame(spark, rows, SIZED), size=F.col("tokens"), **queries.STANDARD_MIX)
+    assert by_source(planned) == [("s", 90_000, 135_000.0, 135_000)]
+
+
+def test_a_budget_that_cannot_be_met_is_settled_without_trying_every_count():
+    sizes, counts = np.array([4096, 8192, 1_000_001]), np.array([10**9, 10**9, 1])
+    assert sizes @ mixing.fit_budget(sizes, counts, 4096 * 10**9 + 5) == 4096 * 10**9
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     sizes = np.arange(20_000)
     counts = 10**9 // (sizes + 10)
