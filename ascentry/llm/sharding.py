@@ -5,10 +5,8 @@ Rebalancing, also to another number of shards, edits the map and stores it as a
 
     <folder>/0000000003.json
 
-Equal texts form a *group* and share a slot, so that a shard can be de-duplicated on its own. A
-group that alone would fill half a shard is spread by ``doc_id`` instead, and the map lists it.
-Only the records of slots that changed hands, or of groups that joined or left that list, have to
-move. Earlier versions stay readable.
+A record's slot depends on that record alone, so it never changes as other records come and go.
+Only the records of slots that changed hands have to move, and earlier versions stay readable.
 """
 
 import heapq
@@ -29,12 +27,12 @@ LANES = 1024
 
 @dataclass(frozen=True)
 class SlotMap:
-    """``owners[slot]`` is the slot's shard, and ``spread_groups`` those too heavy for one slot."""
+    """``owners[slot]`` is the slot's shard, and ``by_text`` says whether ids go unhashed."""
 
     version: int
     shards: int
     owners: list[int]
-    spread_groups: list[int]
+    by_text: bool
 
     def moved_slots(self, earlier: "SlotMap") -> list[int]:
         """The slots whose records must move to get from an earlier version to this one."""
@@ -58,39 +56,44 @@ def read_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
 
 
 def rebalance(
-    records: DataFrame, folder: str, shards: int, slots: int = SLOTS, tolerance: float = 0.01
+    records: DataFrame,
+    folder: str,
+    shards: int,
+    slots: int = SLOTS,
+    tolerance: float = 0.01,
+    by_text: bool = False,
 ) -> SlotMap:
     """Create or edit the map in ``folder`` to even out the bytes of measured records.
 
     Slots move until the shards differ by at most ``tolerance`` of their mean, or no move helps.
-    The first version fixes the number of ``slots``, and a map that needs no edit is not stored
-    again. Without records, the slots are dealt evenly. Only a sum for each slot, and fewer than two
-    groups per shard, are fetched.
+    A map that needs no edit is not stored again, and without records the slots are dealt evenly.
+    Only one sum for each slot is fetched.
+
+    A record is hashed by its id and its text. ``by_text`` leaves the id out, so that equal texts
+    always share a shard, even one that they overfill. The first version fixes this and ``slots``.
     """
     spark = records.sparkSession
-    old = read_map(spark, folder) or SlotMap(0, 0, [-1] * slots, [])
+    old = read_map(spark, folder) or SlotMap(0, 0, [-1] * slots, by_text)
     if not 0 < shards <= len(old.owners):
         raise ValueError(f"shards must lie between 1 and {len(old.owners)}")
-    total = records.agg(F.sum("size")).first()[0] or 0
-    groups = records.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    heavy = groups.where((F.col("bytes") > total / (2 * shards)) & (F.col("n") > 1))
-    spread = sorted(row.group for row in heavy.collect())
-
-    slot = _slot(len(old.owners), spread)
-    filled = dict(records.groupBy(slot).agg(F.sum("size")).collect())
+    filled = dict(records.groupBy(_slot(old)).agg(F.sum("size")).collect())
     loads = [filled.get(number, 0) for number in range(len(old.owners))]
     owners = edit_owners(old.owners, loads, shards, tolerance)
-    if (shards, owners, spread) == (old.shards, old.owners, old.spread_groups):
+    if (shards, owners) == (old.shards, old.owners):
         return old
-    new = SlotMap(old.version + 1, shards, owners, spread)
+    new = SlotMap(old.version + 1, shards, owners, old.by_text)
     folders.write_small_file(spark, f"{folder}/{new.version:010d}.json", json.dumps(asdict(new)))
     return new
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add, or replace, each measured record's ``virtual_slot`` and ``shard``, with no shuffle."""
+    """Add, or replace, each measured record's ``virtual_slot`` and ``shard``, with no shuffle.
+
+    Null and empty texts hash alike, a long one is hashed whole, and a record without id goes by its
+    text. Repeated rows share a slot. All rows and other columns stay, and no rows give no rows.
+    """
     owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
-    slot = _slot(len(slot_map.owners), slot_map.spread_groups)
+    slot = _slot(slot_map)
     return records.withColumns({"virtual_slot": slot, "shard": F.get(owners, slot)})
 
 
@@ -111,7 +114,11 @@ def number_in_shards(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write ``<path>/shard=<n>/``, each shard as files of ordinary size from many tasks."""
+    """Write ``<path>/shard=<n>/``, each shard as files of ordinary size from many tasks.
+
+    Every row is written whole, with its nulls, repeats and other columns. A shard without rows has
+    no folder, and ``path`` must be new.
+    """
     writer(assigned.hint("rebalance", "shard")).parquet(path, partitionBy="shard")
 
 
@@ -151,6 +158,6 @@ def edit_owners(owners: list[int], loads: list[int], shards: int, tolerance: flo
     return [shard_of[slot] for slot in range(len(owners))]
 
 
-def _slot(slots: int, spread_groups: list[int]) -> Column:
-    salt = F.when(F.col("group").isin(spread_groups), F.col("doc_id"))
-    return F.pmod(F.xxhash64("group", salt), slots).cast("int")
+def _slot(slot_map: SlotMap) -> Column:
+    hashed = F.xxhash64("group") if slot_map.by_text else F.xxhash64("doc_id", "group")
+    return F.pmod(hashed, len(slot_map.owners)).cast("int")

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_documents, with
 from tests.support import bag, physical_plan
 
 ROWS = [(i, prose(i, 10 + i % 90)) for i in range(3000)]
+COPIES = [(-i, prose(-1, 60)) for i in range(1, 1501)]
 
 
 def shard_bytes(records, slot_map):
@@ -43,16 +45,41 @@ def test_rebalancing_moves_few_slots_and_keeps_every_version(spark, tmp_path):
         assert sharding.read_map(spark, folder, version) == slot_map
 
 
-def test_equal_texts_stay_together_unless_they_would_swamp_a_shard(spark, tmp_path):
-    hot, mild = prose(-1, 60), prose(-2, 60)
-    copies = [(-i, hot if i > 10 else mild) for i in range(1, 1500)]
-    records = sharding.measure(documents(spark, ROWS + copies))
+def plain_slot(doc_id, text):
+    """Spark hashes each value with the hash of the one before as its seed, starting from 42."""
+    hashed = 42
+    for value in (doc_id, xxhash.xxh64_intdigest(text.encode(), 42)):
+        hashed = xxhash.xxh64_intdigest((value % 2**64).to_bytes(8, "little"), hashed)
+    return hashed % sharding.SLOTS
+
+
+def test_slots_and_map_match_a_plain_version_when_a_third_of_the_texts_are_equal(spark, tmp_path):
+    rows, loads = ROWS + COPIES, Counter()
+    for doc_id, text in rows:
+        loads[plain_slot(doc_id, text)] += len(text.encode()) + 1
+    owners, sizes = [slot % 8 for slot in range(sharding.SLOTS)], [0] * 8
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        owners[slot] = sizes.index(min(sizes))
+        sizes[owners[slot]] += loads[slot]
+
+    records = sharding.measure(documents(spark, rows))
     slot_map = sharding.rebalance(records, str(tmp_path), 8)
-    homes = sharding.assign_shards(records, slot_map).select("text", "shard").distinct()
-    shards_of = Counter(text for text, _ in bag(homes))
-    assert (shards_of[hot], shards_of[mild]) == (8, 1)
-    sizes = shard_bytes(records, slot_map)
-    assert max(sizes) < 1.02 * min(sizes)
+    assert slot_map.owners == owners
+    assert shard_bytes(records, slot_map) == sizes and max(sizes) < 1.02 * min(sizes)
+    slots = bag(sharding.assign_shards(records, slot_map), "doc_id", "virtual_slot")
+    assert slots == bag((doc_id, plain_slot(doc_id, text)) for doc_id, text in rows)
+
+
+@pytest.mark.parametrize("by_text, homes", [(False, 8), (True, 1)])
+def test_a_slot_does_not_depend_on_the_other_records(spark, tmp_path, by_text, homes):
+    def assigned(rows):
+        records = sharding.measure(documents(spark, rows))
+        slot_map = sharding.rebalance(records, str(tmp_path), 8, by_text=by_text)
+        return sharding.assign_shards(records, slot_map)
+
+    before, after = assigned(ROWS + COPIES[:10]), assigned(ROWS + COPIES)
+    assert set(bag(before, "doc_id", "virtual_slot")) < set(bag(after, "doc_id", "virtual_slot"))
+    assert len(set(bag(after.where("doc_id < 0"), "shard"))) == homes
 
 
 def test_odd_rows_are_numbered_and_written(spark, tmp_path):
