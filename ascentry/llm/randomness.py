@@ -1,17 +1,22 @@
 """A battery of randomness tests for short strings, as Spark expressions.
 
-A string is read as symbols of the narrowest encoding that can hold it. Three statistics, each about
+A string is read as symbols of the narrowest encoding that can hold it. Five statistics, each about
 standard normal for random symbols, then grow as it looks more like words or identifiers:
 
 - ``uniformity``: chi-squared of the symbol counts, in Wilson and Hilferty's normal form;
 - ``runs``: how seldom it crosses between the lower and the upper half of the alphabet;
-- ``serial``: the correlation of each symbol with the next.
-
-Passing proves little for a short string, because short words pass too. The combined statistic of
-ordinary text grows with the root of its length, and that gives each string a p-value: the chance
-that ordinary text of the same length looks at least as random.
+- ``serial``: the correlation of each symbol with the next;
+- ``commonness``: the signed root of chi-squared for a trend towards the letters that words use
+  most. Pooled into three cells, even sixteen symbols are enough for this test;
+- ``case_runs``: how seldom it changes between lower case, upper case and other symbols.
+
+Passing proves little for a short string, because short words pass too. But for ordinary text the
+last two statistics grow with the root of its length, and that gives each string a p-value: the
+chance that ordinary text of the same length looks at least as random.
 """
 
+from collections import Counter
+from statistics import fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -23,6 +28,8 @@ from ascentry.llm.columns import let
 ENCODINGS = (
     ("base16", digits + "abcdef"),
     ("base16", digits + "ABCDEF"),
+    ("base26", ascii_lowercase),
+    ("base26", ascii_uppercase),
     ("base32", "234567" + ascii_uppercase),
     ("base32", "234567" + ascii_lowercase),
     ("base36", digits + ascii_lowercase),
@@ -33,26 +40,29 @@ ENCODINGS = (
 )
 # A statistic further than this from 0 rejects randomness by itself.
 REJECT_BEYOND = 4.0
-# The combined statistic of ordinary text, per root of its length.
-TEXT_DRIFT = 0.55
+# The symbols that words and identifiers use most, in either case, with their weight in the trend.
+COMMON_SYMBOLS = {"etaoinsr_/-": 3, "lcdhumpgf": 2}
+# For ordinary text, a low estimate of either telling statistic per root of the length, and a high
+# one of its standard deviation. Words and identifiers lie near 0.7 and 0.8.
+TEXT_DRIFT, TEXT_SPREAD = 0.55, 0.85
+STATISTICS = ("uniformity", "runs", "serial", "commonness", "case_runs")
 
 
 def battery(token: Column) -> Column:
-    """A struct of ``encoding``, the three statistics and ``p_text``, for two or more symbols.
+    """A struct of ``encoding``, the five statistics and ``p_text``, for two or more symbols.
 
-    ``p_text`` is 1 for a string that fits no encoding or fails a test.
+    ``case_runs`` is null for an encoding with letters of one case only. ``p_text`` is 1 for a
+    string that fits no encoding or fails a test.
     """
     fitting = [
-        F.when(
-            token.rlike(f"\\A[{symbols}]+\\z"),
-            F.struct(F.lit(name).alias("encoding"), F.lit(symbols).alias("symbols")),
-        )
+        F.when(token.rlike(f"\\A[{symbols}]+\\z"), _describe(name, symbols))
         for name, symbols in ENCODINGS
     ]
 
     def test(found: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, found.symbols))
-        statistics = let(values, lambda v: _statistics(v, F.length(found.symbols)))
+        telling = [_commonness(token, found), _case_runs(token, found)]
+        statistics = let(values, lambda v: F.array(*_statistics(v, found.symbols), *telling))
         return let(statistics, lambda z: _conclude(z, found.encoding, F.length(token)))
 
     return let(F.coalesce(*fitting), test)
@@ -67,9 +77,40 @@ def discovery_threshold(p_values: Column, rate: float) -> Column:
     return let(F.sort_array(p_values), largest_accepted)
 
 
-def _statistics(values: Column, k: Column) -> Column:
-    """The three statistics of symbol values from 1 to ``k``."""
-    n, middle = F.size(values), (k + 1) / 2
+def _describe(encoding: str, symbols: str) -> Column:
+    """An encoding with the weight of a random symbol, and how often two or three share a case."""
+    weight_of = {symbol: weight for cell, weight in COMMON_SYMBOLS.items() for symbol in cell}
+    weights = [weight_of.get(symbol.lower(), 0) for symbol in symbols]
+    cases = Counter((symbol.islower(), symbol.isupper()) for symbol in symbols).values()
+    facts = {
+        "encoding": encoding,
+        "symbols": symbols,
+        "mean_weight": fmean(weights),
+        "weight_spread": pstdev(weights),
+        "two_alike": sum((size / len(symbols)) ** 2 for size in cases),
+        "three_alike": sum((size / len(symbols)) ** 3 for size in cases),
+    }
+    return F.struct(*[F.lit(value).alias(name) for name, value in facts.items()])
+
+
+def _commonness(token: Column, found: Column) -> Column:
+    counts = {cell: F.regexp_count(token, F.lit(f"(?i)[{cell}]")) for cell in COMMON_SYMBOLS}
+    weight, n = sum(counts[cell] * float(w) for cell, w in COMMON_SYMBOLS.items()), F.length(token)
+    return (weight - n * found.mean_weight) / (found.weight_spread * F.sqrt(n))
+
+
+def _case_runs(token: Column, found: Column) -> Column:
+    n, alike = F.length(token), found.two_alike
+    stays = n - F.regexp_count(token, F.lit("[a-z]+|[A-Z]+|[^A-Za-z]+"))
+    # Neighbouring pairs share a symbol, and so are not independent.
+    variance = (n - 1) * (alike - alike**2) + (n - 2) * (found.three_alike - alike**2) * 2
+    return F.try_divide(stays - (n - 1) * alike, F.sqrt(variance))
+
+
+def _statistics(values: Column, symbols: Column) -> list[Column]:
+    """Uniformity, runs and serial correlation, from places among the symbols, counted from 1."""
+    n, k = F.size(values), F.length(symbols)
+    middle = (k + 1) / 2
 
     def over_neighbours(term) -> Column:
         terms = F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), term)
@@ -80,7 +121,7 @@ def _statistics(values: Column, k: Column) -> Column:
     uniformity = (F.cbrt(chi_squared / (k - 1)) - (1 - variance)) / F.sqrt(variance)
     runs = over_neighbours(lambda a, b: F.signum((a - middle) * (b - middle)))
     serial = over_neighbours(lambda a, b: (a - middle) * (b - middle)) / ((k * k - 1) / 12)
-    return F.struct(uniformity.alias("uniformity"), runs.alias("runs"), serial.alias("serial"))
+    return [uniformity, runs, serial]
 
 
 def _sum_of_squared_counts(values: Column) -> Column:
@@ -95,13 +136,14 @@ def _sum_of_squared_counts(values: Column) -> Column:
 
 
 def _conclude(z: Column, encoding: Column, length: Column) -> Column:
-    # Runs and serial correlation are correlated by 3/4, so the sum has a variance of 4.5.
-    combined = (z.uniformity + z.runs + z.serial) / 4.5**0.5
-    passes = F.greatest(F.abs(z.uniformity), F.abs(z.runs), F.abs(z.serial)) <= REJECT_BEYOND
-    p_text = let(combined - TEXT_DRIFT * F.sqrt(length), _normal_cdf)
+    named = {name: z[place] for place, name in enumerate(STATISTICS)}
+    common, case = (named[name] - TEXT_DRIFT * F.sqrt(length) for name in STATISTICS[-2:])
+    p_text = let(F.coalesce((common + case) / 2**0.5, common) / TEXT_SPREAD, _normal_cdf)
+    # To be even less like words than chance would have it, as typed passwords are, is no failure.
+    passes = F.greatest(F.array_max(z), -F.array_min(F.slice(z, 1, 3))) <= REJECT_BEYOND
     return F.struct(
         encoding.alias("encoding"),
-        *[z[name].alias(name) for name in ("uniformity", "runs", "serial")],
+        *[statistic.alias(name) for name, statistic in named.items()],
         F.when(passes, p_text).otherwise(1.0).alias("p_text"),
     )
 

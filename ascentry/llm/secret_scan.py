@@ -1,8 +1,8 @@
 """Find and redact secrets with built-in Spark functions, each document on its own row.
 
-Three fixed rules find the well-known shapes. Beyond those, every long token that mixes letters with
-digits, or upper with lower case, goes through the randomness battery. The tokens of a document are
-one family of tests, and those that pass under false-discovery control are secrets as well.
+Three fixed rules find the well-known shapes. Beyond those, every token of sixteen or more symbols
+goes through the randomness battery. The tokens of a document are one family of tests, and those
+that pass under false-discovery control are secrets as well.
 """
 
 from dataclasses import dataclass
@@ -34,8 +34,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-LONG_TOKEN = Rule("random", r"[A-Za-z0-9+/_-]{20,}")
-MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
+LONG_TOKEN = Rule("random", r"[A-Za-z0-9+/_-]{16,}")
 FALSE_DISCOVERY_RATE = 0.05
 PAGE_CHARS = 256
 
@@ -109,7 +108,7 @@ def _random_spans(text: Column, false_discovery_rate: float) -> Column:
         threshold = randomness.discovery_threshold(tested.result.p_text, false_discovery_rate)
         return let(threshold, lambda limit: F.filter(tested, lambda t: t.result.p_text <= limit))
 
-    tokens = F.filter(_matches(text, LONG_TOKEN), lambda match: match.value.rlike(MIXED))
+    tokens = _matches(text, LONG_TOKEN)
     tested = F.transform(
         tokens, lambda m: F.struct(m.alias("match"), randomness.battery(m.value).alias("result"))
     )
