@@ -1,5 +1,7 @@
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,34 @@ def filters(spark):
     return language.fit_filters(with_clashes(documents(spark, LABELLED + unusable)))
 
 
+def plain_grams(text):
+    spaced = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    return [spaced[i : i + n] for n in language.GRAM_BYTES for i in range(len(spaced) - n + 1)]
+
+
+def test_the_filters_answer_like_exact_sets_of_typical_grams(spark):
+    counts = {lang: Counter() for lang in sorted(SYLLABLES)}
+    labelled = [*LABELLED, (None, prose(0, 100, "en"), "de")]
+    for _, text, lang in labelled:
+        counts[lang].update(plain_grams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+    rates = [Counter({g: n / totals[lang] for g, n in counts[lang].items()}) for lang in counts]
+    typical = [
+        {gram for gram, rate in own.items() if rate >= max(1e-4, *(0.2 * r[gram] for r in rates))}
+        for own in rates
+    ]
+    texts = [prose(-i, 40, a) + prose(i, i, b) for i in range(1, 9) for a in counts for b in counts]
+    shares = [[np.mean([g in own for g in plain_grams(text)]) for own in typical] for text in texts]
+
+    fitted = language.fit_filters(documents(spark, labelled), cell_bits=24, min_rate=1e-4)
+    false_rates = fitted.false_positive_rates()
+    estimates = language.corrected_shares(pa.array(texts), fitted.cells, false_rates)
+    assert estimates == pytest.approx(np.array(shares), abs=1e-6)
+    judged = language.identify(documents(spark, enumerate(texts)), fitted)
+    winners = [list(counts)[place] for place in np.argmax(shares, axis=1)]
+    assert bag(judged, "doc_id", "lang_pred") == list(enumerate(winners))
+
+
 def test_unseen_texts_get_their_language(spark, filters):
     assert filters.languages == ["de", "el", "en"]
     langs = list(SYLLABLES) * 9
