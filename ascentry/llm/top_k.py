@@ -3,15 +3,18 @@
 Spark cuts queries and candidates into bounded blocks and gives each task a pair of them. There,
 every dimension is a list of the candidates sorted by value. The lists are read inward from both
 ends, since a query may weigh a dimension either way, and whatever is unread lies between a list's
-two cursors. That bounds every score from below and above. A query stops reading once no candidate
-outside its best k can overtake one inside, and only those k scores are then resolved. Spark merges
-the blocks' winners.
+two cursors. That bounds every score from below and above. A candidate leaves a query's contest as
+soon as k others are sure to beat it, and later entries move only the bounds of those that remain.
+A query stops when k are left, and only their scores are resolved. Spark merges the blocks' winners.
 """
 
-from functools import partial
+from dataclasses import dataclass
+from itertools import count, product
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,12 @@ from ascentry.llm.batches import Ragged
 from ascentry.sources.scratch import materialize
 
 QUERIES_AT_ONCE = 32
+# Bounds are compared each time that the unread part of the lists has shrunk by this factor. Dense
+# vectors have little to rule out any earlier.
+SHRINK = 8
 LARGEST_SCORE = 2**63 - 1
+# Number types from the fastest on, and how far each is exact. Python's integers take the rest.
+EXACT_BELOW = {np.float64: 2.0**53, np.int64: 2.0**63}
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -51,77 +59,129 @@ def top_k_search(
     rows = queries.count() // query_block + 1
     columns = candidates.count() // candidate_block + 1
 
-    def deal(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int"))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        # Tiles are small but slow, so Spark must not merge their partitions by size.
-        partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = dealt.repartition(min(partitions, 4 * rows * columns), "row", "column")
-        return dealt.groupBy("row", "column")
-
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_tile(query_rows, candidate_rows.sort_by("vec_id"), k, exclude_self)
-
-    tiles = deal(queries, "row", rows, "column", columns).cogroup(
-        deal(candidates, "column", columns, "row", rows)
-    )
-    winners = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    def dealt(vectors: DataFrame, asks: bool) -> DataFrame:
+        own_blocks, other_blocks = (rows, columns) if asks else (columns, rows)
+        own, other = F.pmod(F.xxhash64("vec_id"), own_blocks), F.col("other")
+        row, column = (own, other) if asks else (other, own)
+        copies = vectors.withColumn("other", F.explode(F.expr(f"sequence(0L, {other_blocks - 1})")))
+        return copies.withColumns({"tile": row * columns + column, "asks": F.lit(asks)})
+
+    # Tiles are small but slow, so they are dealt to the tasks in turn, and not by hash or by size.
+    tasks = min(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows * columns)
+    tiles = dealt(queries, True).union(dealt(candidates, False)).drop("other")
+    tiles = tiles.withColumn("task", (F.col("tile") % tasks).cast("int"))
+
+    def search(tile: pa.Table) -> pa.Table:
+        candidate_rows = tile.filter(pc.invert(tile["asks"])).sort_by("vec_id")
+        return _search_tile(tile.filter(tile["asks"]), candidate_rows, k, exclude_self)
+
+    by_tile = tiles.repartitionById(tasks, "task").groupBy("task", "tile")
+    winners = by_tile.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = winners.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
 class SortedLists:
-    """The per-dimension lists of a block of candidates, and what has been read of them."""
+    """The per-dimension lists of a block of candidates, read inward from both ends in steps.
+
+    What is known of an entry is an interval. It is kept as the sum of its ends, its ``middle``, and
+    their difference, its ``leeway``, so that all bounds are doubled but stay whole numbers.
+    """
 
     def __init__(self, vectors: np.ndarray):
-        self.positions = np.argsort(vectors, axis=0, kind="stable")
+        self.positions = np.argsort(vectors, axis=0)
         self.values = np.take_along_axis(vectors, self.positions, axis=0)
         self.depth = 0
         self.seen = np.zeros(vectors.shape, bool)
         self.read = np.zeros_like(vectors)
-
-    def read_on(self) -> tuple[np.ndarray, np.ndarray]:
-        """Read three quarters of the rest. Returns the least each value can be, and its leeway."""
+        self.first = self.latest = self._read_on()
+        self.later: list[tuple[Ragged, np.ndarray, np.ndarray]] = []
+
+    def changes(self, step: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """Each candidate's dimensions that a later step narrows, and how it moves the intervals."""
+        if step == len(self.later):
+            unread, before = ~self.seen, self.latest
+            dimensions = Ragged.from_sizes(np.nonzero(unread)[1], unread.sum(axis=1))
+            self.latest = self._read_on()
+            self.later.append((dimensions, *(new - old for new, old in zip(self.latest, before))))
+        return self.later[step]
+
+    def _read_on(self) -> tuple[np.ndarray, np.ndarray]:
         size, start = len(self.values), self.depth
-        self.depth += -(-3 * (size - 2 * start) // 8)
+        self.depth = (size - (size - 2 * start) // SHRINK + 1) // 2
         for stretch in (slice(start, self.depth), slice(size - self.depth, size - start)):
             np.put_along_axis(self.read, self.positions[stretch], self.values[stretch], axis=0)
             np.put_along_axis(self.seen, self.positions[stretch], True, axis=0)
         cursor = min(self.depth, size - 1)
         low, high = self.values[cursor], self.values[-1 - cursor]
-        return np.where(self.seen, self.read, low), np.where(self.seen, 0, high - low)
+        return np.where(self.seen, 2 * self.read, low + high), np.where(self.seen, 0, high - low)
+
+
+@dataclass(frozen=True)
+class Contest:
+    """The pairs of ``query`` and ``candidate`` that are still open, with their score bounds."""
+
+    query: np.ndarray
+    candidate: np.ndarray
+    middle: np.ndarray
+    leeway: np.ndarray
+
+    @classmethod
+    def begin(cls, queries: np.ndarray, lists: SortedLists, k: int) -> Self:
+        """The pairs that the first step does not rule out."""
+        middle, leeway = queries @ lists.first[0].T, np.abs(queries) @ lists.first[1].T
+        # The k-th best of some group winners is no higher than the k-th best, and cheaper to find.
+        groups = np.arange(0, middle.shape[1], max(middle.shape[1] // (8 * k), 1))
+        best = np.maximum.reduceat(_within_range(middle - leeway), groups, axis=1)
+        bar = np.partition(best, -k, axis=1)[:, -k, None]
+        pairs = np.divmod(np.flatnonzero(_within_range(middle + leeway) >= bar), middle.shape[1])
+        return cls(*pairs, middle[pairs], leeway[pairs])
+
+    def only(self, pairs: np.ndarray) -> Self:
+        return Contest(*(values[pairs] for values in vars(self).values()))
+
+    def without_outsiders(self, k: int) -> Self:
+        """Drop the pairs that cannot overtake their query's k-th. Ties go to earlier candidates."""
+        lower, upper = (_within_range(self.middle + side * self.leeway) for side in (-1, 1))
+        order = np.lexsort((self.candidate, -lower, self.query))
+        last = order[np.searchsorted(self.query, self.query) + k - 1]
+        wins_tie = self.candidate <= self.candidate[last]
+        return self.only((upper > lower[last]) | (upper == lower[last]) & wins_tie)
+
+    def narrowed(self, queries: np.ndarray, lists: SortedLists, step: int) -> Self:
+        """Move the intervals by just those entries that were unread before a step."""
+        unread, middles, leeways = lists.changes(step)
+        entries = unread.take(self.candidate)
+        pair, dimension = entries.owners(), entries.values
+        weights, entry = queries[self.query[pair], dimension], (self.candidate[pair], dimension)
+        middle, leeway = self.middle.copy(), self.leeway.copy()
+        np.add.at(middle, pair, weights * middles[entry])
+        np.add.at(leeway, pair, np.abs(weights) * leeways[entry])
+        return Contest(self.query, self.candidate, middle, leeway)
 
 
 def find_winners(queries: np.ndarray, lists: SortedLists, k: int) -> np.ndarray:
     """The positions of each query's k best candidates, ties going to the earlier position."""
-    size = len(lists.values)
     winners = np.empty((len(queries), k), np.int64)
-    reading = np.arange(len(queries))
-    # The last digits of a bound hold the position, so no two candidates ever tie.
-    standing = partial(_standing, size, np.arange(size)[::-1].astype(queries.dtype))
-    while len(reading):
-        least, leeway = lists.read_on()
-        undecided = []
-        for group in np.array_split(reading, len(reading) // QUERIES_AT_ONCE + 1):
-            weights = queries[group]
-            known = weights @ least.T
-            lower = standing(known + np.minimum(weights, 0) @ leeway.T)
-            upper = standing(known + np.maximum(weights, 0) @ leeway.T)
-            contenders = upper >= np.partition(lower, size - k, axis=1)[:, size - k, None]
-            decided = np.count_nonzero(contenders, axis=1) == k
-            winners[group[decided]] = np.nonzero(contenders[decided])[1].reshape(-1, k)
-            undecided.append(group[~decided])
-        reading = np.concatenate(undecided)
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        group = queries[first : first + QUERIES_AT_ONCE]
+        contest = Contest.begin(group, lists, k)
+        for step in count():
+            contest = contest.without_outsiders(k)
+            decided = np.bincount(contest.query)[contest.query] == k
+            winners[first + contest.query[decided][::k]] = contest.candidate[decided].reshape(-1, k)
+            if decided.all():
+                break
+            contest = contest.only(~decided).narrowed(group, lists, step)
     return winners
 
 
-def _standing(size: int, precedence: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    return _within_range(scores) * size + precedence
-
-
-def _within_range(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(-LARGEST_SCORE - 1, LARGEST_SCORE) if scores.dtype == object else scores
+def _within_range(doubled: np.ndarray) -> np.ndarray:
+    """Doubled scores, stopped at the range of a long. Only Python's integers can go beyond it."""
+    if doubled.dtype != object:
+        return doubled
+    return doubled.clip(-2 * (LARGEST_SCORE + 1), 2 * LARGEST_SCORE)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -137,20 +197,35 @@ def _matrix(vectors: Ragged, width: int) -> np.ndarray:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
     sides = [Ragged.from_lists(rows["vector"].combine_chunks()) for rows in (queries, candidates)]
     width = max(side.sizes().max(initial=1) for side in sides)
-    # Doubles multiply fastest and are exact below 2 ** 53. Beyond that, Python's integers are.
-    largest = np.prod([np.abs(side.values.astype(float)).max(initial=1) for side in sides])
-    exact = float if 4 * largest * width * len(candidates) < 2**53 else object
-    weights, vectors = (_matrix(side, width).astype(exact) for side in sides)
-
-    # One winner more makes up for the query's own row.
-    winners = find_winners(weights, SortedLists(vectors), min(k + exclude_self, len(vectors)))
-    scores = np.column_stack([(weights * vectors[place]).sum(axis=1) for place in winners.T])
-    query_ids = np.repeat(queries["vec_id"].to_numpy(), winners.shape[1])
-    vec_ids = candidates["vec_id"].to_numpy()[winners.ravel()]
-    scores = _within_range(scores).astype(np.int64).ravel()
-    found = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
-    return found.filter(query_ids != vec_ids) if exclude_self else found
+    weights, vectors = (_matrix(side, width) for side in sides)
+    found = [np.empty((3, 0), np.int64)]
+    for (asking, a), (offered, b) in product(_by_magnitude(weights), _by_magnitude(vectors)):
+        kind = next((kind for kind, limit in EXACT_BELOW.items() if a * b < limit), object)
+        # One winner more makes up for the query's own row.
+        winners, scores = _best(
+            weights[asking].astype(kind), vectors[offered].astype(kind), k + exclude_self
+        )
+        found.append([asking.repeat(winners.shape[1]), offered[winners].ravel(), scores.ravel()])
+    asked, won, scores = np.hstack(found)
+    query_ids, vec_ids = queries["vec_id"].to_numpy()[asked], candidates["vec_id"].to_numpy()[won]
+    table = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+    return table.filter(query_ids != vec_ids) if exclude_self else table
+
+
+def _by_magnitude(vectors: np.ndarray) -> list[tuple[np.ndarray, float]]:
+    """Classes of rows, so that a few huge vectors do not force slow numbers on all the others.
+
+    Each comes with a size. No sum in a search between two classes exceeds the product of theirs.
+    """
+    sizes = np.abs(vectors.astype(float)).max(axis=1, initial=1) * np.sqrt(8 * vectors.shape[1])
+    classes = np.searchsorted(np.sqrt(list(EXACT_BELOW.values())), sizes)
+    return [(np.flatnonzero(classes == c), sizes[classes == c].max()) for c in np.unique(classes)]
+
+
+def _best(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's winners, and their resolved scores."""
+    winners = find_winners(queries, SortedLists(vectors), min(k, len(vectors)))
+    scores = np.column_stack([(queries * vectors[place]).sum(axis=1) for place in winners.T])
+    return winners, (_within_range(2 * scores) // 2).astype(np.int64)

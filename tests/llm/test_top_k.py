@@ -1,13 +1,19 @@
+import re
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ascentry.llm import queries, queries_sql, top_k
 from tests.llm.corpus import with_clashes, write_table
-from tests.support import INF, NAN, assert_same_table, bag, frame
+from tests.support import INF, NAN, arrow, assert_same_table, bag, frame, physical_plan
 
 VECTORS = "vec_id long, vector array<long>"
 EMBEDDINGS = "vec_id long, embedding array<float>"
+COMPONENTS = st.integers(-3, 3) | st.sampled_from([2**25, -(2**27), 2**30])
 
 
 def brute_force(asked, rows, k):
@@ -23,7 +29,7 @@ def search(spark, asked, rows, k, **options):
     return bag(top_k.top_k_search(*sides, k, **options))
 
 
-@pytest.mark.parametrize(("span", "width"), [(1, 3), (40, 16), (2**29, 4)])
+@pytest.mark.parametrize(("span", "width"), [(1, 3), (40, 16), (2**25, 4), (2**29, 4)])
 def test_results_equal_brute_force_with_ties_and_large_values(spark, span, width):
     vectors = np.random.default_rng(1).integers(-span, span + 1, (301, width)).tolist()
     rows = [(i - 20, vector) for i, vector in enumerate([[0] * width, *vectors])]
@@ -40,6 +46,51 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     assert not lists.seen.all()
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(COMPONENTS, max_size=4), max_size=40), st.integers(1, 6))
+def test_a_tile_of_any_magnitudes_equals_brute_force(spark, vectors, k):
+    rows = list(enumerate(vectors + vectors[:9]))
+    found = top_k._search_tile(arrow(rows[::3], VECTORS), arrow(rows, VECTORS), k, True)
+    ranked = found.sort_by([("score", "descending"), ("vec_id", "ascending")]).to_pylist()
+    for query_id, query in rows[::3]:
+        own = [(row["vec_id"], row["score"]) for row in ranked if row["query_id"] == query_id]
+        assert own[:k] == [row[2:] for row in brute_force([(query_id, query)], rows, k)]
+
+
+def test_candidates_that_are_ruled_out_leave_the_computation(monkeypatch):
+    narrowed, updated = top_k.Contest.narrowed, Counter()
+
+    def counted(contest, queries, lists, step):
+        updated[step] += len(contest.candidate)
+        return narrowed(contest, queries, lists, step)
+
+    monkeypatch.setattr(top_k.Contest, "narrowed", counted)
+    vectors = np.random.default_rng(3).normal(0, 99, (8000, 64)).round()
+    winners = top_k.find_winners(vectors[:100], top_k.SortedLists(vectors), 20)
+    assert (winners == np.sort(np.argsort(-vectors[:100] @ vectors.T, stable=True)[:, :20])).all()
+    assert updated[0] < 100 * 8000 / 100 and updated[2] < updated[1] < updated[0]
+
+
+def test_one_huge_vector_leaves_the_others_to_fast_numbers(spark, monkeypatch):
+    best, searches = top_k._best, set()
+
+    def noted(queries, vectors, k):
+        searches.add((len(queries), len(vectors), queries.dtype.name))
+        return best(queries, vectors, k)
+
+    monkeypatch.setattr(top_k, "_best", noted)
+    rows = arrow([(0, [2**54, 1]), *[(i, [i % 7, -i % 5]) for i in range(1, 100)]], VECTORS)
+    top_k._search_tile(rows, rows, 3, True)
+    assert searches == {(99, 99, "float64"), (1, 99, "int64"), (99, 1, "int64"), (1, 1, "object")}
+
+
+def test_tiles_are_dealt_in_turn_by_a_single_shuffle(spark):
+    rows = frame(spark, [(i, [i]) for i in range(20)], VECTORS)
+    plan = physical_plan(top_k.top_k_search(rows, rows, 1, query_block=15, candidate_block=15))
+    merging, dealing = re.findall(r"Exchange (\w+)", plan)
+    assert (merging, dealing) == ("hashpartitioning", "shufflepartitionidpassthrough")
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [1, 1, *[9] * 5000])]
     rows = [*usable, usable[0], (2, [4]), (None, [9, 9]), (5, None), (6, [9, None])]
