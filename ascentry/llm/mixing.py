@@ -84,7 +84,7 @@ def plan_mix(
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of a plan as often as its ``copies`` say, without the plan's columns.
+    """The mix itself: each row of a plan as often as its ``copies`` say, as it was before.
 
     Rows with 0 or null copies go. All others stay whole, whatever their texts and other columns
     hold, and each repeat of a row follows its own count. No rows give no rows.

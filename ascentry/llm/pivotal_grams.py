@@ -58,7 +58,8 @@ def near_pairs(words: DataFrame, crowded: int = CROWDED) -> DataFrame:
     candidate = F.expr("a.last_rank <= b.last_rank and bit_count(a.letters ^ b.letters) <= 2")
     first, second = F.col("a.row.word"), F.col("b.row.word")
     short = F.length(first) <= SHORT_WORD
-    plausible = F.when(candidate & (first != second), ~short | (F.levenshtein(first, second, 1) > 0))
+    one_edit = F.levenshtein(first, second, threshold=1) == 1
+    plausible = F.when(candidate & (first != second), ~short | one_edit)
     pairs = index.join(probes, (F.col("a.list") == F.col("b.list")) & plausible)
     verified = pairs.withColumn("near", computed_once(short | _one_edit_apart(first, second)))
     return verified.where("near").selectExpr("a.row as a", "b.row as b")
@@ -93,7 +94,7 @@ def _gram_codes(words: Ragged) -> Ragged:
 
 
 def _gram_counts(words: DataFrame) -> np.ndarray:
-    """How often each gram code occurs in the vocabulary; at most ``GRAM_CODES`` rows are fetched."""
+    """How often each gram code occurs among the words; at most ``GRAM_CODES`` rows are fetched."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(GRAM_CODES, np.int64)
@@ -174,7 +175,8 @@ def _crowded_lists(index: DataFrame, probes: DataFrame, crowded: int) -> DataFra
     both = index.selectExpr("list", "1D as pivot").union(probes.selectExpr("list", "0D"))
     sizes = both.groupBy("list").agg(F.sum("pivot").alias("pivots"), F.count("*").alias("entries"))
     candidates = F.col("pivots") * (F.col("entries") - F.col("pivots"))
-    return sizes.where(candidates > crowded * F.col("entries")).selectExpr("list", "true as crowded")
+    crowds = sizes.where(candidates > crowded * F.col("entries"))
+    return crowds.selectExpr("list", "true as crowded")
 
 
 def _split(entries: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -201,7 +203,8 @@ def _one_edit_apart(first: Column, second: Column) -> Column:
         half = F.shiftright(F.least(F.length(words[0]), F.length(words[1])), 1)
         ends = F.transform(words, lambda word: F.substr(word, half + 1))
         starts = F.transform(words, lambda word: F.left(word, F.length(word) - half))
-        same_start, same_end = (of(words[0], half) == of(words[1], half) for of in (F.left, F.right))
+        same_start = F.left(words[0], half) == F.left(words[1], half)
+        same_end = F.right(words[0], half) == F.right(words[1], half)
         return F.when(same_start, ends).when(same_end, starts)
 
     rounds = F.sequence(F.lit(0), F.floor(F.log2(F.length(first))))

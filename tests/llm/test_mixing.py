@@ -49,8 +49,8 @@ def test_a_budget_of_any_size_is_fitted_as_closely_as_any_choice(stock, share, s
 
 
 def test_short_documents_are_given_back_to_make_room_for_a_long_one(spark):
-    rows = [(i, "s", 1000 if i < 12 else 13_000) for i in range(18)]
-    planned = mixing.plan_mix(frame(spark, rows, SIZED), size=F.col("tokens"), **queries.STANDARD_MIX)
+    docs = frame(spark, [(i, "s", 1000 if i < 12 else 13_000) for i in range(18)], SIZED)
+    planned = mixing.plan_mix(docs, size=F.col("tokens"), **queries.STANDARD_MIX)
     assert by_source(planned) == [("s", 90_000, 135_000.0, 135_000)]
 
 
