@@ -22,6 +22,7 @@ from ascentry.operators.stations import restrict_to_roster
 from ascentry.sources import archive
 from ascentry.sources.downloads import read_station_files
 from ascentry.sources.levels import Batch, Grain, LevelTable
+from ascentry.sources.pieces import PIECE_BYTES
 from ascentry.sources.roster import read_roster
 from ascentry.sources.scratch import job_scratch
 from ascentry.sources.tables import Table
@@ -66,11 +67,13 @@ def ingest_station_files(
     rejects_path: str,
     wanted: IngestRange,
     grain: Grain | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> IngestReport:
     """Upsert the roster stations' files. One corrupt file rejects all files of its station.
 
-    The table at ``rejects_path`` gets the corrupt files, with their stations and the reason. Each
-    file is read and unpacked once, so what is loaded is the very text that was checked.
+    The table at ``rejects_path`` gets the corrupt files, with their stations and the reason. Files
+    of any size are checked and decoded in one go, ``piece_bytes`` at a time, so what is loaded is
+    the very text that was checked.
     """
     if wanted.end is None:
         raise ValueError("station files belong to no run, so the range needs an end")
@@ -78,7 +81,7 @@ def ingest_station_files(
     def on_roster(listing: DataFrame) -> DataFrame:
         return restrict_to_roster(archive.tag_station(listing), read_roster(spark, roster_path))
 
-    files = read_station_files(spark, files_path, choose=on_roster)
+    files = read_station_files(spark, files_path, piece_bytes, choose=on_roster)
     table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, CORRUPT_FILES)
     with job_scratch(spark):
         levels, corrupt = archive.check_and_decode(files, wanted.keeps())

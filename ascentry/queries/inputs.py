@@ -30,12 +30,12 @@ def scan_archive_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_archive_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launch headers of the sound station files, with declared and actual level counts."""
-    return archive.scan_launches(Dataset(spark, data_dir).archive_files())
+    return archive.scan_launches(Dataset(spark, data_dir).archive_texts())
 
 
 def archive_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station file's bad lines, and whether a load must reject its station."""
-    return archive.audit_files(Dataset(spark, data_dir).archive_files())
+    return archive.audit_files(Dataset(spark, data_dir).archive_texts())
 
 
 def normalize_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     both = cleaning.union_batches(
         pull=cleaning.normalize_levels(data.raw_levels()),
-        file=archive.scan_levels(data.archive_files()),
+        file=archive.scan_levels(data.archive_texts()),
     )
     return both.select("origin", "level_id", "file_id", "line_no", *LEVEL_COLUMNS)
 

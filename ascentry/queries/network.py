@@ -70,14 +70,14 @@ def launch_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """By station and month, how closely balloons were released to their nominal hour."""
-    return releases.release_punctuality(scan_releases(Dataset(spark, data_dir).archive_files()))
+    return releases.release_punctuality(scan_releases(Dataset(spark, data_dir).archive_texts()))
 
 
 def station_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions in the launch headers against the inventory, to find moves and wrong ids."""
     data = Dataset(spark, data_dir)
     placed = stations.placed_stations(data.inventory())
-    return releases.station_position_check(scan_releases(data.archive_files()), placed)
+    return releases.station_position_check(scan_releases(data.archive_texts()), placed)
 
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

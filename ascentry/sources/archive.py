@@ -2,8 +2,8 @@
 
 A level takes its time from the header above it, so line order matters. Each file is therefore
 one row, ``(file_id, file_name, file_text)``, which is cut into launches by array functions, with
-no shuffle. A large file may instead come as several rows that each begin at a header. The input
-then has the column ``lines_before``, the number of the file's lines ahead of each row.
+no shuffle. A large file may instead come as several rows of whole lines, each with the ``piece``
+column that ``sources.pieces`` describes. Every function here gives the same result for either form.
 """
 
 from collections.abc import Iterable
@@ -21,6 +21,7 @@ HEADER_TIME = {"year": (14, 17), "month": (19, 20), "day": (22, 23), "hour": (25
 HEADER_RELEASE = (28, 31)
 HEADER_LEVEL_COUNT = (33, 36)
 HEADER_POSITION = {"lat": (56, 62), "lon": (64, 71)}
+HEADER_WIDTH = 71
 LEVEL_FIELDS = {
     "pascals": (10, 15),
     "metres": (17, 21),
@@ -115,9 +116,11 @@ def check_and_decode(files: DataFrame, wanted: Column) -> tuple[DataFrame, DataF
 
 def sound_files(files: DataFrame) -> DataFrame:
     """The rows of the files without a bad line. Whole files are checked in passing."""
-    if "lines_before" not in files.columns:
-        return _with_bad_lines(files).where("bad_lines = 0")
-    return without_files(files, materialize(corrupt_files(check_files(files))))
+    if "piece" not in files.columns:
+        return _with_bad_lines(files).where("bad_lines = 0").select(files.columns)
+    pieces, whole = files.where("piece is not null"), files.where("piece is null").drop("piece")
+    sound_pieces = without_files(pieces, materialize(corrupt_files(check_files(pieces))))
+    return sound_pieces.unionByName(sound_files(whole), allowMissingColumns=True)
 
 
 def without_files(files: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def decode_levels(files: DataFrame) -> DataFrame:
     # Dividing whole numbers last gives the very double that the decimal reading denotes.
     return fields.select(
         "file_id",
-        (F.col("line_no") + F.col("place") + 1).alias("line_no"),
+        (F.col("lines_above") + F.col("place") + 1).alias("line_no"),
         "station",
         "obs_time",
         (reading("pascals") / 100).alias("pressure"),
@@ -171,7 +174,13 @@ def scan_levels(files: DataFrame) -> DataFrame:
 def scan_launches(files: DataFrame) -> DataFrame:
     """One row per header of a sound file, with its declared and its actual number of levels."""
     header = F.col("header")
-    counted = _launches(sound_files(files)).select(
+    found = F.size(F.filter("following", lambda line: ~_is_blank(line)))
+    launches = _launches(sound_files(files)).withColumn("found_levels", found)
+    if "piece" in files.columns:
+        launch = "file_id file_name station line_no header launch_date launch_hour".split()
+        total = F.sum("found_levels").cast("int").alias("found_levels")
+        launches = launches.groupBy(launch).agg(total)
+    counted = launches.select(
         "file_id",
         "line_no",
         "station",
@@ -179,7 +188,7 @@ def scan_launches(files: DataFrame) -> DataFrame:
         "launch_date",
         "launch_hour",
         typed_field(header, HEADER_LEVEL_COUNT, "int").alias("declared_levels"),
-        F.size(F.filter("following", lambda line: ~_is_blank(line))).alias("found_levels"),
+        "found_levels",
     )
     return counted.withColumn("count_matches", F.equal_null("declared_levels", "found_levels"))
 
@@ -196,7 +205,8 @@ def scan_releases(files: DataFrame) -> DataFrame:
         (typed_field(header, span, "int") / POSITION_STEPS_PER_DEGREE).alias(name)
         for name, span in HEADER_POSITION.items()
     ]
-    return _launches(sound_files(files)).select(
+    launches = _launches(sound_files(files)).where("not continued")
+    return launches.select(
         "file_id",
         "line_no",
         "station",
@@ -212,7 +222,8 @@ def _with_bad_lines(files: DataFrame) -> DataFrame:
     # With a line break in front of every line, a pattern can find lines by their beginning.
     text = F.concat(F.lit("\n"), F.coalesce("file_text", F.lit("")))
     first_header = F.instr(text, "\n#")
-    preamble = F.when(first_header > 0, F.left(text, first_header)).otherwise(text)
+    preamble = F.when(F.isnotnull(_of_piece(files, "header")), "")
+    preamble = preamble.when(first_header > 0, F.left(text, first_header)).otherwise(text)
     orphan, malformed = rf"\n(?!{BLANK_LINE})", _malformed_line_pattern()
 
     def count(part: Column, pattern: str) -> Column:
@@ -229,8 +240,12 @@ def _with_bad_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _of_piece(files: DataFrame, field: str) -> Column:
+    return F.col("piece")[field] if "piece" in files.columns else F.lit(None)
+
+
 def _lines_before(files: DataFrame) -> Column:
-    return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("bigint")
+    return F.coalesce(_of_piece(files, "lines_before"), F.lit(0).cast("bigint"))
 
 
 def _check_columns(rows: DataFrame) -> list[str]:
@@ -242,25 +257,35 @@ def _has_fault(rows: DataFrame) -> Column:
 
 
 def _launches(files: DataFrame) -> DataFrame:
-    """One row per header, with its ``line_no`` and the lines ``following`` up to the next."""
-    lines, starts = F.col("lines"), F.col("starts")
+    """One row per header, with its ``line_no`` and the lines ``following`` up to the next.
+
+    A launch that is ``continued`` in a later piece has a further row there. In each row,
+    ``lines_above`` counts the file's lines ahead of those that follow.
+    """
+    lines, starts, carried = F.col("lines"), F.col("starts"), _of_piece(files, "header")
     marks = F.transform(lines, lambda line, index: F.when(line.startswith("#"), index + 1))
+    # The header that a piece carries stands in front of its first line.
+    line_zero = F.when(carried.isNotNull(), 0)
 
-    def launch(line_no: Column, index: Column) -> Column:
+    def launch(start: Column, index: Column) -> Column:
         next_header = F.coalesce(F.get(starts, index + 1), F.size(lines) + 1)
+        continued, above = start == 0, _lines_before(files) + start
+        header = F.when(continued, carried).otherwise(F.get(lines, start - 1))
         return F.struct(
-            (F.col("lines_before") + line_no).alias("line_no"),
-            F.regexp_replace(F.element_at(lines, line_no), r"\r\z", "").alias("header"),
-            F.slice(lines, line_no + 1, next_header - line_no - 1).alias("following"),
+            F.when(continued, _of_piece(files, "header_line")).otherwise(above).alias("line_no"),
+            F.regexp_replace(header, r"\r\z", "").substr(1, HEADER_WIDTH).alias("header"),
+            continued.alias("continued"),
+            above.alias("lines_above"),
+            F.slice(lines, start + 1, next_header - start - 1).alias("following"),
         )
 
-    launches = F.inline_outer(F.transform(starts, launch))
     *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
     return (
         tag_station(files)
-        .withColumns({"lines_before": _lines_before(files), "lines": F.split("file_text", "\n")})
-        .withColumn("starts", F.array_compact(marks))
-        .select("file_id", "station", *_check_columns(files), launches)
+        .withColumn("lines", F.split("file_text", "\n"))
+        .withColumn("starts", F.array_compact(F.array_prepend(marks, line_zero)))
+        .select("*", F.inline_outer(F.transform(starts, launch)))
+        .drop("file_text", "lines", "starts")
         .where(F.isnotnull("header") | _has_fault(files))
         .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))
         .withColumn("launch_hour", F.nullif(hour.try_cast("int"), F.lit(UNKNOWN_HOUR)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ascentry import schemas
 from ascentry.session import tune
 from ascentry.sources.inventory import parse_inventory
+from ascentry.sources.pieces import cut_large_texts
 from ascentry.sources.roster import roster_stations
 
 
@@ -39,6 +40,10 @@ class Dataset:
         cores = self.spark.sparkContext.defaultParallelism
         return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
+    def archive_texts(self) -> DataFrame:
+        """The same files for checking and decoding, with large ones in pieces for many tasks."""
+        return cut_large_texts(self.archive_files())
+
     def inventory_lines(self) -> DataFrame:
         """The numbered lines of the station inventory."""
         return self._read("inventory_lines", schemas.TEXT_LINES)

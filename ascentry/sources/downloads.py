@@ -1,35 +1,28 @@
 """A download folder of station files, plain, gzipped or zipped.
 
-It reads as rows of ``(file_id, file_name, file_text)``, and an ordinary file is one row. A whole
-station record can run to hundreds of megabytes, so large and compressed files are streamed and
-cut into *pieces* that begin at a header line, which are then spread over the tasks. Where there
-can be pieces, the column ``lines_before`` places each in its file.
+It reads as rows of ``(file_id, file_name, file_text)``, and a small plain file is one row. All
+others come as ``pieces`` of bounded size. Many tasks read a large plain file side by side. A packed
+one has to be unpacked from its start, so one task streams it and, if it is large, deals it out.
 
 ``file_id`` says which of two files is the later download. It is the number in front of a name
 like ``12_USM00000001-data.txt``, and for a name without one the file's modification time. A
 folder should use one of the two forms, since a file without a number outranks all numbered ones.
 """
 
-import zipfile
-import zlib
 from collections.abc import Callable, Iterator
-from gzip import BadGzipFile, GzipFile
-from typing import BinaryIO
+from functools import partial, reduce
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.session import tune
 from ascentry.sources import folders
+from ascentry.sources.pieces import PIECE_BYTES, read_by_ranges, read_through, spread
 
-PIECE_BYTES = 8 * 2**20
-# A header can declare 9,999 levels, or half a megabyte. A launch of this size is taken for damage.
-MAX_LAUNCH_BYTES = 64 * 2**20
-PIECES = "file_id bigint, file_name string, lines_before bigint, file_text string"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 NUMBERED_NAME = r"\A(-?\d+)_(.*)"
 
@@ -45,18 +38,15 @@ def read_station_files(
     ``choose`` filters them by ``file_id`` and ``file_name``, before any is unpacked or cut.
     """
     listed = spark.read.load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
-    files = choose(_identified(listed))
-    if files.where(~_is_ordinary(piece_bytes)).count():
-        return _in_pieces(files, piece_bytes)
-    return _whole(files)
+    return read_listed_files(choose(_identified(listed)), piece_bytes)
 
 
 def watch_station_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the texts of the files that appear under ``folder``, each within one batch.
+    """A stream that lists the files that appear under ``folder``, for ``read_listed_files``.
 
-    A path is read once, so a file must be moved in whole, and a new download needs a new name.
+    A path is listed once, so a file must be moved in whole, and a new download needs a new name.
     """
     # Spark looks at every file of a batch again, and would start a task for each.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
@@ -64,7 +54,23 @@ def watch_station_files(
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _in_pieces(_identified(reader.load(folder, "binaryFile", BINARY_FILE)), PIECE_BYTES)
+    return _identified(reader.load(folder, "binaryFile", BINARY_FILE)).drop("content")
+
+
+def read_listed_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The texts of listed files, each read in the way that suits its size and packing."""
+    small, packed = F.col("length") <= piece_bytes, F.col("uri").rlike(r"\.(gz|zip)\z")
+    at_hand = small & ~packed & F.lit("content" in listing.columns)
+    kind = F.when(at_hand, "at hand").when(small, "small").when(packed, "packed").otherwise("plain")
+    sizes = dict(listing.groupBy(kind).sum("length").collect())
+    readers = {
+        "at hand": _whole,
+        "small": lambda files: read_through(files, piece_bytes),
+        "packed": lambda files: spread(read_through(files, piece_bytes)),
+        "plain": lambda files: read_by_ranges(files, piece_bytes, sizes["plain"]),
+    }
+    texts = [readers[name](listing.where(kind == name)) for name in sorted(sizes) or ["small"]]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), texts)
 
 
 def write_station_files(files: DataFrame, folder: str, subfolder: str | None = None) -> None:
@@ -73,7 +79,7 @@ def write_station_files(files: DataFrame, folder: str, subfolder: str | None = N
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file gets its name only once it is whole, and a retried task writes the same bytes again.
     """
-    uri = folders.create_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = folders.create_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -109,55 +115,5 @@ def _identified(listed: DataFrame) -> DataFrame:
     )
 
 
-def _is_ordinary(piece_bytes: int) -> Column:
-    return (F.col("length") <= piece_bytes) & ~F.col("uri").rlike(r"\.(gz|zip)\z")
-
-
 def _whole(files: DataFrame) -> DataFrame:
     return files.selectExpr("file_id", "file_name", "string(content) as file_text")
-
-
-def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    def cut(stream: BinaryIO) -> Iterator[bytes]:
-        held = bytearray()
-        while block := stream.read(piece_bytes):
-            unsearched = max(len(held) - 1, 0)
-            held += block
-            end = held.rfind(b"\n#", unsearched) + 1
-            # Lines without a header above them are bad in whichever piece they land.
-            if not end and not held.startswith(b"#"):
-                end = held.rfind(b"\n", unsearched) + 1
-            if not end and len(held) > MAX_LAUNCH_BYTES:
-                yield b"a launch or line of this length is damaged"
-                return
-            if end:
-                yield held[:end]
-                del held[:end]
-        yield held
-
-    def pieces(uri: str) -> Iterator[bytes]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        with file_system.open_input_file(path) as stored:
-            try:
-                if path.endswith(".zip"):
-                    members = zipfile.ZipFile(stored)
-                    for name in members.namelist():
-                        yield from cut(members.open(name))
-                else:
-                    yield from cut(GzipFile(fileobj=stored) if path.endswith(".gz") else stored)
-            except (zipfile.BadZipFile, BadGzipFile, zlib.error, EOFError) as error:
-                # This text is a bad line, so the file is reported like any other corrupt one.
-                yield f"cannot be unpacked: {error}".encode()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            lines_before = 0
-            for piece in pieces(file.pop("uri")):
-                text = {"lines_before": lines_before, "file_text": piece.decode(errors="replace")}
-                yield pa.RecordBatch.from_pylist([file | text])
-                lines_before += piece.count(b"\n")
-
-    ordinary = _is_ordinary(piece_bytes)
-    whole = _whole(files.where(ordinary)).withColumn("lines_before", F.lit(0))
-    others = files.where(~ordinary).select("file_id", "file_name", "uri")
-    return whole.unionByName(others.mapInArrow(read, PIECES).repartition("file_id", "lines_before"))

@@ -41,12 +41,12 @@ def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
 
 
 def create_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that does not exist yet, and return its full URI."""
+    """Make a folder that does not exist yet, and return the URI by which Arrow knows it."""
     file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

@@ -18,7 +18,9 @@ from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.schemas import RAW_LEVELS
 from ascentry.sources import archive
+from ascentry.sources.downloads import read_listed_files
 from ascentry.sources.levels import Batch, Grain, LevelTable
+from ascentry.sources.pieces import PIECE_BYTES
 from ascentry.sources.roster import read_roster
 from ascentry.sources.tables import Table
 from ascentry.streaming.feeds import Schedule, kept_levels
@@ -70,15 +72,18 @@ def ingest_station_files(
     quarantine_path: str,
     schedule: Schedule,
     grain: Grain | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> StreamingQuery:
-    """Upsert all levels of each arriving station file. A corrupt file is set aside alone.
+    """Upsert all levels of each file that the stream lists. A corrupt file is set aside alone.
 
-    Each file is read and unpacked once, so what is loaded is the very text that was checked.
+    Files of any size are checked and decoded in one go, ``piece_bytes`` at a time, so what is
+    loaded is the very text that was checked.
     """
     spark = files.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        levels, corrupt = archive.check_and_decode(batch, wanted=F.lit(True))
+        texts = read_listed_files(batch, piece_bytes)
+        levels, corrupt = archive.check_and_decode(texts, wanted=F.lit(True))
         corrupt = Quarantine(spark, quarantine_path, CORRUPT_FILES).record(corrupt, batch_id)
         sound = archive.without_files(levels, corrupt)
         _merge(rank_by_file(sound), LevelTable(spark, table_path, grain))

@@ -103,7 +103,8 @@ def test_one_reading_gives_both_the_levels_and_the_corrupt_files(spark, tmp_path
 
     for file in tmp_path.glob("*.gz"):
         file.write_bytes(b"replaced by a later download")
-    assert bag(levels, "station", "line_no") == [("A", 2), ("A", 4), ("A", 6), ("B", 2)]
+    sound_lines = [("A", 2), ("A", 4), ("A", 6), ("B", 2), ("B", 4), ("B", 7)]
+    assert bag(levels, "station", "line_no") == sound_lines
     assert rows_of(corrupt) == [("B", 2, "B-x.txt.gz", "2 bad line(s), the first at line 5")]
 
 

@@ -4,6 +4,7 @@ import zipfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ascentry.operators.stations import restrict_to_roster
 from ascentry.plans.roster import build_roster
@@ -13,6 +14,7 @@ from ascentry.sources import archive
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import read_station_files, write_station_files
 from ascentry.sources.lines import read_numbered_lines
+from ascentry.sources.pieces import LINE_BYTES, cut_large_texts
 from ascentry.sources.roster import read_roster, read_roster_lines
 from tests.support import assert_same_table, bag, frame, utc
 from tests.texts import header_line, inventory_line, level_line
@@ -73,7 +75,7 @@ def test_station_files_survive_a_trip_through_a_folder(spark, awkward_data, tmp_
     files, folder = Dataset(spark, awkward_data).archive_files(), str(tmp_path / "down loads")
     write_station_files(files, folder)
     with_text = "file_text != ''"
-    read_back = read_station_files(spark, folder).drop("lines_before")
+    read_back = read_station_files(spark, folder).drop("piece")
     assert bag(read_back.where(with_text)) == bag(files.where(with_text))
 
 
@@ -81,10 +83,14 @@ def test_station_files_survive_a_trip_through_a_folder(spark, awkward_data, tmp_
 def test_files_cut_into_pieces_give_the_same_results(spark, request, tmp_path, data, piece_bytes):
     whole = Dataset(spark, request.getfixturevalue(data)).archive_files().where("file_text != ''")
     write_station_files(whole, str(tmp_path / "down loads"))
-    pieces = read_station_files(spark, str(tmp_path / "down loads"), piece_bytes)
-    assert pieces.count() > whole.count()
-    for operator in (archive.audit_files, archive.scan_levels, archive.scan_launches):
-        assert_same_table(operator(pieces).toArrow(), operator(whole).toArrow())
+    from_folder = read_station_files(spark, str(tmp_path / "down loads"), piece_bytes)
+    from_table = cut_large_texts(whole, piece_bytes)
+    assert min(from_folder.count(), from_table.count()) > whole.count()
+    scans = (archive.scan_levels, archive.scan_launches, archive.scan_releases)
+    for operator in (archive.audit_files, *scans):
+        expected = operator(whole).toArrow()
+        for pieces in (from_folder, from_table):
+            assert_same_table(operator(pieces).toArrow(), expected)
 
 
 def test_headers_are_good_on_exactly_the_real_dates(spark):
@@ -101,13 +107,16 @@ def test_headers_are_good_on_exactly_the_real_dates(spark):
     assert bag(checked, "file_id", "outcome") == [(n, outcome(*day)) for n, day in enumerate(days)]
 
 
-def test_files_without_headers_are_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ascentry.sources.downloads.MAX_LAUNCH_BYTES", 5000)
-    # All three kinds of damage are made up for the test.
+def test_only_bad_lines_make_a_large_file_corrupt(spark, tmp_path):
+    # The damage to A and B is made up for the test.
     (tmp_path / "A-data.txt").write_text(f"{level_line()}\n" * 2000)
     (tmp_path / "B-data.txt").write_text("x" * 100_000)
     (tmp_path / "C-data.txt").write_text(f"{header_line()}\n" + f"{level_line()}\n" * 2000)
     pieces = read_station_files(spark, str(tmp_path), piece_bytes=1000)
-    assert pieces.selectExpr("max(length(file_text))").first()[0] < 1100
+    longest = dict(bag(pieces.groupBy("file_name").agg(F.max(F.length("file_text")))))
+    assert longest["A-data.txt"] < 1100 > longest["C-data.txt"]
+    assert longest["B-data.txt"] < 1100 + LINE_BYTES
     checked = bag(archive.check_files(pieces), "station", "outcome", "bad_lines")
-    assert checked == [("A", "corrupt", 2000), ("B", "corrupt", 1), ("C", "corrupt", 1)]
+    assert checked == [("A", "corrupt", 2000), ("B", "corrupt", 1), ("C", "ok", 0)]
+    levels = bag(archive.scan_levels(pieces), "station", "line_no")
+    assert levels == [("C", line_no) for line_no in range(2, 2002)]
