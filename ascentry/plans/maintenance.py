@@ -41,19 +41,24 @@ def compact_levels(spark: SparkSession, table_path: str) -> DataFrame:
     return merge.with_copies(table.read(), survivors.levels)
 
 
-def screen_levels(levels: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
+def screen_levels(
+    levels: DataFrame, passed_path: str, quarantine_path: str, grain: Grain | None = None
+) -> DataFrame:
     """Write the possible levels as a table and the others as a quarantine, which is returned."""
     spark = levels.sparkSession
     passed, failed = quality.check_ranges(levels)
     table, quarantine = LevelTable(spark, passed_path), Table(spark, quarantine_path, QUARANTINE)
-    run_together(spark, lambda: table.load(passed), lambda: quarantine.replace(failed))
+    run_together(spark, lambda: table.load(passed, grain), lambda: quarantine.replace(failed))
     return quarantine.read()
 
 
-def write_sample(levels: DataFrame, path: str, per_station: int = 20, seed: int = 0) -> DataFrame:
+def write_sample(
+    levels: DataFrame, path: str, per_station: int = 20, seed: int = 0, grain: Grain | None = None
+) -> DataFrame:
     """Write all rows of some launches of each station as a level table, and return the draw."""
     drawn = materialize(launches.sample_launches(levels, per_station, seed))
-    LevelTable(levels.sparkSession, path).load(levels.join(drawn, list(LAUNCH_KEY), "left_semi"))
+    rows = levels.join(drawn, list(LAUNCH_KEY), "left_semi")
+    LevelTable(levels.sparkSession, path).load(rows, grain)
     return drawn
 
 

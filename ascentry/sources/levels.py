@@ -61,7 +61,7 @@ class Batch:
 class LevelTable:
     """Reads skip the partitions that they do not need; merges rewrite only those they touch.
 
-    ``grain`` is that of a table which a merge has to create. By default it is the day, so that a
+    ``grain`` is that of a table which does not exist yet. By default it is the day, so that a
     correction rewrites little however large the table grows. Only ``load`` can change it later.
     """
 
@@ -92,14 +92,17 @@ class LevelTable:
         """The levels of the numbered UTC days."""
         return filter_days(self.table.read(self._partitions(days)), days).select(*LEVEL_COLUMNS)
 
-    def load(self, levels: DataFrame, grain: Grain = Grain.MONTH) -> None:
-        """Make ``levels`` the whole table, exactly as they are."""
+    def load(self, levels: DataFrame, grain: Grain | None = None) -> None:
+        """Make ``levels`` the whole table, exactly as they are, at its own grain or a new one.
+
+        The rows of a period are gathered before they are written, and Spark splits a period that
+        is too large for one task. So the files follow the size of the data, not its tasks.
+        """
+        grain = grain or self.grain
         unranked = dict.fromkeys([*merge.RANK, *merge.OUTCOME], F.lit(None))
         rows = levels.select(*LEVEL_COLUMNS, grain.period(utc_date()).alias("period"))
-        if grain is not Grain.MONTH:
-            # Otherwise every task would write a sliver of a file to each of many partitions.
-            rows = rows.hint("rebalance", "period")
-        self.table.replace(rows.withColumns(unranked), notes={"grain": grain})
+        gathered = rows.hint("rebalance", "period")
+        self.table.replace(gathered.withColumns(unranked), notes={"grain": grain})
 
     def upsert(
         self, batch: Batch, notes: Mapping[str, Any] | None = None, only_newer: bool = False

@@ -9,7 +9,7 @@ import pytest
 from ascentry.plans.daily import Home
 from ascentry.schemas import RAW_LEVELS
 from ascentry.sources import folders
-from ascentry.sources.levels import LevelTable
+from ascentry.sources.levels import Grain, LevelTable
 from tests.support import bag, frame, utc
 
 NOON = "2025-10-01 12:00:00"
@@ -33,7 +33,7 @@ class Installation:
     def store(self, *levels):
         """Load levels of station A's noon launch, each given as ``(pressure, t)``."""
         rows = [("A", utc(NOON), pressure, None, t) for pressure, t in levels]
-        LevelTable(self.spark, self.table).load(frame(self.spark, rows))
+        LevelTable(self.spark, self.table).load(frame(self.spark, rows), Grain.MONTH)
 
     def raw(self, *rows):
         return frame(self.spark, rows, RAW_LEVELS)

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ascentry.plans.maintenance import export_sorted
+from ascentry.plans.maintenance import export_sorted, screen_levels, write_sample
+from ascentry.schemas import MEASURES
 from ascentry.session import overridden
 from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.scratch import job_scratch, materialize, shared_folder
@@ -91,6 +93,44 @@ def test_a_time_range_prunes_partitions_and_can_use_statistics(spark, tmp_path,
     assert stored_time.statistics.has_min_max
 
 
+def scattered_levels(spark, day="id % 62"):
+    """Levels in 32 tasks, each of which has some of every day."""
+    return spark.range(0, 60_000, 1, 32).selectExpr(
+        "string(id % 31) as station",
+        f"timestamp_seconds(86400 * ({day})) as obs_time",
+        "1 + id / 60 as pressure",
+        *[f"id % 53 / 1D as {name}" for name in MEASURES],
+    )
+
+
+def files_by_period(table):
+    return Counter(Path(file).parent.name for file in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("grain, periods", [(Grain.MONTH, 3), (Grain.WEEK, 10), (Grain.DAY, 62)])
+@pytest.mark.parametrize("job", ["load", "screen", "sample"])
+def test_a_small_period_is_one_file_even_from_many_tasks(spark, tmp_path, job, grain, periods):
+    levels, path = scattered_levels(spark), str(tmp_path / "levels")
+    if job == "load":
+        LevelTable(spark, path, grain).load(levels)
+    elif job == "screen":
+        screen_levels(levels, path, str(tmp_path / "quarantine"), grain)
+    else:
+        write_sample(levels, path, grain=grain)
+    table = LevelTable(spark, path)
+    assert (table.grain, table.read().count()) == (grain, 60_000)
+    assert list(files_by_period(table).values()) == [1] * periods
+
+
+def test_a_large_period_is_shared_among_tasks_and_a_reload_keeps_the_grain(spark, tmp_path):
+    LevelTable(spark, str(tmp_path)).load(frame(spark, []), Grain.WEEK)
+    table = LevelTable(spark, str(tmp_path))
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+        table.load(scattered_levels(spark, "if(id % 100 = 0, 7, 0)"))
+    files = files_by_period(table)
+    assert 3 < files["period=1969-12-29"] < 32 and files["period=1970-01-05"] == 1
+
+
 def test_rows_are_numbered_without_gaps_across_files(spark):
     rows = spark.range(0, 3000, 1, 6).selectExpr("string(id % 2) as side", "id % 701 as n")
     with overridden(spark, MANY_FILES):
