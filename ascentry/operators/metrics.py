@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from ascentry.functions.bands import BAND_EDGES, BANDS, band_index, band_name
 from ascentry.functions.times import cycle_bit, cycle_start, days_between, instant, utc_date
 from ascentry.functions.values import percent
-from ascentry.operators.lookback import (
-    LookBack,
-    filter_time_range,
-    span,
-    split_days,
-    window_mask,
-    with_labels,
-)
+from ascentry.operators.lookback import LookBack, filter_time_range, span, split_days, with_labels
 from ascentry.operators.quantiles import exact_quantiles
 
 CYCLES_PER_DAY = 2
@@ -89,19 +82,24 @@ def station_uptime(
 ) -> DataFrame:
     """Each station's latest ``obs_time`` in each window, and the calendar days from it to now.
 
+    Windows that end together have the same latest time, so one small aggregate serves them all.
     As a column, ``now`` may depend on ``window_label``.
     """
     now = instant(now) if isinstance(now, datetime) else now
-    latest = (
-        filter_time_range(levels, *span(windows))
-        .groupBy("station", window_mask(windows).alias("windows"))
-        .agg(F.max("obs_time").alias("last_seen"))
-    )
+    ends = sorted({window.micros[-1] for window in windows})
+    maxima = (f"max(obs_time) filter (where obs_time <= timestamp_micros({end}))" for end in ends)
+    latest = F.expr(f"array({', '.join(maxima)}) as latest")
+    times = [(f"latest[{ends.index(window.micros[-1])}]", window.micros[0]) for window in windows]
+    seen = (f"if({time} >= timestamp_micros({start}), {time}, null)" for time, start in times)
+    label = F.get(F.lit([window.label for window in windows]), "place").alias("window_label")
+    age = days_between("last_seen", now).alias("days_since_last")
     return (
-        with_labels(latest, windows)
-        .groupBy("window_label", "station")
-        .agg(F.max("last_seen").alias("last_seen"))
-        .withColumn("days_since_last", days_between("last_seen", now))
+        filter_time_range(levels, *span(windows))
+        .groupBy("station")
+        .agg(latest)
+        .selectExpr("station", f"posexplode(array({', '.join(seen)})) as (place, last_seen)")
+        .where("last_seen is not null")
+        .select(label, "station", "last_seen", age)
     )
 
 
