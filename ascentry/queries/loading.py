@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.operators.cleaning import IngestRange, usable_levels
-from ascentry.plans import catch_up, daily, ingest, maintenance, roster
+from ascentry.plans import archives, catch_up, daily, ingest, maintenance, roster
 from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.queries.dates import LATEST_RUN_END, NOW, REPORT_END
@@ -90,6 +90,13 @@ def export_sorted_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.export_sorted(work.data.soundings(), work.path("export"))
 
 
+def export_station_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all levels as zipped station files, and return them as they are read back."""
+    work = Workspace(spark, data_dir)
+    levels = work.data.soundings()
+    return archives.publish_archives(levels, work.path("archives"), work.path("rejects")).levels
+
+
 def incremental_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily band statistics, ingest, and recompute only the dates that were touched."""
     work = Workspace(spark, data_dir)

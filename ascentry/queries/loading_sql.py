@@ -85,3 +85,23 @@ DAILY_UPDATE = stacked_metrics(
         described(upserted(ingest_batch(ACTIVE))), windows("TIMESTAMPTZ '2025-10-20 12:00:00+00'")
     )
 )
+
+EXPORT_STATION_ARCHIVES = f"""
+    WITH steps AS (
+        SELECT DISTINCT station, obs_time, round(pressure * 100) AS p, round(gph) AS h,
+               round(t * 10) AS t10, round(td * 10) + if(t IS NULL, NULL, 0) AS td10,
+               round(wspd * 10) AS w10, round(wdir) AS d
+        FROM {LEVELS}),
+    written AS (
+        SELECT * FROM steps
+        WHERE regexp_full_match(station, '[A-Z0-9]{{11}}')
+          AND coalesce(p BETWEEN -99999 AND 999999 AND p NOT IN (-9999, -8888), true)
+          AND len([x FOR x IN [h, t10, t10 - td10, w10, d]
+                   IF x NOT BETWEEN -9998 AND 99999 OR x = -8888]) = 0)
+    SELECT station,
+           dense_rank() OVER (PARTITION BY station ORDER BY written.obs_time) + row_number() OVER (
+               PARTITION BY station ORDER BY written.obs_time, p DESC, h, t10, td10, w10, d
+           ) AS line_no,
+           date_trunc('hour', obs_time) AS obs_time, p / 100 AS pressure, h AS gph, t10 / 10 AS t,
+           td10 / 10 AS td, w10 / 10 AS wspd, d AS wdir
+    FROM written"""

@@ -104,9 +104,7 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """The slow half of ``replace``: write the rows, which no reader sees before ``publish``."""
-        number = self.version.number + 1
-        written = self._write(rows, f"{WRITE_PREFIX}{number}-{uuid4().hex[:8]}")
-        kept = {}
+        number, written, kept = self.version.number + 1, self._write(rows, self.new_folder()), {}
         if partitions is not None:
             replaced = set(partitions)
             if strays := written.keys() - replaced:
@@ -114,6 +112,10 @@ class Table:
             kept = {k: v for k, v in self.version.partitions.items() if k not in replaced}
         return Version(number, kept | written, {**self.version.notes, **(notes or {})})
 
+    def new_folder(self) -> str:
+        """An unused name, below the table's path, for the files of the next version."""
+        return f"{WRITE_PREFIX}{self.version.number + 1}-{uuid4().hex[:8]}"
+
     def publish(self, version: Version) -> None:
         """Make a prepared version the one that readers see."""
         path = f"{self.path}/{VERSIONS}/{version.number:010d}.json"
