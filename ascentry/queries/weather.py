@@ -1,8 +1,8 @@
-"""What the launches say about the weather: stability, the tropopause, balloon paths and maps."""
+"""What the launches say about the weather: stability, shear, the tropopause, paths and maps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ascentry.operators import drift, inversions, thermodynamics, tropopause
+from ascentry.operators import drift, inversions, shear, thermodynamics, tropopause
 from ascentry.operators.stations import placed_stations
 from ascentry.plans.products import publish_maps
 from ascentry.sources.dataset import Dataset
@@ -19,6 +19,11 @@ def convective_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return thermodynamics.convective_energy(Dataset(spark, data_dir).soundings())
 
 
+def storm_wind_shear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch's deep shear, storm motion and helicity, which tell if storms could rotate."""
+    return shear.storm_wind_shear(Dataset(spark, data_dir).soundings())
+
+
 def tropopause_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's tropopause, the level above which the air stops cooling with height."""
     return tropopause.tropopause_heights(Dataset(spark, data_dir).soundings())

@@ -81,6 +81,37 @@ BALLOON_DRIFT = f"""
            (turned + 540) % 360 - 180 AS lon
     FROM reached"""
 
+STORM_WIND_SHEAR = f"""
+    WITH winds AS (
+        SELECT station, obs_time, gph - min(gph) OVER (PARTITION BY station, obs_time) AS z,
+               avg(-wspd * sin(radians(wdir))) AS u, avg(-wspd * cos(radians(wdir))) AS v
+        FROM (SELECT DISTINCT station, obs_time, gph, wspd, wdir FROM {LEVELS})
+        WHERE gph BETWEEN -500 AND 50000 AND wspd BETWEEN 0 AND 150 AND wdir BETWEEN 0 AND 360
+        GROUP BY station, obs_time, gph),
+    points AS (
+        SELECT * FROM winds WHERE z <= 6000
+        UNION ALL
+        SELECT station, obs_time, edge, u + (u2 - u) * (edge - z) / (z2 - z),
+               v + (v2 - v) * (edge - z) / (z2 - z)
+        FROM (SELECT *, lead(z) OVER up AS z2, lead(u) OVER up AS u2, lead(v) OVER up AS v2
+              FROM winds WINDOW up AS (PARTITION BY station, obs_time ORDER BY z))
+        JOIN (VALUES (3000), (6000)) edges(edge) ON z < edge AND edge < z2),
+    layers AS (
+        SELECT *, lead(z) OVER up AS z2, lead(u) OVER up AS u2, lead(v) OVER up AS v2
+        FROM points WINDOW up AS (PARTITION BY station, obs_time ORDER BY z)),
+    deep AS (
+        SELECT station, obs_time, arg_max(u, z) - arg_min(u, z) AS su,
+               arg_max(v, z) - arg_min(v, z) AS sv, sqrt(su * su + sv * sv) AS shear,
+               CASE WHEN shear >= 0.001 THEN 7.5 / shear END AS turn,
+               sum((z2 - z) * (u + u2)) / 12000 + turn * sv AS storm_u,
+               sum((z2 - z) * (v + v2)) / 12000 - turn * su AS storm_v
+        FROM layers GROUP BY station, obs_time HAVING max(z) = 6000),
+    storms AS (
+        SELECT station, obs_time, shear, storm_u, storm_v,
+               sum((u2 - storm_u) * (v - storm_v) - (u - storm_u) * (v2 - storm_v)) AS helicity
+        FROM deep JOIN layers USING (station, obs_time) WHERE z2 <= 3000 GROUP BY ALL)
+    SELECT * FROM {_LAUNCHES} LEFT JOIN storms USING (station, obs_time)"""
+
 GRIDDED_CYCLE_MAPS = f"""
     WITH readings AS (
         SELECT station, cycle, unnest(['gph', 't']) AS measure,

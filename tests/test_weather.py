@@ -12,6 +12,7 @@ from pytest import approx
 from ascentry.operators.drift import balloon_drift
 from ascentry.operators.inversions import temperature_inversions
 from ascentry.operators.maps import cycle_maps, grid_weights
+from ascentry.operators.shear import storm_wind_shear
 from ascentry.operators.stations import placed_stations
 from ascentry.operators.thermodynamics import convective_energy, launch_parameters
 from ascentry.operators.tropopause import tropopause_heights
@@ -185,3 +186,22 @@ def test_inversions_are_unbroken_runs_of_warming(spark, max_group_rows):
         ("A", 3000, 3100, -9, -8, 1, False),
         ("A", 3200, 3300, -8, -6, 2, False),
     ]
+
+
+@pytest.mark.parametrize("max_group_rows", [1000, 0])
+def test_storms_stray_to_the_right_of_the_shear(spark, max_group_rows):
+    def winds(station, *readings):
+        return launch(station, *[(None, gph, None, None, *wind) for gph, *wind in readings])
+
+    # A west wind that grows by 5 m/s with every kilometre: 15 m/s on average and at 3 km.
+    growing = winds("A", (100.0, 0.0, 0.0), *[(2100.0, 10.0, 270.0)] * 2, (8100.0, 40.0, 270.0))
+    growing += winds("A", (50.0, 151.0, 90.0), (None, 5.0, 90.0))
+    steady = winds("B", (0.0, 9.0, 180.0), (6000.0, 9.0, 180.0))
+    shallow = winds("C", (1.0, 0.0, 0.0), (6000.0, 30.0, 270.0))
+    levels = frame(spark, growing + steady + shallow + launch("D", (500.0,)))
+    assert bag(storm_wind_shear(levels, max_group_rows=max_group_rows).drop("obs_time")) == [
+        ("A", approx(30), approx(15), approx(-7.5), approx(7.5 * 15)),
+        ("B", approx(0), None, None, None),
+        ("C", None, None, None, None),
+        ("D", None, None, None, None),
+    ]
