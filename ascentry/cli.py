@@ -15,6 +15,7 @@ from ascentry.operators.lookback import WINDOW_DAYS
 from ascentry.operators.reports import MEASURE_PREFIXES, PageChoices
 from ascentry.operators.stations import ACTIVE_PREFIXES, ACTIVE_YEAR, placed_stations
 from ascentry.plans import (
+    archives,
     catch_up,
     daily,
     exports,
@@ -71,6 +72,10 @@ OPTIONS = {
     "pressure": dict(type=float, default=500.0, help="pressure level to map, in hPa"),
     "release": dict(required=True, help="folder for the released levels, quarantine and metrics"),
     "maps": dict(required=True, help="table of gridded maps"),
+    "archives": dict(required=True, help="folder for the editions of zipped station files"),
+    "thinned": dict(required=True, help="table of significant levels"),
+    "series": dict(required=True, help="table of unbroken temperature series"),
+    "scores": dict(required=True, help="table for the errors of the estimates"),
     "prefix": dict(default="", help="show only stations whose id starts so"),
 }
 RANGE = "end days all-hours"
@@ -161,6 +166,16 @@ def _maps(spark: SparkSession, o: Options) -> None:
     products.publish_maps(read_levels(spark, o.table), placed, o.maps, o.pressure)
 
 
+def _thin(spark: SparkSession, o: Options) -> None:
+    """Store the levels that are needed to redraw every profile."""
+    products.publish_significant_levels(read_levels(spark, o.table), o.thinned)
+
+
+def _fill_gaps(spark: SparkSession, o: Options) -> None:
+    """Store each station's twice-daily temperatures, with estimates for the cycles it missed."""
+    products.publish_filled_series(read_levels(spark, o.table), o.series, o.scores)
+
+
 def _daily(spark: SparkSession, o: Options) -> None:
     """Build the roster, ingest and refresh. Give the same --end again to resume after a stop."""
     raw, end, home = _pulls(spark, o), o.end or datetime.now(UTC), daily.Home(o.home)
@@ -178,6 +193,13 @@ def _export(spark: SparkSession, o: Options) -> None:
     maintenance.export_sorted(read_levels(spark, o.table), o.output)
 
 
+def _export_files(spark: SparkSession, o: Options) -> None:
+    """Publish all levels as zipped fixed-width station files, and say where they are."""
+    report = archives.publish_archives(read_levels(spark, o.table), o.archives, o.rejects)
+    levels, rejects = report.levels.count(), report.rejects.count()
+    print(f"{levels} level(s) in {report.folder}, {rejects} set aside")
+
+
 def _superseded(spark: SparkSession, o: Options) -> None:
     """List the folders of any table that its latest version no longer uses."""
     for folder in superseded(spark, o.table):
@@ -199,9 +221,12 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "export-metrics": (_export_metrics, "metrics output windows format"),
     "release": (_release, "table release end grain"),
     "maps": (_maps, "table inventory skip-lines maps pressure"),
+    "thin": (_thin, "table thinned"),
+    "fill-gaps": (_fill_gaps, "table series scores"),
     "daily": (_daily, "inventory pulls home end year grain"),
     "compact": (_compact, "table"),
     "export": (_export, "table output"),
+    "export-files": (_export_files, "table archives rejects"),
     "superseded": (_superseded, "table"),
 }
 

@@ -1,23 +1,32 @@
-"""Products made from the stored levels: the quality-controlled release and the cycle maps."""
+"""Products of the stored levels: the checked release, maps, thin profiles and full series."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ascentry.clock import require_utc
+from ascentry.models import gaps
 from ascentry.operators.lookback import look_backs
 from ascentry.operators.maps import cycle_maps
+from ascentry.operators.thinning import significant_levels
 from ascentry.operators.verdicts import RELEASED, judge_levels
 from ascentry.plans.daily import Home
 from ascentry.plans.refresh import refresh_windows
 from ascentry.plans.together import run_together
 from ascentry.schemas import LEVELS
 from ascentry.sources.levels import Grain, LevelTable
+from ascentry.sources.scratch import materialize
 from ascentry.sources.tables import Table
 
 WITHHELD = f"{LEVELS}, copies bigint, verdict string"
 MAPS = "cycle timestamp, measure string, lat double, lon double, stations bigint, estimate double"
+KEPT_POINTS = "station string, obs_time timestamp, measure string, pressure double, reading double"
+FULL_SERIES = "station string, pressure double, cycle timestamp, t double, estimated boolean"
+SCORES = "pressure double, scored bigint, model_error double, linear_error double"
+
+log = logging.getLogger(__name__)
 
 
 def publish_release(
@@ -54,3 +63,27 @@ def publish_maps(
     # With sorted files, the reader of one cycle skips most row groups.
     table.replace(cycle_maps(levels, placed, pressure).sortWithinPartitions("cycle", "measure"))
     return table.read()
+
+
+def publish_significant_levels(levels: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by the points that redraw each profile; return all points."""
+    points = materialize(significant_levels(levels))
+    Table(levels.sparkSession, path, KEPT_POINTS).replace(points.where("kept"))
+    return points
+
+
+def publish_filled_series(levels: DataFrame, path: str, scores_path: str) -> DataFrame:
+    """Replace two tables: the unbroken temperature series, and the errors of their estimates.
+
+    Returns every row with its reading beside its estimate.
+    """
+    spark, filled = levels.sparkSession, gaps.fill_gaps(levels)
+    series, scores = Table(spark, path, FULL_SERIES), Table(spark, scores_path, SCORES)
+    run_together(
+        spark,
+        lambda: series.replace(gaps.completed(filled)),
+        lambda: scores.replace(gaps.score_estimates(filled)),
+    )
+    if overall := scores.read().where("pressure is null").first():
+        log.info("%d held-out readings: mean error %.3f °C, of a line %.3f °C", *overall[1:])
+    return filled

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ascentry.models import air_masses, change_points, dewpoint, forecast, suspects
+from ascentry.models import air_masses, analogs, change_points, dewpoint, forecast, suspects
 from ascentry.operators.stations import placed_stations
+from ascentry.plans.products import publish_filled_series
 from ascentry.queries.dates import DEWPOINT_CUTOFF, FORECAST_START, REPORT_END
+from ascentry.queries.workspace import Workspace
 from ascentry.sources.dataset import Dataset
 
 
@@ -17,6 +19,12 @@ def dewpoint_imputation(
     return dewpoint.impute_dewpoint(Dataset(spark, data_dir).soundings(), learn_before)
 
 
+def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store unbroken twice-daily temperatures and their scores; return readings and estimates."""
+    work = Workspace(spark, data_dir)
+    return publish_filled_series(work.data.soundings(), work.path("series"), work.path("scores"))
+
+
 def next_cycle_forecast(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START, end: datetime = REPORT_END
 ) -> DataFrame:
@@ -29,6 +37,11 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_masses.profile_clusters(Dataset(spark, data_dir).soundings())
 
 
+def analog_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every launch, the five at least ten days older whose profiles are most like its own."""
+    return analogs.analog_launches(Dataset(spark, data_dir).soundings())
+
+
 def instrument_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a station's temperatures shifted against its neighbours'."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,7 @@ from ascentry.plans import maintenance, products
 from ascentry.queries.dates import NOW, REPORT_END
 from ascentry.queries.workspace import Workspace
 from ascentry.sources.dataset import Dataset
+from ascentry.sources.levels import Grain
 
 
 def launch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,19 @@ def band_edge_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return launches.interpolate_levels(Dataset(spark, data_dir).soundings())
 
 
-def sample_launches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def significant_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the levels needed to redraw each profile, and return all with whether they are kept."""
+    work = Workspace(spark, data_dir)
+    return products.publish_significant_levels(work.data.soundings(), work.path("thinned"))
+
+
+def sample_launches(
+    spark: SparkSession, data_dir: str, seed: int = 0, grain: Grain | None = None
+) -> DataFrame:
     """Write twenty whole launches of each station as a table, and return the draw."""
     work = Workspace(spark, data_dir)
-    return maintenance.write_sample(work.data.soundings(), work.path("sample"), seed=seed)
+    levels, grain = work.data.soundings(), grain or work.grain_for("soundings")
+    return maintenance.write_sample(levels, work.path("sample"), seed=seed, grain=grain)
 
 
 def measure_missingness(
@@ -44,11 +54,13 @@ def measure_missingness(
     return quality.measure_missingness(year)
 
 
-def range_check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_check_quarantine(
+    spark: SparkSession, data_dir: str, grain: Grain | None = None
+) -> DataFrame:
     """Write the possible levels as a table, and return the quarantine of impossible ones."""
     work = Workspace(spark, data_dir)
-    levels = work.data.soundings()
-    return maintenance.screen_levels(levels, work.path("levels"), work.path("quarantine"))
+    levels, grain = work.data.soundings(), grain or work.grain_for("soundings")
+    return maintenance.screen_levels(levels, work.path("levels"), work.path("quarantine"), grain)
 
 
 def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +104,7 @@ def neighbour_temperature_check(
 def reconcile_archive_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """By station and month, the levels on which station files and the store agree or differ."""
     data = Dataset(spark, data_dir)
-    return quality.reconcile_files(data.archive_files(), data.soundings())
+    return quality.reconcile_files(data.archive_texts(), data.soundings())
 
 
 def station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,3 +235,13 @@ QUALITY_CONTROLLED_RELEASE = f"""
                ORDER BY list_count([gph, t, td, wspd, wdir]) DESC, gph, t, td, wspd, wdir)
                WHEN 1 THEN 'released' ELSE 'duplicate' END) AS verdict
     FROM checked"""
+
+# The points among which significant levels are chosen.
+PROFILE_POINTS = f"""
+    SELECT station, obs_time, measure, pressure, avg(DISTINCT value) AS reading
+    FROM (SELECT station, obs_time, pressure, unnest(['t', 'td', 'wspd']) AS measure,
+                 unnest([t, td, wspd]) AS value, unnest([-100, -150, 0]) AS lowest,
+                 unnest([60, 60, 150]) AS highest
+          FROM {LEVELS})
+    WHERE pressure > 0 AND pressure <= 1100 AND value BETWEEN lowest AND highest
+    GROUP BY ALL"""

@@ -111,3 +111,15 @@ def test_from_stored_levels_to_a_release_its_exports_and_maps(run, tmp_path):
     assert len(list((tmp_path / "tables").glob("*/window_label=*"))) == 4 * 6
     run("maps --table @release/levels --inventory @inventory --skip-lines 0 --maps @maps")
     assert list((tmp_path / "maps").rglob("*.parquet"))
+
+
+def test_from_stored_levels_to_zipped_files_thin_profiles_and_full_series(run, tmp_path):
+    levels = [(station, utc(NOON), 500.0, 5500.0, -20.0) for station in ("USM00000001", "short")]
+    pq.write_table(arrow(levels, LEVELS), tmp_path / "levels")
+    printed = run("export-files --table @levels --archives @archives --rejects @rejects")
+    [packed] = (tmp_path / "archives").rglob("*.zip")
+    assert printed == f"1 level(s) in {packed.parent}, 1 set aside"
+    run("thin --table @levels --thinned @thinned")
+    run("fill-gaps --table @levels --series @series --scores @scores")
+    for table, column in {"thinned": "reading", "series": "t"}.items():
+        assert pq.read_table(tmp_path / table)[column].to_pylist() == [-20, -20]
