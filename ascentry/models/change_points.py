@@ -1,8 +1,9 @@
 """Find the dates on which a station's temperatures shifted against its neighbours'.
 
-A station's annual cycle is removed at each standard pressure, and a day's anomaly is the mean over
-the pressures that its balloons reached. The median anomaly of its neighbours is then subtracted, on
-days when at least two of them report, so whatever a region shares cancels.
+Every temperature counts in the layer around its nearest standard pressure, as its departure from
+the standard atmosphere. A station's annual cycle is removed in each layer, and a day's anomaly is
+the mean over the layers that its balloons reached. The median anomaly of its neighbours is then
+subtracted, on days when at least two of them report, so whatever a region shares cancels.
 
 A new instrument shows as a step in what is left. Every day is tried as the step of a regression
 that also refits the annual cycle, which would otherwise absorb part of it. The best day is kept
@@ -13,15 +14,17 @@ A series has one row per day, so the calendar bounds every window partition.
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ascentry.functions.air import standard_kelvins
 from ascentry.functions.bands import STANDARD_PRESSURES
 from ascentry.functions.times import day_number
 from ascentry.operators.climate import DAYS_PER_YEAR
 from ascentry.operators.neighbours import neighbours_among
-from ascentry.operators.quality import RANGE_RULES, departures_from, edge_temperatures
+from ascentry.operators.quality import RANGE_RULES, departures_from
 from ascentry.sources.scratch import materialize
 
 # No series is taken to be steadier than the instruments' resolution (°C).
@@ -43,10 +46,9 @@ def instrument_change_points(
 
     ``shift`` is in °C, and ``score`` in standard errors that allow for weather lasting from day
     to day. ``days_before`` and ``days_after``, both at least ``min_days``, are the days compared.
-    A station without a position or without neighbours cannot be examined, and has no rows.
+    Those that ``unexamined_stations`` lists have no rows.
     """
-    days = materialize(_anomalies(levels, placed, 2 * min_days))
-    nearest = materialize(neighbours_among(placed, days, neighbours))
+    days, nearest = _comparable(levels, placed, neighbours, min_days)
     series = departures_from(days, nearest).selectExpr(
         "station", "day", "departure as value", "int(null) as segment"
     )
@@ -72,18 +74,51 @@ def instrument_change_points(
     )
 
 
+def unexamined_stations(
+    levels: DataFrame, placed: DataFrame, neighbours: int = 20, min_days: int = 15
+) -> DataFrame:
+    """Each ``station`` at which no shift could show, however large, with the ``reason``."""
+    days, nearest = _comparable(levels, placed, neighbours, min_days)
+    compared = departures_from(days, nearest).groupBy("station").count()
+    needs = {
+        "no possible temperature": _temperatures(levels),
+        "no position": placed,
+        "too short a record": days,
+        "too few days beside two neighbours": compared.where(F.col("count") >= 2 * min_days),
+    }
+    stations = levels.select("station").distinct()
+    for reason, rows in needs.items():
+        met = rows.select("station", F.lit(True).alias(reason)).distinct()
+        stations = stations.join(met, "station", "left")
+    first_unmet = F.coalesce(*[F.when(F.isnull(reason), reason) for reason in needs])
+    return stations.select("station", first_unmet.alias("reason")).dropna()
+
+
+def _comparable(
+    levels: DataFrame, placed: DataFrame, neighbours: int, min_days: int
+) -> tuple[DataFrame, DataFrame]:
+    days = materialize(_anomalies(levels, placed, 2 * min_days))
+    return days, materialize(neighbours_among(placed, days, neighbours))
+
+
+def _temperatures(levels: DataFrame) -> DataFrame:
+    possible = levels.where(f"{RANGE_RULES['pressure']} and {RANGE_RULES['t']}")
+    return possible.select("station", "obs_time", "pressure", "t")
+
+
 def _anomalies(levels: DataFrame, placed: DataFrame, min_days: int) -> DataFrame:
     """Each placed station's daily ``value``: its temperatures' mean departure from their cycles."""
+    pressure = F.col("pressure")
+    layer = sum((pressure < math.sqrt(a * b)).cast("int") for a, b in pairwise(STANDARD_PRESSURES))
     days = (
-        edge_temperatures(levels, STANDARD_PRESSURES)
-        .where(RANGE_RULES["t"])
+        _temperatures(levels)
         .distinct()
-        .groupBy("station", "pressure", day_number().alias("day"))
-        .agg(F.avg("t").alias("value"))
+        .groupBy("station", layer.alias("layer"), day_number().alias("day"))
+        .agg(F.avg(F.col("t") - standard_kelvins(pressure)).alias("value"))
         .join(placed, "station", "left_semi")
     )
     series = days.withColumns(
-        {"station": F.struct("station", "pressure"), "segment": F.lit(None).cast("int")}
+        {"station": F.struct("station", "layer"), "segment": F.lit(None).cast("int")}
     )
     fitted = _fit_annual_cycle(series).where(F.col("days") >= min_days)
     return fitted.groupBy("station.station", "day").agg(F.avg("e").alias("value")).dropna()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ascentry.models.air_masses import PROFILE, profile_clusters
-from ascentry.models.change_points import instrument_change_points
+from ascentry.models.change_points import instrument_change_points, unexamined_stations
 from ascentry.models.dewpoint import impute_dewpoint
 from ascentry.models.forecast import next_cycle_forecast
 from ascentry.models.suspects import suspect_launch_scores
@@ -33,6 +33,9 @@ def data_dir(request):
     "query",
     [
         learned.dewpoint_imputation,
+        learned.gap_filled_series,
+        learned.analog_launches,
+        readings.significant_levels,
         learned.next_cycle_forecast,
         learned.profile_clusters,
         learned.instrument_change_points,
@@ -170,6 +173,33 @@ def test_a_shift_is_found_in_low_ascents_and_in_the_lower_air(spark, shifted_abo
     assert found == [("S1", pytest.approx(100, abs=2))]
 
 
+def test_a_shift_is_found_at_a_station_that_never_reports_a_standard_pressure(spark):
+    chance = np.random.default_rng(5)
+
+    def level(n, day, p):
+        t = 300 * (p / 1000) ** 0.18 - 273 + 2.0 * (n == 1 and day >= 60) + chance.normal()
+        return f"S{n}", NEW_YEAR + timedelta(days=day), p, None, t
+
+    records = [*[(n, 120) for n in range(5)], (5, 29)]
+    rows = [
+        level(n, day, p)
+        for n, days in records
+        for day in range(days)
+        for p in chance.uniform(260, 990, 8)
+    ]
+    levels = frame(spark, [*rows, ("S6", NEW_YEAR, 500.0, None, 99.0)])
+    places = [(f"S{n}", 40.0, float(n)) for n in (0, 1, 2, 3, 5, 6)]
+    placed = frame(spark, places, "station string, lat double, lon double")
+    [(station, day, shift, *_)] = rows_of(instrument_change_points(levels, placed))
+    assert (station, (day - NEW_YEAR.date()).days) == ("S1", pytest.approx(60, abs=1))
+    assert shift == pytest.approx(2.0, abs=0.5)
+    assert bag(unexamined_stations(levels, placed)) == [
+        ("S4", "no position"),
+        ("S5", "too short a record"),
+        ("S6", "no possible temperature"),
+    ]
+
+
 def test_a_fault_between_standard_pressures_ranks_first_and_no_launch_is_left_out(spark):
     chance = np.random.default_rng(9)
     levels = [
