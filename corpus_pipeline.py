@@ -8,6 +8,7 @@ As a job, which resumes if it is started again: ``spark-submit corpus_pipeline.p
 
 import argparse
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,28 @@ from ascentry.sources.scratch import scratch_path
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.2
 
+log = logging.getLogger("ascentry.corpus_pipeline")
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble none of the labelled languages.
 
-    A missing ``lang`` is filled with the prediction. Without any labelled text, nothing stays.
-    Texts are judged whole, ties go to the first language, and repeated rows stay or go together.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    filters: language.LanguageFilters | None = None,
+) -> DataFrame:
+    """Drop texts that are null, have no letter or resemble none of the known languages.
+
+    Those are the languages of ``filters``, or else are learned from the labelled texts. If there
+    are none, no text can be called foreign: all that have a letter stay, and a warning is logged.
+    A missing ``lang`` is filled with the prediction. Texts are judged whole, ties go to the first
+    language, and repeated rows stay or go together.
     """
     docs = _documents(spark, docs)
-    judged = language.identify(docs, language.fit_filters(docs))
-    kept = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    filters = filters or language.fit_filters(docs)
+    if not filters.languages:
+        log.warning("no language was learned, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\pL"))
+    kept = language.identify(docs, filters).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -86,11 +99,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resume(spark, sf_dir, scratch_path(spark, "corpus"))
 
 
-def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
-    """Like ``run``, but keep the stages in ``work_dir`` and skip those that are finished there."""
+def resume(
+    spark: SparkSession, sf_dir: str, work_dir: str, labelled_dir: str | None = None
+) -> DataFrame:
+    """Like ``run``, but keep the stages in ``work_dir`` and skip those that are finished there.
+
+    Languages are learned from the documents in ``labelled_dir``, by default the corpus itself.
+    Raises ``ValueError``, before any stage is recorded, if there are texts but no labelled one.
+    """
+
+    def apply(stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        if stage is not keep_known_languages:
+            return stage(spark, docs, sf_dir)
+        filters = language.fit_filters(queries.read_table(spark, labelled_dir or sf_dir))
+        kept = stage(spark, docs, sf_dir, filters)
+        if not filters.languages and not kept.isEmpty():
+            raise ValueError("no text has a lang to learn from; name a labelled corpus as well")
+        return kept
+
     docs, source = queries.read_table(spark, sf_dir), sf_dir.rstrip("/")
     for name, stage in STAGES:
-        step = run_once(spark, f"{work_dir}/{name}", source, partial(stage, spark, docs, sf_dir))
+        step = run_once(spark, f"{work_dir}/{name}", source, partial(apply, stage, docs))
         docs, source = spark.read.parquet(step.output), step.output
     return docs
 
@@ -100,10 +129,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
     parser.add_argument("work_dir", help="a shared folder for the result of every stage")
+    parser.add_argument("--labelled", help="a corpus to learn the languages from instead")
     options = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ascentry").setLevel(logging.INFO)
-    resume(build_session(), options.corpus, options.work_dir)
+    resume(build_session(), options.corpus, options.work_dir, options.labelled)
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
