@@ -1,4 +1,6 @@
+import struct
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, write_ta
 from tests.support import bag, physical_plan
 
 CLEAN = [(i, prose(i, 100), "en", "ab"[i % 2]) for i in range(40)]
+LONG = prose(99, 200_000)
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -41,6 +44,64 @@ def test_stages_take_odd_rows_and_no_rows(spark, name, stage):
     assert stage(spark, documents(spark, []), "").collect() == []
 
 
+def staged(spark, name, rows):
+    return bag(dict(corpus_pipeline.STAGES)[name](spark, with_clashes(documents(spark, rows)), ""))
+
+
+def test_the_rows_that_language_identification_keeps(spark):
+    staying = [(1, LONG, "en", "a", 7), *[(None, prose(2, 30), "en", None, None)] * 2]
+    going = [(3, None, "en"), (4, "", "en"), (5, "12 !", "en"), (6, prose(6, 50, "el"))]
+    kept = staged(spark, "language_id", [*staying, *going, (7, prose(7, 30))])
+    assert kept == bag([*staying, (7, prose(7, 30), "en", None, None)])
+    unlabelled = [(1, "é"), (2, "42"), (3, None)]
+    assert staged(spark, "language_id", unlabelled) == [(1, "é", None, None, None)]
+
+
+def test_the_rows_that_near_deduplication_keeps(spark):
+    texts = {1: None, 3: LONG, 5: "one two", None: "a text without id"}
+    staying = [(doc_id, text, None, "a", 9) for doc_id, text in texts.items()]
+    going = [(2, ""), (4, f"{LONG} and more"), staying[2], (None, "ONE\ttwo "), (9, " \n")]
+    assert staged(spark, "near_dedup", going + staying) == staying
+
+
+def test_the_rows_after_the_secret_scan(spark):
+    # The token is made up for the test.
+    rows = [(1, None), (2, ""), (3, f"{LONG} token=made-up-0123456789"), *[(None, "é" * 3)] * 2]
+    assert staged(spark, "secret_scan", rows) == [
+        (1, None, None, None, None),
+        (2, "", None, None, 0),
+        (3, f"{LONG} token=[SECRET]", None, None, len(LONG) + 15),
+        *[(None, "ééé", None, None, 3)] * 2,
+    ]
+
+
+def test_the_rows_of_the_mix(spark):
+    # Source a stops at twice its 200,000 words. The null source gets 200,003 of its 200,002.
+    twice = [(1, LONG, None, "a", None), (2, None, None, "a", None)]
+    once = [(3, LONG, "en", None, 5), (4, "", None, None, 0), *[(None, "x", None, None, 1)] * 2]
+    assert staged(spark, "source_mix", twice + once) == bag(twice * 2 + once + once[-1:])
+
+
+def test_the_tokens_of_odd_rows(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE))
+    rows, expected = [(1, None), (2, ""), (3, LONG), (3, "other"), *[(None, "né 😀")] * 2], []
+    for doc_id, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        digested = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
+        expected.append((doc_id, len(ids), *(sha256(data).hexdigest() for data in digested), ids))
+    assert staged(spark, "bpe_encode", rows) == bag(expected)
+
+
+def test_a_corpus_without_labels_needs_a_labelled_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    corpus = write_table(tmp_path, [(1, prose(50, 40)), (2, prose(51, 40, "el"))])
+    (labelled := tmp_path / "labelled").mkdir()
+    with pytest.raises(ValueError, match="no text has a lang"):
+        corpus_pipeline.resume(spark, corpus, f"{corpus}/work")
+    kept = corpus_pipeline.resume(spark, corpus, f"{corpus}/work", write_table(labelled, CLEAN))
+    assert bag(kept, "doc_id", "lang") == [(1, "en")]
+
+
 def test_a_run_that_was_cut_off_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     calls = []
 

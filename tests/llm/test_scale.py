@@ -61,6 +61,9 @@ def test_draws_and_positions_spread_the_copies_over_tasks(docs, tmp_path):
         "near_dedup._fingerprint_texts",
         "mixing.fit_budget",
         "top_k._search_tile",
+        "pivotal_grams._sketch_words",
+        "line_dedup._hash_lines",
+        "periodic_runs._search_texts",
     ],
 )
 def test_task_code_does_not_need_the_package_on_executors(name):
