@@ -9,6 +9,7 @@ of at least one table.
 from collections.abc import Callable
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from ascentry.llm.simhash import (
 from ascentry.sources.scratch import materialize
 
 FULL_WEIGHT_BYTES = 12
+# Shuffling one entry of a table costs about as much as comparing it with this many others.
+COMPARISONS_PER_ENTRY = 32
 # ASCII other than letters and digits separates terms.
 FOLDED = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 
@@ -53,13 +56,13 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def near_pairs(
-    rows: DataFrame, radius: int = 3, key_blocks: int = 2, tile_rows: int = TILE_ROWS
+    rows: DataFrame, radius: int = 3, key_blocks: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Every two distinct values ``a < b`` of ``fingerprint`` within the radius, and ``distance``.
 
     Null fingerprints take no part, repeated ones count once, and no rows give no pairs. More
     ``key_blocks`` make more tables with longer prefixes; like ``tile_rows``, they change the cost
-    but not the result.
+    but not the result. By default their number follows that of the distinct fingerprints.
     """
 
     def list_pairs(masks: list[int], tile: pa.Table, pairs: Pairs) -> pa.Table:
@@ -73,7 +76,7 @@ def near_pairs(
 
 
 def count_near(
-    rows: DataFrame, radius: int = 3, key_blocks: int = 2, tile_rows: int = TILE_ROWS
+    rows: DataFrame, radius: int = 3, key_blocks: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Add ``n_near``: the other rows whose ``fingerprint`` is within the radius, copies included.
 
@@ -99,6 +102,16 @@ def count_near(
     )
 
 
+def choose_key_blocks(fingerprints: int, radius: int) -> int:
+    """The cheapest number of blocks in a prefix: more tables, against fewer strangers per key."""
+
+    def cost(key_blocks: int) -> float:
+        strangers = fingerprints / 2 ** (BITS * key_blocks // (radius + key_blocks))
+        return comb(radius + key_blocks, radius) * (COMPARISONS_PER_ENTRY + strangers)
+
+    return min(range(1, BITS - radius + 1), key=cost)
+
+
 def _fingerprint_texts(texts: pa.Array) -> pa.Array:
     words, firsts = split_words(Ragged.from_bytes(pc.utf8_lower(texts)), FOLDED)
     coded = words.to_bytes().dictionary_encode()
@@ -121,18 +134,20 @@ def _distinct(rows: DataFrame) -> DataFrame:
 def _search(
     distinct: DataFrame,
     radius: int,
-    key_blocks: int,
+    key_blocks: int | None,
     tile_rows: int,
     compare: Callable[[list[int], pa.Table, Pairs], pa.Table],
     schema: str,
 ) -> DataFrame:
-    if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
+    if radius < 0 or not 1 <= (1 if key_blocks is None else key_blocks) <= BITS - radius:
         raise ValueError(f"radius and key_blocks must make between 1 and {BITS} blocks")
+    fingerprints = distinct.count()
+    key_blocks = key_blocks or choose_key_blocks(fingerprints, radius)
     tables = list(combinations(block_masks(radius + key_blocks), key_blocks))
     prefixes = F.array(*[_prefix(F.col("fingerprint"), blocks) for blocks in tables])
     entries = distinct.select("*", F.posexplode(prefixes).alias("table", "key"))
     compare = partial(compare, [sum(blocks) for blocks in tables])
-    return compare_in_tiles(entries, distinct.count(), compare, schema, tile_rows)
+    return compare_in_tiles(entries, fingerprints, compare, schema, tile_rows)
 
 
 def _prefix(value: Column, blocks: tuple[int, ...]) -> Column:

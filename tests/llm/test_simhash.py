@@ -89,7 +89,15 @@ def test_likeness_falls_as_more_is_edited(spark):
     assert whole > 0.95
 
 
-@pytest.mark.parametrize("radius, key_blocks, tile_rows", [(3, 2, 8192), (5, 1, 40), (0, 2, 99)])
+def test_prefixes_lengthen_so_that_few_strangers_share_one():
+    chosen = {n: fingerprints.choose_key_blocks(10**n, radius=3) for n in (0, 5, 8, 11, 13)}
+    assert chosen == {0: 1, 5: 1, 8: 2, 11: 3, 13: 5}
+    assert all(10**n < 32 * 2 ** (64 * blocks // (blocks + 3)) for n, blocks in chosen.items())
+
+
+@pytest.mark.parametrize(
+    "radius, key_blocks, tile_rows", [(3, 2, 8192), (5, 1, 40), (0, 2, 99), (3, None, 8192)]
+)
 def test_block_tables_find_every_close_pair_once(spark, radius, key_blocks, tile_rows):
     values = clustered_fingerprints()
     rows = with_clashes(frame(spark, [(v,) for v in [*values, None]], "fingerprint long"))
