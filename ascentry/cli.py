@@ -29,7 +29,8 @@ from ascentry.plans import (
 from ascentry.plans.report import read_report
 from ascentry.schemas import RAW_LEVELS, REFRESH_REQUESTS
 from ascentry.session import build_session
-from ascentry.sources.downloads import watch_station_files
+from ascentry.sources.damage import bad_lines
+from ascentry.sources.downloads import read_station_files, watch_station_files
 from ascentry.sources.inventory import HEADING_LINES, read_inventory
 from ascentry.sources.levels import Grain, read_levels
 from ascentry.sources.scratch import job_scratch, writer
@@ -56,6 +57,7 @@ OPTIONS = {
     "end": dict(type=parse_stamp, metavar="yyyyMMddHH", help="end of the period, in UTC"),
     "days": dict(type=int, help=f"days to look back (an ingest's default is {ROLLING_DAYS})"),
     "all-hours": dict(action="store_true", help="keep launches outside 00 and 12 UTC too"),
+    "salvage": dict(action="store_true", help="let a bad line reject its launch, not its station"),
     "labels": dict(nargs="*", choices=list(WINDOW_DAYS), help="windows to refresh (default all)"),
     "prefixes": dict(nargs="+", default=ACTIVE_PREFIXES, help="beginnings of the ids to keep"),
     "year": dict(type=int, default=ACTIVE_YEAR, help="last year of an active station"),
@@ -100,7 +102,12 @@ def _ingest(spark: SparkSession, o: Options) -> None:
 def _ingest_files(spark: SparkSession, o: Options) -> None:
     """Upsert the roster stations' files. Without --end, the period ends now."""
     paths, wanted = (o.files, o.roster, o.table, o.rejects), _range(o, datetime.now(UTC))
-    _print_report(ingest.ingest_station_files(spark, *paths, wanted, o.grain))
+    _print_report(ingest.ingest_station_files(spark, *paths, wanted, o.grain, salvage=o.salvage))
+
+
+def _bad_lines(spark: SparkSession, o: Options) -> None:
+    """Write every bad line of the station files, and what is wrong with it, as CSV."""
+    writer(bad_lines(read_station_files(spark, o.files))).csv(o.output, header=True)
 
 
 def _catch_up(spark: SparkSession, o: Options) -> None:
@@ -210,7 +217,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "roster": (_build_roster, "inventory roster prefixes year skip-lines"),
     "import": (_import_levels, "source table grain"),
     "ingest": (_ingest, f"pulls roster table grain rejects {RANGE}"),
-    "ingest-files": (_ingest_files, f"files roster table grain rejects {RANGE}"),
+    "ingest-files": (_ingest_files, f"files roster table grain rejects salvage {RANGE}"),
+    "bad-lines": (_bad_lines, "files output"),
     "catch-up": (_catch_up, f"pulls roster table grain log max-runs {RANGE}"),
     "watch-pulls": (_watch_pulls, f"pulls roster table grain rejects progress interval {RANGE}"),
     "watch-files": (_watch_files, "files table grain rejects progress interval"),

@@ -19,7 +19,7 @@ from ascentry.operators.cleaning import (
 )
 from ascentry.operators.merge import dedup_levels
 from ascentry.operators.stations import restrict_to_roster
-from ascentry.sources import archive
+from ascentry.sources import archive, damage
 from ascentry.sources.downloads import read_station_files
 from ascentry.sources.levels import Batch, Grain, LevelTable
 from ascentry.sources.pieces import PIECE_BYTES
@@ -68,12 +68,16 @@ def ingest_station_files(
     wanted: IngestRange,
     grain: Grain | None = None,
     piece_bytes: int = PIECE_BYTES,
+    salvage: bool = False,
 ) -> IngestReport:
     """Upsert the roster stations' files. One corrupt file rejects all files of its station.
 
     The table at ``rejects_path`` gets the corrupt files, with their stations and the reason. Files
     of any size are checked and decoded in one go, ``piece_bytes`` at a time, so what is loaded is
     the very text that was checked.
+
+    With ``salvage``, a bad line rejects only its own launch. The files are then read twice, and
+    must not be replaced meanwhile.
     """
     if wanted.end is None:
         raise ValueError("station files belong to no run, so the range needs an end")
@@ -84,9 +88,13 @@ def ingest_station_files(
     files = read_station_files(spark, files_path, piece_bytes, choose=on_roster)
     table, rejects = LevelTable(spark, table_path, grain), Table(spark, rejects_path, CORRUPT_FILES)
     with job_scratch(spark):
-        levels, corrupt = archive.check_and_decode(files, wanted.keeps())
-        rejects.replace(corrupt)
-        levels = levels.join(rejects.read(), "station", "left_anti")
+        if salvage:
+            levels, corrupt = damage.salvage(files)
+            rejects.replace(corrupt)
+        else:
+            levels, corrupt = archive.check_and_decode(files, wanted.keeps())
+            rejects.replace(corrupt)
+            levels = levels.join(rejects.read(), "station", "left_anti")
         return _load(rank_by_file(levels), wanted, table, rejects)
 
 

@@ -6,7 +6,7 @@ from ascentry.functions.times import is_synoptic
 from ascentry.operators import cleaning, merge
 from ascentry.queries.workspace import Workspace
 from ascentry.schemas import LEVEL_COLUMNS
-from ascentry.sources import archive
+from ascentry.sources import archive, damage
 from ascentry.sources.dataset import Dataset
 from ascentry.sources.downloads import read_station_files
 from ascentry.sources.roster import roster_entries
@@ -38,6 +38,17 @@ def archive_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.audit_files(Dataset(spark, data_dir).archive_texts())
 
 
+def archive_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad line of the station files, with its launch and what is wrong with it."""
+    return damage.bad_lines(Dataset(spark, data_dir).archive_texts()).drop("file_name")
+
+
+def salvaged_archive_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that can be saved from corrupt station files: those of undamaged launches."""
+    levels, _ = damage.salvage(Dataset(spark, data_dir).archive_texts(), only_corrupt=True)
+    return levels
+
+
 def normalize_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw level with the stored column names, a UTC time and nulls for NaN."""
     levels = cleaning.normalize_levels(Dataset(spark, data_dir).raw_levels())

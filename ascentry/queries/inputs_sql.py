@@ -10,6 +10,7 @@ from ascentry.queries.shared_sql import (
     ROSTER,
     ROSTER_ENTRIES,
     USABLE,
+    decoded_levels,
 )
 
 SCAN_INVENTORY = f"FROM {INVENTORY}"
@@ -38,6 +39,27 @@ ARCHIVE_FILE_REJECTS = f"""
            bool_or(bool_or(bad)) OVER (PARTITION BY station) AS station_rejected
     FROM {FILE_LINES} GROUP BY file_id, station"""
 
+ARCHIVE_BAD_LINES = rf"""
+    SELECT file_id, station, line_no, header_no AS header_line,
+           CASE WHEN is_header AND day IS NOT NULL AND line[14:17] <> '0000'
+                     AND line[14:17] || line[19:20] || line[22:23] SIMILAR TO '\d{{8}}'
+                     THEN 'no real hour'
+                WHEN is_header THEN 'no real date'
+                WHEN header_no IS NULL THEN 'no header above'
+                WHEN length(line) < 51 THEN 'cut short'
+                WHEN line[10:15] NOT SIMILAR TO ' *-?\d+' THEN 'pascals is not a number'
+                WHEN line[17:21] NOT SIMILAR TO ' *-?\d+' THEN 'metres is not a number'
+                WHEN line[23:27] NOT SIMILAR TO ' *-?\d+' THEN 't_tenths is not a number'
+                WHEN line[35:39] NOT SIMILAR TO ' *-?\d+' THEN 'depression_tenths is not a number'
+                WHEN line[41:45] NOT SIMILAR TO ' *-?\d+' THEN 'degrees is not a number'
+                ELSE 'speed_tenths is not a number' END AS fault,
+           rtrim(line[1:71], chr(13) || ' ') AS excerpt
+    FROM {FILE_LINES} WHERE bad"""
+
+SALVAGED_ARCHIVE_LEVELS = "FROM " + decoded_levels(f"""
+    FROM {FILE_LINES} WHERE corrupt AND NOT blank
+    QUALIFY NOT bool_or(bad) OVER (PARTITION BY file_id, header_no)""")
+
 NORMALIZE_LEVELS = f"SELECT level_id, {LEVEL_COLUMNS}, synoptic FROM {NORMALIZED}"
 
 PREPARE_SOUNDINGS = f"SELECT run_end, {LEVEL_COLUMNS} FROM {PREPARED}"

@@ -188,8 +188,10 @@ def _reading(first: int, last: int) -> str:
     return f"nullif(nullif(try_cast(l.line[{first}:{last}] AS INT), -9999), -8888)::DOUBLE"
 
 
-FILE_LEVELS = f"""(
-    WITH lines AS MATERIALIZED (FROM {FILE_LINES} WHERE NOT corrupt AND NOT blank)
+def decoded_levels(lines: str) -> str:
+    """The levels among some of ``FILE_LINES``, none of them blank or bad."""
+    return f"""(
+    WITH lines AS MATERIALIZED ({lines})
     SELECT l.file_id, l.line_no, l.station,
            (h.day + to_hours(try_cast(h.line[25:26] AS INT)))::TIMESTAMPTZ AS obs_time,
            {_reading(10, 15)} / 100 AS pressure, {_reading(17, 21)} AS gph,
@@ -197,3 +199,6 @@ FILE_LEVELS = f"""(
            {_reading(47, 51)} / 10 AS wspd, {_reading(41, 45)} AS wdir
     FROM lines l JOIN lines h ON l.file_id = h.file_id AND l.header_no = h.line_no
     WHERE NOT l.is_header AND h.line[25:26] <> '99')"""
+
+
+FILE_LEVELS = decoded_levels(f"FROM {FILE_LINES} WHERE NOT corrupt AND NOT blank")

@@ -60,7 +60,7 @@ def check_files(files: DataFrame) -> DataFrame:
     """
     corrupt, has_header = F.sum("bad_lines") > 0, F.bool_or(F.col("file_text").contains("#"))
     return (
-        _with_bad_lines(tag_station(files))
+        with_bad_lines(tag_station(files))
         .groupBy("file_id", "file_name", "station")
         .agg(
             F.when(corrupt, "corrupt").when(has_header, "ok").otherwise("empty").alias("outcome"),
@@ -80,6 +80,13 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def total_bad_lines(parts: DataFrame) -> DataFrame:
+    """Each file's ``bad_lines`` and ``first_bad_line``, from those of its parts."""
+    return parts.groupBy("station", "file_id", "file_name").agg(
+        F.sum("bad_lines").alias("bad_lines"), F.min("first_bad_line").alias("first_bad_line")
+    )
+
+
 def corrupt_files(checked: DataFrame) -> DataFrame:
     """The corrupt ones among checked files, each with a ``reason`` for people to read."""
     reason = F.format_string("%d bad line(s), the first at line %d", "bad_lines", "first_bad_line")
@@ -96,28 +103,21 @@ def check_and_decode(files: DataFrame, wanted: Column) -> tuple[DataFrame, DataF
     its ``file_name`` for that purpose.
     """
     corrupt = F.col("bad_lines") > 0
-    checked = _with_bad_lines(files).withColumns(
+    checked = with_bad_lines(files).withColumns(
         {
             "fault": F.when(corrupt, F.struct("bad_lines", "first_bad_line")),
             "file_text": F.when(~corrupt, F.col("file_text")),
         }
     )
     rows = materialize(decode_levels(checked).where(wanted | _has_fault(checked)))
-    faults = (
-        rows.where(_has_fault(rows))
-        .groupBy("station", "file_id", "file_name")
-        .agg(
-            F.sum("fault.bad_lines").alias("bad_lines"),
-            F.min("fault.first_bad_line").alias("first_bad_line"),
-        )
-    )
+    faults = total_bad_lines(rows.where(_has_fault(rows)).select("*", "fault.*"))
     return rows.where(~_has_fault(rows)).drop("fault"), corrupt_files(faults)
 
 
 def sound_files(files: DataFrame) -> DataFrame:
     """The rows of the files without a bad line. Whole files are checked in passing."""
     if "piece" not in files.columns:
-        return _with_bad_lines(files).where("bad_lines = 0").select(files.columns)
+        return with_bad_lines(files).where("bad_lines = 0").select(files.columns)
     pieces, whole = files.where("piece is not null"), files.where("piece is null").drop("piece")
     sound_pieces = without_files(pieces, materialize(corrupt_files(check_files(pieces))))
     return sound_pieces.unionByName(sound_files(whole), allowMissingColumns=True)
@@ -128,11 +128,12 @@ def without_files(files: DataFrame, unwanted: DataFrame) -> DataFrame:
     return files.join(unwanted, ["file_id", "file_name"], "left_anti")
 
 
-def decode_levels(files: DataFrame) -> DataFrame:
-    """One row per level line of files that are known to have no bad line.
+def decode_levels(files: DataFrame, skipping: DataFrame | None = None) -> DataFrame:
+    """One row per level line of files that have no bad line, or none outside ``skipping``.
 
-    Launches with an unknown hour cannot be placed in time and are skipped. A row that brings a
-    ``fault`` in place of its text is passed on as one row without a level.
+    That names launches by their file and their header's ``line_no``. Launches with an unknown hour
+    cannot be placed in time and are skipped too. A row that brings a ``fault`` in place of its text
+    is passed on as one row without a level.
     """
     hours = F.unix_date("launch_date").cast("bigint") * 24 + F.col("launch_hour")
     launches = (
@@ -140,6 +141,8 @@ def decode_levels(files: DataFrame) -> DataFrame:
         .where(F.col("launch_hour").isNotNull() | _has_fault(files))
         .withColumn("obs_time", F.timestamp_seconds(hours * 3600))
     )
+    if skipping is not None:
+        launches = launches.join(skipping, ["file_id", "file_name", "line_no"], "left_anti")
     line = F.col("line")
     fields = (
         launches.select("*", F.posexplode_outer("following").alias("place", "line"))
@@ -217,7 +220,7 @@ def scan_releases(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_bad_lines(files: DataFrame) -> DataFrame:
+def with_bad_lines(files: DataFrame) -> DataFrame:
     """Add the number of ``bad_lines`` in each row's text, and the ``first_bad_line``."""
     # With a line break in front of every line, a pattern can find lines by their beginning.
     text = F.concat(F.lit("\n"), F.coalesce("file_text", F.lit("")))
@@ -240,32 +243,14 @@ def _with_bad_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _of_piece(files: DataFrame, field: str) -> Column:
-    return F.col("piece")[field] if "piece" in files.columns else F.lit(None)
-
-
-def _lines_before(files: DataFrame) -> Column:
-    return F.coalesce(_of_piece(files, "lines_before"), F.lit(0).cast("bigint"))
-
-
-def _check_columns(rows: DataFrame) -> list[str]:
-    return ["file_name", "fault"] if "fault" in rows.columns else []
-
-
-def _has_fault(rows: DataFrame) -> Column:
-    return F.isnotnull("fault") if _check_columns(rows) else F.lit(False)
-
-
-def _launches(files: DataFrame) -> DataFrame:
+def stretches(files: DataFrame) -> DataFrame:
     """One row per header, with its ``line_no`` and the lines ``following`` up to the next.
 
-    A launch that is ``continued`` in a later piece has a further row there. In each row,
-    ``lines_above`` counts the file's lines ahead of those that follow.
+    The lines that a text has ahead of its first header are a ``continued`` row, under the header
+    that the piece carries, if any. ``lines_above`` counts a file's lines ahead of ``following``.
     """
     lines, starts, carried = F.col("lines"), F.col("starts"), _of_piece(files, "header")
     marks = F.transform(lines, lambda line, index: F.when(line.startswith("#"), index + 1))
-    # The header that a piece carries stands in front of its first line.
-    line_zero = F.when(carried.isNotNull(), 0)
 
     def launch(start: Column, index: Column) -> Column:
         next_header = F.coalesce(F.get(starts, index + 1), F.size(lines) + 1)
@@ -279,13 +264,36 @@ def _launches(files: DataFrame) -> DataFrame:
             F.slice(lines, start + 1, next_header - start - 1).alias("following"),
         )
 
-    *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
     return (
         tag_station(files)
         .withColumn("lines", F.split("file_text", "\n"))
-        .withColumn("starts", F.array_compact(F.array_prepend(marks, line_zero)))
+        .withColumn("starts", F.array_compact(F.array_prepend(marks, 0)))
         .select("*", F.inline_outer(F.transform(starts, launch)))
         .drop("file_text", "lines", "starts")
+    )
+
+
+def _of_piece(files: DataFrame, field: str) -> Column:
+    return F.col("piece")[field] if "piece" in files.columns else F.lit(None)
+
+
+def _lines_before(files: DataFrame) -> Column:
+    return F.coalesce(_of_piece(files, "lines_before"), F.lit(0).cast("bigint"))
+
+
+def _check_columns(rows: DataFrame) -> list[str]:
+    return ["file_name", "fault"] if "fault" in rows.columns else []
+
+
+def _has_fault(rows: DataFrame) -> Column:
+    return F.isnotnull("fault") if _check_columns(rows) else F.lit(False)
+
+
+def _launches(files: DataFrame) -> DataFrame:
+    """The ``stretches`` that have a header, with its date and hour."""
+    *date_parts, hour = (characters(F.col("header"), span) for span in HEADER_TIME.values())
+    return (
+        stretches(files)
         .where(F.isnotnull("header") | _has_fault(files))
         .withColumn("launch_date", F.concat_ws("-", *date_parts).try_cast("date"))
         .withColumn("launch_hour", F.nullif(hour.try_cast("int"), F.lit(UNKNOWN_HOUR)))

@@ -19,7 +19,7 @@ def test_boxes_hide_no_nearer_point(size, values, wanted, radius):
     queries, points = np.random.default_rng(size).integers(0, values, (2, size, 4)).astype(float)
     expected = []
     for number, query in enumerate(queries[:40]):
-        distances = np.linalg.norm((points - query)[:, :-1], axis=1)
+        distances = np.linalg.norm((points - query)[:, :-1], axis=1).round(boxes.TIE_DECIMALS)
         fitting = np.flatnonzero((points[:, -1] <= query[-1]) & (distances <= radius))
         expected += sorted([number, distances[point], point] for point in fitting)[:wanted]
     assert boxes.nearest(queries[:40], np.full(40, radius), points, wanted).tolist() == expected

@@ -47,6 +47,7 @@ def test_from_inventory_and_pulls_to_the_report(run, tmp_path):
     "command",
     [
         "ingest-files --files @files --roster @roster --rejects @rejects --end 2025100200",
+        "ingest-files --files @files --roster @roster --rejects @bad --end 2025100200 --salvage",
         "catch-up --pulls @pulls --roster @roster --log @log --max-runs 1",
         "watch-pulls --pulls @pulls --roster @roster --rejects @rejects --progress @progress",
         "watch-files --files @files --rejects @rejects --progress @progress",
@@ -123,3 +124,11 @@ def test_from_stored_levels_to_zipped_files_thin_profiles_and_full_series(run, t
     run("fill-gaps --table @levels --series @series --scores @scores")
     for table, column in {"thinned": "reading", "series": "t"}.items():
         assert pq.read_table(tmp_path / table)[column].to_pylist() == [-20, -20]
+
+
+def test_bad_lines_are_listed_for_people_to_read(run, tmp_path):
+    # The error page is made up for the test.
+    (tmp_path / "7_A-data.txt").write_text("\n<p>Not found</p>")
+    run("bad-lines --files @7_A-data.txt --output @report")
+    lines = {line for part in (tmp_path / "report").glob("*.csv") for line in part.open()}
+    assert "7,A-data.txt,A,2,,no header above,<p>Not found</p>\n" in lines
