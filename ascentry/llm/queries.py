@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ascentry.llm import (
     bpe,
     chat,
+    fingerprints,
     language,
     line_dedup,
     mixing,
@@ -17,6 +18,7 @@ from ascentry.llm import (
     periodic_runs,
     secret_scan,
     sharding,
+    spelling,
     token_files,
     top_k,
 )
@@ -76,6 +78,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the number of others that are within three bits of it."""
+    prints = read_table(spark, data_dir).select("doc_id", fingerprints.fingerprint())
+    counted = fingerprints.count_near(materialize(prints.toDF("doc_id", "fingerprint")), radius=3)
+    return counted.withColumn("fingerprint", as_hex("fingerprint"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document."""
     docs = read_table(spark, data_dir)
@@ -142,6 +151,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the corpus, with the much more common spelling that it may stand for."""
+    return spelling.group_variants(spelling.word_occurrences(read_table(spark, data_dir)))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each document has and loses as boilerplate, and a digest of the rest."""
     cut = line_dedup.drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
@@ -149,6 +163,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_report`` of every document."""
+    return run_report(read_table(spark, data_dir))
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Each row's number of periodic runs, its most repetitive one, and digests of runs and text.
 

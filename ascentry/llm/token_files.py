@@ -71,7 +71,11 @@ def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataF
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids ``[start, stop)`` of the stream, as a ``start`` and ``ids`` for each segment."""
+    """The ids ``[start, stop)`` of the stream, as a ``start`` and ``ids`` for each segment.
+
+    The range may begin and end anywhere, also inside a long document or among empty and repeated
+    ones. What lies outside the stream is left out, so an empty corpus gives no rows.
+    """
 
     def unpack_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):

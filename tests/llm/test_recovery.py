@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from ascentry.llm import fingerprints, queries, spelling
+from ascentry.llm import queries
 from ascentry.session import overridden
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, write_table
 from tests.support import bag
@@ -28,19 +28,6 @@ TABLES = {
 }
 
 
-def near_counts(spark, folder):
-    docs = queries.read_table(spark, folder)
-    return fingerprints.count_near(docs.withColumn("fingerprint", fingerprints.fingerprint()))
-
-
-def spellings(spark, folder):
-    return spelling.group_variants(spelling.word_occurrences(queries.read_table(spark, folder)))
-
-
-def runs(spark, folder):
-    return queries.run_report(queries.read_table(spark, folder))
-
-
 def lose_executors(spark):
     """Forget every shuffle output and cached block, as when their executors die."""
     context = spark.sparkContext._jsc
@@ -76,16 +63,16 @@ def test_the_simulated_loss_makes_tasks_run_again(spark):
         queries.bpe_round_trip,
         queries.packed_token_index,
         queries.predicted_languages,
-        near_counts,
+        queries.document_fingerprints,
         queries.source_mix,
         queries.balanced_shards,
         queries.chat_perspectives,
         queries.secret_findings,
         queries.nearest_vectors,
         queries.near_duplicate_components,
-        spellings,
+        queries.spelling_groups,
         queries.deduplicated_lines,
-        runs,
+        queries.document_runs,
     ],
 )
 def test_lost_work_and_another_row_order_give_the_same_result(spark, layouts, query):
