@@ -5,6 +5,7 @@ if one station has most of them. Deflated blocks can be strung together, so the
 station's archive only copies their bytes.
 """
 
+import math
 import struct
 import sys
 import zlib
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The steps per unit in which the format gives each column.
 STEPS = {"pressure": 100, "gph": 1, "t": 10, "td": 10, "wspd": 10, "wdir": 1}
+ALMOST_HALF = math.nextafter(0.5, 0)
 STATION_ID = r"\A[A-Z0-9]{11}\z"
 MAX_LEVEL_COUNT = UNKNOWN_RELEASE = 9999
 # The divisor of the CRC-32 in zip archives, and the empty block that ends a deflated stream.
@@ -44,7 +46,9 @@ def in_steps(levels: DataFrame) -> DataFrame:
 
     The format gives the dewpoint as a difference, so a level without temperature has none.
     """
-    steps = {name: F.round(nan_to_null(name) * scale) + 0.0 for name, scale in STEPS.items()}
+    scaled = {name: nan_to_null(name) * scale for name, scale in STEPS.items()}
+    # This equals Spark's round, which goes through decimals and takes many times as long.
+    steps = {n: F.signum(x) * F.floor(F.abs(x) + ALMOST_HALF) + 0.0 for n, x in scaled.items()}
     return levels.withColumns(steps | {"td": F.when(steps["t"].isNotNull(), steps["td"])})
 
 
