@@ -60,17 +60,18 @@ def watch_station_files(
 def read_listed_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The texts of listed files, each read in the way that suits its size and packing."""
     small, packed = F.col("length") <= piece_bytes, F.col("uri").rlike(r"\.(gz|zip)\z")
+    # Spark fetches ``content`` only for files that pass a plain test of their length.
     at_hand = small & ~packed & F.lit("content" in listing.columns)
-    kind = F.when(at_hand, "at hand").when(small, "small").when(packed, "packed").otherwise("plain")
-    sizes = dict(listing.groupBy(kind).sum("length").collect())
-    readers = {
-        "at hand": _whole,
-        "small": lambda files: read_through(files, piece_bytes),
-        "packed": lambda files: spread(read_through(files, piece_bytes)),
-        "plain": lambda files: read_by_ranges(files, piece_bytes, sizes["plain"]),
-    }
-    texts = [readers[name](listing.where(kind == name)) for name in sorted(sizes) or ["small"]]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), texts)
+    routes = [
+        (at_hand, lambda files, _: _whole(files)),
+        (small & ~at_hand, lambda files, _: read_through(files, piece_bytes)),
+        (~small & packed, lambda files, _: spread(read_through(files, piece_bytes))),
+        (~small & ~packed, lambda files, size: read_by_ranges(files, piece_bytes, size)),
+    ]
+    sizes = listing.agg(*[F.sum(F.when(suits, F.col("length"))) for suits, _ in routes]).first()
+    texts = [read(listing.where(suits), size) for (suits, read), size in zip(routes, sizes) if size]
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(unite, texts or [read_through(listing.limit(0), piece_bytes)])
 
 
 def write_station_files(files: DataFrame, folder: str, subfolder: str | None = None) -> None:
