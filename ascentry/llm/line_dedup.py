@@ -81,6 +81,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text without a bitmap stays whole, as does one that has changed since its bitmap was made.
     The texts are shuffled once, unless the bitmaps are few enough for Spark to broadcast them.
+    Odd rows are treated as ``drop_repeated_lines`` says.
     """
 
     def text_key(text_hash: Column) -> Column:

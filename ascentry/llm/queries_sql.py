@@ -18,3 +18,31 @@ SELECT
 FROM scores
 QUALIFY rank <= 20
 """
+
+DEDUPLICATED_LINES = r"""
+WITH texts AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS position, unnest(lines) AS line FROM texts
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+        'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20
+        AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 3
+        AND doc_id < max(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT
+    doc_id,
+    count(*) AS n_lines,
+    count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""

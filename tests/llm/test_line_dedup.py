@@ -2,10 +2,11 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ascentry.llm import line_dedup, queries
+from ascentry.llm import line_dedup, queries, queries_sql
 from ascentry.llm.line_dedup import LineRule
 from ascentry.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, sample_documents, with_clashes
@@ -125,3 +126,6 @@ def test_the_lines_of_a_corpus(spark, sample_data):
     ]
     assert bag(queries.deduplicated_lines(spark, sample_data)) == expected
     assert any(n_dropped for _, _, n_dropped, _ in expected)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
+        assert sorted(connection.sql(queries_sql.DEDUPLICATED_LINES).fetchall()) == expected
