@@ -163,4 +163,7 @@ def _search(visits: DataFrame, stock: DataFrame, count: int) -> DataFrame:
     own_lane = F.array(F.pmod(F.xxhash64(*LAUNCH_KEY), "lanes"))
     lane = F.explode(F.when(is_filed, F.expr("sequence(0, lanes - 1)")).otherwise(own_lane))
     served = both.join(materialize(cells.where("lanes > 0")), "cell").withColumn("lane", lane)
-    return served.groupBy("cell", "lane").applyInArrow(search, FOUND)
+    # Cells are small but slow, so Spark must not merge their partitions by size.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_lane = served.repartition(tasks, "cell", "lane").groupBy("cell", "lane")
+    return by_lane.applyInArrow(search, FOUND)

@@ -105,13 +105,13 @@ def split(points: np.ndarray, depth: int) -> np.ndarray:
 def nearest(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, wanted: int) -> np.ndarray:
     """Rows of query, distance and point: the nearest timely ones in reach, ties to the first."""
     members = split(points, max((len(points) // LEAF_POINTS).bit_length() - 1, 0))
-    tree = BoxTree.around(points, members, wanted)
+    tree, by_leaf = BoxTree.around(points, members, wanted), points[members]
 
     def search(asking: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         best = np.empty((0, 3))
         for visits in np.array_split(np.arange(len(asking)), len(asking) // VISITS_AT_ONCE + 1):
             query, point = np.broadcast_arrays(asking[visits, None], members[leaves[visits]])
-            offsets = queries[asking[visits], None] - points[point]
+            offsets = queries[asking[visits], None] - by_leaf[leaves[visits]]
             distance = _length(offsets)
             fit = (point >= 0) & (offsets[:, :, -1] >= 0) & (distance <= radii[query])
             best = np.r_[best, np.c_[query[fit], distance[fit], point[fit]]]
@@ -121,7 +121,8 @@ def nearest(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, wanted:
 
     radii, found = radii.copy(), []
     for asking in np.array_split(np.arange(len(queries)), len(queries) // QUERIES_AT_ONCE + 1):
-        at_home = search(asking, tree.home(queries[asking]))
+        unbounded = asking[np.isinf(radii[asking])]
+        at_home = search(unbounded, tree.home(queries[unbounded]))
         settled, distances, _ = at_home[_ranks(at_home) == wanted - 1].T
         radii[settled.astype(int)] = distances
         visitors, leaves = tree.within(queries[asking], radii[asking])
@@ -134,4 +135,5 @@ def _ranks(found: np.ndarray) -> np.ndarray:
 
 
 def _length(offsets: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(offsets[..., :-1]).sum(axis=-1)).round(TIE_DECIMALS)
+    apart = offsets[..., :-1]
+    return np.sqrt(np.einsum("...i,...i", apart, apart)).round(TIE_DECIMALS)
