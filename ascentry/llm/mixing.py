@@ -71,7 +71,7 @@ def plan_mix(
         sizes, counts = source["size"].to_numpy(), source["n"].to_numpy()
         total = int(sizes @ counts)
         passes, remainder = divmod(round(source["target"][0].as_py()), max(total, 1))
-        quota = fit_budget(sizes, counts, remainder, seed)
+        quota = fit_budget(sizes, counts, remainder)
         fitted = source.drop_columns("n").append_column("passes", pa.repeat(passes, len(source)))
         return fitted.append_column("quota", pa.array(quota))
 
@@ -93,7 +93,7 @@ def take_copies(planned: DataFrame) -> DataFrame:
     return planned.select(carried(planned, RESULTS), repeats).select("row.*")
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size, given in ascending order, come closest to ``budget``.
 
     The knapsack starts from an equal share of every length, which keeps the source's mix of short
@@ -104,11 +104,11 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
         owed += int(sizes[i]) * int(counts[i]) * budget
         start[i] = min(int(counts[i]), owed // (int(sizes[i]) * total))
         owed -= int(start[i]) * int(sizes[i]) * total
-    return bounded_knapsack(sizes, counts, budget, seed, start)
+    return bounded_knapsack(sizes, counts, budget, start)
 
 
 def bounded_knapsack(
-    sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int = 0, start: np.ndarray | None = None
+    sizes: np.ndarray, counts: np.ndarray, goal: int, start: np.ndarray | None = None
 ) -> np.ndarray:
     """How many of each size, at most its count, add up closest to ``goal``; the lower on a tie.
 
@@ -117,41 +117,50 @@ def bounded_knapsack(
     table needs only sums within one document of the goal, however large that is. The start's
     documents stand in a row and are given back from its end inwards, and for each sum the table
     keeps the way to it that leaves most of the row ``untouched``.
+
+    Long documents are decided first. A way is given up once all that remains to be added or given
+    back could not bring it as close as some choice is ``sure`` to come.
     """
     taken = np.zeros(len(sizes), np.int64) if start is None else start.copy()
-    order = np.random.RandomState(seed % 2**32).permutation(np.flatnonzero(sizes * counts))
+    order = sorted(np.flatnonzero(sizes * counts), key=lambda i: sizes[i])
     lengths, spare = sizes[order].tolist(), (counts - taken)[order].tolist()
-    row = [0, *accumulate(taken[order].tolist())]
-    # By excess over the goal: the untouched documents, and the changes as a linked list.
+    row = [0, *accumulate((sizes * taken)[order].tolist())]
+    shorter_spare = [0, *accumulate((sizes * (counts - taken))[order].tolist())]
+    # By excess over the goal: the untouched tokens, and the changes as a linked list.
     table: dict[int, tuple[int, tuple | None]] = {}
+    sure = math.inf
 
     def closeness(excess: int) -> tuple[int, int]:
         return abs(excess), excess
 
     def enter(*way) -> list[int]:
         """Record a way and all that giving back makes of it. Returns the improved shortfalls."""
+        nonlocal sure
         ways, improved = [way], []
         while ways and ideal not in table:
             excess, untouched, changes = ways.pop()
             tried = table.get(excess, [-1])[0]
-            if untouched <= tried:
+            if untouched <= tried or excess - untouched > sure:
                 continue
-            table[excess] = untouched, changes
+            table[excess], sure = (untouched, changes), min(sure, abs(excess - untouched))
             if excess <= 0:
                 improved.append(excess)
                 continue
-            for i in range(max(bisect_right(row, tried) - 1, 0), bisect_right(row, untouched - 1)):
-                if (place := min(row[i + 1], untouched) - 1) >= row[i]:
+            first = bisect_right(row, max(tried, excess - sure - 1, 0)) - 1
+            for i in range(first, bisect_right(row, untouched - 1)):
+                if (place := min(row[i + 1], untouched) - lengths[i]) >= row[i]:
                     ways.append((excess - lengths[i], place, (i, -1, changes)))
         return improved
 
-    step = math.gcd(*lengths) or 1
+    step = math.gcd(*(length for length in lengths if length < 2 * goal)) or 1
     ideal = min(-(goal % step), -goal % step, key=closeness)
     enter(int(sizes @ taken) - goal, row[-1], None)
-    for i, length in enumerate(lengths):
+    for i, length in reversed(list(enumerate(lengths))):
         short = [excess for excess in table if excess <= 0] if ideal not in table else []
         while short and spare[i]:
-            ways, spare[i] = [(excess, *table[excess]) for excess in set(short)], spare[i] - 1
+            addable, spare[i] = shorter_spare[i] + length * spare[i], spare[i] - 1
+            sure = min(sure, abs(max(short) + addable))
+            ways = [(excess, *table[excess]) for excess in set(short) if excess + addable >= -sure]
             short = [new for at, left, way in ways for new in enter(at + length, left, (i, 1, way))]
 
     changes = table[min(table, key=closeness)][1]

@@ -36,14 +36,13 @@ def test_the_knapsack_comes_as_close_as_any_choice(stock, goal):
 @given(
     st.dictionaries(st.integers(0, 40) | st.integers(9000, 60_000), st.integers(0, 12), max_size=5),
     st.floats(0, 1.1),
-    st.integers(0, 3),
 )
-def test_a_budget_of_any_size_is_fitted_as_closely_as_any_choice(stock, share, seed):
+def test_a_budget_of_any_size_is_fitted_as_closely_as_any_choice(stock, share):
     sizes, counts = np.array(sorted(stock.items()), int).reshape(-1, 2).T
     budget, sums = round(share * (sizes @ counts)), np.zeros(1, int)
     for size, count in stock.items():
         sums = np.unique(sums[:, None] + size * np.arange(count + 1))
-    taken = mixing.fit_budget(sizes, counts, budget, seed)
+    taken = mixing.fit_budget(sizes, counts, budget)
     assert ((0 <= taken) & (taken <= counts)).all()
     assert sizes @ taken == sums[np.abs(sums - budget).argmin()]
 
@@ -59,6 +58,12 @@ def test_a_budget_that_cannot_be_met_is_settled_without_trying_every_count():
     assert sizes @ mixing.fit_budget(sizes, counts, 4096 * 10**9 + 5) == 4096 * 10**9
 
 
+@pytest.mark.parametrize("budget, closest", [(4, 3_000_500), (8, 9_000_000), (10, 10_000_000)])
+def test_one_document_may_outweigh_thousands_of_others(budget, closest):
+    sizes, counts = np.r_[2501:3501, 9_000_000], np.ones(1001, int)
+    assert sizes @ mixing.fit_budget(sizes, counts, budget * 1_000_000) == closest
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     sizes = np.arange(20_000)
     counts = 10**9 // (sizes + 10)
