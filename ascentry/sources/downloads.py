@@ -69,7 +69,8 @@ def read_listed_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> Dat
         (~small & ~packed, lambda files, size: read_by_ranges(files, piece_bytes, size)),
     ]
     sizes = listing.agg(*[F.sum(F.when(suits, F.col("length"))) for suits, _ in routes]).first()
-    texts = [read(listing.where(suits), size) for (suits, read), size in zip(routes, sizes) if size]
+    needed = [(*route, size) for route, size in zip(routes, sizes) if size is not None]
+    texts = [read(listing.where(suits), size) for suits, read, size in needed]
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(unite, texts or [read_through(listing.limit(0), piece_bytes)])
 

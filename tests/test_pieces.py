@@ -98,10 +98,11 @@ def test_archives_that_are_empty_barely_begun_or_of_several_members(spark, tmp_p
             for number, text in enumerate(texts):
                 packed.writestr(f"{number}.txt", text)
     (tmp_path / "D-data.zip").write_bytes(b"PK")
+    (tmp_path / "E-data.txt").touch()
     files = read_station_files(spark, str(tmp_path))
     outcomes = bag(archive.check_files(files), "station", "outcome", "first_bad_line")
     assert outcomes[:2] == [("A", "empty", None), ("B", "ok", None)]
-    assert outcomes[2:] == [("C", "corrupt", 2), ("D", "corrupt", 1)]
+    assert outcomes[2:] == [("C", "corrupt", 2), ("D", "corrupt", 1), ("E", "empty", None)]
     assert bag(archive.scan_levels(files), "line_no") == [(2,), (4,)]
 
 
