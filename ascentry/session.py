@@ -13,6 +13,8 @@ STARTUP_SETTINGS = {
     # One ingest and refresh generate more classes than Spark's default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# In a local session the driver's JVM runs the tasks, and throughput matters more than pauses.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams remember every launch they have counted, which in time outgrows the heap.
@@ -40,7 +42,8 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("ascentry").config(map=STARTUP_SETTINGS)
-    builder = builder.config(map=dict(settings or {}))
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = builder.config(map={**local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark, OWN_SESSION_SETTINGS | TUNING)
     return spark
