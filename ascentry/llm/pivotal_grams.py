@@ -33,7 +33,7 @@ MIN_LENGTH = GRAM * PIVOTS
 # their ranks, and any ranking gives the same pairs.
 GRAM_CODES = 1 << 16
 # Splitting a list costs each of its entries about as much as meeting this many others.
-CROWDED = 256
+CROWDED = 1024
 MAX_PARTS = 8
 # Spark's edit distance takes quadratic time, so longer words are first narrowed down.
 SHORT_WORD = 64
