@@ -3,6 +3,7 @@
 It reads as rows of ``(file_id, file_name, file_text)``, and a small plain file is one row. All
 others come as ``pieces`` of bounded size. Many tasks read a large plain file side by side. A packed
 one has to be unpacked from its start, so one task streams it and, if it is large, deals it out.
+Spark does not list files of no bytes, so they have no row.
 
 ``file_id`` says which of two files is the later download. It is the number in front of a name
 like ``12_USM00000001-data.txt``, and for a name without one the file's modification time. A
@@ -69,8 +70,7 @@ def read_listed_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> Dat
         (~small & ~packed, lambda files, size: read_by_ranges(files, piece_bytes, size)),
     ]
     sizes = listing.agg(*[F.sum(F.when(suits, F.col("length"))) for suits, _ in routes]).first()
-    needed = [(*route, size) for route, size in zip(routes, sizes) if size is not None]
-    texts = [read(listing.where(suits), size) for suits, read, size in needed]
+    texts = [read(listing.where(suits), size) for (suits, read), size in zip(routes, sizes) if size]
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(unite, texts or [read_through(listing.limit(0), piece_bytes)])
 
