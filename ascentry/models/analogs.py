@@ -53,11 +53,14 @@ def analog_launches(
     """
     if count < 1 or min_age <= timedelta(0):
         raise ValueError("count and min_age must be positive")
-    broadcast, unbounded = levels.sparkSession.sparkContext.broadcast, F.lit(np.inf)
-    profiles = materialize(launch_profiles(levels))
+    profiles, unbounded = materialize(launch_profiles(levels)), F.lit(np.inf)
     launches = profiles.count()
     depth = min((launches // cell_launches).bit_length(), MAX_DEPTH)
 
+    def broadcast(tree: BoxTree) -> Broadcast:
+        # As bare arrays, it can be read by executors that do not have this package.
+        return levels.sparkSession.sparkContext.broadcast(vars(tree))
+
     def point(time: Column) -> Column:
         return F.array_append("profile", time.cast("double")).alias("point")
 
@@ -130,14 +133,14 @@ def _cell_boxes(stock: DataFrame, depth: int, count: int) -> BoxTree:
 
 def _home(tree: Broadcast, point: Column) -> Column:
     def home(points: pa.Array) -> pa.Array:
-        return pa.array(tree.value.home(as_points(points, WIDTH)))
+        return pa.array(BoxTree(**tree.value).home(as_points(points, WIDTH)))
 
     return F.arrow_udf(home, "long")(point).alias("cell")
 
 
 def _in_reach(tree: Broadcast) -> Column:
     def in_reach(points: pa.Array, radii: pa.Array) -> pa.Array:
-        asking, cells = tree.value.within(as_points(points, WIDTH), radii.to_numpy())
+        asking, cells = BoxTree(**tree.value).within(as_points(points, WIDTH), radii.to_numpy())
         offsets = np.searchsorted(asking, np.arange(len(points) + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), cells)
 
