@@ -13,7 +13,6 @@ the word to their left. Occurrences from different children and different lists
 Each text is searched whole in the task that reads it, so nothing is shuffled.
 """
 
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ascentry.llm.batches import Ragged, map_texts
 from ascentry.llm.columns import carried
+from ascentry.llm.positions import SortedPositions
 from ascentry.llm.simhash import split_words
 from ascentry.llm.suffixes import SuffixRanks
 
@@ -59,7 +59,7 @@ class _Node:
     """The occurrences of a passage: for each word to their left, their positions in order."""
 
     size: int
-    by_left_word: dict[int, list[int]]
+    by_left_word: dict[int, SortedPositions]
 
 
 def find_runs(docs: DataFrame, limits: RunLimits = RunLimits()) -> DataFrame:
@@ -124,7 +124,7 @@ def _close_maximal_pairs(words: np.ndarray, limits: RunLimits) -> Iterator[tuple
     """Walk the tree, children before parents, and give each pair's positions and shared words."""
     open_nodes: list[tuple[int, list[_Node]]] = []
     for position, left_word, shared_with_next in _leaves(words, limits.least_shared()):
-        node = _Node(1, {left_word: [position]})
+        node = _Node(1, {left_word: SortedPositions([position])})
         while open_nodes and open_nodes[-1][0] > shared_with_next:
             shared, children = open_nodes.pop()
             node, pairs = _unite([*children, node])
@@ -167,21 +167,15 @@ def _unite(children: list[_Node]) -> tuple[_Node, list[tuple[int, int]]]:
     )
     pairs = [(a[0], b[0]) for a, b in pairwise(moved) if a[1] != b[1] and a[2] != b[2]]
     left_of = {position: left_word for position, left_word, _ in moved}
-    arriving = list(left_of)
+    arriving = SortedPositions(list(left_of))
     for left_word, positions in parent.by_left_word.items():
-        near = _neighbours(*sorted([positions, arriving], key=len))
+        few, many = (positions, arriving) if positions.size < len(moved) else (arriving, positions)
+        near = many.neighbours(few)
         pairs += [(a, b) for a, b in near if left_of.get(a, left_of.get(b)) != left_word]
     for position, left_word in left_of.items():
-        insort(parent.by_left_word.setdefault(left_word, []), position)
+        if left_word in parent.by_left_word:
+            parent.by_left_word[left_word].add(position)
+        else:
+            parent.by_left_word[left_word] = SortedPositions([position])
     parent.size += len(moved)
     return parent, pairs
-
-
-def _neighbours(few: list[int], many: list[int]) -> Iterator[tuple[int, int]]:
-    """Each of ``few`` with the nearest of ``many`` on either side, the lower position first."""
-    for position in few:
-        place = bisect_left(many, position)
-        if place > 0:
-            yield many[place - 1], position
-        if place < len(many):
-            yield position, many[place]

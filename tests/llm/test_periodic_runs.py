@@ -2,15 +2,18 @@
 
 import random
 import re
+from bisect import insort
 from fractions import Fraction
 from hashlib import sha256
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ascentry.llm import periodic_runs, queries
+from ascentry.llm import periodic_runs, positions, queries
 from ascentry.llm.periodic_runs import RunLimits
 from ascentry.llm.suffixes import SuffixRanks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -78,6 +81,42 @@ def test_close_maximal_pairs_are_exactly_the_runs(passages, times, min_words, mi
     assert list(map(tuple, found.tolist())) == plain_runs(words, limits)
 
 
+@given(st.lists(st.integers(0, 60), min_size=2, unique=True))
+def test_positions_keep_their_order_and_neighbours_across_blocks(drawn):
+    outsider, first, *later = drawn
+    kept = positions.SortedPositions([first])
+    with patch.object(positions, "BLOCK", 2):
+        for position in later:
+            kept.add(position)
+    assert list(kept) == sorted(drawn[1:]) and len(kept) == len(drawn) - 1
+    assert max(map(len, kept.blocks)) <= 2
+    beside = [pair for pair in pairwise(sorted(drawn)) if outsider in pair]
+    assert list(kept.neighbours([outsider])) == beside
+
+
+@settings(max_examples=200, deadline=None)
+@given(PASSAGES, st.integers(1, 3))
+def test_the_runs_do_not_depend_on_the_length_of_the_blocks(passages, times):
+    words = [word for passage, repeats in passages for word in passage * repeats] * times
+    with patch.object(positions, "BLOCK", 2):
+        found = periodic_runs.runs_among(np.array([*words, -1]), RunLimits(2, 2))
+    assert list(map(tuple, found.tolist())) == plain_runs(words, RunLimits(2, 2))
+
+
+def test_two_long_loops_of_one_word_move_few_positions(monkeypatch):
+    lengths = []
+
+    def measured(block, position):
+        lengths.append(len(block))
+        insort(block, position)
+
+    monkeypatch.setattr(positions, "insort", measured)
+    loop = [0] * 20_000
+    found = periodic_runs.runs_among(np.array([*loop, 1, *loop, -1]), RunLimits())
+    assert found.tolist() == [[0, 20_000, 1], [20_001, 20_000, 1]]
+    assert len(lengths) <= 2 * len(loop) and max(lengths) <= positions.BLOCK
+
+
 def test_the_limits_are_met_to_the_word(spark):
     nine = "a b c d e f g h i".split()
     texts = [" ".join(words) for words in ("x" * 23, "x" * 24, (nine * 3)[:-1], nine * 3)]
