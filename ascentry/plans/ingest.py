@@ -3,6 +3,12 @@
 Both jobs set damaged input aside, reduce the rest to one level per key and merge it with a
 single upsert. They create a missing table with the given ``grain``, write nothing for an empty
 batch, and change nothing when run again.
+
+A rolling ingest brings mostly what is stored already, and yet touches every partition of its range.
+With ``only_changes``, the batch is first compared with the table, and only new and corrected levels
+are merged and reported. That costs one more reading and spares the partitions without any. An equal
+level then keeps the rank of the run that first brought it, so leave the option off for a table
+into which a stream may still deliver older runs.
 """
 
 import logging
@@ -49,6 +55,7 @@ def ingest_pulls(
     rejects_path: str,
     wanted: IngestRange = IngestRange(),
     grain: Grain | None = None,
+    only_changes: bool = False,
 ) -> IngestReport:
     """Upsert the roster stations' pulls. The table at ``rejects_path`` gets those that failed."""
     spark = raw.sparkSession
@@ -56,7 +63,7 @@ def ingest_pulls(
     with job_scratch(spark):
         skipped = skipped_pulls(raw, read_roster(spark, roster_path))
         rejects.replace(failed_pulls(skipped))
-        return _load(usable_levels(raw, skipped), wanted, table, rejects)
+        return _load(usable_levels(raw, skipped), wanted, table, rejects, only_changes)
 
 
 def ingest_station_files(
@@ -69,6 +76,7 @@ def ingest_station_files(
     grain: Grain | None = None,
     piece_bytes: int = PIECE_BYTES,
     salvage: bool = False,
+    only_changes: bool = False,
 ) -> IngestReport:
     """Upsert the roster stations' files. One corrupt file rejects all files of its station.
 
@@ -95,11 +103,15 @@ def ingest_station_files(
             levels, corrupt = archive.check_and_decode(files, wanted.keeps())
             rejects.replace(corrupt)
             levels = levels.join(rejects.read(), "station", "left_anti")
-        return _load(rank_by_file(levels), wanted, table, rejects)
+        return _load(rank_by_file(levels), wanted, table, rejects, only_changes)
 
 
-def _load(levels: DataFrame, wanted: IngestRange, into: LevelTable, rejects: Table) -> IngestReport:
+def _load(
+    levels: DataFrame, wanted: IngestRange, into: LevelTable, rejects: Table, only_changes: bool
+) -> IngestReport:
     batch = Batch.stage(dedup_levels(levels.where(wanted.keeps())))
+    if only_changes:
+        batch = into.changes_in(batch)
     into.upsert(batch)
     log.info("%d levels ingested into %s; rejects in %s", batch.rows, into.table.path, rejects.path)
     return IngestReport(batch.rows, batch.days, rejects.read())

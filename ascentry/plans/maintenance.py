@@ -16,18 +16,25 @@ QUARANTINE = f"{LEVELS}, failed_rules string"
 
 
 def import_levels(
-    spark: SparkSession, source_path: str, table_path: str, grain: Grain | None = None
+    spark: SparkSession,
+    source_path: str,
+    table_path: str,
+    grain: Grain | None = None,
+    verify: bool = False,
 ) -> None:
-    """Make existing levels the whole table, partitioned as suits their size unless told how."""
+    """Make existing levels the whole table, partitioned as suits their size unless told how.
+
+    With ``verify``, they are published only if they read back as the source has them.
+    """
     grain = grain or Grain.for_size(folders.size_bytes(spark, source_path))
-    LevelTable(spark, table_path).load(read_levels(spark, source_path), grain)
+    LevelTable(spark, table_path).load(read_levels(spark, source_path), grain, verify)
 
 
 def upsert_levels(batch: Batch, table_path: str, grain: Grain | None = None) -> DataFrame:
     """Merge the best-ranked level of each key into the table, and say what happened to each."""
     table = LevelTable(batch.levels.sparkSession, table_path, grain)
     table.upsert(batch)
-    return table.read_outcomes(batch)
+    return table.read_outcomes(batch.days)
 
 
 def compact_levels(spark: SparkSession, table_path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ascentry.functions.times import day_number, instant, utc_date
-from ascentry.operators import merge
+from ascentry.operators import changes, merge
 from ascentry.operators.lookback import filter_days, filter_time_range
 from ascentry.schemas import LEVEL_COLUMNS, LEVELS
 from ascentry.sources.scratch import materialize
@@ -92,17 +92,32 @@ class LevelTable:
         """The levels of the numbered UTC days."""
         return filter_days(self.table.read(self._partitions(days)), days).select(*LEVEL_COLUMNS)
 
-    def load(self, levels: DataFrame, grain: Grain | None = None) -> None:
+    def load(self, levels: DataFrame, grain: Grain | None = None, verify: bool = False) -> None:
         """Make ``levels`` the whole table, exactly as they are, at its own grain or a new one.
 
         The rows of a period are gathered before they are written, and Spark splits a period that
         is too large for one task. So the files follow the size of the data, not its tasks.
+
+        With ``verify``, the new files are compared with a second reading of ``levels``. If they
+        differ, as when the source changes meanwhile, ``ValueError`` is raised and the table stays.
         """
         grain = grain or self.grain
         unranked = dict.fromkeys([*merge.RANK, *merge.OUTCOME], F.lit(None))
         rows = levels.select(*LEVEL_COLUMNS, grain.period(utc_date()).alias("period"))
         gathered = rows.hint("rebalance", "period")
-        self.table.replace(gathered.withColumns(unranked), notes={"grain": grain})
+        written = self.table.prepare(gathered.withColumns(unranked), notes={"grain": grain})
+        if verify:
+            wrong = changes.changed_launches(levels, self.table.read(prepared=written)).count()
+            if wrong:
+                raise ValueError(f"{wrong} launch(es) differ from their source; nothing was loaded")
+        self.table.publish(written)
+
+    def changes_in(self, batch: Batch) -> Batch:
+        """Those of a batch's levels, one per key, that are not stored as they are already."""
+        stored = self._partitions(batch.days) & self.table.version.partitions.keys()
+        if not stored:
+            return batch
+        return Batch.stage(changes.changed_levels(self.table.read(stored), batch.levels))
 
     def upsert(
         self, batch: Batch, notes: Mapping[str, Any] | None = None, only_newer: bool = False
@@ -117,9 +132,9 @@ class LevelTable:
             rows = merged.withColumn("period", self.grain.period(utc_date()))
             self.table.replace(rows, partitions, {"grain": self.grain, **(notes or {})})
 
-    def read_outcomes(self, batch: Batch) -> DataFrame:
-        """The levels that the latest upsert took from its batch, and what became of their keys."""
-        taken = self.table.read(self._partitions(batch.days)).where("outcome is not null")
+    def read_outcomes(self, days: Collection[int]) -> DataFrame:
+        """The levels that the latest upsert took from its batch of ``days``, and their outcomes."""
+        taken = self.table.read(self._partitions(days)).where("outcome is not null")
         return taken.select(*LEVEL_COLUMNS, *merge.OUTCOME)
 
     def _partitions(self, days: Collection[int]) -> set[str]:

@@ -73,9 +73,14 @@ class Table:
         """Whether anything, even an empty version, has been published."""
         return self.version.number > 0
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table not yet written reads as empty."""
-        stored = self.version.partitions
+    def read(
+        self, partitions: Iterable[str] | None = None, prepared: Version | None = None
+    ) -> DataFrame:
+        """All rows, or those of some partitions. A table not yet written reads as empty.
+
+        A writer can look at a ``prepared`` version before it publishes it.
+        """
+        stored = (prepared or self.version).partitions
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
         if not wanted:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
