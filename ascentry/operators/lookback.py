@@ -108,6 +108,25 @@ def split_days(levels: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     return in_span.select("*", utc_date().alias("date"), F.explode(masks).alias("windows"))
 
 
+def cut_days(windows: Sequence[LookBack]) -> list[int]:
+    """The numbers of the days of which some window holds only a part."""
+    cuts = {cut for w in windows for cut in (w.micros.start, w.micros.stop)}
+    return sorted({cut // DAY_MICROS for cut in cuts if cut % DAY_MICROS})
+
+
+def whole_days(daily: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
+    """Keep the rows whose ``date`` is in a window and not among ``cut_days``, and add its mask."""
+    first, last = (F.lit(periods_since_epoch(moment, DAY)) for moment in span(windows))
+    day = F.unix_date("date")
+    return (
+        daily.where(F.col("date").between(*map(F.date_from_unix_date, (first, last))))
+        .where(~day.isin(cut_days(windows)))
+        .withColumn("obs_time", F.timestamp_micros(day * DAY_MICROS))
+        .select(*daily.columns, window_mask(windows).alias("windows"))
+        .where("windows != 0")
+    )
+
+
 def with_labels(rows: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     """Repeat each row for the windows in its ``windows`` mask, named in ``window_label``."""
     labels = F.posexplode(F.lit([w.label for w in windows])).alias("_bit", "window_label")

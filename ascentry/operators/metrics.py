@@ -29,18 +29,12 @@ def station_days(levels: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
     ``cycles`` has a bit for each cycle with a launch, and ``band_cycles`` such a pair of bits
     for each band. Bits combine before the shuffle, however many rows a station sends.
     """
-    return (
-        split_days(levels, windows)
-        .withColumn("cycle", cycle_bit())
-        .groupBy("station", "date", "windows")
-        .agg(
-            F.max("obs_time").alias("last_seen"),
-            F.bit_or("cycle").alias("cycles"),
-            F.bit_or(F.call_function("shiftleft", F.col("cycle"), 2 * band_index())).alias(
-                "band_cycles"
-            ),
-        )
-    )
+    return _sightings(split_days(levels, windows), "date", "windows")
+
+
+def station_dates(levels: DataFrame) -> DataFrame:
+    """The ``station_days`` of whole dates, without windows."""
+    return _sightings(levels.withColumn("date", utc_date()), "date")
 
 
 def launches_by_cycle(days: DataFrame, windows: Sequence[LookBack]) -> DataFrame:
@@ -162,6 +156,20 @@ def window_band_totals(levels: DataFrame, windows: Sequence[LookBack]) -> DataFr
     return numbered.fillna({"band": "none"})
 
 
+def _sightings(levels: DataFrame, *keys: str) -> DataFrame:
+    return (
+        levels.withColumn("cycle", cycle_bit())
+        .groupBy("station", *keys)
+        .agg(
+            F.max("obs_time").alias("last_seen"),
+            F.bit_or("cycle").alias("cycles"),
+            F.bit_or(F.call_function("shiftleft", F.col("cycle"), 2 * band_index())).alias(
+                "band_cycles"
+            ),
+        )
+    )
+
+
 def _totals_with_network_size(
     days: DataFrame, windows: Sequence[LookBack], counts: Sequence[Column]
 ) -> DataFrame:

@@ -39,23 +39,31 @@ def daily_update(
     active_year: int = ACTIVE_YEAR,
     last_stage: str = STAGES[-1],
     grain: Grain | None = None,
+    only_changes: bool = False,
 ) -> list[str]:
     """Run the stages up to ``last_stage`` for the update that ends at ``end``.
 
     Each finished stage leaves a mark for that end, and a restart skips it. A stage that was cut
     off has no mark and is run again, which is harmless. Returns the stages that were run.
+
+    With ``only_changes``, the ingest rewrites only the partitions whose levels change, and the
+    metrics come from roll-ups in which only those partitions are summarized again.
     """
     spark, end, now = raw.sparkSession, as_utc(end), require_utc(now or datetime.now(UTC))
     roster, levels = home.path("roster"), home.path("levels")
+    rollups = home.path("rollups") if only_changes else None
+
+    def ingest() -> None:
+        ingest_pulls(raw, roster, levels, home.path("rejects"), wanted, grain, only_changes)
 
     def refresh() -> None:
         # A new installation has no level table until some pull yields rows.
         if is_table(spark, levels):
-            refresh_metrics(spark, levels, home.path("metrics"), end, now=now)
+            refresh_metrics(spark, levels, home.path("metrics"), end, now=now, rollups_path=rollups)
 
     actions = {
         "roster": lambda: build_roster(spark, inventory_path, roster, year=active_year),
-        "ingest": lambda: ingest_pulls(raw, roster, levels, home.path("rejects"), wanted, grain),
+        "ingest": ingest,
         "metrics": refresh,
     }
     ran = []

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ascentry.clock import require_utc
 from ascentry.operators import metrics
 from ascentry.operators.lookback import LookBack, look_backs, span
+from ascentry.plans.rollups import MetricRollups
 from ascentry.plans.together import run_together
-from ascentry.sources.levels import read_levels
+from ascentry.sources.levels import LevelTable, read_levels
 from ascentry.sources.metric_tables import MetricTables
 from ascentry.sources.scratch import job_scratch, materialize
 
@@ -26,6 +27,7 @@ def refresh_metrics(
     labels: Iterable[str] | None = None,
     days: int | None = None,
     now: datetime | None = None,
+    rollups_path: str | None = None,
 ) -> list[LookBack]:
     """Refresh the named windows, or all six, plus a custom one of ``days`` days if given.
 
@@ -34,7 +36,7 @@ def refresh_metrics(
     """
     now = require_utc(now or datetime.now(UTC))
     windows = look_backs(now if end is None else end, labels, days)
-    refresh_windows(spark, levels_path, metrics_path, windows, now)
+    refresh_windows(spark, levels_path, metrics_path, windows, now, rollups_path)
     return windows
 
 
@@ -44,12 +46,14 @@ def refresh_windows(
     metrics_path: str,
     windows: Sequence[LookBack],
     now: datetime | Column,
+    rollups_path: str | None = None,
 ) -> None:
     """Replace the windows' rows in all four tables, even by nothing, and keep other labels.
 
     The levels are scanned twice, whatever the number of windows: once for the statistics, and
     once for the station-days that the other three metrics share. Missing tables are created even
-    if there is no window.
+    if there is no window. With ``rollups_path``, daily roll-ups are kept there, and the scans cover
+    only the partitions that have changed and those in which a window starts or ends.
 
     No table is published until all four are written, so a computation that fails changes none of
     them. Old and new figures stand side by side only while four small files are being written.
@@ -58,7 +62,13 @@ def refresh_windows(
         MetricTables(spark, metrics_path).create_missing()
         return
     labels = [window.label for window in windows]
-    levels = read_levels(spark, levels_path, between=span(windows))
+    if rollups_path:
+        rollups = MetricRollups(LevelTable(spark, levels_path), rollups_path)
+        band_stats, station_days = rollups.band_stats_daily, rollups.station_days
+    else:
+        levels = read_levels(spark, levels_path, between=span(windows))
+        band_stats = partial(metrics.band_stats_daily, levels)
+        station_days = partial(metrics.station_days, levels)
     tables = MetricTables(spark, metrics_path).tables
     prepared = {}
 
@@ -66,10 +76,10 @@ def refresh_windows(
         prepared[name] = tables[name].prepare(rows, labels)
 
     def store_statistics() -> None:
-        store("band_stats_daily", metrics.band_stats_daily(levels, windows))
+        store("band_stats_daily", band_stats(windows))
 
     def store_counts() -> None:
-        days = materialize(metrics.station_days(levels, windows))
+        days = materialize(station_days(windows))
         last_sightings = days.selectExpr("station", "last_seen as obs_time")
         run_together(
             spark,
