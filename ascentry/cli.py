@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ascentry.clock import parse_stamp
 from ascentry.functions.bands import BANDS
+from ascentry.operators.changes import changed_launches
 from ascentry.operators.cleaning import ROLLING_DAYS, IngestRange
 from ascentry.operators.lookback import WINDOW_DAYS
 from ascentry.operators.reports import MEASURE_PREFIXES, PageChoices
@@ -58,6 +59,9 @@ OPTIONS = {
     "days": dict(type=int, help=f"days to look back (an ingest's default is {ROLLING_DAYS})"),
     "all-hours": dict(action="store_true", help="keep launches outside 00 and 12 UTC too"),
     "salvage": dict(action="store_true", help="let a bad line reject its launch, not its station"),
+    "only-changes": dict(action="store_true", help="leave alone what is stored already"),
+    "verify": dict(action="store_true", help="read the levels back before publishing them"),
+    "rollups": dict(help="folder of daily roll-ups, which spare a scan of the unchanged days"),
     "labels": dict(nargs="*", choices=list(WINDOW_DAYS), help="windows to refresh (default all)"),
     "prefixes": dict(nargs="+", default=ACTIVE_PREFIXES, help="beginnings of the ids to keep"),
     "year": dict(type=int, default=ACTIVE_YEAR, help="last year of an active station"),
@@ -81,6 +85,7 @@ OPTIONS = {
     "prefix": dict(default="", help="show only stations whose id starts so"),
 }
 RANGE = "end days all-hours"
+INGEST = f"roster table grain rejects only-changes {RANGE}"
 
 
 def _build_roster(spark: SparkSession, o: Options) -> None:
@@ -90,19 +95,26 @@ def _build_roster(spark: SparkSession, o: Options) -> None:
 
 def _import_levels(spark: SparkSession, o: Options) -> None:
     """Make existing Parquet levels the content of a level table; --grain defaults by size."""
-    maintenance.import_levels(spark, o.source, o.table, o.grain)
+    maintenance.import_levels(spark, o.source, o.table, o.grain, o.verify)
+
+
+def _compare(spark: SparkSession, o: Options) -> None:
+    """Write as CSV the launches in which a level table differs from a source or another table."""
+    differing = changed_launches(read_levels(spark, o.source), read_levels(spark, o.table))
+    writer(differing).option("timeZone", "UTC").csv(o.output, header=True)
 
 
 def _ingest(spark: SparkSession, o: Options) -> None:
     """Upsert the roster stations' pulls. Without --end, each pull ends at its own run's end."""
-    raw = _pulls(spark, o)
-    _print_report(ingest.ingest_pulls(raw, o.roster, o.table, o.rejects, _range(o), o.grain))
+    raw, paths = _pulls(spark, o), (o.roster, o.table, o.rejects)
+    _print_report(ingest.ingest_pulls(raw, *paths, _range(o), o.grain, o.only_changes))
 
 
 def _ingest_files(spark: SparkSession, o: Options) -> None:
     """Upsert the roster stations' files. Without --end, the period ends now."""
     paths, wanted = (o.files, o.roster, o.table, o.rejects), _range(o, datetime.now(UTC))
-    _print_report(ingest.ingest_station_files(spark, *paths, wanted, o.grain, salvage=o.salvage))
+    how = {"grain": o.grain, "salvage": o.salvage, "only_changes": o.only_changes}
+    _print_report(ingest.ingest_station_files(spark, *paths, wanted, **how))
 
 
 def _bad_lines(spark: SparkSession, o: Options) -> None:
@@ -132,7 +144,8 @@ def _watch_files(spark: SparkSession, o: Options) -> None:
 
 def _refresh(spark: SparkSession, o: Options) -> None:
     """Refresh the metric tables. --days adds a custom window; without --end, windows end now."""
-    windows = refresh.refresh_metrics(spark, o.table, o.metrics, o.end, o.labels, o.days)
+    chosen = o.end, o.labels, o.days
+    windows = refresh.refresh_metrics(spark, o.table, o.metrics, *chosen, rollups_path=o.rollups)
     print("refreshed:", *(window.label for window in windows))
 
 
@@ -186,7 +199,8 @@ def _fill_gaps(spark: SparkSession, o: Options) -> None:
 def _daily(spark: SparkSession, o: Options) -> None:
     """Build the roster, ingest and refresh. Give the same --end again to resume after a stop."""
     raw, end, home = _pulls(spark, o), o.end or datetime.now(UTC), daily.Home(o.home)
-    stages = daily.daily_update(raw, o.inventory, home, end, active_year=o.year, grain=o.grain)
+    how = {"active_year": o.year, "grain": o.grain, "only_changes": o.only_changes}
+    stages = daily.daily_update(raw, o.inventory, home, end, **how)
     print("stages run:", *stages)
 
 
@@ -215,14 +229,15 @@ def _superseded(spark: SparkSession, o: Options) -> None:
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "roster": (_build_roster, "inventory roster prefixes year skip-lines"),
-    "import": (_import_levels, "source table grain"),
-    "ingest": (_ingest, f"pulls roster table grain rejects {RANGE}"),
-    "ingest-files": (_ingest_files, f"files roster table grain rejects salvage {RANGE}"),
+    "import": (_import_levels, "source table grain verify"),
+    "compare": (_compare, "source table output"),
+    "ingest": (_ingest, f"pulls {INGEST}"),
+    "ingest-files": (_ingest_files, f"files salvage {INGEST}"),
     "bad-lines": (_bad_lines, "files output"),
     "catch-up": (_catch_up, f"pulls roster table grain log max-runs {RANGE}"),
     "watch-pulls": (_watch_pulls, f"pulls roster table grain rejects progress interval {RANGE}"),
     "watch-files": (_watch_files, "files table grain rejects progress interval"),
-    "refresh": (_refresh, "table metrics end labels days"),
+    "refresh": (_refresh, "table metrics end labels days rollups"),
     "requests": (_serve_requests, "queue table metrics"),
     "report": (_report, "metrics output window bands measure prefix"),
     "charts": (_charts, "metrics output windows measures bands format"),
@@ -231,7 +246,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "maps": (_maps, "table inventory skip-lines maps pressure"),
     "thin": (_thin, "table thinned"),
     "fill-gaps": (_fill_gaps, "table series scores"),
-    "daily": (_daily, "inventory pulls home end year grain"),
+    "daily": (_daily, "inventory pulls home end year grain only-changes"),
     "compact": (_compact, "table"),
     "export": (_export, "table output"),
     "export-files": (_export_files, "table archives rejects"),

@@ -1,12 +1,14 @@
 """The jobs that write the roster and the level table, run on a copy of the landed data."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ascentry.operators.changes import changed_launches
 from ascentry.operators.cleaning import IngestRange, usable_levels
-from ascentry.plans import archives, catch_up, daily, ingest, maintenance, roster
+from ascentry.plans import archives, catch_up, daily, ingest, maintenance, refresh, roster
 from ascentry.plans.summaries import BAND_STATISTICS
 from ascentry.plans.together import run_together
 from ascentry.queries.dates import LATEST_RUN_END, NOW, REPORT_END
@@ -38,6 +40,26 @@ def ingest_soundings(
     return work.stored_levels()
 
 
+def ingest_changes(
+    spark: SparkSession, data_dir: str, wanted: IngestRange = IngestRange()
+) -> DataFrame:
+    """Ingest only the pulled levels that are new or corrected, and return them as stored."""
+    work = Workspace(spark, data_dir)
+    listed, table = run_together(spark, work.restore_roster, work.restore_levels)
+    raw, rejects = work.data.raw_levels(), work.path("rejects")
+    report = ingest.ingest_pulls(raw, listed, table, rejects, wanted, only_changes=True)
+    return LevelTable(spark, table).read_outcomes(report.days)
+
+
+def launch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the levels with a check, ingest, and list the launches that now differ from them."""
+    work = Workspace(spark, data_dir)
+    checked_import = partial(work.restore_levels, verify=True)
+    listed, table = run_together(spark, work.restore_roster, checked_import)
+    ingest.ingest_pulls(work.data.raw_levels(), listed, table, work.path("rejects"))
+    return changed_launches(work.data.soundings(), work.stored_levels())
+
+
 def backfill_all_hours(
     spark: SparkSession, data_dir: str, end: str = f"{REPORT_END:%Y%m%d%H}", days: int = 365
 ) -> DataFrame:
@@ -123,3 +145,16 @@ def daily_update(
     daily.daily_update(raw, inventory, work.home, end, now, last_stage="ingest")
     daily.daily_update(raw, inventory, work.home, end, now)
     return MetricTables(spark, work.path("metrics")).read_stacked()
+
+
+def incremental_metrics(
+    spark: SparkSession, data_dir: str, end: datetime = LATEST_RUN_END, now: datetime = NOW
+) -> DataFrame:
+    """Refresh the metrics, ingest what changed, and refresh them again from the kept roll-ups."""
+    work = Workspace(spark, data_dir)
+    listed, table = run_together(spark, work.restore_roster, work.restore_levels)
+    metrics, rollups, rejects = map(work.path, ("metrics", "rollups", "rejects"))
+    refresh.refresh_metrics(spark, table, metrics, REPORT_END, now=now, rollups_path=rollups)
+    ingest.ingest_pulls(work.data.raw_levels(), listed, table, rejects, only_changes=True)
+    refresh.refresh_metrics(spark, table, metrics, end, now=now, rollups_path=rollups)
+    return MetricTables(spark, metrics).read_stacked()

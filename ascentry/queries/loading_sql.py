@@ -55,14 +55,31 @@ INGEST_RESUME_RUNS = f"""
             + sum(coalesce(sum(1 - replaced), 0)) OVER (ORDER BY run_end))::BIGINT AS table_rows
     FROM runs LEFT JOIN merged USING (run_end) GROUP BY run_end, failed"""
 
-UPSERT_SOUNDINGS = f"""
+
+def _outcomes(batch: str) -> str:
+    return f"""
     SELECT a.*, count(b.station) AS rows_replaced,
            CASE WHEN count(b.station) = 0 THEN 'inserted'
                 WHEN count(b.station) = 1
                      AND bool_and([a.gph, a.t, a.td, a.wspd, a.wdir]
                                   IS NOT DISTINCT FROM [b.gph, b.t, b.td, b.wspd, b.wdir])
                 THEN 'unchanged' ELSE 'updated' END AS outcome
-    FROM {winners(USABLE)} a LEFT JOIN {LEVELS} b ON {SAME_KEY} GROUP BY ALL"""
+    FROM {batch} a LEFT JOIN {LEVELS} b ON {SAME_KEY} GROUP BY ALL"""
+
+
+UPSERT_SOUNDINGS = _outcomes(winners(USABLE))
+INGEST_CHANGES = f"FROM ({_outcomes(ingest_batch())}) WHERE outcome <> 'unchanged'"
+
+LAUNCH_CHANGES = f"""
+    WITH copies AS (
+        SELECT {LEVEL_COLUMNS}, count(*) FILTER (side = 0) AS was, count(*) FILTER (side = 1) AS now
+        FROM (SELECT *, 0 AS side FROM {LEVELS}
+              UNION ALL SELECT *, 1 FROM {described(upserted(ingest_batch()))})
+        GROUP BY ALL)
+    SELECT station, obs_time, sum(was)::BIGINT AS levels_before, sum(now)::BIGINT AS levels_after,
+           CASE WHEN sum(was) = 0 THEN 'added' WHEN sum(now) = 0 THEN 'removed' ELSE 'revised' END
+               AS change
+    FROM copies GROUP BY station, obs_time HAVING bool_or(was <> now)"""
 
 COMPACT_STORE = f"""
     SELECT {LEVEL_COLUMNS}, count(*) OVER (PARTITION BY station, obs_time, pressure) AS copies
@@ -80,11 +97,9 @@ INCREMENTAL_BAND_STATS = f"""
            date IN (SELECT obs_time::DATE FROM {ingest_batch()}) AS recomputed
     FROM {described(upserted(ingest_batch()))} WHERE band IS NOT NULL GROUP BY date, band"""
 
-DAILY_UPDATE = stacked_metrics(
-    windowed(
-        described(upserted(ingest_batch(ACTIVE))), windows("TIMESTAMPTZ '2025-10-20 12:00:00+00'")
-    )
-)
+_LATEST = windows("TIMESTAMPTZ '2025-10-20 12:00:00+00'")
+DAILY_UPDATE = stacked_metrics(windowed(described(upserted(ingest_batch(ACTIVE))), _LATEST))
+INCREMENTAL_METRICS = stacked_metrics(windowed(described(upserted(ingest_batch())), _LATEST))
 
 EXPORT_STATION_ARCHIVES = f"""
     WITH steps AS (

@@ -25,9 +25,9 @@ class Workspace:
         """The grain that suits a new level table filled from a landed table."""
         return Grain.for_size(folders.size_bytes(self.spark, self.data.path(name)))
 
-    def restore_levels(self) -> str:
+    def restore_levels(self, verify: bool = False) -> str:
         """Load the stored levels into the level table."""
-        import_levels(self.spark, self.data.path("soundings"), self.path("levels"))
+        import_levels(self.spark, self.data.path("soundings"), self.path("levels"), verify=verify)
         return self.path("levels")
 
     def restore_roster(self) -> str:
