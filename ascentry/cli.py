@@ -124,8 +124,8 @@ def _bad_lines(spark: SparkSession, o: Options) -> None:
 
 def _catch_up(spark: SparkSession, o: Options) -> None:
     """Apply the runs that the log lacks, one at a time and in order."""
-    raw = _pulls(spark, o)
-    left = catch_up.catch_up(raw, o.roster, o.table, o.log, _range(o), o.max_runs, o.grain)
+    raw, paths = _pulls(spark, o), (o.roster, o.table, o.log)
+    left = catch_up.catch_up(raw, *paths, _range(o), o.max_runs, o.grain, o.only_changes)
     print(f"{left} run(s) left")
 
 
@@ -234,7 +234,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "ingest": (_ingest, f"pulls {INGEST}"),
     "ingest-files": (_ingest_files, f"files salvage {INGEST}"),
     "bad-lines": (_bad_lines, "files output"),
-    "catch-up": (_catch_up, f"pulls roster table grain log max-runs {RANGE}"),
+    "catch-up": (_catch_up, f"pulls roster table grain log max-runs only-changes {RANGE}"),
     "watch-pulls": (_watch_pulls, f"pulls roster table grain rejects progress interval {RANGE}"),
     "watch-files": (_watch_files, "files table grain rejects progress interval"),
     "refresh": (_refresh, "table metrics end labels days rollups"),

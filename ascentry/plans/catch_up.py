@@ -31,8 +31,12 @@ def catch_up(
     wanted: IngestRange = IngestRange(),
     max_runs: int | None = None,
     grain: Grain | None = None,
+    only_changes: bool = False,
 ) -> int:
-    """Apply the oldest ``max_runs`` runs that the log lacks, or all. Returns the number left."""
+    """Apply the oldest ``max_runs`` runs that the log lacks, or all. Returns the number left.
+
+    ``only_changes`` spares unchanged partitions, as in ``plans.ingest``. The log stays the same.
+    """
     if max_runs is not None and max_runs < 1:
         raise ValueError("max_runs must be at least 1")
     spark = raw.sparkSession
@@ -52,7 +56,8 @@ def catch_up(
             if levels.table.version.notes.get("run") == run:
                 figures = levels.table.version.notes["run_figures"]
             else:
-                levels.upsert(batch, notes={"run": run, "run_figures": figures})
+                merged = levels.changes_in(batch) if only_changes else batch
+                levels.upsert(merged, notes={"run": run, "run_figures": figures})
             table_rows = levels.read().count()
             run_log.append([{"run_end": from_micros(run), **figures, "table_rows": table_rows}])
     return len(pending) - len(runs)

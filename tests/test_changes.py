@@ -11,11 +11,12 @@ import pytest
 from ascentry.cli import main
 from ascentry.operators import changes, merge
 from ascentry.operators.cleaning import IngestRange
+from ascentry.plans.catch_up import catch_up, read_run_log
 from ascentry.plans.ingest import ingest_pulls, ingest_station_files
 from ascentry.schemas import LEVELS
 from ascentry.sources.levels import LevelTable
 from ascentry.sources.tables import Table
-from tests.installation import NOON, RUN, pulled, stopped_when_publishing
+from tests.installation import NEXT_RUN, NOON, RUN, pulled, stopped_when_publishing
 from tests.support import INF, NAN, arrow, bag, frame, physical_plan, utc
 from tests.texts import header_line, level_line
 
@@ -87,6 +88,16 @@ def test_a_rolling_ingest_rewrites_only_the_days_that_change(site):
     assert ingest(site, *again).days == () and site.version().number == 2
 
 
+def test_a_run_that_changes_nothing_is_logged_in_full_without_a_write(spark, site):
+    raw, log = site.raw(pulled(1), pulled(2, run=NEXT_RUN)), site.home.path("log")
+    catch_up(raw, site.roster, site.table, log, max_runs=1, only_changes=True)
+    with stopped_when_publishing(log):
+        catch_up(raw, site.roster, site.table, log, only_changes=True)
+    assert catch_up(raw, site.roster, site.table, log, only_changes=True) == 0
+    assert bag(read_run_log(spark, log)) == [(RUN, 1, 0, 1, 1, 0, 1), (NEXT_RUN, 1, 0, 1, 0, 1, 1)]
+    assert site.version().number == 1
+
+
 def test_a_file_that_is_downloaded_again_writes_nothing(spark, site, tmp_path):
     (tmp_path / "files").mkdir()
     paths = str(tmp_path / "files"), site.roster, site.table, site.rejects
