@@ -40,16 +40,19 @@ def changed_launches(before: DataFrame, after: DataFrame) -> DataFrame:
     return differing.select(*LAUNCH_KEY, old, new, change.alias("change"))
 
 
-def changed_levels(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The levels that an upsert would insert or update, with their ``outcome``.
+def differing_launches(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The launches that a batch with one row per key brings otherwise than they are stored."""
+    return changed_launches(stored, batch).where("levels_after > 0").select(*LAUNCH_KEY)
 
-    ``batch`` has one row per key. Only the launches whose digests differ are compared level by
-    level, so a batch that repeats just a part of a stored launch gives nothing either.
+
+def changed_levels(stored: DataFrame, batch: DataFrame, launches: DataFrame) -> DataFrame:
+    """The levels of ``launches`` that an upsert would insert or update, with their ``outcome``.
+
+    They are compared one by one, so a batch that repeats a part of a stored launch gives none.
     """
-    brought = changed_launches(stored, batch).where("levels_after > 0")
-    launches = materialize(brought.select(*LAUNCH_KEY))
-    sides = (levels.join(launches, list(LAUNCH_KEY), "left_semi") for levels in (stored, batch))
-    return merge.upsert(*sides).where("outcome != 'unchanged'")
+    old, new = (levels.join(launches, list(LAUNCH_KEY), "left_semi") for levels in (stored, batch))
+    # The merge samples its rows first, which would otherwise read the whole batch twice.
+    return merge.upsert(old, materialize(new)).where("outcome != 'unchanged'")
 
 
 def _signed_hashes(levels: DataFrame, sign: int) -> DataFrame:

@@ -23,12 +23,16 @@ from ascentry.sources.scratch import job_scratch
 from ascentry.sources.tables import Table
 
 STATION_DAYS = "station string, date date, last_seen timestamp, cycles int, band_cycles int"
+ORIGIN = "source string, month string"
 
 log = logging.getLogger(__name__)
 
 
 class Rollup:
-    """A stored summary whose rows depend on the levels of their own ``date`` alone."""
+    """A stored summary whose rows depend on the levels of their own ``date`` alone.
+
+    Rows name the level partition that is their ``source``, and are stored by month to fill files.
+    """
 
     def __init__(
         self,
@@ -38,7 +42,7 @@ class Rollup:
         summarize: Callable[[DataFrame], DataFrame],
     ):
         self.levels, self.summarize = levels, summarize
-        self.table = Table(levels.table.spark, path, f"{schema}, period date", "period")
+        self.table = Table(levels.table.spark, path, f"{schema}, {ORIGIN}", partition_by="month")
 
     def stale_partitions(self) -> set[str]:
         """The partitions of the level table that are new, rewritten or gone since the update."""
@@ -49,13 +53,21 @@ class Rollup:
     def up_to_date(self) -> DataFrame:
         """Summarize the stale partitions afresh, if there are any, and return all rows."""
         if stale := self.stale_partitions():
-            source, period = self.levels.table, self.levels.grain.period(F.col("date"))
-            with job_scratch(source.spark):
-                rows = self.summarize(source.read(stale).select(*LEVEL_COLUMNS))
-                gathered = rows.withColumn("period", period).hint("rebalance", "period")
-                self.table.replace(gathered, stale, {"sources": source.version.partitions})
+            with job_scratch(self.table.spark):
+                self._replace(stale)
             log.info("%d partition(s) summarized in %s", len(stale), self.table.path)
-        return self.table.read().drop("period")
+        return self.table.read().drop("source", "month")
+
+    def _replace(self, stale: set[str]) -> None:
+        stored, months = self.levels.table, {"-".join(name.split("-")[:2]) for name in stale}
+        fresh = (
+            self.summarize(stored.read(stale).select(*LEVEL_COLUMNS))
+            .withColumn("source", self.levels.grain.period(F.col("date")).cast("string"))
+            .withColumn("month", F.substring_index("source", "-", 2))
+        )
+        kept = self.table.read(months).where(~F.col("source").isin(sorted(stale)))
+        rows = kept.unionByName(fresh).hint("rebalance", "month")
+        self.table.replace(rows, months, {"sources": stored.version.partitions})
 
 
 class MetricRollups:

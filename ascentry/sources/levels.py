@@ -117,7 +117,11 @@ class LevelTable:
         stored = self._partitions(batch.days) & self.table.version.partitions.keys()
         if not stored:
             return batch
-        return Batch.stage(changes.changed_levels(self.table.read(stored), batch.levels))
+        launches = Batch.stage(changes.differing_launches(self.table.read(stored), batch.levels))
+        if not launches.rows:
+            return Batch(batch.levels.limit(0), 0, ())
+        on_their_days = self.table.read(self._partitions(launches.days))
+        return Batch.stage(changes.changed_levels(on_their_days, batch.levels, launches.levels))
 
     def upsert(
         self, batch: Batch, notes: Mapping[str, Any] | None = None, only_newer: bool = False

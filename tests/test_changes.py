@@ -67,7 +67,8 @@ def test_the_changed_levels_are_those_that_a_full_merge_inserts_or_updates(spark
     columns = "station", "pressure", "t", "rows_replaced", "outcome"
     merged = bag(merge.without_nan(merge.upsert(stored, batch)), *columns)
     assert {row[-1] for row in merged} == {"inserted", "updated", "unchanged", None}
-    changed = bag(merge.without_nan(changes.changed_levels(stored, batch)), *columns)
+    launches = changes.differing_launches(stored, batch)
+    changed = bag(merge.without_nan(changes.changed_levels(stored, batch, launches)), *columns)
     assert changed == [row for row in merged if row[-1] in ("inserted", "updated")]
 
 

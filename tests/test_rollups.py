@@ -62,6 +62,7 @@ def test_only_the_first_and_last_day_of_a_window_are_read_from_the_levels(site,
     days = MetricRollups(table, site.home.path("rollups")).station_days(look_backs(END, ["7d"]))
     read = re.findall(r"/levels/[^/]+/period=([\d-]+)", " ".join(days.inputFiles()))
     assert sorted(read) == ["2025-09-28", "2025-10-05"]
+    assert sum("/rollups/" in file for file in days.inputFiles()) == 2
 
 
 def test_a_roll_up_follows_merges_stops_and_new_loads(spark, site, table):
