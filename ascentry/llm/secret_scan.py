@@ -39,7 +39,9 @@ FALSE_DISCOVERY_RATE = 0.05
 PAGE_CHARS = 256
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Add, or replace, ``secrets``: the ``(kind, start, end, encoding)`` of all in the ``text``.
 
     Positions count code points from 0, end exclusive. Kinds are those of ``RULES``, and ``random``
@@ -47,8 +49,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     they are ordered by start, then by kind in that order. A null or empty text has none, and a long
     one is scanned whole. Every row is kept with its other columns, null or not, even if it is a
     repeat. No rows give no rows.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name instead.
     """
-    return docs.withColumn("secrets", _secrets(text_or_empty(), false_discovery_rate))
+    secrets = _secrets(text_or_empty(), false_discovery_rate, whole_matches)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(
@@ -68,10 +73,11 @@ def redact_secrets(
     return docs.withColumn("text", let(secrets, redact))
 
 
-def _secrets(text: Column, false_discovery_rate: float) -> Column:
+def _secrets(text: Column, false_discovery_rate: float, whole_matches: bool = False) -> Column:
     def ruled(rule: Rule) -> Column:
         no_encoding = F.lit(None).cast("string")
-        return F.transform(_matches(text, rule), lambda match: _span(match, rule, no_encoding))
+        matches = _matches(text, rule, whole_matches)
+        return F.transform(matches, lambda match: _span(match, rule, no_encoding))
 
     spans = F.sort_array(F.concat(*map(ruled, RULES), _random_spans(text, false_discovery_rate)))
     fields = ("kind", "start", "end", "encoding")
@@ -80,7 +86,7 @@ def _secrets(text: Column, false_discovery_rate: float) -> Column:
 
 def _span(match: Column, rule: Rule, encoding: Column) -> Column:
     return F.struct(
-        (match.end - F.length(match.value)).alias("start"),
+        match.start.alias("start"),
         F.lit((*RULES, LONG_TOKEN).index(rule)).alias("order"),
         match.end.alias("end"),
         F.lit(rule.kind).alias("kind"),
@@ -88,8 +94,8 @@ def _span(match: Column, rule: Rule, encoding: Column) -> Column:
     )
 
 
-def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value`` and ``end`` of each match, from the lengths of the matches and their gaps."""
+def _matches(text: Column, rule: Rule, whole_matches: bool = False) -> Column:
+    """Each match's ``value``, ``start`` and ``end``, from the lengths of the matches and gaps."""
     pattern = F.lit(rule.pattern)
 
     def locate(values: Column) -> Column:
@@ -97,7 +103,12 @@ def _matches(text: Column, rule: Rule) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole)))
         ends = F.when(F.size(values) > 0, ends).otherwise(F.array())
-        return F.zip_with(values, ends, lambda v, end: F.struct(v.alias("value"), end.alias("end")))
+        spanned = wholes if whole_matches else values
+        places = F.zip_with(spanned, ends, lambda span, end: F.array(end - F.length(span), end))
+        return F.zip_with(values, places, placed)
+
+    def placed(value: Column, place: Column) -> Column:
+        return F.struct(value.alias("value"), place[0].alias("start"), place[1].alias("end"))
 
     matches = let(F.regexp_extract_all(text, pattern, rule.group), locate)
     return F.filter(matches, lambda match: F.length(match.value) >= rule.min_length)
