@@ -111,7 +111,8 @@ def _outline(profiles: DataFrame, launches: int, depth: int) -> BoxTree:
     sample = as_points(drawn.select("profile").limit(size).toArrow()["profile"], len(PROFILE))
     # Repeating a sample that is too small leaves some cells empty, which does no harm.
     points = np.c_[np.resize(sample, (size, len(PROFILE))), np.zeros(size)]
-    return BoxTree.around(points, split(points, depth), wanted=1)
+    # Filed by the nearest of the sample's own boxes, odd profiles would make the cells overlap.
+    return BoxTree.around(points, split(points, depth), wanted=1).tiled()
 
 
 def _cell_boxes(stock: DataFrame, depth: int, count: int) -> BoxTree:

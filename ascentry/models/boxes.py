@@ -5,6 +5,7 @@ only points that are no later.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,9 +17,12 @@ from pyspark import cloudpickle
 # This is task code. It travels with each job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAF_POINTS = 32
-QUERIES_AT_ONCE = 256
-VISITS_AT_ONCE = 8192
+# A matrix product screens this many points sooner than a descent through boxes would.
+LEAF_POINTS = 4096
+QUERIES_AT_ONCE = 8192
+VISITS_AT_ONCE = 64
+# Far more than a product's rounding error, as a share of the squared lengths in it.
+PRODUCT_ERROR = 1e-13
 # Distances that agree to this many decimals are a tie.
 TIE_DECIMALS = 9
 
@@ -53,6 +57,20 @@ class BoxTree:
         times = np.sort(np.pad(held[:, :, -1], [(0, 0), (0, wanted)], constant_values=np.inf))
         return cls.above(np.nanmin(held, axis=1), np.nanmax(held, axis=1), times[:, wanted - 1])
 
+    def tiled(self) -> Self:
+        """The boxes of ``split`` points, grown until they fill the space without overlapping."""
+        lows, highs = np.full_like(self.lows, -np.inf), np.full_like(self.highs, np.inf)
+        for level in range(self.depth):
+            nodes = np.arange(2**level, 2 ** (level + 1))
+            left, right = 2 * nodes, 2 * nodes + 1
+            parted = self.highs[left] <= self.lows[right]
+            axis = np.where(parted, self.highs[right] - self.lows[left], -1)[:, :-1].argmax(axis=1)
+            for ends in (lows, highs):
+                ends[left] = ends[right] = ends[nodes]
+            border = (self.highs[left, axis] + self.lows[right, axis]) / 2
+            highs[left, axis] = lows[right, axis] = border
+        return type(self)(lows, highs, self.ready)
+
     @property
     def depth(self) -> int:
         return len(self.ready).bit_length() - 2
@@ -105,31 +123,63 @@ def split(points: np.ndarray, depth: int) -> np.ndarray:
 def nearest(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, wanted: int) -> np.ndarray:
     """Rows of query, distance and point: the nearest timely ones in reach, ties to the first."""
     members = split(points, max((len(points) // LEAF_POINTS).bit_length() - 1, 0))
-    tree, by_leaf = BoxTree.around(points, members, wanted), points[members]
-
-    def search(asking: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        best = np.empty((0, 3))
-        for visits in np.array_split(np.arange(len(asking)), len(asking) // VISITS_AT_ONCE + 1):
-            query, point = np.broadcast_arrays(asking[visits, None], members[leaves[visits]])
-            offsets = queries[asking[visits], None] - by_leaf[leaves[visits]]
-            distance = _length(offsets)
-            fit = (point >= 0) & (offsets[:, :, -1] >= 0) & (distance <= radii[query])
-            best = np.r_[best, np.c_[query[fit], distance[fit], point[fit]]]
-            best = best[np.lexsort(best.T[::-1])]
-            best = best[_ranks(best) < wanted]
-        return best
+    tree = BoxTree.around(points, members, wanted)
+    by_leaf = [held[held >= 0] for held in members]
+    by_leaf = [held[np.argsort(points[held, -1])] for held in by_leaf]
+
+    def search(asking: np.ndarray, leaves: np.ndarray) -> Iterator[np.ndarray]:
+        for leaf in np.unique(leaves):
+            visitors, held = asking[leaves == leaf], by_leaf[leaf]
+            visitors = visitors[np.argsort(queries[visitors, -1])]
+            for query, point in _screen(queries[visitors], radii[visitors], points[held], wanted):
+                query, point = visitors[query], held[point]
+                distance = _length(queries[query] - points[point])
+                pairs = np.column_stack([query, distance, point])
+                yield _best([pairs[distance <= radii[query]]], wanted)
 
     radii, found = radii.copy(), []
     for asking in np.array_split(np.arange(len(queries)), len(queries) // QUERIES_AT_ONCE + 1):
-        unbounded = asking[np.isinf(radii[asking])]
-        at_home = search(unbounded, tree.home(queries[unbounded]))
+        homes = tree.home(queries[asking])
+        at_home = _best(search(asking, homes), wanted)
         settled, distances, _ = at_home[_ranks(at_home) == wanted - 1].T
         radii[settled.astype(int)] = distances
         visitors, leaves = tree.within(queries[asking], radii[asking])
-        found.append(search(asking[visitors], leaves))
+        away = leaves != homes[visitors]
+        found.append(_best([at_home, *search(asking[visitors[away]], leaves[away])], wanted))
     return np.vstack(found)
 
 
+def _screen(
+    queries: np.ndarray, radii: np.ndarray, points: np.ndarray, wanted: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The timely pairs that may be among the nearest in reach. Both sides are in order of time.
+
+    Squared distances come from a matrix product, so every bound is widened by its rounding error.
+    """
+    a, b = (side[:, :-1] - points[0, :-1] for side in (queries, points))
+    a_squared, b_squared = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    error = PRODUCT_ERROR * (a_squared + b_squared.max())
+    a, b = np.c_[-2 * a, a_squared, np.ones(len(a))], np.c_[b, np.ones(len(b)), b_squared]
+    timely = np.searchsorted(points[:, -1], queries[:, -1], side="right")
+    for first in range(np.searchsorted(timely, 1), len(queries), VISITS_AT_ONCE):
+        some = slice(first, first + VISITS_AT_ONCE)
+        fewest, most, reach = timely[first], timely[some][-1], radii[some]
+        squares = a[some] @ b[:most].T
+        squares[:, fewest:][np.arange(fewest, most) >= timely[some, None]] = np.inf
+        if most >= wanted and np.isinf(reach).any():
+            last = np.partition(squares, wanted - 1)[:, wanted - 1]
+            reach = np.minimum(reach, np.sqrt(last + error[some]))
+        limits = (reach + 2 * 10.0**-TIE_DECIMALS) ** 2 + error[some]
+        query, point = np.divmod(np.flatnonzero(squares < limits[:, None]), most)
+        yield first + query, point
+
+
+def _best(found: Iterable[np.ndarray], wanted: int) -> np.ndarray:
+    rows = np.vstack([np.empty((0, 3)), *found])
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[_ranks(rows) < wanted]
+
+
 def _ranks(found: np.ndarray) -> np.ndarray:
     return np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
 

@@ -58,3 +58,19 @@ def test_copies_tie_in_order_of_time_and_must_be_ten_days_older(spark):
     wanted = [(name, *pair) for name in times if name[0] == "D" for pair in enumerate("AB", 1)]
     wanted += [("E", *pair) for pair in enumerate(["A", "B", "C", "D000", "D001"], 1)]
     assert bag(found, "station", "analog_no", "analog_station") == wanted
+
+
+def test_odd_profiles_leave_every_launch_at_home_in_its_own_cell(spark):
+    points = np.c_[np.random.default_rng(1).standard_t(2, (4000, 6)), np.zeros(4000)]
+    rows = [(str(n), utc("2025-01-01 00:00"), p[:-1].tolist()) for n, p in enumerate(points)]
+    profiles = frame(spark, rows, "station string, obs_time timestamp, profile array<double>")
+    cells = analogs._outline(profiles, len(rows), 4).home(points)
+    ends = [np.array([end(points[cells == n], 0) for n in range(16)]) for end in (np.min, np.max)]
+    assert (boxes.BoxTree.above(*ends, np.zeros(16)).home(points) == cells).all()
+
+
+def test_many_leaves_give_the_same_neighbours(monkeypatch):
+    points = np.random.default_rng(2).integers(0, 9, (2000, 7)) / 10 - 90
+    expected = boxes.nearest(points, np.full(2000, np.inf), points, 5)
+    monkeypatch.setattr(boxes, "LEAF_POINTS", 50)
+    assert boxes.nearest(points, np.full(2000, np.inf), points, 5).tolist() == expected.tolist()
