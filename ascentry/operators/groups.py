@@ -1,13 +1,17 @@
 """Keep per-group work safe when a few groups hold much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ascentry.schemas import LAUNCH_KEY
 from ascentry.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 200_000
+# A task holds its rows once for every aggregate and sort that follows the shuffle.
+TASK_ROWS = 250_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -31,3 +35,37 @@ def by_group_size(
         return in_one_task(rows)
     ordinary = in_one_task(rows.join(large, keys, "left_anti"))
     return ordinary.unionByName(across_tasks(rows.join(large, keys, "left_semi")))
+
+
+def by_launch(rows: DataFrame, work: Transformation, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Apply aggregates within launches. Those of all but huge launches share a single shuffle."""
+    return by_group_size(
+        rows, LAUNCH_KEY, lambda ordinary: work(gather(ordinary, *LAUNCH_KEY)), work, max_rows
+    )
+
+
+def gather(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
+    """Bring equal keys together, in tasks that keep their size however many rows there are.
+
+    Left to itself, Spark starts from a fixed number of partitions and merges them by bytes,
+    which puts millions of levels in one task. The rows are counted unless their ``size`` is given.
+    """
+    tasks = _tasks(rows.sparkSession, rows.count() if size is None else size)
+    return rows.repartition(*tasks, *keys)
+
+
+def in_ranges(rows: DataFrame, *order: Column | str, size: int | None = None) -> DataFrame:
+    """Like ``gather``, but each task gets one stretch of the order."""
+    tasks = _tasks(rows.sparkSession, rows.count() if size is None else size)
+    return rows.repartitionByRange(*tasks, *order)
+
+
+def fits_one_task(size: int) -> bool:
+    """Whether so few rows are harmless however Spark deals them out."""
+    return size <= TASK_ROWS
+
+
+def _tasks(spark: SparkSession, size: int) -> list[int]:
+    """The number of partitions, in whole waves of the cores; none if Spark may choose."""
+    cores = spark.sparkContext.defaultParallelism
+    return [] if fits_one_task(size) else [cores * math.ceil(size / (cores * TASK_ROWS))]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ascentry.operators.ascent import Ascent
-from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
+from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size, gather
 from ascentry.operators.quality import RANGE_RULES
 from ascentry.schemas import LAUNCH_KEY, LEVEL_KEY
 from ascentry.sources.scratch import materialize
@@ -59,7 +59,7 @@ def significant_levels(
         return at_pressure.agg(F.avg("value").alias("reading"))
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        return _thin_in_tasks(points(rows.repartition(*LAUNCH_KEY)), *PROFILE)
+        return _thin_in_tasks(points(gather(rows, *LAUNCH_KEY)), *PROFILE)
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         sliced = points(rows).withColumn("slice", F.floor(F.col("pressure") / SLICE_HPA))

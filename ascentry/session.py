@@ -28,6 +28,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A level takes about eight bytes, so Spark's smallest split would hold half a million.
     "spark.sql.files.openCostInBytes": "512k",
+    # Its largest would hold sixteen million, more than a task can sort or group without spilling.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # With a writer open for each month, a task need not sort its levels before storing them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
