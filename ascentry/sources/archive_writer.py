@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ascentry.functions.text import Span
 from ascentry.functions.times import utc_date, utc_hour
-from ascentry.functions.values import nan_to_null
+from ascentry.functions.values import computed_once, nan_to_null
+from ascentry.operators.groups import by_launch, gather, in_ranges
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, MEASURES
 from ascentry.sources import archive, folders
 
@@ -65,10 +66,19 @@ def split_writable(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
         faults[f"{name} does not fit its field"] = ~fits
         faults[f"{name} would read as missing"] = value.isin(*archive.MISSING_CODES)
     reason = F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()])
-    given = levels.select(*LEVEL_COLUMNS, F.struct(*LEVEL_COLUMNS).alias("given"))
-    judged = in_steps(given).withColumn("reason", reason)
-    writable = judged.where("reason is null").select(*LEVEL_COLUMNS).distinct()
-    return writable, judged.where("reason is not null").select("given.*", "reason")
+
+    def judged(rows: DataFrame) -> DataFrame:
+        # With the rounding copied into every test, the code is too long for the JVM to compile.
+        rounded = in_steps(rows.withColumn("given", F.struct(*LEVEL_COLUMNS)))
+        once = rounded.select(*LAUNCH_KEY, "given", F.inline(F.array(F.struct(*STEPS))))
+        return once.withColumn("reason", computed_once(reason))
+
+    def writable(rows: DataFrame) -> DataFrame:
+        return judged(rows).where("reason is null").select(*LEVEL_COLUMNS).distinct()
+
+    levels = levels.select(*LEVEL_COLUMNS)
+    unwritable = judged(levels).where("reason is not null").select("given.*", "reason")
+    return by_launch(levels, writable), unwritable
 
 
 def write_zips(writable: DataFrame, folder: str) -> None:
@@ -82,13 +92,16 @@ def write_zips(writable: DataFrame, folder: str) -> None:
     # Only the row that stands for a launch's header has a number of levels.
     headers = writable.groupBy(*LAUNCH_KEY).agg(F.count("*").alias("levels"))
     order = [*LAUNCH_KEY, F.desc("levels"), F.desc("pressure"), *map(F.asc_nulls_last, MEASURES)]
-    rows = writable.unionByName(headers, allowMissingColumns=True)
-    lines = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    whole_numbers = writable.withColumns({name: F.col(name).cast("int") for name in STEPS})
+    rows = whole_numbers.unionByName(headers, allowMissingColumns=True)
+    size = writable.count()
+    lines = in_ranges(rows, *order, size=size).sortWithinPartitions(*order)
     line = F.when(F.isnull("levels"), _level_line()).otherwise(_header_line()).alias("line")
     blocks = lines.select("station", line).mapInArrow(
         _deflate, "station string, task long, number long, size long, crc long, data binary"
     )
-    in_order = blocks.repartition("station").sortWithinPartitions("station", "task", "number")
+    by_station = gather(blocks, "station", size=size)
+    in_order = by_station.sortWithinPartitions("station", "task", "number")
     stored = in_order.mapInArrow(partial(_store, uri), "station string")
     stored.write.format("noop").mode("append").save()
 

@@ -12,8 +12,9 @@ from ascentry.plans.archives import publish_archives, published_folder
 from ascentry.session import overridden
 from ascentry.sources import archive, archive_writer
 from ascentry.sources.downloads import read_station_files
+from ascentry.sources.scratch import materialize
 from ascentry.sources.tables import superseded
-from tests.support import INF, NAN, bag, frame, utc
+from tests.support import INF, NAN, bag, frame, physical_plan, utc
 
 A, B = "USM00000001", "USM00000002"
 NOON = utc("2025-10-01 12:00")
@@ -89,3 +90,9 @@ def test_a_rerun_replaces_all_files_unless_they_read_back_wrongly(spark, publish
     with pytest.raises(OSError, match="do not hold"):
         publish([(A, NOON)])
     assert published_folder(spark, path) == second.folder
+
+
+def test_readings_are_not_rounded_anew_for_every_rule(spark):
+    levels = materialize(frame(spark, [(A, NOON, 850.0, 1500.0, 1.0, 0.0, 5.0, 90.0)]))
+    for part in archive_writer.split_writable(levels):
+        assert physical_plan(part).count("FLOOR(") <= len(archive_writer.STEPS) + 1
