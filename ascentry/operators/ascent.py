@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ascentry.operators.groups import by_group_size
+from ascentry.operators.groups import by_group_size, gather
 from ascentry.schemas import LAUNCH_KEY
 from ascentry.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def along_ascents(
     return by_group_size(
         levels,
         LAUNCH_KEY,
-        lambda rows: follow(rows.repartition(*LAUNCH_KEY), Ascent()),
+        lambda rows: follow(gather(rows, *LAUNCH_KEY), Ascent()),
         lambda rows: follow(rows, Ascent(slice_height)),
         max_group_rows,
     )

@@ -3,13 +3,14 @@
 import pytest
 
 from ascentry.operators import groups
-from ascentry.queries import readings
+from ascentry.queries import readings, weather
 from ascentry.session import overridden
 from tests.growth import FEW_PARTITIONS, soundings, shuffled_rows
 from tests.support import assert_same_table, write_dataset
 
 QUERIES = [
     readings.significant_levels,
+    weather.temperature_inversions,
 ]
 
 
