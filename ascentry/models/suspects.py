@@ -16,6 +16,7 @@ from ascentry.functions.air import ZERO_CELSIUS, standard_height, standard_kelvi
 from ascentry.functions.bands import STANDARD_PRESSURES
 from ascentry.functions.times import utc_date
 from ascentry.functions.values import finite
+from ascentry.operators.groups import by_group_size, gather, in_ranges
 from ascentry.operators.merge import without_nan
 from ascentry.operators.quality import broken_rules, possible
 from ascentry.operators.quantiles import GRID_LIMIT, exact_quantiles
@@ -31,8 +32,8 @@ QUARTILES = {"low": 0.25, "mid": 0.5, "high": 0.75}
 IQR_IN_SIGMAS = 1.349
 # No reading counts for more than this, and an impossible one counts for this much.
 MAX_DEVIATION = 10.0
-# The rows from which a normal is learned, from the most specific to the widest.
-SCOPES = (["station", "month", "layer"], ["station", "layer"], ["layer"])
+# The month under which a station's normals for the whole year are learned.
+ALL_MONTHS = 0
 MILLION = 1_000_000
 
 
@@ -57,36 +58,51 @@ def launch_scores(levels: DataFrame, min_readings: int = 20) -> DataFrame:
     readings = materialize(_readings(levels))
     deviations = [
         F.struct(
-            F.abs((F.col(name) - normal.median) / normal.spread).alias("size"),
+            F.abs((value - normal.median) / normal.spread).alias("size"),
             F.lit(name).alias("measure"),
         )
-        for name in MIN_SPREADS
-        for normal in [F.col(f"{name}_normal")]
+        for name, value in _values().items()
+        for normal in [F.col("normal")[name]]
     ]
     impossible = F.when(F.isnotnull("broken"), MAX_DEVIATION).alias("size")
     deviations.append(F.struct(impossible, F.col("broken").alias("measure")))
-    size = F.col("size")
-    counted = F.when(size > MAX_DEVIATION, MAX_DEVIATION).otherwise(size)
-    typical = F.sqrt(F.try_divide(F.sum(F.floor(MILLION * counted**2)), F.count(size)) / MILLION)
-    worst = F.max(F.when(size.isNotNull(), F.struct(size, "measure", "pressure")))
-    return (
-        readings.join(_normals(readings, min_readings), SCOPES[0])
-        .select(*LEVEL_KEY, F.inline(F.array(*deviations)))
-        .groupBy(*LAUNCH_KEY)
-        .agg(
-            ((typical + F.max(counted)) / 2).alias("score"),
-            F.count(size).alias("readings"),
-            worst.measure.alias("worst_measure"),
-            worst.pressure.alias("worst_pressure"),
-            worst["size"].alias("worst_deviation"),
+    named = {f"deviation_{place}": deviation for place, deviation in enumerate(deviations)}
+    sizes = [F.col(name)["size"] for name in named]
+    counted = [F.when(size > MAX_DEVIATION, MAX_DEVIATION).otherwise(size) for size in sizes]
+    # A level's deviations are summed up in its own row, and a launch stays whole in the join.
+    by_level = (
+        readings.join(_normals(readings, min_readings), ["station", "month"])
+        .withColumn("normal", F.col("normals")[F.col("layer")])
+        .withColumns(named)
+        .select(
+            *LEVEL_KEY,
+            sum(F.zeroifnull(F.floor(MILLION * size**2)) for size in counted).alias("squares"),
+            sum(size.isNotNull().cast("int") for size in sizes).alias("readings"),
+            F.greatest(*named).alias("worst"),
         )
     )
+    typical = F.sqrt(F.try_divide(F.sum("squares"), F.sum("readings")) / MILLION)
+    reading = F.struct("worst.size", "worst.measure", "pressure")
+    worst = F.max(F.when(F.col("readings") > 0, reading))
+    return by_level.groupBy(*LAUNCH_KEY).agg(
+        ((typical + F.least(worst["size"], F.lit(MAX_DEVIATION))) / 2).alias("score"),
+        F.sum("readings").alias("readings"),
+        worst.measure.alias("worst_measure"),
+        worst.pressure.alias("worst_pressure"),
+        worst["size"].alias("worst_deviation"),
+    )
 
 
 def _readings(levels: DataFrame) -> DataFrame:
     """The distinct levels with their layer, their compared values and the first rule ``broken``."""
     pressure = possible("pressure")
-    rows = without_nan(levels.select(*LEVEL_COLUMNS)).distinct()
+    # With each station's rows side by side, later aggregates shrink before they are shuffled.
+    rows = by_group_size(
+        without_nan(levels.select(*LEVEL_COLUMNS)),
+        LAUNCH_KEY,
+        lambda ordinary: in_ranges(ordinary, *LAUNCH_KEY).distinct(),
+        lambda huge: huge.distinct(),
+    )
     rows = rows.withColumns(
         {
             "usual_gph": standard_height(pressure),
@@ -105,37 +121,58 @@ def _readings(levels: DataFrame) -> DataFrame:
         *LEVEL_KEY,
         F.month(utc_date()).alias("month"),
         F.coalesce(sum((height > edge).cast("int") for edge in edges), F.lit(-1)).alias("layer"),
-        *[_in_tenths(value).alias(name) for name, value in zip(MIN_SPREADS, values)],
+        F.array(*map(_in_tenths, values)).alias("tenths"),
         F.coalesce(*[F.when(fails, n) for n, fails in broken_rules().items()]).alias("broken"),
     )
 
 
 def _in_tenths(value: Column) -> Column:
-    """The instruments' resolution, within a range far beyond any weather."""
+    """Whole tenths, the instruments' resolution, within a range far beyond any weather."""
     limited = F.when(F.abs(value) > GRID_LIMIT, F.signum(value) * GRID_LIMIT).otherwise(value)
-    return F.rint(10 * limited) / 10
+    return F.rint(10 * limited).cast("short")
+
+
+def _values() -> dict[str, Column]:
+    """The compared values by name. They travel as ``tenths``, which take two bytes each."""
+    return {name: F.col("tenths")[place] / 10 for place, name in enumerate(MIN_SPREADS)}
 
 
 def _normals(readings: DataFrame, min_readings: int) -> DataFrame:
-    """For each key of the narrowest scope, every measure's ``<measure>_normal``."""
+    """For each station and month, the ``normals``: a map from layer to every measure's normal."""
+    measures = {name: name for name in MIN_SPREADS}
 
-    def learn(place: int, keys: list[str]) -> DataFrame:
-        measures = {name: name for name in MIN_SPREADS}
-        quartiles = exact_quantiles(readings, keys, measures, QUARTILES)
-        counts = readings.groupBy(*keys).agg(*[F.count(name).alias(name) for name in measures])
+    def quartiles(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return exact_quantiles(rows.withColumns(_values()), keys, measures, QUARTILES)
+
+    def learned(found: DataFrame, rows: DataFrame, keys: list[str], enough: int) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(*[F.count(v).alias(name) for name, v in _values().items()])
         normals = []
         for name, least in MIN_SPREADS.items():
             spread = F.greatest(F.expr(f"{name}_high - {name}_low") / IQR_IN_SIGMAS, F.lit(least))
             normal = F.struct(F.col(f"{name}_mid").alias("median"), spread.alias("spread"))
-            enough = F.col(name) >= (1 if keys is SCOPES[-1] else min_readings)
-            normals.append(F.when(enough, normal).alias(f"{name}_{place}"))
-        return quartiles.join(counts, keys).select(*keys, *normals)
-
-    normals = learn(0, SCOPES[0])
-    for place, keys in enumerate(SCOPES[1:], start=1):
-        normals = normals.join(learn(place, keys), keys)
-    narrowest = [
-        F.coalesce(*[f"{name}_{place}" for place in range(len(SCOPES))]).alias(f"{name}_normal")
-        for name in MIN_SPREADS
-    ]
-    return materialize(normals.select(*SCOPES[0], *narrowest))
+            normals.append(F.when(F.col(name) >= enough, normal).alias(name))
+        return materialize(found.join(counts, keys).select(*keys, F.struct(*normals).alias("own")))
+
+    def both_scopes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
+
+    # One shuffle of a station's layer serves its months and its whole year.
+    layer, monthly = ["station", "layer"], ["layer", "month", "station"]
+    found = by_group_size(
+        readings.select(*monthly, "tenths"),
+        layer,
+        lambda rows: quartiles(both_scopes(gather(rows, *layer)), monthly),
+        lambda rows: quartiles(both_scopes(rows), monthly),
+    )
+    stations = learned(found, both_scopes(readings), monthly, min_readings)
+    network = learned(quartiles(readings, ["layer"]), readings, ["layer"], 1)
+    yearly = stations.where(F.col("month") == ALL_MONTHS).selectExpr(*layer, "own as yearly")
+    narrowest = [F.expr(f"coalesce(own.{n}, yearly.{n}, network.{n}) as {n}") for n in measures]
+    by_layer = F.map_from_entries(F.collect_list(F.struct("layer", F.struct(*narrowest))))
+    return materialize(
+        stations.where(F.col("month") != ALL_MONTHS)
+        .join(yearly, layer)
+        .join(network.withColumnRenamed("own", "network"), "layer")
+        .groupBy("station", "month")
+        .agg(by_layer.alias("normals"))
+    )
