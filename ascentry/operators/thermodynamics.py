@@ -73,18 +73,22 @@ def convective_energy(levels: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -
     """
     pressure, start, below = F.col("pressure"), F.col("start"), F.col("below")
     source = F.when(F.isnotnull("td") & (pressure > LIFTED_TO), F.struct(pressure, "t", "td"))
-    parcel = parcel_temperature(start.pressure, start.t, start.td, pressure)
-    buoyancy = F.greatest("excess", F.lit(0.0)).alias("buoyancy")
+    buoyancy = F.greatest("excess_below", F.lit(0.0)) + F.greatest("excess", F.lit(0.0))
     depth = F.log(below.pressure) - F.log(pressure)
-    energy = F.coalesce(GAS_CONSTANT * depth * (below.buoyancy + buoyancy) / 2, F.lit(0.0))
+    energy = F.coalesce(GAS_CONSTANT * depth * buoyancy / 2, F.lit(0.0))
 
+    def excess(at: Column, t: Column) -> Column:
+        return parcel_temperature(start.pressure, start.t, start.td, at) - t
+
+    # Both ends of a layer are lifted in its own row: a window after Python would shuffle again.
     def follow(rows: DataFrame, ascent: Ascent) -> DataFrame:
-        points = ascent.greatest_below(_points(rows, "t", "td"), start=source)
-        points = points.withColumn("start", F.greatest(start, source))
-        points = points.withColumn("excess", parcel - F.col("t"))
-        lifted = F.when(start.isNotNull(), F.struct("height", pressure, buoyancy))
+        point = F.struct("height", pressure, "t")
         return (
-            ascent.greatest_below(points, below=lifted)
+            ascent.greatest_below(_points(rows, "t", "td"), start=source, below=point)
+            .withColumn("below", F.when(start.isNotNull(), below))
+            .withColumn("start", F.greatest(start, source))
+            .withColumn("excess", excess(pressure, F.col("t")))
+            .withColumn("excess_below", excess(below.pressure, below.t))
             .groupBy(*LAUNCH_KEY)
             .agg(
                 F.max(start.pressure).alias("start_pressure"),

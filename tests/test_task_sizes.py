@@ -11,6 +11,7 @@ from tests.support import assert_same_table, write_dataset
 QUERIES = [
     readings.significant_levels,
     weather.temperature_inversions,
+    weather.convective_energy,
 ]
 
 
