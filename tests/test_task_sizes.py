@@ -12,6 +12,7 @@ QUERIES = [
     readings.significant_levels,
     weather.temperature_inversions,
     weather.convective_energy,
+    weather.storm_wind_shear,
 ]
 
 
