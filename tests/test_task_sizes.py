@@ -13,6 +13,7 @@ QUERIES = [
     weather.temperature_inversions,
     weather.convective_energy,
     weather.storm_wind_shear,
+    weather.balloon_drift,
 ]
 
 
