@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ascentry.functions.air import ZERO_CELSIUS, standard_kelvins
 from ascentry.functions.times import cycle_number, cycle_start, is_synoptic
+from ascentry.operators.groups import by_group_size, gather
 from ascentry.operators.quality import RANGE_RULES
 from ascentry.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def score_estimates(filled: DataFrame) -> DataFrame:
     ``linear_error`` is that of a straight line between the nearest readings that are not held out,
     and only rows that have such a reading on both sides are ``scored``.
     """
-    numbered = filled.withColumn("number", cycle_number("cycle"))
+    numbered = gather(filled, "station").withColumn("number", cycle_number("cycle"))
     line = _line(F.when(~F.col("held_out"), F.col("t")), one_side_is_enough=False)
     scored = numbered.withColumn("line", line).where("held_out and t + line is not null")
     return scored.rollup("pressure").agg(
@@ -83,18 +84,24 @@ def score_estimates(filled: DataFrame) -> DataFrame:
 
 def _series(levels: DataFrame, pressures: Sequence[float], hold_out_every: int) -> DataFrame:
     """Each station's readings by cycle ``number``, with an empty row for each that is missed."""
-    readings = (
+    values = (
         levels.where(F.col("pressure").isin(*pressures) & is_synoptic())
         .where(RANGE_RULES["t"])
         .select(*SERIES, cycle_number().alias("number"), "t")
-        .distinct()
-        .groupBy(*SERIES, "number")
-        .agg(F.avg("t").alias("t"))
-        .repartition("station")
     )
+
+    def means(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*SERIES, "number").agg(F.avg("t").alias("t"))
+
+    cycle = ("station", "number")
+    readings = by_group_size(values, cycle, lambda rows: means(gather(rows, *cycle)), means)
+    readings = materialize(readings)
+    # Gaps become rows too, so it is the length of the series that sizes the tasks.
+    spans = readings.groupBy(*SERIES).agg(F.expr("max(number) - min(number) + 1 as cycles"))
     following = F.lead("number").over(Window.partitionBy(*SERIES).orderBy("number"))
     rows = (
-        readings.withColumn("until", F.coalesce(following - 1, "number"))
+        gather(readings, "station", size=spans.agg(F.sum("cycles")).first()[0] or 0)
+        .withColumn("until", F.coalesce(following - 1, "number"))
         .select(*SERIES, "t", F.posexplode(F.sequence("number", "until")).alias("since", "number"))
         .select(*SERIES, "number", F.when(F.col("since") == 0, F.col("t")).alias("t"))
         .withColumn("reported", F.count("t").over(Window.partitionBy("station", "number")) > 0)

@@ -3,7 +3,7 @@
 import pytest
 
 from ascentry.operators import groups
-from ascentry.queries import readings, weather
+from ascentry.queries import learned, readings, weather
 from ascentry.session import overridden
 from tests.growth import FEW_PARTITIONS, soundings, shuffled_rows
 from tests.support import assert_same_table, write_dataset
@@ -14,6 +14,7 @@ QUERIES = [
     weather.convective_energy,
     weather.storm_wind_shear,
     weather.balloon_drift,
+    learned.gap_filled_series,
 ]
 
 
