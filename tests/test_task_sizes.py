@@ -15,6 +15,7 @@ QUERIES = [
     weather.storm_wind_shear,
     weather.balloon_drift,
     learned.gap_filled_series,
+    weather.derived_launch_parameters,
 ]
 
 
