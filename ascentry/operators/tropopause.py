@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ascentry.operators.groups import by_group_size
+from ascentry.operators.groups import by_group_size, gather
 from ascentry.operators.quality import RANGE_RULES
 from ascentry.schemas import LAUNCH_KEY
 from ascentry.sources.scratch import materialize
@@ -33,7 +33,7 @@ def tropopause_heights(
     found = by_group_size(
         levels.select(*KEY, reading.alias("reading")).select(*KEY, "reading.*"),
         KEY,
-        lambda rows: _search_in_one_row(_points(rows.repartition(*KEY))),
+        lambda rows: _search_in_one_row(_points(gather(rows, *KEY))),
         lambda rows: _search_across_tasks(materialize(_points(rows)), tried_at_once),
         max_group_rows,
     )

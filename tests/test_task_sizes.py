@@ -16,6 +16,7 @@ QUERIES = [
     weather.balloon_drift,
     learned.gap_filled_series,
     weather.derived_launch_parameters,
+    weather.tropopause_heights,
 ]
 
 
