@@ -19,7 +19,7 @@ from ascentry.functions.times import (
     utc_month,
 )
 from ascentry.functions.values import any_of, is_finite, nan_to_null, percent
-from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
+from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size, by_launch, gather
 from ascentry.operators.merge import without_nan
 from ascentry.operators.metrics import banded
 from ascentry.operators.neighbours import neighbours_among
@@ -94,14 +94,13 @@ def repeated_profiles(levels: DataFrame, min_pairs: int = 5) -> DataFrame:
     digests = {
         f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "pressure", "t")) for seed in range(3)
     }
-    profiles = materialize(
-        levels.select(*LEVEL_KEY, "t")
-        .dropna(subset=["pressure", "t"])
-        .distinct()
-        .groupBy(*LAUNCH_KEY)
-        .agg(F.count("*").alias("pairs"), *[d.alias(name) for name, d in digests.items()])
-        .where(F.col("pairs") >= min_pairs)
-    )
+
+    def digest(pairs: DataFrame) -> DataFrame:
+        launches = pairs.distinct().groupBy(*LAUNCH_KEY)
+        return launches.agg(F.count("*").alias("pairs"), *[d.alias(n) for n, d in digests.items()])
+
+    pairs = levels.select(*LEVEL_KEY, "t").dropna(subset=["pressure", "t"])
+    profiles = materialize(by_launch(pairs, digest).where(F.col("pairs") >= min_pairs))
     first = F.min(F.struct("obs_time", "station"))
     groups = materialize(
         profiles.groupBy(*digests, "pairs")
@@ -135,14 +134,15 @@ def hydrostatic_check(levels: DataFrame, min_tolerance: float = 50.0) -> DataFra
     metres_per_kelvin = METRES_PER_KELVIN * F.log(F.col("pressure") / top.pressure)
     warming = (F.col("pressure") / top.pressure) ** DRY_EXPONENT
     leeway = metres_per_kelvin * (upper * (1 + warming) - lower * (1 + 1 / warming)) / 4
+
+    def layers(rows: DataFrame) -> DataFrame:
+        at_pressure = rows.distinct().groupBy(*LEVEL_KEY)
+        means = at_pressure.agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
+        return means.withColumn("top", F.lead(F.struct("pressure", "gph", "t")).over(upward))
+
+    usable = F.col("pressure").isin(*STANDARD_PRESSURES) & is_finite("gph") & is_finite("t")
     return (
-        levels.where(F.col("pressure").isin(*STANDARD_PRESSURES))
-        .where(is_finite("gph") & is_finite("t"))
-        .select(*LEVEL_KEY, "gph", "t")
-        .distinct()
-        .groupBy(*LEVEL_KEY)
-        .agg(F.avg("gph").alias("gph"), F.avg("t").alias("t"))
-        .withColumn("top", F.lead(F.struct("pressure", "gph", "t")).over(upward))
+        by_launch(levels.where(usable).select(*LEVEL_KEY, "gph", "t"), layers)
         .select(
             *LAUNCH_KEY,
             F.col("pressure").alias("bottom_pressure"),
@@ -177,8 +177,9 @@ def temperature_outliers(
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         peers = Window.partitionBy(*group)
+        # Spark rewrites floating-point keys, and would shuffle again if pressure were among these.
         return (
-            rows.repartition(*group)
+            gather(rows, "station", "month")
             .distinct()
             .withColumns({"rows": F.count("*").over(peers), "t_med": F.median("t").over(peers)})
             .withColumn("t_mad", F.median(F.abs(deviation)).over(peers))

@@ -92,11 +92,18 @@ class LevelTable:
         """The levels of the numbered UTC days."""
         return filter_days(self.table.read(self._partitions(days)), days).select(*LEVEL_COLUMNS)
 
-    def load(self, levels: DataFrame, grain: Grain | None = None, verify: bool = False) -> None:
+    def load(
+        self,
+        levels: DataFrame,
+        grain: Grain | None = None,
+        verify: bool = False,
+        in_time_order: bool = False,
+    ) -> None:
         """Make ``levels`` the whole table, exactly as they are, at its own grain or a new one.
 
         The rows of a period are gathered before they are written, and Spark splits a period that
         is too large for one task. So the files follow the size of the data, not its tasks.
+        That shuffle is spared if the levels come ``in_time_order``, one stretch to each file.
 
         With ``verify``, the new files are compared with a second reading of ``levels``. If they
         differ, as when the source changes meanwhile, ``ValueError`` is raised and the table stays.
@@ -104,7 +111,7 @@ class LevelTable:
         grain = grain or self.grain
         unranked = dict.fromkeys([*merge.RANK, *merge.OUTCOME], F.lit(None))
         rows = levels.select(*LEVEL_COLUMNS, grain.period(utc_date()).alias("period"))
-        gathered = rows.hint("rebalance", "period")
+        gathered = rows if in_time_order else rows.hint("rebalance", "period")
         written = self.table.prepare(gathered.withColumns(unranked), notes={"grain": grain})
         if verify:
             wrong = changes.changed_launches(levels, self.table.read(prepared=written)).count()
