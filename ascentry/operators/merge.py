@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ascentry.functions.values import all_of, nan_to_null
+from ascentry.operators.groups import fits_one_task, in_ranges
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVEL_KEY, MEASURES
+from ascentry.sources.scratch import materialize
 
 RANK = ("feed", "revision", "position")
 OUTCOME = ("rows_replaced", "outcome")
 # Sorts compare the first key column's leading bytes first, and station ids share theirs.
 SORT_KEY = ("obs_time", "station", "pressure")
+# The bitmap of a batch's launches goes to every executor. It has at most this many 64-bit words.
+BITMAP_WORDS = 2**20
 
 
 def without_nan(levels: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def upsert(stored: DataFrame, batch: DataFrame, only_newer: bool = False) -> Dat
     batch_first = Window.partitionBy(*key).orderBy(new.desc(), F.desc("revision"), "position")
     whole_key = batch_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     measures = [nan_to_null(name) for name in MEASURES]
-    contested = rows.repartitionByRange(*key).withColumns(
+    contested = in_ranges(rows, *key).withColumns(
         {
             "_place": F.row_number().over(batch_first),
             "_replaced": F.first(new).over(whole_key),
@@ -68,8 +72,26 @@ def upsert(stored: DataFrame, batch: DataFrame, only_newer: bool = False) -> Dat
     )
 
 
+def split_by_batch(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a launch with the batch, and those that certainly do not.
+
+    Launches are looked up in a bitmap of hashes, so no stored row is shuffled. The first part may
+    thus hold some other launches too, and it holds all rows if they are few.
+    """
+    if fits_one_task(stored.count()):
+        return stored, stored.limit(0)
+    launch = F.xxhash64(*LAUNCH_KEY)
+    word = F.pmod(F.shiftright(launch, 6), BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(launch, 64).cast("int"))
+    bitmap = materialize(batch.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    looked_up = stored.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    met = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return looked_up.where(met).select(stored.columns), looked_up.where(~met).select(stored.columns)
+
+
 def inserted_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The keys that are not stored yet, each with the first ``revision`` that brings it."""
+    stored, _ = split_by_batch(stored, batches)
     both = batches.select(*LEVEL_KEY, "revision").unionByName(
         without_nan(stored).select(*LEVEL_KEY), allowMissingColumns=True
     )

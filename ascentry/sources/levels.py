@@ -137,9 +137,14 @@ class LevelTable:
 
         With ``only_newer``, a stored level stays if it outranks the batch's. The batches of a feed
         can then be merged in any order, and any number of times.
+
+        Only the batch's launches are shuffled. The other rows of their partitions are copied.
         """
         if partitions := self._partitions(batch.days):
-            merged = merge.upsert(self.table.read(partitions), batch.levels, only_newer)
+            met, others = merge.split_by_batch(self.table.read(partitions), batch.levels)
+            merged = merge.upsert(met, batch.levels, only_newer).unionByName(
+                others.select(*LEVEL_COLUMNS, *merge.RANK), allowMissingColumns=True
+            )
             rows = merged.withColumn("period", self.grain.period(utc_date()))
             self.table.replace(rows, partitions, {"grain": self.grain, **(notes or {})})
 
