@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ascentry.functions.bands import BAND_EDGES, band_index
 from ascentry.functions.values import finite, is_finite, nan_to_null, percent, unsigned_zero
-from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size
+from ascentry.operators.groups import MAX_GROUP_ROWS, by_group_size, by_launch
 from ascentry.operators.lookback import LookBack, filter_time_range, span, window_mask, with_labels
 from ascentry.operators.merge import without_nan
 from ascentry.schemas import LAUNCH_KEY, LEVEL_KEY
@@ -110,14 +110,8 @@ def interpolate_levels(
             .where(F.coalesce(*INTERPOLATED).isNotNull())
         )
 
-    # Partitioned by launch, the three aggregations share one shuffle.
-    return by_group_size(
-        levels.where(is_finite("pressure") & (F.col("pressure") > 0)),
-        LAUNCH_KEY,
-        lambda rows: interpolate(rows.repartition(*LAUNCH_KEY)),
-        interpolate,
-        max_group_rows,
-    )
+    usable = levels.where(is_finite("pressure") & (F.col("pressure") > 0))
+    return by_launch(usable, interpolate, max_group_rows)
 
 
 def sample_launches(levels: DataFrame, per_station: int = 20, seed: int = 0) -> DataFrame:

@@ -17,6 +17,7 @@ QUERIES = [
     learned.gap_filled_series,
     weather.derived_launch_parameters,
     weather.tropopause_heights,
+    readings.band_edge_interpolation,
 ]
 
 
