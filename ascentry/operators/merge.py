@@ -12,8 +12,9 @@ Runs and downloads are numbered on unrelated scales, so ranks are compared only
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ascentry.functions.values import all_of, nan_to_null
-from ascentry.operators.groups import fits_one_task, in_ranges
+from ascentry.functions.times import day_number
+from ascentry.functions.values import all_of, nan_to_null, unsigned_zero
+from ascentry.operators.groups import fits_one_task, gather, in_ranges
 from ascentry.schemas import LAUNCH_KEY, LEVEL_COLUMNS, LEVEL_KEY, MEASURES
 from ascentry.sources.scratch import materialize
 
@@ -101,30 +102,40 @@ def inserted_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return keys.where("not stored").drop("stored")
 
 
-def repeated_keys(levels: DataFrame) -> DataFrame:
-    """For each key with several rows, its number of ``copies`` and the row worth keeping.
+def days_with_repeats(levels: DataFrame) -> list[int]:
+    """The numbers of the UTC days on which a key has several rows.
 
-    That is the row with the fewest missing measures, then the lowest values, so the choice does
-    not depend on row order.
+    Only hashes of the keys are shuffled. A collision may add a day, but none is ever missed.
     """
-    missing = sum(F.col(name).isNull().cast("int") for name in MEASURES)
-    return (
-        without_nan(levels)
-        .groupBy(*SORT_KEY)
-        .agg(F.count("*").alias("copies"), F.min(F.struct(missing, *MEASURES)).alias("best"))
-        .where("copies > 1")
-        .select(*LEVEL_KEY, *[f"best.{name}" for name in MEASURES], "copies")
-    )
+    key = F.xxhash64(*LAUNCH_KEY, _pressure_key()).alias("key")
+    keys = gather(levels.select(day_number().alias("day"), key), "key")
+    repeated = keys.groupBy("day", "key").count().where("count > 1")
+    return [day for (day,) in repeated.select("day").distinct().collect()]
 
 
-def with_copies(levels: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Add to compacted levels the ``copies`` that their key had, given ``repeated_keys``."""
-    counts = repeated.select(*LAUNCH_KEY, _pressure_key(), "copies")
-    return (
-        without_nan(levels)
-        .select("*", _pressure_key())
-        .join(counts, [*LAUNCH_KEY, "_pressure"], "left")
-        .select(*LEVEL_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
+def compact(stored: DataFrame) -> DataFrame:
+    """One stored row per key. The survivor of several has no rank, and tells its ``rows_replaced``.
+
+    It is the row with the fewest missing measures, then the lowest values, so the choice does
+    not depend on row order. Like ``upsert``, this is one shuffle by ranges of the key.
+    """
+    key, repeated = ["obs_time", "station", "_pressure"], F.col("_copies") > 1
+    measures = {name: nan_to_null(name) for name in MEASURES}
+    missing = sum(value.isNull().cast("int") for value in measures.values())
+    order = {"_missing": missing} | {f"_{name}": value for name, value in measures.items()}
+    best_first = Window.partitionBy(*key).orderBy(*order)
+    whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = in_ranges(stored.select(*LEVEL_COLUMNS, *RANK, _pressure_key()), *key)
+    ranked = rows.withColumns(order).withColumns(
+        {"_place": F.row_number().over(best_first), "_copies": F.count("*").over(whole_key)}
+    )
+    cleaned = {"pressure": nan_to_null(unsigned_zero("pressure"))} | measures
+    return ranked.where("_place = 1").select(
+        *LAUNCH_KEY,
+        *[F.when(repeated, value).otherwise(F.col(n)).alias(n) for n, value in cleaned.items()],
+        *[F.when(~repeated, F.col(name)).alias(name) for name in RANK],
+        F.when(repeated, F.col("_copies")).alias("rows_replaced"),
+        F.when(repeated, "updated").alias("outcome"),
     )
 
 

@@ -40,12 +40,9 @@ def upsert_levels(batch: Batch, table_path: str, grain: Grain | None = None) ->
 def compact_levels(spark: SparkSession, table_path: str) -> DataFrame:
     """Leave one row per key, and return the table with the ``copies`` that each key had.
 
-    This is an upsert of the surviving rows, so partitions without repeats are not rewritten.
+    Partitions without repeats are not rewritten, and the others are replaced in one step.
     """
-    table = LevelTable(spark, table_path)
-    survivors = Batch.stage(merge.repeated_keys(table.read()))
-    table.upsert(survivors)
-    return merge.with_copies(table.read(), survivors.levels)
+    return LevelTable(spark, table_path).compact()
 
 
 def screen_levels(

@@ -145,14 +145,26 @@ class LevelTable:
             merged = merge.upsert(met, batch.levels, only_newer).unionByName(
                 others.select(*LEVEL_COLUMNS, *merge.RANK), allowMissingColumns=True
             )
-            rows = merged.withColumn("period", self.grain.period(utc_date()))
-            self.table.replace(rows, partitions, {"grain": self.grain, **(notes or {})})
+            self._replace(merged, partitions, notes or {})
+
+    def compact(self) -> DataFrame:
+        """Leave one row per key, and return all levels with the ``copies`` that their key had."""
+        if partitions := self._partitions(merge.days_with_repeats(self.read())):
+            self._replace(merge.compact(self.table.read(partitions)), partitions, {})
+        # In the other partitions, ``rows_replaced`` is left over from earlier merges.
+        rewritten = F.col("period").cast("string").isin(sorted(partitions))
+        copies = F.coalesce(F.when(rewritten, F.col("rows_replaced")), F.lit(1))
+        return merge.without_nan(self.table.read()).select(*LEVEL_COLUMNS, copies.alias("copies"))
 
     def read_outcomes(self, days: Collection[int]) -> DataFrame:
         """The levels that the latest upsert took from its batch of ``days``, and their outcomes."""
         taken = self.table.read(self._partitions(days)).where("outcome is not null")
         return taken.select(*LEVEL_COLUMNS, *merge.OUTCOME)
 
+    def _replace(self, levels: DataFrame, partitions: set[str], notes: Mapping[str, Any]) -> None:
+        rows = levels.withColumn("period", self.grain.period(utc_date()))
+        self.table.replace(rows, partitions, {"grain": self.grain, **notes})
+
     def _partitions(self, days: Collection[int]) -> set[str]:
         """The names that Spark gives to the partitions of the days."""
         if not days:
