@@ -3,7 +3,7 @@
 import pytest
 
 from ascentry.operators import groups
-from ascentry.queries import loading, loading_sql
+from ascentry.queries import loading, loading_sql, streams, streams_sql
 from ascentry.session import overridden
 from tests.growth import STATIONS, shuffled_rows, soundings
 from tests.support import assert_same_table, run_sql, utc, write_dataset
@@ -45,3 +45,7 @@ def test_a_catch_up_shuffles_the_table_only_to_load_it(shuffles_of):
 def test_compaction_needs_no_join_to_count_copies(spark, shuffles_of):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles_of(loading.compact_store, loading_sql.COMPACT_STORE) < 3.5
+
+
+def test_a_stream_shuffles_the_table_only_to_load_it(shuffles_of):
+    assert shuffles_of(streams.stream_ingest, streams_sql.STREAM_INGEST) < 1.5
