@@ -9,6 +9,7 @@ from ascentry.operators.ascent import Ascent, along_ascents
 from ascentry.operators.groups import MAX_GROUP_ROWS
 from ascentry.operators.quality import RANGE_RULES
 from ascentry.schemas import LAUNCH_KEY
+from ascentry.sources.scratch import lookup_table
 
 SLICE_METRES = 10.0
 WIND_READING = ("gph", "wspd", "wdir")
@@ -51,4 +52,4 @@ def balloon_drift(
     winds = winds.select(*LAUNCH_KEY, *WIND_READING)
     paths = along_ascents(winds, follow, SLICE_METRES, max_group_rows)
     lat, lon = destination("lat", "lon", "east_km", "north_km")
-    return paths.join(placed, "station", "left").withColumns({"lat": lat, "lon": lon})
+    return paths.join(lookup_table(placed), "station", "left").withColumns({"lat": lat, "lon": lon})

@@ -58,6 +58,14 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
             spark.conf.set(key, value)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session lets a join broadcast a table; negative for never."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    if size[-1].isdigit():
+        return int(size)
+    return int(size[:-1]) * 1024 ** ("kmgtp".index(size[-1]) + 1)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. Threads that do so take turns."""

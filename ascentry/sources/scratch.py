@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from ascentry.session import tune
+from ascentry.session import broadcast_limit, tune
 from ascentry.sources import folders
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
@@ -69,3 +69,17 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_path(frame.sparkSession, "step")
     writer(frame).parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the small side of a join whose other side is too large to sort.
+
+    It is broadcast if the session allows that for its size. Otherwise each task hashes its own
+    share of it. Either way the other side's rows only pass through, and take no memory.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "lookup")
+    writer(frame).parquet(path)
+    small = folders.size_bytes(spark, path) <= broadcast_limit(spark)
+    table = spark.read.schema(frame.schema).parquet(path)
+    return table.hint("broadcast" if small else "shuffle_hash")

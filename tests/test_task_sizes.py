@@ -2,11 +2,12 @@
 
 import pytest
 
-from ascentry.operators import groups
+from ascentry.operators import drift, groups
 from ascentry.queries import learned, readings, weather
 from ascentry.session import overridden
-from tests.growth import FEW_PARTITIONS, soundings, shuffled_rows
-from tests.support import assert_same_table, write_dataset
+from ascentry.sources.dataset import Dataset
+from tests.growth import FEW_PARTITIONS, STATIONS, soundings, shuffled_rows
+from tests.support import assert_same_table, frame, physical_plan, write_dataset
 
 QUERIES = [
     readings.significant_levels,
@@ -37,3 +38,19 @@ def test_no_task_gets_all_levels_though_the_session_has_one_partition(
             found = query(spark, network_data).toArrow()
     assert found.num_rows and max(tasks) <= 1200
     assert_same_table(found, expected)
+
+
+@pytest.mark.parametrize(
+    "limit, broadcast", [("-1", False), ("100b", False), ("1k", False), ("1MB", True)]
+)
+def test_paths_are_never_sorted_to_meet_their_stations(spark, network_data, limit, broadcast):
+    levels = Dataset(spark, network_data).soundings()
+    places = [(station, number / 2, -1.5 * number) for number, station in enumerate(STATIONS[10:])]
+    placed = frame(spark, places, "station string, lat double, lon double")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        paths = drift.balloon_drift(levels, placed)
+        found = paths.toArrow()
+    assert "SortMergeJoin" not in physical_plan(paths)
+    assert ("BroadcastHashJoin" in physical_plan(paths)) == broadcast
+    assert (found.num_rows, found["lat"].null_count) == (4000, 400)
+    assert_same_table(found, drift.balloon_drift(levels, placed).toArrow())
