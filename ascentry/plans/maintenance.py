@@ -26,8 +26,9 @@ def import_levels(
 
     With ``verify``, they are published only if they read back as the source has them.
     """
-    grain = grain or Grain.for_size(folders.size_bytes(spark, source_path))
-    LevelTable(spark, table_path).load(read_levels(spark, source_path), grain, verify)
+    levels, size = read_levels(spark, source_path), folders.size_bytes(spark, source_path)
+    grain = grain or Grain.for_size(size)
+    LevelTable(spark, table_path).load(levels, grain, verify, source_bytes=size)
 
 
 def upsert_levels(batch: Batch, table_path: str, grain: Grain | None = None) -> DataFrame:

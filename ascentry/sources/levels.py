@@ -13,6 +13,7 @@ from ascentry.functions.times import day_number, instant, utc_date
 from ascentry.operators import changes, merge
 from ascentry.operators.lookback import filter_days, filter_time_range
 from ascentry.schemas import LEVEL_COLUMNS, LEVELS
+from ascentry.session import tune
 from ascentry.sources.scratch import materialize
 from ascentry.sources.tables import Table, is_table
 
@@ -21,6 +22,8 @@ STORED_LEVELS = (
     "rows_replaced bigint, outcome string, period date"
 )
 GIGABYTE = 2**30
+# About what one task of a merge writes. A load shuffles its levels rather than make smaller files.
+FILE_BYTES = 2 * 2**20
 
 
 class Grain(StrEnum):
@@ -98,12 +101,15 @@ class LevelTable:
         grain: Grain | None = None,
         verify: bool = False,
         in_time_order: bool = False,
+        source_bytes: int = 0,
     ) -> None:
         """Make ``levels`` the whole table, exactly as they are, at its own grain or a new one.
 
         The rows of a period are gathered before they are written, and Spark splits a period that
         is too large for one task. So the files follow the size of the data, not its tasks.
         That shuffle is spared if the levels come ``in_time_order``, one stretch to each file.
+        It is also spared if the files that they are read from, ``source_bytes`` in all, are enough
+        for every core to fill a file of its own in each of a few periods.
 
         With ``verify``, the new files are compared with a second reading of ``levels``. If they
         differ, as when the source changes meanwhile, ``ValueError`` is raised and the table stays.
@@ -111,7 +117,7 @@ class LevelTable:
         grain = grain or self.grain
         unranked = dict.fromkeys([*merge.RANK, *merge.OUTCOME], F.lit(None))
         rows = levels.select(*LEVEL_COLUMNS, grain.period(utc_date()).alias("period"))
-        gathered = rows if in_time_order else rows.hint("rebalance", "period")
+        gathered = rows if in_time_order else _in_writing_tasks(rows, source_bytes)
         written = self.table.prepare(gathered.withColumns(unranked), notes={"grain": grain})
         if verify:
             wrong = changes.changed_launches(levels, self.table.read(prepared=written)).count()
@@ -183,3 +189,20 @@ def read_levels(
         return table.read_between(*between) if between else table.read()
     levels = spark.read.schema(LEVELS).parquet(path).select(*LEVEL_COLUMNS)
     return filter_time_range(levels, *between) if between else levels
+
+
+def _in_writing_tasks(rows: DataFrame, source_bytes: int) -> DataFrame:
+    """Deal rows to tasks that fill their files: by merging scans if that is enough, else by period.
+
+    A task that met more periods than it may have files open would sort and spill all its rows.
+    """
+    spark = rows.sparkSession
+    tune(spark)
+    cores = spark.sparkContext.defaultParallelism
+    files_per_core = source_bytes // (cores * FILE_BYTES)
+    open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    if most_periods := min(files_per_core, open_files):
+        periods = rows.select("period").distinct().count()
+        if 0 < periods <= most_periods:
+            return rows.coalesce(cores * (files_per_core // periods))
+    return rows.hint("rebalance", "period")

@@ -3,10 +3,13 @@
 import pytest
 
 from ascentry.operators import groups
+from ascentry.plans.maintenance import import_levels
 from ascentry.queries import loading, loading_sql, streams, streams_sql
+from ascentry.schemas import LEVELS
 from ascentry.session import overridden
+from ascentry.sources import levels
 from tests.growth import STATIONS, shuffled_rows, soundings
-from tests.support import assert_same_table, run_sql, utc, write_dataset
+from tests.support import arrow, assert_same_table, run_sql, utc, write_dataset
 
 STORED = soundings() + soundings()[::100]
 
@@ -49,3 +52,24 @@ def test_compaction_needs_no_join_to_count_copies(spark, shuffles_of):
 
 def test_a_stream_shuffles_the_table_only_to_load_it(shuffles_of):
     assert shuffles_of(streams.stream_ingest, streams_sql.STREAM_INGEST) < 1.5
+
+
+def test_a_stream_never_shuffles_a_table_that_fills_its_files(shuffles_of, monkeypatch):
+    monkeypatch.setattr(levels, "FILE_BYTES", 16, raising=False)
+    assert shuffles_of(streams.stream_ingest, streams_sql.STREAM_INGEST) < 0.5
+
+
+@pytest.mark.parametrize("days, gathered", [(16, False), (17, True)])
+def test_a_large_import_shuffles_only_if_its_periods_outnumber_the_open_files(
+    spark, tmp_path, monkeypatch, days, gathered
+):
+    monkeypatch.setattr(levels, "FILE_BYTES", 1, raising=False)
+    rows = [
+        (station, utc(f"2025-10-{1 + number % days:02} 00:00"), *measures)
+        for number, (station, _, *measures) in enumerate(STORED)
+    ]
+    data, table = write_dataset(tmp_path / "landed", soundings=rows), str(tmp_path / "levels")
+    with shuffled_rows(spark) as tasks:
+        import_levels(spark, f"{data}/soundings.parquet", table, levels.Grain.DAY)
+    assert (sum(tasks) >= len(rows)) == gathered
+    assert_same_table(levels.read_levels(spark, table).toArrow(), arrow(rows, LEVELS))
